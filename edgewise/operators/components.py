@@ -15,7 +15,7 @@ from edgewise.plans.joins import lookup
 from edgewise.plans.workspace import materialize, materialize_with_totals
 
 # Labels move this many edges per job, and then take a shortcut through the labels of other vertices.
-HOPS_PER_JOB = 4
+HOPS_PER_JOB = 6
 
 
 def name_groups(members: DataFrame) -> DataFrame:
@@ -27,16 +27,13 @@ def name_groups(members: DataFrame) -> DataFrame:
 def weak_components(edges: DataFrame) -> DataFrame:
     """(id, component_id, component_size), ignoring direction and self-loops.
 
-    Each pass merges every vertex with a neighbor that comes early in a random order, and keeps only the edges
-    between different merged vertices, so the graph shrinks geometrically (Boegeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    Each pass merges the vertices into small connected clusters and keeps only the edges between clusters, so the
+    graph shrinks geometrically (after Boegeholz, Brand and Todor, "In-database connected component analysis",
+    2020). The merges are then followed back from the last to the first.
     """
     edges, merges = without_loops(edges).select("src", "dst"), []
     for seed in itertools.count():
-        earlier = f"IF(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS label"
-        offers = edges.selectExpr(earlier, "explode(array(src, dst)) AS id")
-        parents = materialize(offers.groupBy("id").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label")))
-        merges.append(materialize(_relabel(_relabel(parents, parents), parents)))
+        merges.append(_clusters(edges, seed))
         between = label_ends(edges, merges[-1]).where("src_label <> dst_label")
         between = between.selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
         edges, totals = materialize_with_totals(between.distinct())
@@ -48,6 +45,17 @@ def weak_components(edges: DataFrame) -> DataFrame:
     return name_groups(members).toDF("id", "component_id", "component_size")
 
 
+def _clusters(edges: DataFrame, seed: int) -> DataFrame:
+    """(id, label): every vertex points to its first neighbor in a random order, and follows two more pointers.
+
+    Pointers end in two vertices that point at each other, so the label is the smaller of the last two visited.
+    """
+    neighbors = edges.selectExpr("stack(2, src, dst, dst, src) AS (id, label)")
+    pointers = materialize(neighbors.groupBy("id").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label")))
+    visited = lookup(_relabel(pointers, pointers), pointers.toDF("label", "onward"), "label")
+    return materialize(visited.selectExpr("id", "least(label, onward) AS label"))
+
+
 def _relabel(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace each label by the label that it has itself in ``labels``, if it has one."""
     onward = lookup(members, labels.selectExpr("id AS label", "label AS onward"), "label", "left")
@@ -81,51 +89,54 @@ def _cyclic_groups(edges: DataFrame) -> DataFrame:
     same two, so every edge between different findings is dropped. Well-linked vertices get the low numbers,
     which settles the giant component in the first pass; the order is otherwise random.
     """
-    found = []
+    found, edge_count = [], 0
     for seed in itertools.count():
         passable = degrees(edges).where("in_degree > 0 AND out_degree > 0")
         order = [F.expr(f"xxhash64({seed}, id)"), "id"]
         if not seed:
             order.insert(0, F.expr("floor(log10(least(in_degree, out_degree)))").desc())
         numbers = materialize(passable.orderBy(*order).select("id", F.monotonically_increasing_id().alias("n")))
-        numbered = label_ends(edges, numbers)
-        numbered, totals = materialize_with_totals(numbered.distinct())
-        if not totals["rows"]:
-            break
-
-        # One search serves both directions: node 2n looks upstream of vertex n, and node 2n + 1 downstream.
-        lowest = _lowest_reaching(
-            numbered.selectExpr("stack(2, 2 * src_n, 2 * dst_n, 2 * dst_n + 1, 2 * src_n + 1) AS (src, dst)")
-        )
-        findings = lowest.groupBy(F.expr("id div 2 AS n")).agg(
-            F.expr("max(IF(id % 2 = 0, label div 2, NULL)) AS up"),
-            F.expr("max(IF(id % 2 = 1, label div 2, NULL)) AS down"),
-        )
-        findings = materialize(numbers.join(findings, "n").drop("n"))
-        found.append(name_groups(findings.where("up = down").selectExpr("id", "up AS label")))
-
-        undecided = label_ends(numbered.select("src", "dst"), findings.where("up <> down"))
-        edges, totals = materialize_with_totals(
-            undecided.where("src_up = dst_up AND src_down = dst_down").select("src", "dst")
-        )
-        if not totals["rows"]:
+        numbered, totals = materialize_with_totals(label_ends(edges, numbers).distinct())
+        edges = numbered.select("src", "dst")
+
+        # While dropping sources and sinks alone halves the graph, a search is not worth its cost.
+        if 2 * totals["rows"] > edge_count:
+            findings = _lowest_both_ways(numbered, numbers)
+            found.append(name_groups(findings.where("up = down").selectExpr("id", "up AS label")))
+            undecided = label_ends(edges, findings.where("up <> down"))
+            edges, totals = materialize_with_totals(
+                undecided.where("src_up = dst_up AND src_down = dst_down").select("src", "dst")
+            )
+        edge_count = totals["rows"]
+        if not edge_count:
             break
     return union_all([edges.selectExpr("src AS id", "src AS group_id", "1L AS group_size").limit(0), *found])
 
 
-def _lowest_reaching(edges: DataFrame) -> DataFrame:
-    """(id, label): for each end of the distinct edges, the lowest id with a path to it, its own included."""
-    with resident_edges(edges, distinct=False) as links:
-        labels = vertices_of(links.edges).selectExpr("id", "id AS label")
+def _lowest_both_ways(numbered: DataFrame, numbers: DataFrame) -> DataFrame:
+    """(id, up, down). One search serves both directions: node 2n looks upstream of n, and 2n + 1 downstream."""
+    lowest = _lowest_reaching(
+        numbered.selectExpr("stack(2, 2 * src_n, 2 * dst_n, 2 * dst_n + 1, 2 * src_n + 1) AS (src, dst)"),
+        numbers.selectExpr("explode(array(2 * n, 2 * n + 1)) AS id"),
+    )
+    findings = lowest.groupBy(F.expr("id div 2 AS n")).agg(
+        F.expr("max(IF(id % 2 = 0, label div 2, NULL)) AS up"),
+        F.expr("max(IF(id % 2 = 1, label div 2, NULL)) AS down"),
+    )
+    return materialize(numbers.join(findings, "n").drop("n"))
+
+
+def _lowest_reaching(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, label): for each of the ``ids``, the lowest one with a path to it, its own included."""
+    # A loop on every vertex hands it its own label, so that a hop is one join and one aggregation.
+    with resident_edges(edges.union(ids.select("id", "id")).selectExpr("*", "src = dst AS own"), False) as links:
+        labels = ids.selectExpr("id", "id AS label")
+        lowest, before = F.expr("min(label) AS label"), F.expr("min(IF(own, label, NULL)) AS before")
         while True:
             for _ in range(HOPS_PER_JOB):
-                labels = labels.select("id", "label").checkpoint(eager=False)
-                offers = links.send(labels).groupBy("id").agg(F.expr("min(label) AS offer"))
-                labels = links.align(labels, offers).selectExpr(
-                    "id", "least(label, offer) AS label", "offer < label AS lowered"
-                )
-            labels, totals = materialize_with_totals(labels, lowered=F.expr("count_if(lowered)"))
-            labels = labels.drop("lowered")
+                labels = links.send(labels).groupBy("id").agg(lowest, before)
+            labels, totals = materialize_with_totals(labels, lowered=F.expr("count_if(label < before)"))
+            labels = labels.drop("before")
             if not totals["lowered"]:
                 return labels
-            labels = _relabel(labels, labels).repartition("id")
+            labels = _relabel(labels, labels)

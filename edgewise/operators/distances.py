@@ -2,35 +2,92 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.operators.edges import reverse_edges, vertices_of, without_loops
+from edgewise.operators.edges import vertices_of, without_loops
+from edgewise.operators.paths import two_hop_cardinality
 from edgewise.operators.resident import resident_edges
 from edgewise.plans.frames import union_all
-from edgewise.plans.workspace import checkpoint_with_totals
+from edgewise.plans.joins import fan_join, lookup
+from edgewise.plans.sizing import MAX_TASK_ROWS
+from edgewise.plans.workspace import checkpoint_with_totals, materialize
+
+# After this many steps the search drops the part of the graph that it has covered.
+STEPS_PER_PHASE = 8
+# Between phases the stride grows by up to this factor.
+STRIDE_GROWTH = 8
+
 
-# The levels found so far are merged into one table when there are this many, which keeps plans short.
-MAX_OPEN_LEVELS = 8
+@dataclass(frozen=True)
+class _Routes:
+    """(src, dst, length): every shortest route of at most ``stride`` edges, pointing away from the targets."""
+
+    table: DataFrame
+    stride: int = 1
 
 
 def hops_to_nearest(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """(id, hops, nearest_id): the fewest edges from each vertex to any of the ``targets``.
 
-    ``nearest_id`` is the smallest target at that distance; both are null where there is no path. The search
-    goes backwards from all targets at once, and each edge carries a message at most once. Self-loops are ignored.
+    ``nearest_id`` is the smallest target at that distance; both are null where there is no path. Self-loops are
+    ignored. A breadth-first search goes backwards from all targets at once. A social graph is covered within the
+    first phase. What remains after it is thin, such as a long chain, and is crossed many hops at a time.
     """
-    with resident_edges(reverse_edges(without_loops(edges.select("src", "dst")))) as backwards:
-        vertices = vertices_of(backwards.edges).checkpoint()
-        found = backwards.align(vertices, targets.select("id").distinct(), "left_semi")
-        frontier, totals = checkpoint_with_totals(found.selectExpr("id", "id AS nearest_id"))
-        hops = 0
-        levels = [frontier.withColumn("hops", F.lit(hops))]
-        while totals["rows"]:
-            if len(levels) >= MAX_OPEN_LEVELS:
-                levels = [union_all(levels).repartition("id").checkpoint()]
-            offers = backwards.send(frontier).groupBy("id").agg(F.expr("min(nearest_id) AS nearest_id"))
-            frontier, totals = checkpoint_with_totals(backwards.align(offers, union_all(levels), "left_anti"))
-            hops += 1
-            levels.append(frontier.withColumn("hops", F.lit(hops)))
-        return backwards.align(vertices, union_all(levels)).select("id", "hops", "nearest_id").checkpoint()
+    routes = _Routes(without_loops(edges).selectExpr("dst AS src", "src AS dst", "1 AS length"))
+    vertices = unreached = materialize(vertices_of(routes.table))
+    sources = vertices.join(targets.select("id").distinct(), "id", "left_semi")
+    frontier = materialize(sources.selectExpr("id", "0 AS hops", "id AS nearest_id"))
+    found, radius = [frontier], 0
+    while True:
+        reached, radius, finished = _search(routes, frontier, unreached, radius)
+        found.append(reached)
+        if finished:
+            return vertices.join(union_all(found), "id", "left")
+        unreached = materialize(unreached.join(reached.unionByName(frontier), "id", "left_anti"))
+        frontier = reached.where(F.col("hops") == radius)
+        routes = _lengthen(_remaining(routes, frontier, unreached))
+
+
+def _search(routes: _Routes, frontier: DataFrame, unreached: DataFrame, radius: int) -> tuple[DataFrame, int, bool]:
+    """One phase from the vertices at ``radius`` hops: those it reached, the new radius, and whether that is all."""
+    # With single edges all offers are equally long, and a plain minimum spares the sort that a struct needs.
+    best_offer = "min(struct(length, nearest_id))"
+    if routes.stride == 1:
+        best_offer = "struct(1 AS length, min(nearest_id) AS nearest_id)"
+    bands = []
+    with resident_edges(routes.table) as links:
+        unreached = unreached.repartition("id")
+        for _ in range(STEPS_PER_PHASE):
+            unreached = links.align(unreached, frontier, "left_anti")
+            offers = links.send(frontier).groupBy("id").agg(F.expr(f"{best_offer} AS best"))
+            offers = offers.selectExpr("id", f"{radius} + best.length AS hops", "best.nearest_id")
+            radius += routes.stride
+            band, totals = checkpoint_with_totals(links.align(offers, unreached, "left_semi"), farthest=F.max("hops"))
+            bands.append(band)
+            if totals["farthest"] != radius:
+                return union_all(bands), radius, True
+            frontier = band.where(F.col("hops") == radius)
+    return materialize(union_all(bands).hint("rebalance")), radius, False
+
+
+def _remaining(routes: _Routes, frontier: DataFrame, unreached: DataFrame) -> _Routes:
+    """The routes that can still reach something new."""
+    starts = unreached.unionByName(frontier.select("id"))
+    table = lookup(routes.table, unreached.toDF("dst"), "dst", "left_semi")
+    table = lookup(table, starts.toDF("src"), "src", "left_semi", keys_like=routes.table)
+    return _Routes(materialize(table.distinct()), routes.stride)
+
+
+def _lengthen(routes: _Routes) -> _Routes:
+    """Double the stride for as long as joining the routes to themselves is at most one task's work per core."""
+    table, stride = routes.table, routes.stride
+    budget = MAX_TASK_ROWS * table.sparkSession.sparkContext.defaultParallelism
+    while stride < routes.stride * STRIDE_GROWTH and 0 < two_hop_cardinality(table).first().walks <= budget:
+        first = table.selectExpr("src", "dst AS mid", "length AS first_length")
+        joined = fan_join(first, table.withColumnRenamed("src", "mid"), "mid").where("src <> dst")
+        longer = table.unionByName(joined.selectExpr("src", "dst", "first_length + length AS length"))
+        table, stride = materialize(longer.groupBy("src", "dst").agg(F.min("length").alias("length"))), 2 * stride
+    return _Routes(table, stride)

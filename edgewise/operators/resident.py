@@ -53,11 +53,7 @@ def resident_edges(
     shared_folder(spark)
     sources = edges.select("src")
     load = measure_keys(sources if vertices is None else sources.union(vertices.select("id")), ["src"])
-    settings = {
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": load.tasks,
-    }
+    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": load.tasks}
     # A hash join saves sorting but cannot spill, so it is used only while partitions are known to be small.
     hashed = load.rows / load.tasks <= MAX_TASK_ROWS
     with session_settings(spark, settings):

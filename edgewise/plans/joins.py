@@ -51,29 +51,33 @@ def lookup(
 def fan_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], strategy: str = "auto") -> DataFrame:
     """Inner join where both sides repeat keys, so that the output may be far larger than the input.
 
-    The join is measured first, and gets as many tasks as its output needs. ``strategy`` never changes the
-    result: ``auto`` broadcasts ``right`` if it is within the session's threshold, ``broadcast`` does so up to
-    a fixed limit, and ``shuffle`` never does. In a shuffle, each hub is cut into a grid of even cells.
+    ``strategy`` never changes the result: ``auto`` broadcasts ``right`` if it is within the session's threshold,
+    ``broadcast`` does so up to a fixed limit, and ``shuffle`` never does. A shuffle join is measured first. It
+    gets as many tasks as its output needs, and each hub is cut into a grid of even cells.
     """
-    if strategy not in STRATEGIES:
-        raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
     keys = _join_keys(left, right, on)
-    load = measure_join(left, right, keys)
-    if _may_broadcast(right, load.right_rows, strategy):
-        return left.repartition(load.tasks).join(F.broadcast(right), keys)
+    if _may_broadcast(right, strategy):
+        if fits_broadcast(left):
+            # So few bytes would be read by a single task, however much the join makes of them.
+            left = left.repartition(left.sparkSession.sparkContext.defaultParallelism)
+        return left.join(F.broadcast(right), keys)
 
+    load = measure_join(left, right, keys)
     salts = load.left_salt.columns + load.right_salt.columns
     left = load.right_salt.copy(load.left_salt.deal(left)).repartition(load.tasks, *keys, *salts)
     right = load.left_salt.copy(load.right_salt.deal(right)).repartition(load.tasks, *keys, *salts)
     return left.join(right.hint("merge"), keys + salts).drop(*salts)
 
 
-def _may_broadcast(frame: DataFrame, rows: int, strategy: str) -> bool:
+def _may_broadcast(frame: DataFrame, strategy: str) -> bool:
+    """Check the bytes and then the rows, because a file of repeated rows compresses to almost nothing."""
+    if strategy not in STRATEGIES:
+        raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
     if strategy == "shuffle":
         return False
-    if strategy == "auto":
-        return rows <= MAX_BROADCAST_ROWS and fits_broadcast(frame)
-    if rows <= MAX_BROADCAST_ROWS and estimated_bytes(frame) <= MAX_BROADCAST_BYTES:
+    small = fits_broadcast(frame) if strategy == "auto" else estimated_bytes(frame) <= MAX_BROADCAST_BYTES
+    if small and frame.count() <= MAX_BROADCAST_ROWS:
         return True
-    log.warning("a table of %d rows is too large to broadcast; shuffling instead", rows)
+    if strategy == "broadcast":
+        log.warning("the table is too large to broadcast; shuffling instead")
     return False

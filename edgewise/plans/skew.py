@@ -91,18 +91,17 @@ class KeyLoad:
 class JoinLoad:
     """The tasks that a many-to-many join deserves, and the two salts that cut each hub into a grid."""
 
-    right_rows: int
     tasks: int
     left_salt: Salt
     right_salt: Salt
 
 
-def _heaviest_keys(loads: DataFrame) -> tuple[list[tuple[Row, float]], int, dict[str, float]]:
-    """From one row of ``work`` per key: the hot rows with the slices they need, a task count, and totals."""
+def _heaviest_keys(loads: DataFrame) -> tuple[list[tuple[Row, float]], int, float]:
+    """From one row of ``work`` per key: the hot rows with the slices they need, a task count, and all work."""
     spark = loads.sparkSession
     floor = min_task_rows(spark)
     measures = [name for name in loads.columns if name != "key_hash"]
-    # Every key also counts towards a null key, so that one job brings the totals along with the heaviest keys.
+    # Every key also counts towards a null key, so that one job brings the total along with the heaviest keys.
     rows = (
         loads.selectExpr(f"explode(IF(work > {floor}, array(NULL, key_hash), array(NULL))) AS key_hash", *measures)
         .groupBy("key_hash")
@@ -111,10 +110,10 @@ def _heaviest_keys(loads: DataFrame) -> tuple[list[tuple[Row, float]], int, dict
         .limit(1 + MAX_HOT_KEYS)
         .collect()
     )
-    sums = {name: rows[0][name] if rows else 0 for name in measures}
-    tasks = tasks_for(spark, sums["work"])
-    slice_work = max(floor, sums["work"] / (tasks * SLICES_PER_TASK))
-    return [(row, row.work / slice_work) for row in rows[1:] if row.work > slice_work], tasks, sums
+    all_work = rows[0].work if rows else 0.0
+    tasks = tasks_for(spark, all_work)
+    slice_work = max(floor, all_work / (tasks * SLICES_PER_TASK))
+    return [(row, row.work / slice_work) for row in rows[1:] if row.work > slice_work], tasks, all_work
 
 
 def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
@@ -126,8 +125,8 @@ def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
         .groupBy("key_hash")
         .agg(F.expr(f"count(*) / {fraction}D AS work"))
     )
-    hot, tasks, sums = _heaviest_keys(loads)
-    return KeyLoad(sums["work"], tasks, Salt(keys, {row.key_hash: _power_of_two(need) for row, need in hot}))
+    hot, tasks, all_rows = _heaviest_keys(loads)
+    return KeyLoad(all_rows, tasks, Salt(keys, {row.key_hash: _power_of_two(need) for row, need in hot}))
 
 
 def measure_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> JoinLoad:
@@ -140,7 +139,7 @@ def measure_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Join
         .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
         .withColumn("work", F.expr("double(lefts) * rights + lefts + rights"))
     )
-    hot, tasks, sums = _heaviest_keys(loads)
+    hot, tasks, _ = _heaviest_keys(loads)
     left_slices, right_slices = {}, {}
     for row, need in hot:
         # Square cells copy the fewest rows.
@@ -150,6 +149,4 @@ def measure_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Join
             left_slices[row.key_hash] = across
         if across < cells:
             right_slices[row.key_hash] = cells // across
-    return JoinLoad(
-        sums["rights"], tasks, Salt(keys, left_slices, "_left_slice"), Salt(keys, right_slices, "_right_slice")
-    )
+    return JoinLoad(tasks, Salt(keys, left_slices, "_left_slice"), Salt(keys, right_slices, "_right_slice"))

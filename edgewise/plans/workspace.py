@@ -90,7 +90,11 @@ def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFra
 
 
 def checkpoint_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize_with_totals``, but a reliable checkpoint, which remembers its partitioning."""
+    """Like ``materialize_with_totals``, but a reliable checkpoint, which remembers its partitioning.
+
+    It also inherits the planner's size estimate, and a join multiplies estimates. A loop that joins its state to
+    itself must use ``materialize``, or the digits of that number double in every step.
+    """
     shared_folder(frame.sparkSession)
     frame, observation = observed(frame, **totals)
     return frame.checkpoint(), observation.get

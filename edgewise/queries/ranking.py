@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.jobs.ranking import rank_chains, rank_with_history
@@ -19,12 +17,12 @@ from edgewise.queries.inputs import (
     PAGE_SCORES_SQL,
     SIMPLE_FOLLOW_EDGES_SQL,
     TRIANGLES_SQL,
+    chain_length,
     follow_edges,
     page_edges,
     page_scores,
     watched_ids,
 )
-from edgewise.sources.tables import read_table
 
 # Three graphs, each as the views ``edges`` and ``nodes``.
 PAGE_GRAPH_SQL = f"""
@@ -152,11 +150,6 @@ def pagerank_converged(spark: SparkSession, folder: str, tolerance: float = 1e-3
     return settled.ranks.toDF("page_id", "page_rank")
 
 
-def chain_length(spark: SparkSession, folder: str) -> int:
-    """The k for which k chains of k pages are about as many pages as were crawled."""
-    return math.isqrt(read_table(spark, folder, "crawled_pages").count())
-
-
 def pagerank_chain_job(spark: SparkSession, folder: str, iterations: int = 10) -> DataFrame:
     """The ranks of a chain graph the size of the crawl, whose results are easy to check by hand."""
     return rank_chains(spark, chain_length(spark, folder), iterations).toDF("page_id", "page_rank")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.jobs import snapshots
 from edgewise.plans.workspace import scratch_path
-from edgewise.queries.inputs import page_edges, page_scores, scratch_quarantine, text_files
+from edgewise.queries.inputs import chain_length, page_edges, page_scores, scratch_quarantine, text_files
 from edgewise.queries.loads import PAGE_LINES_LOAD_SQL
-from edgewise.queries.ranking import CHAIN_GRAPH_SQL, PAGE_GRAPH_SQL, chain_length
+from edgewise.queries.ranking import CHAIN_GRAPH_SQL, PAGE_GRAPH_SQL
 
 # Five iterations with deferred dangling rank over the views ``edges`` and ``nodes``, as the view ``scores``.
 DEFERRED_ITERATIONS_SQL = """

@@ -10,19 +10,28 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative operators leave one checkpoint per step; let Spark drop those that nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Loops and micro-batches plan the same stages again and again; keep their compiled code.
+    # Loops and micro-batches plan the same stages again and again; let them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression is slower than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine inputs are small, and Spark's cluster-sized defaults would leave most cores idle.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.buffer.pageSize": "4m",
+}
+
 
 def build_session(
     name: str = "edgewise", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -6,7 +6,7 @@ reason why the line is bad. Ids are exact text; nothing is trimmed, unquoted or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions import parsing
@@ -19,6 +19,11 @@ CLASS_COUNT = 3
 FEATURE_COUNT = 5
 
 
+def _with_fields(lines: DataFrame, **fields: Column) -> DataFrame:
+    """Add columns through a generator. Added plainly, each would be parsed anew by every filter that uses it."""
+    return lines.select("*", F.stack(F.lit(1), *fields.values()).alias(*fields))
+
+
 def split_tokens(lines: DataFrame) -> DataFrame:
     """One row per white-space separated token, for files with several records on a line."""
     return lines.withColumn("line_text", F.explode(parsing.tokens(F.col("line_text"))))
@@ -35,8 +40,8 @@ def parse_edges(lines: DataFrame, numeric: bool = False, require_src: bool = Tru
     status = F.when(incomplete, F.when(F.trim(text) == "", "blank").otherwise("short"))
     if numeric:
         status = status.when(parsing.to_long(src).isNull() | parsing.to_long(dst).isNull(), "not_numeric")
-    fields = {"src": parsing.comma_field(text, 0), "dst": parsing.comma_field(text, 1)}
-    return lines.withColumns(fields).withColumn("status", status.otherwise(OK))
+    parsed = _with_fields(lines, src=parsing.comma_field(text, 0), dst=parsing.comma_field(text, 1))
+    return parsed.withColumn("status", status.otherwise(OK))
 
 
 def parse_adjacency(lines: DataFrame, score_limit: float = SCORE_LIMIT) -> DataFrame:
@@ -45,18 +50,14 @@ def parse_adjacency(lines: DataFrame, score_limit: float = SCORE_LIMIT) -> DataF
     A line is ``short`` of a score, or has a ``bad_score``: one that is signed, no number, or too large.
     """
     pieces = F.col("_pieces")
-    fields = {
-        "id": F.get(pieces, 0),
-        "score": parsing.to_double(F.get(pieces, 1), parsing.UNSIGNED_DECIMAL),
-        "links": F.slice(pieces, 3, F.size(pieces)),
-    }
-    status = F.when(F.col("score") < score_limit, OK).when(F.size(pieces) < 2, "short").otherwise("bad_score")
-    return (
-        lines.withColumn("_pieces", parsing.space_pieces(F.col("line_text")))
-        .withColumns(fields)
-        .withColumn("status", status)
-        .drop("_pieces")
+    parsed = _with_fields(
+        _with_fields(lines, _pieces=parsing.space_pieces(F.col("line_text"))),
+        id=F.get(pieces, 0),
+        score=parsing.to_double(F.get(pieces, 1), parsing.UNSIGNED_DECIMAL),
+        links=F.slice(pieces, 3, F.size(pieces)),
     )
+    status = F.when(F.col("score") < score_limit, OK).when(F.size(pieces) < 2, "short").otherwise("bad_score")
+    return parsed.withColumn("status", status).drop("_pieces")
 
 
 def parse_labeled(lines: DataFrame, classes: int = CLASS_COUNT, features: int = FEATURE_COUNT) -> DataFrame:
@@ -64,21 +65,22 @@ def parse_labeled(lines: DataFrame, classes: int = CLASS_COUNT, features: int =
 
     A line is ``short`` of fields, or has ``no_id``, a ``bad_label`` or ``bad_features``.
     """
-    text = F.col("line_text")
-    label = parsing.to_double(parsing.comma_field(text, 1))
-    fields = {
-        "id": parsing.comma_field(text, 0),
-        "label": F.when(F.abs(label).isin(*map(float, range(classes))) & (label >= 0), label.try_cast("int")),
-        "features": parsing.to_doubles(parsing.comma_field(text, 2), features),
-    }
+    text, label = F.col("line_text"), F.col("label")
+    parsed = _with_fields(
+        lines,
+        id=parsing.comma_field(text, 0),
+        label=parsing.to_double(parsing.comma_field(text, 1)),
+        features=parsing.to_doubles(parsing.comma_field(text, 2), features),
+    )
+    whole_label = F.when(label.between(0, classes - 1) & (label == F.rint(label)), label.try_cast("int"))
     status = (
         F.when(~parsing.has_comma_fields(text, 3), "short")
         .when(F.col("id") == "", "no_id")
-        .when(F.col("label").isNull(), "bad_label")
+        .when(label.isNull(), "bad_label")
         .when(~parsing.all_finite(F.col("features")), "bad_features")
         .otherwise(OK)
     )
-    return lines.withColumns(fields).withColumn("status", status)
+    return parsed.withColumn("label", whole_label).withColumn("status", status)
 
 
 def last_line_per_page(pages: DataFrame) -> DataFrame:
