@@ -59,9 +59,9 @@ def _search(routes: _Routes, frontier: DataFrame, unreached: DataFrame, radius:
         best_offer = "struct(1 AS length, min(nearest_id) AS nearest_id)"
     bands = []
     with resident_edges(routes.table) as links:
-        unreached = unreached.repartition("id")
+        unreached, band = unreached.repartition("id"), frontier
         for _ in range(STEPS_PER_PHASE):
-            unreached = links.align(unreached, frontier, "left_anti")
+            unreached = links.align(unreached, band, "left_anti")
             offers = links.send(frontier).groupBy("id").agg(F.expr(f"{best_offer} AS best"))
             offers = offers.selectExpr("id", f"{radius} + best.length AS hops", "best.nearest_id")
             radius += routes.stride
