@@ -69,10 +69,9 @@ def rank_adjacency_files(
 
 def _starting_point(spark: SparkSession, source: str, bad_lines: BadLines) -> tuple[DataFrame, float]:
     """The pages of a snapshot or of delivered files, and the dangling share that they are still owed."""
-    source = attempts.finished_attempt(spark, source) or source
-    notes = attempts.read_notes(spark, source)
-    if "pending_share" in notes:
-        return read_snapshot(spark, source), notes["pending_share"]
+    written = attempts.finished_attempt(spark, source, attempts.NOTES)
+    if written and "pending_share" in (notes := attempts.read_notes(spark, written)):
+        return read_snapshot(spark, written), notes["pending_share"]
     return materialize(readers.read_adjacency(spark, source, bad_lines)), 0.0
 
 

@@ -47,6 +47,7 @@ def count_triangles_staged(
     path_folder: str,
     output: str,
     max_id: int | None = None,
+    strategy: str = "auto",
     bad_lines: BadLines = QUARANTINE,
 ) -> DataFrame:
     """Store all two-hop paths, then count those that an edge closes: the rule ``guarded_semi``.
@@ -62,12 +63,12 @@ def count_triangles_staged(
     stored = attempts.finished_attempt(spark, path_folder)
     if stored is None:
         stored = attempts.next_attempt(spark, path_folder)
-        writers.write_paths(two_hop_paths(edges), stored)
+        writers.write_paths(two_hop_paths(edges, strategy=strategy), stored)
         attempts.mark_finished(spark, stored, made_from)
     elif (notes := attempts.read_notes(spark, stored)) and notes != made_from:
         raise ValueError(f"the paths in {stored} were made from {notes}, not from {made_from}")
 
-    paths = mark_closed(readers.read_paths(spark, stored), edges)
+    paths = mark_closed(readers.read_paths(spark, stored), edges, strategy)
     counts = _reported(paths.selectExpr("count(*) AS paths", "count_if(closed) AS hits", "hits div 3 AS triangles"))
     writers.write_delimited(counts.unpivot([], counts.columns, "name", "count"), attempts.next_attempt(spark, output))
     return counts

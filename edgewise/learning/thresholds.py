@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgewise.plans.sizing import MAX_SKETCH_TASKS
 from edgewise.plans.workspace import materialize
 
 # Running counts are taken within blocks of 2^16 values and then over the blocks, so for 32-bit features no
@@ -19,9 +20,10 @@ GAIN_TOLERANCE = 1e-12
 def quantile_borders(rows: DataFrame, features: Sequence[str], bins: int = 32, accuracy: int = 2_000) -> DataFrame:
     """(feature, border, threshold): the borders of equally filled bins, off by at most 1/accuracy of the rows."""
     shares = F.expr(f"array({', '.join(f'{border / bins}D' for border in range(1, bins))})")
-    borders = rows.agg(*(F.percentile_approx(name, shares, accuracy).alias(name) for name in features))
     return (
-        borders.unpivot([], list(features), "feature", "thresholds")
+        rows.coalesce(MAX_SKETCH_TASKS)
+        .agg(*(F.percentile_approx(name, shares, accuracy).alias(name) for name in features))
+        .unpivot([], list(features), "feature", "thresholds")
         .selectExpr("feature", "posexplode(thresholds) AS (position, threshold)")
         .selectExpr("feature", "position + 1 AS border", "threshold")
     )

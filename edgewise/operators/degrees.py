@@ -33,11 +33,6 @@ def degrees(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     return ends.agg(F.expr("count_if(incoming) AS in_degree"), F.expr("count_if(NOT incoming) AS out_degree"))
 
 
-def directed_degrees(edges: DataFrame) -> DataFrame:
-    """(direction, degree): two rows per vertex, for the directions ``in`` and ``out``."""
-    return degrees(edges).selectExpr("stack(2, 'in', in_degree, 'out', out_degree) AS (direction, degree)")
-
-
 def neighbor_counts(pairs: DataFrame) -> DataFrame:
     """From ``linked_pairs``, the different other vertices around each vertex.
 
@@ -68,7 +63,8 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
 
     The window sees one row per different degree, and E edges allow at most sqrt(2E) + 1 of those.
     """
-    histogram = directed_degrees(edges).groupBy("direction", "degree").agg(F.expr("count(*) AS accounts"))
+    both = degrees(edges).selectExpr("stack(2, 'in', in_degree, 'out', out_degree) AS (direction, degree)")
+    histogram = both.groupBy("direction", "degree").agg(F.expr("count(*) AS accounts"))
     downwards = Window.partitionBy("direction").orderBy(F.desc("degree"))
     return histogram.withColumn("accounts_at_least", F.sum("accounts").over(downwards))
 

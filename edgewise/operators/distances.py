@@ -58,7 +58,7 @@ def _search(routes: _Routes, frontier: DataFrame, unreached: DataFrame, radius:
     if routes.stride == 1:
         best_offer = "struct(1 AS length, min(nearest_id) AS nearest_id)"
     bands = []
-    with resident_edges(routes.table) as links:
+    with resident_edges(routes.table, distinct=False) as links:
         unreached, band = unreached.repartition("id"), frontier
         for _ in range(STEPS_PER_PHASE):
             unreached = links.align(unreached, band, "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from edgewise.functions.parsing import to_long
 from edgewise.plans.joins import lookup
+from edgewise.plans.workspace import materialize
 
 
 def as_edges(table: DataFrame, src: str, dst: str) -> DataFrame:
@@ -68,7 +69,7 @@ def label_ends(
     keys_like = edges if keys_like is None else keys_like
     for end in ("src", "dst"):
         renamed = labels.selectExpr(f"id AS {end}", *(f"{name} AS {end}_{name}" for name in names))
-        edges = lookup(edges, renamed, end, how, keys_like)
+        edges = lookup(edges, renamed, end, how, keys_like=keys_like)
     return edges
 
 
@@ -92,7 +93,7 @@ def adjacency_lists(edges: DataFrame, vertices: DataFrame | None = None) -> Data
     """(id, neighbors): the distinct targets of each source, ascending.
 
     Ids in ``vertices`` get a row even without targets. A list has to fit in one row, so this is an export
-    format: the other operators keep one row per edge.
+    format: the other operators keep one row per edge. See ``adjacency_blocks`` for lists of any length.
     """
     rows = edges.selectExpr("src AS id", "dst")
     if vertices is not None:
@@ -100,6 +101,22 @@ def adjacency_lists(edges: DataFrame, vertices: DataFrame | None = None) -> Data
     return rows.groupBy("id").agg(F.expr("sort_array(collect_set(dst)) AS neighbors"))
 
 
+def adjacency_blocks(edges: DataFrame, block_size: int = 1_000) -> DataFrame:
+    """(id, block, blocks, neighbors): ``adjacency_lists`` with a long list dealt into ``blocks`` rows.
+
+    Targets are dealt by their hash, so a row holds about ``block_size`` of them at most and is in ascending order.
+    """
+    edges = edges.select("src", "dst")
+    distinct = edges.distinct()
+    long_lists = distinct.groupBy("src").agg(F.expr(f"int(ceil(count(*) / {block_size})) AS blocks"))
+    dealt = lookup(distinct, materialize(long_lists.where("blocks > 1")), "src", "left", keys_like=edges)
+    return (
+        dealt.fillna(1, ["blocks"])
+        .groupBy(F.col("src").alias("id"), F.expr("int(pmod(xxhash64(dst), blocks)) AS block"), "blocks")
+        .agg(F.expr("sort_array(collect_list(dst)) AS neighbors"))
+    )
+
+
 def chain_graph(spark: SparkSession, k: int) -> tuple[DataFrame, DataFrame]:
     """The vertices and edges of k chains of k pages: ids 1 to k*k, and i -> i+1 unless k divides i.
 

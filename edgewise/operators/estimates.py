@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewise.operators.degrees import directed_degrees
+from edgewise.operators.degrees import degree_distribution
 from edgewise.operators.edges import simple_edges
 from edgewise.operators.triads import TriadIndex
 from edgewise.plans.frames import small_frame
 from edgewise.plans.joins import lookup
+from edgewise.plans.sizing import MAX_SKETCH_TASKS
 from edgewise.plans.workspace import materialize
 
 # A sample with this many triangles has a relative standard error of at most 1%.
@@ -36,18 +37,26 @@ def heavy_hitters(edges: DataFrame, share: float = 0.002) -> DataFrame:
     share is missed, and nobody below half of it is named.
     """
     most_hitters, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    summary = edges.selectExpr(f"approx_top_k(dst, {most_hitters}, {tracked}) AS top", "count(*) AS total_edges")
+    sketch = f"approx_top_k(dst, {most_hitters}, {tracked}) AS top"
+    summary = edges.coalesce(MAX_SKETCH_TASKS).selectExpr(sketch, "count(*) AS total_edges")
     hitters = summary.selectExpr("inline(top) AS (id, edges_estimate)", "total_edges")
     return hitters.where(F.col("edges_estimate") >= 0.75 * share * F.col("total_edges"))
 
 
-def degree_quantiles(
-    edges: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999), accuracy: int = 10_000
-) -> DataFrame:
-    """(direction, permille, degree), each off by at most 1/accuracy of the vertices."""
-    quantiles = F.percentile_approx("degree", [permille / 1000 for permille in permilles], accuracy)
-    summary = directed_degrees(edges).groupBy("direction").agg(quantiles.alias("degree"))
-    return summary.select("direction", F.inline(F.arrays_zip(F.lit(list(permilles)).alias("permille"), "degree")))
+def degree_quantiles(edges: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
+    """(direction, permille, degree): the lowest degree that this share of the vertices does not exceed.
+
+    The histogram of degrees is smaller than a quantile sketch would be, so these come out exact.
+    """
+    everyone = F.max("accounts_at_least").over(Window.partitionBy("direction"))
+    return (
+        degree_distribution(edges)
+        .withColumn("everyone", everyone)
+        .withColumn("permille", F.explode(F.lit(list(permilles))))
+        .where("1000 * (everyone - accounts_at_least + accounts) >= permille * everyone")
+        .groupBy("direction", "permille")
+        .agg(F.expr("min(degree) AS degree"))
+    )
 
 
 def triangle_estimate(edges: DataFrame, seed: int = 42, enough: int = ENOUGH_TRIANGLES) -> DataFrame:

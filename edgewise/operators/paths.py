@@ -38,10 +38,10 @@ def two_hop_neighbors(edges: DataFrame) -> DataFrame:
     return lookup(edges.selectExpr("src", "dst AS mid"), onward, "mid").select("src", "mid", "neighbors")
 
 
-def mark_closed(paths: DataFrame, edges: DataFrame) -> DataFrame:
+def mark_closed(paths: DataFrame, edges: DataFrame, strategy: str = "auto") -> DataFrame:
     """Add ``closed`` to a list of paths: whether any edge leads from the path's ``dst`` back to its ``src``."""
     closing = reverse_edges(edges).select("src", "dst").distinct().withColumn("closed", F.lit(True))
-    marked = lookup(paths, closing, ["src", "dst"], "left")
+    marked = lookup(paths, closing, ["src", "dst"], "left", strategy=strategy)
     return marked.select(*paths.columns, F.col("closed").isNotNull().alias("closed"))
 
 

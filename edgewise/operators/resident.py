@@ -58,7 +58,11 @@ def resident_edges(
     hashed = load.rows / load.tasks <= MAX_TASK_ROWS
     with session_settings(spark, settings):
         keys = ["src", *load.salt.columns]
-        placed = load.salt.deal(edges.distinct() if distinct else edges).repartition(load.tasks, *keys)
+        if distinct and not load.salt.columns:
+            # No source is hot, so no edge is either, and the copies of an edge can meet in the one shuffle.
+            placed = edges.repartition(load.tasks, *keys).distinct()
+        else:
+            placed = load.salt.deal(edges.distinct() if distinct else edges).repartition(load.tasks, *keys)
         placed = (placed if hashed else placed.sortWithinPartitions(*keys)).persist()
         try:
             yield ResidentEdges(placed, load.salt, "shuffle_hash" if hashed else "merge")

@@ -18,7 +18,8 @@ from edgewise.functions import draws
 from edgewise.operators.degrees import degrees
 from edgewise.operators.edges import label_ends
 from edgewise.plans.joins import fan_join, lookup
-from edgewise.plans.workspace import materialize
+from edgewise.plans.skew import Salt
+from edgewise.plans.workspace import materialize, materialize_with_totals
 
 # Vertices up to this degree are simply ordered by id, which keeps most of them out of the degree table.
 QUIET_DEGREE = 16
@@ -29,10 +30,11 @@ class TriadIndex:
     """A graph stored for finding triads. Build it once with ``of`` and use it for any number of questions.
 
     ``pairs`` has the columns of ``edges.linked_pairs``, but ``u`` is the end that comes first in the order.
-    ``strategy`` is that of ``joins.fan_join``.
+    ``strategy`` is that of ``plans.joins``.
     """
 
     pairs: DataFrame
+    pair_count: int
     strategy: str = "auto"
 
     @classmethod
@@ -40,7 +42,7 @@ class TriadIndex:
         edges = edges.select("src", "dst")
         busy = degrees(edges).selectExpr("id", "in_degree + out_degree AS degree")
         busy = materialize(busy.where(F.col("degree") > QUIET_DEGREE))
-        pairs = (
+        pairs, totals = materialize_with_totals(
             label_ends(edges, busy, "left")
             .fillna(0, ["src_degree", "dst_degree"])
             .selectExpr("*", "src_degree < dst_degree OR (src_degree = dst_degree AND src <= dst) AS upward")
@@ -48,37 +50,46 @@ class TriadIndex:
             .agg(
                 F.expr("count_if(upward) AS uv"),
                 F.expr("count_if(NOT upward OR src = dst) AS vu"),
+                F.expr("max(least(src_degree, dst_degree)) AS u_degree"),
                 F.expr("max(greatest(src_degree, dst_degree)) AS v_degree"),
             )
         )
-        return cls(materialize(pairs), strategy)
+        return cls(pairs, totals["rows"], strategy)
 
     def edges(self) -> DataFrame:
         """(src, dst, is_mutual): the edges of the graph without repeats and self-loops."""
         both_ways = "stack(2, u, v, uv > 0, vu > 0, v, u, vu > 0, uv > 0) AS (src, dst, present, is_mutual)"
         return self.pairs.where("u <> v").selectExpr(both_ways).where("present").drop("present")
 
-    def triads(self, one_in: int = 1, seed: int = 0) -> DataFrame:
-        """(u, v, w, uv, vu, uw, wu, vw, wv): each linked triple once, with the copies of its six possible edges.
+    def triads(self, one_in: int = 1, seed: int = 0, only: str = "true") -> DataFrame:
+        """(x, y, z, xy, yx, xz, zx, yz, zy): each linked triple once, with the copies of its six possible edges.
 
         ``one_in`` above 1 finds only a random share of the triads, at that share of the cost. The pairs are
-        dealt into as many groups and only combined within one, which keeps any two triads independent.
+        dealt into as many lots and only combined within one, which keeps any two triads independent. ``only`` is a
+        SQL condition on the edges of x, applied before the third pair is looked up.
         """
-        pairs, keys = self.pairs.where("u <> v"), ["u"]
+        pairs, lot = self.pairs.where("u <> v"), []
         if one_in > 1:
-            pairs, keys = pairs.withColumn("lot", draws.bucket(one_in, seed, "u", "v")), ["u", "lot"]
-        nearer = pairs.selectExpr(*keys, "v", "uv", "vu", "v_degree")
-        farther = pairs.selectExpr(*keys, "v AS w", "uv AS uw", "vu AS wu", "v_degree AS w_degree")
-        wedges = fan_join(nearer, farther, keys, self.strategy)
-        wedges = wedges.where("v_degree < w_degree OR (v_degree = w_degree AND v < w)")
-        closing = pairs.selectExpr("u AS v", "v AS w", "uv AS vw", "vu AS wv")
-        closed = lookup(wedges.select("u", "v", "w", "uv", "vu", "uw", "wu"), closing, ["v", "w"])
-        return closed.select("u", "v", "w", "uv", "vu", "uw", "wu", "vw", "wv")
+            pairs, lot = pairs.withColumn("lot", draws.bucket(one_in, seed, "u", "v")), ["lot"]
+        nearer = pairs.selectExpr("u AS x", "v AS y", "uv AS xy", "vu AS yx", "v_degree AS y_degree", *lot)
+        farther = pairs.selectExpr("u AS x", "v AS z", "uv AS xz", "vu AS zx", "v_degree AS z_degree", *lot)
+        wedges = (
+            fan_join(nearer, farther, ["x", *lot], self.strategy)
+            .where("y_degree < z_degree OR (y_degree = z_degree AND y < z)")
+            .where(only)
+            .drop("z_degree", *lot)
+        )
+        # A pair closes at most one wedge per neighbor of y, so hot pairs are known without counting wedges.
+        closing = pairs.selectExpr("u AS y", "v AS z", "uv AS yz", "vu AS zy", "u_degree AS y_degree")
+        salt = Salt.for_at_most(pairs.sparkSession, "y_degree", self.pair_count)
+        closed = lookup(wedges, closing, ["y", "z"], strategy=self.strategy, salt=salt)
+        return closed.select("x", "y", "z", "xy", "yx", "xz", "zx", "yz", "zy")
 
     def cycles(self, one_in: int = 1, seed: int = 0) -> DataFrame:
         """(a, b, c, ab, bc, ca): each directed cycle of three different vertices once, in any rotation."""
-        both_ways = "stack(2, u, v, w, uv, vw, wu, u, w, v, uw, wv, vu) AS (a, b, c, ab, bc, ca)"
-        return self.triads(one_in, seed).selectExpr(both_ways).where("ab > 0 AND bc > 0 AND ca > 0")
+        both_ways = "stack(2, x, y, z, xy, yz, zx, x, z, y, xz, zy, yx) AS (a, b, c, ab, bc, ca)"
+        passable = self.triads(one_in, seed, only="(zx > 0 AND xy > 0) OR (yx > 0 AND xz > 0)")
+        return passable.selectExpr(both_ways).where("ab > 0 AND bc > 0 AND ca > 0")
 
     def closed_walks(self) -> DataFrame:
         """Every different walk src -> mid -> dst -> src, with the copies of its hops.

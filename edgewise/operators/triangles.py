@@ -7,11 +7,13 @@ Repeated edges and self-loops are ignored, except by the counting rules that say
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.degrees import neighbor_counts
+from edgewise.operators.edges import without_loops
 from edgewise.operators.triads import TriadIndex
 from edgewise.plans.frames import repeat_rows, side_by_side, total, union_all
 from edgewise.plans.joins import fan_join, lookup
@@ -95,9 +97,8 @@ def triangles_per_vertex(graph: DataFrame | TriadIndex) -> DataFrame:
 def triangles_per_edge(graph: DataFrame | TriadIndex) -> DataFrame:
     """(src, dst, is_mutual, triangles, detours): the two-hop paths that lead back from, and run beside, an edge."""
     index = _index(graph)
-    roles = [(x, y, z) for x in "uvw" for y in "uvw" for z in "uvw" if len({x, y, z}) == 3]
     six_edges = ", ".join(
-        f"{x}, {y}, {x}{y} > 0, {y}{z} > 0 AND {z}{x} > 0, {x}{z} > 0 AND {z}{y} > 0" for x, y, z in roles
+        f"{a}, {b}, {a}{b} > 0, {b}{c} > 0 AND {c}{a} > 0, {a}{c} > 0 AND {c}{b} > 0" for a, b, c in permutations("xyz")
     )
     sides = index.triads().selectExpr(f"stack(6, {six_edges}) AS (src, dst, present, leads_back, runs_beside)")
     return (
@@ -118,7 +119,7 @@ def triad_census(graph: DataFrame | TriadIndex) -> DataFrame:
     whether a vertex only follows, or is only followed.
     """
     triad_type = """
-        CASE int(uv > 0) + int(vu > 0) + int(uw > 0) + int(wu > 0) + int(vw > 0) + int(wv > 0)
+        CASE int(xy > 0) + int(yx > 0) + int(xz > 0) + int(zx > 0) + int(yz > 0) + int(zy > 0)
             WHEN 3 THEN IF(has_source, '030T', '030C')
             WHEN 4 THEN IF(has_source, '120D', IF(has_sink, '120U', '120C'))
             WHEN 5 THEN '210'
@@ -129,8 +130,8 @@ def triad_census(graph: DataFrame | TriadIndex) -> DataFrame:
         .triads()
         .selectExpr(
             "*",
-            "least(vu + wu, uv + wv, uw + vw) = 0 AS has_source",
-            "least(uv + uw, vu + vw, wu + wv) = 0 AS has_sink",
+            "least(yx + zx, xy + zy, xz + yz) = 0 AS has_source",
+            "least(xy + xz, yx + yz, zx + zy) = 0 AS has_sink",
         )
         .selectExpr(triad_type)
     )
@@ -165,18 +166,21 @@ def cap_sweep(graph: DataFrame | TriadIndex, caps: Sequence[int | None]) -> Data
     )
 
 
-def ways_back(probes: DataFrame, edges: DataFrame) -> DataFrame:
+def ways_back(probes: DataFrame, edges: DataFrame, repeats: bool = True) -> DataFrame:
     """(a, b, c): for each probe edge a -> b, the vertices c with edges b -> c and c -> a.
 
-    Both tables must be free of repeats and self-loops; a probe need not be an edge. This is the step of the
-    incremental jobs: the graph is scanned once, and only the edges that touch a probe are shuffled. Each probe
-    goes through the shorter of two lists, the targets of b or the followers of a, and looks up the other edge.
+    Probes are distinct and no self-loops, but need not be edges. Turn ``repeats`` off if the edges are distinct too.
+
+    This is the step of the incremental jobs: for a small batch of probes the graph is scanned once, and only the
+    edges that touch a probe are shuffled. Each probe goes through the shorter of two lists, the targets of b or the
+    followers of a, and looks up the other edge.
     """
     # A list is named by its owner and by whether it holds the owner's targets or its followers.
     lists = ["owner", "outward"]
-    entries = edges.selectExpr("stack(2, src, true, dst, dst, false, src) AS (owner, outward, c)")
+    entries = without_loops(edges).selectExpr("stack(2, src, true, dst, dst, false, src) AS (owner, outward, c)")
     wanted = probes.selectExpr("stack(2, dst, true, src, false) AS (owner, outward)").distinct()
-    entries = materialize(lookup(entries, wanted, lists, "left_semi"))
+    entries = lookup(entries, wanted, lists, "left_semi")
+    entries = materialize(entries.distinct() if repeats else entries)
     lengths = materialize(entries.groupBy(*lists).count())
 
     probes = sized = probes.selectExpr("src AS a", "dst AS b")
@@ -190,9 +194,9 @@ def ways_back(probes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(missing_edge, entries, [*lists, "c"], "left_semi").select("a", "b", "c")
 
 
-def triangles_with(new_edges: DataFrame, edges: DataFrame) -> DataFrame:
-    """The rows of ``triangles(edges)`` that use at least one of ``new_edges``, a subset of the simple ``edges``."""
-    return _smallest_first(ways_back(new_edges, edges)).distinct()
+def triangles_with(new_edges: DataFrame, edges: DataFrame, repeats: bool = True) -> DataFrame:
+    """The rows of ``triangles(edges)`` that use at least one of ``new_edges``, which are among the ``edges``."""
+    return _smallest_first(ways_back(new_edges, edges, repeats)).distinct()
 
 
 def triangles_using(listed: DataFrame, edges: DataFrame) -> DataFrame:

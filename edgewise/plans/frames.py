@@ -63,4 +63,6 @@ def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
     columns = [name for name in frame.columns if name != times]
     chunks = frame.selectExpr("*", f"explode(sequence(0L, {times} - 1, {REPEAT_CHUNK}L)) AS _made")
     copies = f"explode(array_repeat(true, int(least({times} - _made, {REPEAT_CHUNK})))) AS _copy"
-    return chunks.repartition(*columns, "_made").selectExpr("*", copies).select(*columns)
+    # Left to adaptive execution, a few small chunk rows would be gathered into a single task again.
+    tasks = frame.sparkSession.sparkContext.defaultParallelism
+    return chunks.repartition(tasks, *columns, "_made").selectExpr("*", copies).select(*columns)

@@ -1,4 +1,8 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+A ``strategy`` never changes a result. ``auto`` broadcasts the right side if it is within the session's threshold,
+``broadcast`` does so up to a fixed limit, and ``shuffle`` asks for no broadcast. Beyond the limits, all shuffle.
+"""
 
 from __future__ import annotations
 
@@ -9,24 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.plans.sizing import estimated_bytes, fits_broadcast
-from edgewise.plans.skew import measure_join, measure_keys
+from edgewise.plans.skew import Salt, measure_join, measure_keys
 
 log = logging.getLogger(__name__)
 
 STRATEGIES = ("auto", "shuffle", "broadcast")
-# Not even an explicit request broadcasts more than this.
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 MAX_BROADCAST_ROWS = 5_000_000
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-
-
-def _join_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> list[str]:
-    """Hot keys are recognized by their hash, so both sides must hold them in the same type."""
-    keys = [on] if isinstance(on, str) else list(on)
-    for key in keys:
-        left_type, right_type = left.schema[key].dataType, right.schema[key].dataType
-        if left_type != right_type:
-            raise TypeError(f"join key {key} is {left_type.simpleString()} and {right_type.simpleString()}")
-    return keys
 
 
 def lookup(
@@ -34,29 +27,33 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
+    *,
+    strategy: str = "auto",
     keys_like: DataFrame | None = None,
+    salt: Salt | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner, left, left_semi or left_anti.
 
-    A table that passes the size check is broadcast. Otherwise the hot keys of ``rows`` are salted. Finding
-    them takes a pass over ``rows``, or over ``keys_like``, a cheaper frame with about the same keys.
+    In a shuffle the hot keys of ``rows`` are salted. Unless the ``salt`` is known, finding them takes a pass over
+    ``rows``, or over ``keys_like``, a cheaper frame with about the same keys.
     """
     keys = _join_keys(rows, table, on)
-    if fits_broadcast(table):
+    if _within_byte_limit(table, strategy):
         return rows.join(F.broadcast(table), keys, how)
-    salt = measure_keys(rows if keys_like is None else keys_like, keys).salt
-    return salt.deal(rows).join(salt.copy(table), keys + salt.columns, how).drop(*salt.columns)
+    salt = salt or measure_keys(rows if keys_like is None else keys_like, keys).salt
+    table = salt.copy(table).hint("merge") if strategy == "shuffle" else salt.copy(table)
+    return salt.deal(rows).join(table, keys + salt.columns, how).drop(*salt.columns)
 
 
 def fan_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], strategy: str = "auto") -> DataFrame:
     """Inner join where both sides repeat keys, so that the output may be far larger than the input.
 
-    ``strategy`` never changes the result: ``auto`` broadcasts ``right`` if it is within the session's threshold,
-    ``broadcast`` does so up to a fixed limit, and ``shuffle`` never does. A shuffle join is measured first. It
-    gets as many tasks as its output needs, and each hub is cut into a grid of even cells.
+    A shuffle is measured first. It gets as many tasks as its output needs, and each hub is cut into a grid of even
+    cells.
     """
     keys = _join_keys(left, right, on)
-    if _may_broadcast(right, strategy):
+    # The rows are counted as well, because a file of repeated rows compresses to almost nothing.
+    if _within_byte_limit(right, strategy) and right.count() <= MAX_BROADCAST_ROWS:
         if fits_broadcast(left):
             # So few bytes would be read by a single task, however much the join makes of them.
             left = left.repartition(left.sparkSession.sparkContext.defaultParallelism)
@@ -69,15 +66,22 @@ def fan_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], strateg
     return left.join(right.hint("merge"), keys + salts).drop(*salts)
 
 
-def _may_broadcast(frame: DataFrame, strategy: str) -> bool:
-    """Check the bytes and then the rows, because a file of repeated rows compresses to almost nothing."""
+def _join_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> list[str]:
+    """Hot keys are recognized by their hash, so both sides must hold them in the same type."""
+    keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        left_type, right_type = left.schema[key].dataType, right.schema[key].dataType
+        if left_type != right_type:
+            raise TypeError(f"join key {key} is {left_type.simpleString()} and {right_type.simpleString()}")
+    return keys
+
+
+def _within_byte_limit(frame: DataFrame, strategy: str) -> bool:
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
-    if strategy == "shuffle":
-        return False
-    small = fits_broadcast(frame) if strategy == "auto" else estimated_bytes(frame) <= MAX_BROADCAST_BYTES
-    if small and frame.count() <= MAX_BROADCAST_ROWS:
-        return True
-    if strategy == "broadcast":
+    if strategy != "broadcast":
+        return strategy == "auto" and fits_broadcast(frame)
+    if estimated_bytes(frame) > MAX_BROADCAST_BYTES:
         log.warning("the table is too large to broadcast; shuffling instead")
-    return False
+        return False
+    return True

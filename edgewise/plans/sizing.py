@@ -12,6 +12,8 @@ MIN_TASK_ROWS_SETTING = "spark.edgewise.minTaskRows"
 DEFAULT_MIN_TASK_ROWS = 25_000
 MAX_TASK_ROWS = 4_000_000
 MAX_TASKS = 100_000
+# A sketch of a whole table is merged in one task, from one partial sketch per task that reads the table.
+MAX_SKETCH_TASKS = 4_096
 
 
 def min_task_rows(spark: SparkSession) -> int:

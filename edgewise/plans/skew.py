@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.plans.sizing import min_task_rows, tasks_for
@@ -34,18 +34,38 @@ def _power_of_two(at_least: float) -> int:
     return 1 << max(0, math.ceil(at_least) - 1).bit_length()
 
 
+def _slice_size(spark: SparkSession, all_work: float) -> float:
+    return max(min_task_rows(spark), all_work / (tasks_for(spark, all_work) * SLICES_PER_TASK))
+
+
 @dataclass(frozen=True)
 class Salt:
-    """The number of slices of each hot key, by key hash. Every other key has one slice.
+    """Cuts hot keys into slices. ``slices`` is SQL for the slices of a row's key; none if no key is hot.
 
     ``deal`` one side of a join, ``copy`` the other, and add ``columns`` to the join keys. Without hot keys
     all three do nothing.
     """
 
-    keys: Sequence[str]
-    slices: Mapping[int, int]
+    slices: str | None
     column: str = "_slice"
 
+    @classmethod
+    def for_hashes(cls, keys: Sequence[str], slices: Mapping[int, int], column: str = "_slice") -> Salt:
+        """From the slices of each measured key, by key hash."""
+        hashes_by_count = defaultdict(list)
+        for key_hash, count in sorted(slices.items()):
+            if count > 1:
+                hashes_by_count[count].append(f"{key_hash}L")
+        branches = " ".join(
+            f"WHEN {_key_hash(keys)} IN ({', '.join(hashes)}) THEN {count}" for count, hashes in hashes_by_count.items()
+        )
+        return cls(f"CASE {branches} ELSE 1 END" if branches else None, column)
+
+    @classmethod
+    def for_at_most(cls, spark: SparkSession, bound: str, all_rows: int) -> Salt:
+        """From the column ``bound``, which both sides have and which is at least the rows of the key."""
+        return cls(f"int(1 + {bound} div {math.ceil(_slice_size(spark, all_rows))})")
+
     @property
     def columns(self) -> list[str]:
         return [self.column] if self.slices else []
@@ -58,24 +78,14 @@ class Salt:
         """
         if not self.slices:
             return rows
-        draw = F.xxhash64(*rows.columns, F.spark_partition_id())
-        return rows.withColumn(self.column, F.pmod(draw, self._slice_count()).cast("int"))
+        draw = f"xxhash64({_key_hash(rows.columns)}, spark_partition_id())"
+        return rows.selectExpr("*", f"int(pmod({draw}, {self.slices})) AS {self.column}")
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put each row in every slice of its key."""
         if not self.slices:
             return rows
-        return rows.withColumn(self.column, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
-
-    def _slice_count(self) -> Column:
-        hashes_by_count = defaultdict(list)
-        for key_hash, count in sorted(self.slices.items()):
-            hashes_by_count[count].append(f"{key_hash}L")
-        branches = " ".join(
-            f"WHEN {_key_hash(self.keys)} IN ({', '.join(hashes)}) THEN {count}"
-            for count, hashes in hashes_by_count.items()
-        )
-        return F.expr(f"CASE {branches} ELSE 1 END")
+        return rows.selectExpr("*", f"explode(sequence(0, {self.slices} - 1)) AS {self.column}")
 
 
 @dataclass(frozen=True)
@@ -96,14 +106,14 @@ class JoinLoad:
     right_salt: Salt
 
 
-def _heaviest_keys(loads: DataFrame) -> tuple[list[tuple[Row, float]], int, float]:
-    """From one row of ``work`` per key: the hot rows with the slices they need, a task count, and all work."""
+def _heaviest_keys(loads: DataFrame) -> tuple[list[tuple[Row, int]], float]:
+    """From one row of ``work`` per key: the heaviest rows with the slices that each needs, and all work."""
     spark = loads.sparkSession
-    floor = min_task_rows(spark)
     measures = [name for name in loads.columns if name != "key_hash"]
     # Every key also counts towards a null key, so that one job brings the total along with the heaviest keys.
+    counted_as = f"explode(IF(work > {min_task_rows(spark)}, array(NULL, key_hash), array(NULL))) AS key_hash"
     rows = (
-        loads.selectExpr(f"explode(IF(work > {floor}, array(NULL, key_hash), array(NULL))) AS key_hash", *measures)
+        loads.selectExpr(counted_as, *measures)
         .groupBy("key_hash")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
         .orderBy(F.expr("key_hash IS NOT NULL"), F.desc("work"))
@@ -111,42 +121,41 @@ def _heaviest_keys(loads: DataFrame) -> tuple[list[tuple[Row, float]], int, floa
         .collect()
     )
     all_work = rows[0].work if rows else 0.0
-    tasks = tasks_for(spark, all_work)
-    slice_work = max(floor, all_work / (tasks * SLICES_PER_TASK))
-    return [(row, row.work / slice_work) for row in rows[1:] if row.work > slice_work], tasks, all_work
+    slice_size = _slice_size(spark, all_work)
+    return [(row, _power_of_two(row.work / slice_size)) for row in rows[1:]], all_work
 
 
 def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
     """Estimate from a sample which keys hold more than their share of ``rows``."""
-    fraction = min(1.0, SAMPLES_PER_SLICE / min_task_rows(rows.sparkSession))
-    loads = (
+    spark = rows.sparkSession
+    fraction = min(1.0, SAMPLES_PER_SLICE / min_task_rows(spark))
+    hot, all_rows = _heaviest_keys(
         rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
         .sample(fraction=fraction, seed=0)
         .groupBy("key_hash")
         .agg(F.expr(f"count(*) / {fraction}D AS work"))
     )
-    hot, tasks, all_rows = _heaviest_keys(loads)
-    return KeyLoad(all_rows, tasks, Salt(keys, {row.key_hash: _power_of_two(need) for row, need in hot}))
+    salt = Salt.for_hashes(keys, {row.key_hash: slices for row, slices in hot})
+    return KeyLoad(all_rows, tasks_for(spark, all_rows), salt)
 
 
 def measure_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> JoinLoad:
     """Count both sides per key, which gives the rows that each key reads and produces without joining."""
     key_hash = f"{_key_hash(keys)} AS key_hash"
-    loads = (
+    hot, all_work = _heaviest_keys(
         left.selectExpr(key_hash, "true AS is_left")
         .unionByName(right.selectExpr(key_hash, "false AS is_left"))
         .groupBy("key_hash")
         .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
         .withColumn("work", F.expr("double(lefts) * rights + lefts + rights"))
     )
-    hot, tasks, _ = _heaviest_keys(loads)
     left_slices, right_slices = {}, {}
-    for row, need in hot:
+    for row, cells in hot:
         # Square cells copy the fewest rows.
-        cells = _power_of_two(need)
         across = min(cells, _power_of_two(math.sqrt(cells * row.lefts / max(row.rights, 1))))
-        if across > 1:
-            left_slices[row.key_hash] = across
-        if across < cells:
-            right_slices[row.key_hash] = cells // across
-    return JoinLoad(tasks, Salt(keys, left_slices, "_left_slice"), Salt(keys, right_slices, "_right_slice"))
+        left_slices[row.key_hash], right_slices[row.key_hash] = across, cells // across
+    return JoinLoad(
+        tasks_for(left.sparkSession, all_work),
+        Salt.for_hashes(keys, left_slices, "_left_slice"),
+        Salt.for_hashes(keys, right_slices, "_right_slice"),
+    )

@@ -64,6 +64,11 @@ ADJACENCY_LISTS_SQL = f"""
     SELECT src AS account_id, list_sort(list(DISTINCT dst)) AS neighbors FROM ({FOLLOW_EDGES_SQL}) GROUP BY src"""
 
 
+def adjacency_blocks(spark: SparkSession, folder: str, block_size: int = 1_000) -> DataFrame:
+    """The same sets in rows of bounded size, for accounts that follow more than one row can hold."""
+    return edges.adjacency_blocks(follow_edges(spark, folder), block_size).withColumnRenamed("id", "account_id")
+
+
 def mutual_follows(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of accounts that follow each other."""
     return edges.mutual_pairs(follow_edges(spark, folder))

@@ -105,7 +105,8 @@ TRIANGLE_COUNT_GUARDED_PROBE_JOB_SQL = f"""
 
 def triangle_count_walks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Triangles as closed three-hop walks, with every copy of an edge counted."""
-    return triangles.count_triangles(spark, _edge_files(spark, folder), "walks", bad_lines=scratch_quarantine(spark))
+    source = _edge_files(spark, folder)
+    return triangles.count_triangles(spark, source, "walks", bad_lines=scratch_quarantine(spark))
 
 
 TRIANGLE_COUNT_WALKS_JOB_SQL = f"""
@@ -115,7 +116,8 @@ TRIANGLE_COUNT_WALKS_JOB_SQL = f"""
 
 def triangle_count_set_probe_job(spark: SparkSession, folder: str) -> DataFrame:
     """Triangles from asking, for each edge, how many different accounts lead back to its start."""
-    return triangles.count_triangles(spark, _edge_files(spark, folder), "set_probe", bad_lines=scratch_quarantine(spark))
+    source = _edge_files(spark, folder)
+    return triangles.count_triangles(spark, source, "set_probe", bad_lines=scratch_quarantine(spark))
 
 
 TRIANGLE_COUNT_SET_PROBE_JOB_SQL = f"""

@@ -146,7 +146,7 @@ PAGERANK_RESUME_SQL = f"""
 def pagerank_converged(spark: SparkSession, folder: str, tolerance: float = 1e-3) -> DataFrame:
     """The final rank of every page, to within the share ``tolerance``."""
     settled = settled_pagerank(page_edges(spark, folder), page_scores(spark, folder), tolerance=tolerance)
-    print(f"settled after {settled.iterations} iterations; the last changed a rank by at most {settled.last_change:.3g}")
+    print(f"settled after {settled.iterations} iterations; last change in rank: {settled.last_change:.3g}")
     return settled.ranks.toDF("page_id", "page_rank")
 
 

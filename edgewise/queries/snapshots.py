@@ -47,7 +47,8 @@ def pagerank_adjacency_files_job(spark: SparkSession, folder: str, iterations: i
     stored = snapshots.rank_adjacency_files(
         spark, source, scratch_path(spark, "snapshots"), iterations, scratch_quarantine(spark)
     )
-    return snapshots.read_snapshot(spark, stored[-1]).selectExpr("id AS page", "bigint(size(links)) AS link_count", "score")
+    last = snapshots.read_snapshot(spark, stored[-1])
+    return last.selectExpr("id AS page", "bigint(size(links)) AS link_count", "score")
 
 
 PAGERANK_ADJACENCY_FILES_JOB_SQL = f"""
@@ -63,10 +64,12 @@ PAGERANK_ADJACENCY_FILES_JOB_SQL = f"""
 
 def pagerank_chain_snapshots_job(spark: SparkSession, folder: str, iterations: int = 5) -> DataFrame:
     """Every snapshot of ranking a chain graph the size of the crawl."""
-    stored = snapshots.rank_chain_snapshots(spark, scratch_path(spark, "snapshots"), chain_length(spark, folder), iterations)
+    k = chain_length(spark, folder)
+    stored = snapshots.rank_chain_snapshots(spark, scratch_path(spark, "snapshots"), k, iterations)
     return stored.selectExpr("iteration", "bigint(id) AS page_id", "score", "bigint(get(links, 0)) AS next_page")
 
 
 PAGERANK_CHAIN_SNAPSHOTS_JOB_SQL = f"""
     WITH RECURSIVE {CHAIN_GRAPH_SQL}, {DEFERRED_ITERATIONS_SQL}
-    SELECT iteration, id AS page_id, score, dst AS next_page FROM scores LEFT JOIN edges ON src = id WHERE iteration > 0"""
+    SELECT iteration, id AS page_id, score, dst AS next_page
+    FROM scores LEFT JOIN edges ON src = id WHERE iteration > 0"""

@@ -78,7 +78,8 @@ STREAM_FOLLOW_STATE_SQL = f"""
 def stream_hourly_follows(spark: SparkSession, folder: str) -> DataFrame:
     """The follows that each account gains and loses per hour, with earlier hours corrected for late records."""
     feed = replay(read_table(spark, folder, "follow_changes"))
-    return changes.track_hourly_follows(spark, feed, scratch_path(spark, "stream")).withColumnRenamed("id", "account_id")
+    hours = changes.track_hourly_follows(spark, feed, scratch_path(spark, "stream"))
+    return hours.withColumnRenamed("id", "account_id")
 
 
 STREAM_HOURLY_FOLLOWS_SQL = f"""

@@ -26,9 +26,9 @@ def _marked(spark: SparkSession, pattern: str, marker: str) -> set[str]:
     return {path.removesuffix(f"/{marker}") for path in found}
 
 
-def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+def finished_attempt(spark: SparkSession, folder: str, marker: str = SUCCESS) -> str | None:
     """The path that holds the complete output meant for ``folder``, if there is one."""
-    return min(_marked(spark, folder, SUCCESS), default=None) if files.exists(spark, folder) else None
+    return min(_marked(spark, folder, marker), default=None) if files.is_folder(spark, folder) else None
 
 
 def next_attempt(spark: SparkSession, folder: str) -> str:

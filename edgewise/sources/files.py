@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if an output path is already taken."""
     for path in paths:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.clock import DAY_SECONDS
 from edgewise.operators import changes
-from edgewise.operators.edges import reverse_edges, simple_edges
+from edgewise.operators.edges import reverse_edges
 from edgewise.operators.triangles import ways_back
 from edgewise.plans.joins import lookup
 from edgewise.plans.workspace import materialize
@@ -19,6 +19,10 @@ from edgewise.sources.stored import AppendTable, CounterTable, KeyedTable
 from edgewise.streaming.runner import Feed, first_arrivals, run_stream, store_batch
 
 FOLLOW_EVENTS = "change_id bigint, src bigint, dst bigint, at_micros bigint"
+FOLLOW_BACKS = (
+    "first_change_id bigint, back_change_id bigint, follower_id bigint, followed_id bigint, delay_seconds bigint"
+)
+CLOSURES = "change_id bigint, src bigint, dst bigint, triangles bigint"
 
 
 def _usable(spark: SparkSession, feed: Feed) -> DataFrame:
@@ -54,8 +58,7 @@ def collect_follow_backs(spark: SparkSession, feed: Feed, folder: str, within_se
     follows of one busy pair in one task.
     """
     follows = AppendTable(spark, files.join(folder, "follows"), FOLLOW_EVENTS)
-    schema = "first_change_id bigint, back_change_id bigint, follower_id bigint, followed_id bigint, delay_seconds bigint"
-    table = AppendTable(spark, files.join(folder, "follow_backs"), schema)
+    table = AppendTable(spark, files.join(folder, "follow_backs"), FOLLOW_BACKS)
 
     def on_batch(new_follows: DataFrame, number: int) -> None:
         store_batch(follows, new_follows, number)
@@ -71,9 +74,8 @@ def collect_follow_backs(spark: SparkSession, feed: Feed, folder: str, within_se
 def flag_triangle_closures(graph: DataFrame, feed: Feed, folder: str) -> DataFrame:
     """Append (change_id, src, dst, triangles) for each follow that closes triangles in an unchanging ``graph``."""
     spark = graph.sparkSession
-    graph = materialize(simple_edges(graph))
     follows = AppendTable(spark, files.join(folder, "follows"), FOLLOW_EVENTS)
-    table = AppendTable(spark, files.join(folder, "closures"), "change_id bigint, src bigint, dst bigint, triangles bigint")
+    table = AppendTable(spark, files.join(folder, "closures"), CLOSURES)
 
     def on_batch(new_follows: DataFrame, number: int) -> None:
         store_batch(follows, new_follows, number)

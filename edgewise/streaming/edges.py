@@ -83,7 +83,8 @@ def collect_triangles(spark: SparkSession, feed: Feed, folder: str) -> DataFrame
     def on_batch(new_edges: DataFrame, number: int) -> None:
         store_batch(graph, new_edges, number)
         added = graph.read_batches(number, number)
-        table.write(triangles_with(added, graph.read(through=number)) if number else triangles(added), number)
+        completed = triangles_with(added, graph.read(through=number), repeats=False) if number else triangles(added)
+        table.write(completed, number)
 
     run_stream(feed, folder, first_arrivals(without_loops(_follows(spark, feed))), on_batch)
     return table.read()

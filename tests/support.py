@@ -112,3 +112,21 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles(frame: DataFrame) -> int:
+    """The exchanges of a plan made without adaptive execution, not counting reused ones or those behind a cache."""
+
+    def below(node) -> int:
+        children = node.children()
+        return (node.nodeName() == "Exchange") + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and all cached blocks, as Spark does for an executor that it has lost."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)

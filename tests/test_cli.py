@@ -16,7 +16,8 @@ def test_every_command_has_help_and_takes_all_that_its_job_needs(command, capsys
         main([command, "--help"])
     assert stop.value.code == 0 and command in capsys.readouterr().out
     parameters = inspect.signature(COMMANDS[command]).parameters.values()
-    assert {parameter.name for parameter in parameters if parameter.default is parameter.empty} <= {"spark", *PARAMETERS}
+    required = {parameter.name for parameter in parameters if parameter.default is parameter.empty}
+    assert required <= {"spark", *PARAMETERS}
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -26,7 +27,8 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 def test_counting_followers(spark, tmp_path):
     source, output, quarantine = write_text(tmp_path / "in.txt", ["1,2 3,2 x"]), tmp_path / "out", tmp_path / "bad"
-    main(["count-followers", source, str(output), "--tokenized", "--output-format", "tuples", "--quarantine", str(quarantine)])
+    options = ["--tokenized", "--output-format", "tuples", "--quarantine", str(quarantine)]
+    main(["count-followers", source, str(output), *options])
     assert text_lines(output) == ["(2,2)"]
     assert spark.read.parquet(str(quarantine)).first().line_text == "x"
 

@@ -102,8 +102,9 @@ def test_the_staged_count_reuses_complete_paths_and_redoes_incomplete_ones(spark
 
 def test_the_second_stage_waits_for_the_first(spark, tmp_path, monkeypatch):
     fail_on_call(monkeypatch, writers, "write_paths", 1)
+    source = edge_file(tmp_path, TANGLE)
     with pytest.raises(InterruptedError):
-        triangles.count_triangles_staged(spark, edge_file(tmp_path, TANGLE), str(tmp_path / "paths"), str(tmp_path / "out"))
+        triangles.count_triangles_staged(spark, source, str(tmp_path / "paths"), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 

@@ -28,9 +28,8 @@ def test_lookup_equals_a_plain_join(spark, either_plan, how):
 @pytest.mark.parametrize("strategy", STRATEGIES)
 def test_fan_join_equals_a_plain_join(spark, either_plan, strategy):
     left, right = hub_graph(1), hub_graph(2)
-    joined = fan_join(
-        small_frame(spark, left, "key bigint, x bigint"), small_frame(spark, right, "key bigint, y bigint"), "key", strategy
-    )
+    sides = small_frame(spark, left, "key bigint, x bigint"), small_frame(spark, right, "key bigint, y bigint")
+    joined = fan_join(*sides, "key", strategy)
     assert_rows(joined, [(key, x, y) for key, x in left for other, y in right if key == other])
 
 
@@ -43,8 +42,10 @@ def test_only_tables_that_pass_the_size_check_are_broadcast(spark, monkeypatch,
         assert "BroadcastHashJoin" not in physical_plan(fan_join(table, table, "id"))
         assert "BroadcastHashJoin" in physical_plan(fan_join(table, table, "id", "broadcast"))
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 99)
+    assert "BroadcastHashJoin" not in physical_plan(fan_join(table, table, "id", "broadcast"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
     with caplog.at_level(logging.WARNING):
-        assert "BroadcastHashJoin" not in physical_plan(fan_join(table, table, "id", "broadcast"))
+        assert "BroadcastHashJoin" not in physical_plan(fan_join(table, table.limit(9), "id", "broadcast"))
     assert "too large to broadcast" in caplog.text
 
 
@@ -52,7 +53,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark, shuffles
     rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id")
     load = measure_keys(rows, ["key"])
     assert load.rows == pytest.approx(90_000, rel=0.05)
-    assert len(load.salt.slices) == 1
+    assert load.salt.deal(rows).where("key <> -1 AND _slice > 0").isEmpty()
     largest = load.salt.deal(rows).groupBy("key", *load.salt.columns).count().agg(F.max("count")).first()[0]
     assert largest < 90_000 / load.tasks / 3
 

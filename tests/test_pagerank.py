@@ -7,7 +7,16 @@ from edgewise.operators.scores import rank_checksum
 from edgewise.queries import ranking, upkeep
 from edgewise.queries.inputs import PAGE_EDGES_SQL, SIMPLE_FOLLOW_EDGES_SQL
 from tests import brute_force, odd_tables
-from tests.support import assert_rows, edge_frame, hub_graph, id_frame, physical_plan, run_sql, write_tables
+from tests.support import (
+    assert_rows,
+    edge_frame,
+    hub_graph,
+    id_frame,
+    lose_executor_data,
+    run_sql,
+    shuffles,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -55,18 +64,28 @@ def test_an_iteration_shuffles_once_however_many_came_before(spark):
         state = graph.start()
         for _ in range(3):
             state = graph.advance(state)
-        assert physical_plan(graph.spread(state.pages)).count("Exchange hashpartitioning(id") == 1
-        assert "Exchange hashpartitioning(src" not in physical_plan(graph.spread(state.pages)).split("InMemoryRelation")[0]
+        assert shuffles(graph.spread(state.pages)) == 1
     assert not graph.links.edges.is_cached
     assert spark.conf.getAll == settings
 
 
+def test_ranking_survives_the_loss_of_everything_that_executors_hold(spark, as_if_large):
+    links = hub_graph(1)
+    with rank_graph(edge_frame(spark, links)) as graph:
+        state = graph.advance(graph.start())
+        lose_executor_data(spark)
+        state = graph.advance(state)
+    lose_executor_data(spark)
+    assert_rows(state.ranks, brute_force.pagerank(set(links), 2).items())
+
+
 def test_rings_settle_in_far_fewer_passes_than_plain_iteration(spark):
     rings = [(size * 100 + n, size * 100 + (n + 1) % size) for size in (1, 2, 3) for n in range(size)]
     graph = [*rings, *((n, 100 * (1 + n % 3)) for n in range(60))]
     settled = settled_pagerank(edge_frame(spark, graph), tolerance=1e-6)
-    assert dict(settled.ranks.collect()) == pytest.approx(brute_force.pagerank(graph, 400), rel=1e-6)
-    assert brute_force.pagerank(graph, 3 * settled.iterations) != pytest.approx(brute_force.pagerank(graph, 400), rel=1e-6)
+    final = pytest.approx(brute_force.pagerank(graph, 400), rel=1e-6)
+    assert dict(settled.ranks.collect()) == final
+    assert brute_force.pagerank(graph, 3 * settled.iterations) != final
 
 
 def test_ranks_that_are_final_from_the_start(spark):
@@ -90,7 +109,8 @@ def test_converged_ranks_of_the_sample_data(spark, data_root, capsys):
 def test_refreshed_ranks_are_those_of_the_old_and_the_new_graph(spark, tmp_path):
     folder = write_tables(tmp_path, odd_tables.TABLES)
     old = brute_force.pagerank(run_sql(folder, SIMPLE_FOLLOW_EDGES_SQL)[1], 400)
-    new = brute_force.pagerank(brute_force.simple(row[:2] for row in run_sql(folder, upkeep.FOLLOWS_MERGE_CHANGES_SQL)[1]), 400)
+    merged = run_sql(folder, upkeep.FOLLOWS_MERGE_CHANGES_SQL)[1]
+    new = brute_force.pagerank(brute_force.simple(row[:2] for row in merged), 400)
     assert old.keys() - new.keys() and new.keys() - old.keys()
     rows = upkeep.pagerank_refresh(spark, folder).collect()
     assert len(rows) == len(old | new)

@@ -1,12 +1,13 @@
 import pytest
 
 from edgewise.operators import degrees, paths, triangles
-from edgewise.operators.edges import as_edges, cap_ids, chain_graph, reverse_edges
+from edgewise.operators.edges import adjacency_blocks, as_edges, cap_ids, chain_graph, reverse_edges
 from edgewise.operators.triads import TriadIndex
 from edgewise.plans.joins import STRATEGIES
+from edgewise.plans.sizing import session_settings
 from edgewise.sources.tables import read_table
 from tests import brute_force
-from tests.support import TANGLE, assert_rows, edge_frame, hub_graph, physical_plan
+from tests.support import TANGLE, assert_rows, edge_frame, hub_graph, physical_plan, shuffles
 
 
 def test_the_three_two_hop_counts_differ_on_a_tangle(spark):
@@ -78,6 +79,20 @@ def test_caps_compare_text_as_numbers(spark):
     assert cap_ids(edges, None).count() == 4
 
 
+def test_blocks_are_small_and_add_up_to_the_whole_lists(spark, either_plan):
+    graph = [*hub_graph(1), *((-1, n) for n in range(1000))] * 2
+    rows = adjacency_blocks(edge_frame(spark, graph), block_size=100).collect()
+    assert sorted((row.id, target) for row in rows for target in row.neighbors) == sorted(set(graph))
+    assert all(len(row.neighbors) < 150 and row.neighbors == sorted(row.neighbors) for row in rows)
+    assert sorted(row[:3] for row in rows if row.blocks > 1) == [(-1, block, 10) for block in range(10)]
+
+
+def test_both_sides_of_the_search_for_triads_share_one_shuffle(spark):
+    index = TriadIndex.of(edge_frame(spark, TANGLE), "shuffle")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert shuffles(index.cycles()) == 3
+
+
 def test_reversing_twice_changes_nothing(spark):
     assert_rows(reverse_edges(reverse_edges(edge_frame(spark, TANGLE))), TANGLE)
 

@@ -83,5 +83,6 @@ def test_compaction_changes_only_what_is_opened(spark, tmp_path, batch, monkeypa
     for amount in (2, 3, 4):
         table.write(batch(a=amount))
     assert_rows(table.read(), [("a", expected), ("b", 7)])
-    assert {tuple(name.split("/")[-3:-1]) for name in table.read().inputFiles()} == {("compacted", "2"), ("batches", "3")}
+    opened = {"/".join(name.split("/")[-3:-1]) for name in table.read().inputFiles()}
+    assert opened == {"compacted/2", "batches/3"}
     assert_rows(table.read(through=0), [("a", 1), ("b", 7)])

@@ -28,7 +28,8 @@ def expected_strong_components(graph, vertices=()):
 
 def test_weak_components_of_a_long_chain_and_islands(spark):
     graph = [*chain(0, 3000), (-2, -1), (5000, 5000), (6001, 6000), (6002, 6000)]
-    expected = [*((n, 0, 3001) for n in range(3001)), (-2, -2, 2), (-1, -2, 2), *((6000 + n, 6000, 3) for n in range(3))]
+    pieces = [range(3001), range(-2, 0), range(6000, 6003)]
+    expected = [(vertex, piece[0], len(piece)) for piece in pieces for vertex in piece]
     assert_rows(weak_components(edge_frame(spark, graph)), expected)
 
 
@@ -59,10 +60,11 @@ def test_hops_along_long_chains_with_detours_and_ties(spark):
     watched = [300, 1000, 1080]
     followers = brute_force.targets((dst, src) for src, dst in graph)
     routes = {target: brute_force.distances(target, followers) for target in watched}
-    expected = [
-        (vertex, *min(((hops[vertex], target) for target, hops in routes.items() if vertex in hops), default=(None, None)))
-        for vertex in {end for edge in graph for end in edge}
-    ]
+
+    def nearest(vertex):
+        return min(((hops[vertex], target) for target, hops in routes.items() if vertex in hops), default=(None, None))
+
+    expected = [(vertex, *nearest(vertex)) for vertex in {end for edge in graph for end in edge}]
     assert_rows(hops_to_nearest(edge_frame(spark, graph), id_frame(spark, [*watched, 300, None, -1])), expected)
 
 

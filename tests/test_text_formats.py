@@ -81,7 +81,8 @@ def test_untyped_csv_gets_string_columns(spark, tmp_path):
 
 def test_adjacency_round_trip(spark, tmp_path):
     pages = [("1", 1.0, ["2", "2", "é"]), ("2", 8.38e-5, []), ("é", 0.1 + 0.2, ["é"])]
-    writers.write_adjacency(small_frame(spark, pages, "id string, score double, links array<string>"), str(tmp_path / "out"))
+    frame = small_frame(spark, pages, "id string, score double, links array<string>")
+    writers.write_adjacency(frame, str(tmp_path / "out"))
     assert text_lines(tmp_path / "out") == ["1 1.0 2 2 é", "2 8.38E-5 ", "é 0.30000000000000004 é"]
     assert sorted(map(tuple, readers.read_adjacency(spark, str(tmp_path / "out"), STRICT).collect())) == pages
 
