@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgewise.operators.degrees import follower_counts
 from edgewise.sources import files, readers, writers
@@ -41,11 +42,10 @@ def read_counts(spark: SparkSession, folder: str, output_format: str = "tsv") ->
     """(id, followers) from the files of ``count_followers``, and for the two text formats the ``line`` too."""
     if output_format == "csv":
         return readers.read_csv(spark, folder, "id string, followers bigint")
-    record, separator = ("value", r"\t") if output_format == "tsv" else ("substr(value, 2, length(value) - 2)", ",")
-    return (
-        spark.read.text(folder)
-        .selectExpr("value", f"{record} AS record", f"substring_index({record}, '{separator}', -1) AS digits")
-        .selectExpr(
-            "left(record, length(record) - length(digits) - 1) AS id", "bigint(digits) AS followers", "value AS line"
-        )
-    )
+    line = F.col("value")
+    record, separator = line, "\t"
+    if output_format == "tuples":
+        record, separator = F.substring(line, 2, F.length(line) - 2), ","
+    digits = F.substring_index(record, separator, -1)
+    account = F.left(record, F.length(record) - F.length(digits) - 1)
+    return spark.read.text(folder).select(account, digits.cast("bigint"), line).toDF("id", "followers", "line")

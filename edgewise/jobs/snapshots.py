@@ -22,6 +22,7 @@ START_SCORE = 1.0
 
 def export_adjacency(edges: DataFrame, output: str, vertices: DataFrame | None = None) -> None:
     """Write a graph as a starting snapshot to the new folder ``output``; every link target gets a line too."""
+    files.require_absent(edges.sparkSession, output)
     everyone = edges.select(F.col("dst").alias("id"))
     if vertices is not None:
         everyone = everyone.unionByName(vertices.select("id"))

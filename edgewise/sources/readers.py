@@ -12,6 +12,8 @@ from edgewise.sources.quarantine import QUARANTINE, BadLines
 
 # RFC 4180 quoting, and no trimming, so that any text survives writing and reading.
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Spark's default of 20,480 fields fails on one long line, even if only its first fields are wanted.
+MAX_CSV_FIELDS = 1 << 20
 
 
 def read_lines(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
@@ -76,4 +78,4 @@ def read_paths(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Headerless CSV. Without a schema, every field of the first line becomes a string column."""
-    return spark.read.csv(path, schema=schema, **CSV_OPTIONS)
+    return spark.read.csv(path, schema=schema, maxColumns=MAX_CSV_FIELDS, **CSV_OPTIONS)

@@ -2,8 +2,11 @@
 
 A batch holds only the rows that changed, so writing it costs nothing for the rest of the table. It becomes
 visible when it is complete, and a batch number is written once: a stopped job leaves the table as it was, and
-a batch that is delivered again changes nothing. Every ``COMPACT_EVERY`` batches the table is also written
-whole, so that a read never has to combine more than that many. A table has one writer at a time.
+a batch that is delivered again changes nothing. A table has one writer at a time.
+
+Once the batches have grown as large as the table was before them, it is also written whole. So a read handles at
+most about twice the table, and all rewriting together costs a small multiple of what the batches did. Folders
+numbered below the newest one in ``compacted`` are needed only for history, and may be retired.
 """
 
 from __future__ import annotations
@@ -15,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgewise.plans.frames import small_frame
+from edgewise.plans.sizing import estimated_bytes
 from edgewise.sources import files
 from edgewise.sources.attempts import NumberedFolders, mark_finished
 
-COMPACT_EVERY = 50
+# Whether to compact is considered after every so many batches.
+COMPACT_EVERY = 10
 
 
 class AppendTable:
@@ -42,14 +47,7 @@ class AppendTable:
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is, or as it was after batch ``through``."""
-
-        def visible(folders: NumberedFolders) -> dict[int, str]:
-            return {n: path for n, path in folders.finished().items() if through is None or n <= through}
-
-        compacted = visible(self._compacted)
-        start = max(compacted, default=-1)
-        paths = [compacted[start]] if compacted else []
-        paths += [path for number, path in visible(self._batches).items() if number > start]
+        paths = self._current_paths(through)
         oldest = self._scan(paths[:1])
         rows = self._combine(oldest, self._scan(paths[1:])) if len(paths) > 1 else oldest
         return rows.where("NOT _deleted").select(*self.columns)
@@ -66,6 +64,17 @@ class AppendTable:
         if batch is not None and batch not in self._compacted.finished():
             self._store(self.read(), self._compacted, batch, F.lit(False))
 
+    def _current_paths(self, through: int | None = None) -> list[str]:
+        """The newest compacted table, if any, and the batches after it."""
+
+        def visible(folders: NumberedFolders) -> dict[int, str]:
+            return {n: path for n, path in folders.finished().items() if through is None or n <= through}
+
+        compacted = visible(self._compacted)
+        start = max(compacted, default=-1)
+        later = [path for number, path in visible(self._batches).items() if number > start]
+        return [compacted[start], *later] if compacted else later
+
     def _combine(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
         return oldest.unionByName(later)
 
@@ -75,7 +84,9 @@ class AppendTable:
             return False
         self._store(rows, self._batches, max(written, default=-1) + 1 if batch is None else batch, deleted)
         if (len(written) + 1) % COMPACT_EVERY == 0:
-            self.compact()
+            oldest, *later = self._current_paths()
+            if estimated_bytes(self._scan(later)) >= estimated_bytes(self._scan([oldest])):
+                self.compact()
         return True
 
     def _store(self, rows: DataFrame, folders: NumberedFolders, batch: int, deleted: Column) -> None:

@@ -20,6 +20,9 @@ from edgewise.sources import files
 from edgewise.sources.stored import AppendTable
 from edgewise.sources.tables import SCHEMAS
 
+# By default Spark skips a file whose modification time is a week before that of the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 # Used unless the session sets them itself.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,7 +55,7 @@ class Feed:
         return self._reader(spark).schema(SCHEMAS[table]).parquet(self.folder)
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream
+        reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
 

@@ -81,8 +81,15 @@ def test_compaction_changes_only_what_is_opened(spark, tmp_path, batch, monkeypa
     table = kind(spark, str(tmp_path), SCHEMA, ["name"])
     table.write(batch(a=1, b=7))
     for amount in (2, 3, 4):
-        table.write(batch(a=amount))
-    assert_rows(table.read(), [("a", expected), ("b", 7)])
+        table.write(batch(a=amount, c=0))
+    assert_rows(table.read(), [("a", expected), ("b", 7), ("c", 0)])
     opened = {"/".join(name.split("/")[-3:-1]) for name in table.read().inputFiles()}
     assert opened == {"compacted/2", "batches/3"}
     assert_rows(table.read(through=0), [("a", 1), ("b", 7)])
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, keyed, batch, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_EVERY", 2)
+    keyed.write(spark.range(10_000).selectExpr("id AS name", "id AS amount"))
+    keyed.write(batch(a=1))
+    assert not (tmp_path / "compacted").exists()

@@ -78,7 +78,7 @@ def test_a_celebrity_does_not_glue_circles_together(spark, either_plan):
     assert found == {1: 1, 2: 1} | {member: circle[0] for circle in circles for member in circle}
 
 
-def test_communities_of_the_sample_data_are_small_and_hold_most_mutual_follows(spark, data_root):
+def test_communities_of_the_sample_data_are_small_and_hold_most_mutual_follows_and_triangles(spark, data_root):
     folder = str(data_root / "sf0.01")
     edges = set(run_sql(folder, SIMPLE_FOLLOW_EDGES_SQL)[1])
     rows = structure.follow_communities(spark, folder).collect()
@@ -88,5 +88,7 @@ def test_communities_of_the_sample_data_are_small_and_hold_most_mutual_follows(s
     assert all(row.community_size == sizes[row.community_id] and row.community_id <= row.account_id for row in rows)
 
     mutual = [(src, dst) for src, dst in edges if (dst, src) in edges]
-    assert sum(group[src] == group[dst] for src, dst in mutual) > 0.6 * len(mutual)
+    assert sum(group[src] == group[dst] for src, dst in mutual) > 0.8 * len(mutual)
+    triangles = brute_force.triangles(edges)
+    assert sum(group[a] == group[b] == group[c] for a, b, c in triangles) > 0.8 * len(triangles)
     assert max(sizes.values()) < 0.1 * len(group)

@@ -79,6 +79,11 @@ def test_untyped_csv_gets_string_columns(spark, tmp_path):
     assert_rows(table, [("01", "a,b", "3"), ("2", None, "NULL")])
 
 
+def test_a_csv_line_may_have_very_many_fields(spark, tmp_path):
+    source = write_text(tmp_path / "rows.csv", ["a,b" + ",more" * 50_000])
+    assert_rows(readers.read_csv(spark, source, "c0 string, c1 string"), [("a", "b")])
+
+
 def test_adjacency_round_trip(spark, tmp_path):
     pages = [("1", 1.0, ["2", "2", "é"]), ("2", 8.38e-5, []), ("é", 0.1 + 0.2, ["é"])]
     frame = small_frame(spark, pages, "id string, score double, links array<string>")
