@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, whose arguments are those of the job's function."""
+"""The command line: one subcommand per job, whose arguments are the parameters of the job's function."""
 
 from __future__ import annotations
 
@@ -7,50 +7,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
-
+from edgewise import commands
 from edgewise.jobs import answers, followers, inspection, paths, ranking, snapshots, triangles
 from edgewise.operators.triangles import HITS_PER_WALK
 from edgewise.plans.joins import STRATEGIES
 from edgewise.queries.catalog import QUERIES
 from edgewise.session import build_session
-from edgewise.sources import files
 from edgewise.sources.quarantine import BadLineError, BadLines
-from edgewise.streaming import changes, edges
 from edgewise.streaming.runner import Feed
 
-STREAMS = {
-    "follower-counts": edges.track_follower_counts,
-    "distinct-edges": edges.collect_distinct_edges,
-    "two-hop-cardinality": edges.track_two_hop_cardinality,
-    "triangles": edges.collect_triangles,
-    "follow-state": changes.track_follow_state,
-    "hourly-follows": changes.track_hourly_follows,
-    "follow-backs": changes.collect_follow_backs,
-}
-
-
-def run_query(spark: SparkSession, name: str, folder: str, output: str | None = None) -> None:
-    """Run a named query over a folder of tables; show its first rows, or write all as Parquet."""
-    if output is None:
-        QUERIES[name](spark, folder).show()
-    else:
-        files.require_absent(spark, output)
-        QUERIES[name](spark, folder).write.parquet(output)
-
-
-def run_stream_job(
-    spark: SparkSession,
-    job: str,
-    source: str,
-    folder: str,
-    files_per_batch: int | None = None,
-    poll_interval: str | None = None,
-) -> None:
-    """Keep a table current from the files that arrive in a folder."""
-    STREAMS[job](spark, Feed(source, files_per_batch, poll_interval), folder).show()
-
-
 COMMANDS: dict[str, Callable] = {
     "count-followers": followers.count_followers,
     "count-walks": paths.count_walks,
@@ -63,31 +28,40 @@ COMMANDS: dict[str, Callable] = {
     "rank-chain-snapshots": snapshots.rank_chain_snapshots,
     "rank-adjacency-files": snapshots.rank_adjacency_files,
     "learn-answer-quality": answers.learn_answer_quality,
-    "stream": run_stream_job,
-    "query": run_query,
+    "export-adjacency": commands.export_adjacency,
+    "rank-links": commands.rank_links,
+    "grade-answers": commands.grade_answers,
+    "load-lines": commands.load_lines,
+    "apply-changes": commands.apply_changes,
+    "stream": commands.stream,
+    "stream-closures": commands.stream_closures,
+    "stream-grades": commands.stream_grades,
+    "query": commands.query,
 }
 
 # How each parameter of a command is given. One without a default is positional, the others are options.
 PARAMETERS = {
     "source": {"help": "input file, folder or glob pattern"},
+    "data": {"help": "folder of Parquet tables"},
     "output": {"help": "output folder, which must not exist"},
-    "folder": {"help": "folder that the command works in"},
+    "folder": {"help": "folder in which the job keeps its results; give it again to continue"},
     "path_folder": {"help": "folder for the two-hop paths; reused if it is complete"},
     "prediction_folder": {"help": "new folder for the (label,prediction) lines"},
-    "model_folder": {"help": "new folder for the tree"},
+    "model_folder": {"help": "folder of the saved tree"},
     "output_format": {"choices": list(followers.COUNT_WRITERS)},
     "tokenized": {"action": "store_true", "help": "allow several edges per line, separated by white space"},
     "max_id": {"type": int, "help": "keep only edges whose ids are at most this"},
     "below_id": {"type": int, "help": "keep only edges whose ids are strictly below this"},
-    "rule": {"choices": list(HITS_PER_WALK), "help": "how repeated edges and self-loops count"},
+    "rule": {"choices": list(HITS_PER_WALK), "help": "how repeated edges and self-loops count (%(default)s)"},
     "strategy": {"choices": STRATEGIES, "help": "how edges are joined; never changes the result"},
     "columns": {"type": int, "help": "number of columns, by default that of the first line"},
     "k": {"type": int, "help": "number of chains, and of pages in each"},
     "iterations": {"type": int, "help": "number of iterations"},
-    "train_share": {"type": float, "help": "chance that a line is used for training"},
-    "job": {"choices": list(STREAMS)},
-    "files_per_batch": {"type": int, "help": "most files in one batch"},
-    "poll_interval": {"help": "such as '1 minute'; without it, the job ends when it has caught up"},
+    "from_scores": {"action": "store_true", "help": "start from the stored scores instead of 1"},
+    "train_share": {"type": float, "help": "chance that a line is used for training (%(default)s)"},
+    "archive": {"choices": list(commands.LOADERS)},
+    "result": {"choices": list(commands.STORED_RESULTS)},
+    "job": {"choices": list(commands.STREAMS)},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the command 'queries'"},
 }
 
@@ -96,22 +70,31 @@ def _summary(function: Callable) -> str:
     return " ".join(inspect.getdoc(function).split("\n\n")[0].replace("``", "").split())
 
 
+def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name = parameter.name
+    if name == "bad_lines":
+        policy = parser.add_mutually_exclusive_group()
+        policy.add_argument("--quarantine", help="folder in which bad lines are set aside")
+        policy.add_argument("--strict", action="store_true", help="fail on a bad line instead")
+    elif name == "feed":
+        parser.add_argument("feed", help="folder in which the files arrive")
+        parser.add_argument("--files-per-batch", type=int, help="most files in one batch")
+        parser.add_argument("--poll-interval", help="such as '1 minute'; without it, the job catches up and ends")
+    elif name in PARAMETERS and parameter.default is parameter.empty:
+        parser.add_argument(name, **PARAMETERS[name])
+    elif name in PARAMETERS:
+        parser.add_argument("--" + name.replace("_", "-"), default=parameter.default, **PARAMETERS[name])
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="edgewise", description="Graph jobs and decision trees on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("queries", help="List the named queries.")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command, function in COMMANDS.items():
-        options = commands.add_parser(command, help=_summary(function), description=_summary(function))
-        for name, parameter in inspect.signature(function).parameters.items():
-            if name == "bad_lines":
-                policy = options.add_mutually_exclusive_group()
-                policy.add_argument("--quarantine", help="folder in which bad lines are set aside")
-                policy.add_argument("--strict", action="store_true", help="fail on a bad line instead")
-            elif name in PARAMETERS and parameter.default is parameter.empty:
-                options.add_argument(name, **PARAMETERS[name])
-            elif name in PARAMETERS:
-                options.add_argument("--" + name.replace("_", "-"), default=parameter.default, **PARAMETERS[name])
+        subparser = subparsers.add_parser(command, help=_summary(function), description=_summary(function))
+        for parameter in inspect.signature(function).parameters.values():
+            _add_parameter(subparser, parameter)
+    subparsers.add_parser("queries", help="List the named queries.")
     return parser
 
 
@@ -125,6 +108,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if "strict" in arguments:
         arguments["bad_lines"] = BadLines(arguments.pop("quarantine"), arguments.pop("strict"))
+    if "feed" in arguments:
+        arguments["feed"] = Feed(arguments["feed"], arguments.pop("files_per_batch"), arguments.pop("poll_interval"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("edgewise").setLevel(logging.INFO)
     try:

@@ -17,7 +17,7 @@ MAX_SKETCH_TASKS = 4_096
 
 
 def min_task_rows(spark: SparkSession) -> int:
-    """Fewer rows than this are not worth a task, or a slice of a hot key, of their own."""
+    """Fewer rows than this are not worth a task of their own, and never make a key hot."""
     return int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))
 
 

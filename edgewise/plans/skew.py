@@ -20,10 +20,12 @@ from edgewise.plans.sizing import min_task_rows, tasks_for
 
 # Any key beyond the heaviest MAX_HOT_KEYS holds less than 1/MAX_HOT_KEYS of the work, and is joined whole.
 MAX_HOT_KEYS = 20_000
-# Slices are hashed to tasks, so they must be well below a task's share for the load to even out.
-SLICES_PER_TASK = 4
-# Sampled rows expected from a key that is just heavy enough to be sliced.
-SAMPLES_PER_SLICE = 200
+# A key is hot if it holds more than this part of one task's work.
+HOT_SHARE = 0.25
+# Slices are hashed to tasks, so they must be several times smaller still for the load to even out.
+SLICES_PER_HOT_SHARE = 4
+# Sampled rows expected from the lightest key that can be hot.
+SAMPLES_PER_HOT_KEY = 200
 
 
 def _key_hash(keys: Sequence[str]) -> str:
@@ -34,8 +36,8 @@ def _power_of_two(at_least: float) -> int:
     return 1 << max(0, math.ceil(at_least) - 1).bit_length()
 
 
-def _slice_size(spark: SparkSession, all_work: float) -> float:
-    return max(min_task_rows(spark), all_work / (tasks_for(spark, all_work) * SLICES_PER_TASK))
+def _hot_above(spark: SparkSession, all_work: float) -> int:
+    return max(min_task_rows(spark), math.ceil(HOT_SHARE * all_work / tasks_for(spark, all_work)))
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class Salt:
     @classmethod
     def for_at_most(cls, spark: SparkSession, bound: str, all_rows: int) -> Salt:
         """From the column ``bound``, which both sides have and which is at least the rows of the key."""
-        return cls(f"int(1 + {bound} div {math.ceil(_slice_size(spark, all_rows))})")
+        return cls(f"int(1 + {SLICES_PER_HOT_SHARE} * ({bound} div {_hot_above(spark, all_rows)}))")
 
     @property
     def columns(self) -> list[str]:
@@ -107,7 +109,7 @@ class JoinLoad:
 
 
 def _heaviest_keys(loads: DataFrame) -> tuple[list[tuple[Row, int]], float]:
-    """From one row of ``work`` per key: the heaviest rows with the slices that each needs, and all work."""
+    """From one row of ``work`` per key: the hot rows with the slices that each needs, and all work."""
     spark = loads.sparkSession
     measures = [name for name in loads.columns if name != "key_hash"]
     # Every key also counts towards a null key, so that one job brings the total along with the heaviest keys.
@@ -121,14 +123,15 @@ def _heaviest_keys(loads: DataFrame) -> tuple[list[tuple[Row, int]], float]:
         .collect()
     )
     all_work = rows[0].work if rows else 0.0
-    slice_size = _slice_size(spark, all_work)
-    return [(row, _power_of_two(row.work / slice_size)) for row in rows[1:]], all_work
+    limit = _hot_above(spark, all_work)
+    hot = [(row, _power_of_two(SLICES_PER_HOT_SHARE * row.work / limit)) for row in rows[1:] if row.work > limit]
+    return hot, all_work
 
 
 def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
     """Estimate from a sample which keys hold more than their share of ``rows``."""
     spark = rows.sparkSession
-    fraction = min(1.0, SAMPLES_PER_SLICE / min_task_rows(spark))
+    fraction = min(1.0, SAMPLES_PER_HOT_KEY / min_task_rows(spark))
     hot, all_rows = _heaviest_keys(
         rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
         .sample(fraction=fraction, seed=0)

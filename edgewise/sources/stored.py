@@ -41,8 +41,11 @@ class AppendTable:
         """The number of the newest complete batch; none for a table that was never written."""
         return max(self._batches.finished(), default=None)
 
+    def is_new(self) -> bool:
+        return self.last_batch() is None
+
     def write(self, rows: DataFrame, batch: int | None = None) -> bool:
-        """Store a batch, by default the next one. Returns false, and does nothing, if it is there already."""
+        """Store a batch, by default the next from 0. Returns false, and does nothing, if it is there already."""
         return self._write(rows, batch, F.lit(False))
 
     def read(self, through: int | None = None) -> DataFrame:

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from edgewise.plans.sizing import MIN_TASK_ROWS_SETTING, session_settings
+from edgewise.plans.sizing import session_settings
 from edgewise.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import AS_IF_LARGE
 
 # The tests are many tiny jobs, for which optimizing compilers cost more than they save.
 TEST_SETTINGS = {
@@ -36,8 +35,8 @@ def data_root() -> Path:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send tiny inputs down the paths meant for huge ones: nothing fits a broadcast, and a few rows are hot."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_TASK_ROWS_SETTING: 4}):
+    """Send tiny inputs down the paths meant for huge ones."""
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

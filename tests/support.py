@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.plans.frames import small_frame
+from edgewise.plans.sizing import MIN_TASK_ROWS_SETTING
 from edgewise.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -24,6 +25,9 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# Settings under which nothing fits a broadcast and a few rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_TASK_ROWS_SETTING: 4}
+
 # Repeats and self-loops that give each triangle counting rule another answer.
 TANGLE = [(1, 2)] * 2 + [(2, 3)] * 3 + [(3, 1), (4, 4), (4, 5), (5, 4), (6, 6), (7, 7)]
 

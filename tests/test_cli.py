@@ -5,7 +5,8 @@ import pytest
 
 from edgewise.cli import COMMANDS, PARAMETERS, main
 from edgewise.queries.catalog import QUERIES
-from tests.support import TANGLE, edge_file, text_lines, write_tables, write_text
+from tests import odd_tables
+from tests.support import TANGLE, edge_file, text_lines, write_parquet, write_tables, write_text
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -17,7 +18,7 @@ def test_every_command_has_help_and_takes_all_that_its_job_needs(command, capsys
     assert stop.value.code == 0 and command in capsys.readouterr().out
     parameters = inspect.signature(COMMANDS[command]).parameters.values()
     required = {parameter.name for parameter in parameters if parameter.default is parameter.empty}
-    assert required <= {"spark", *PARAMETERS}
+    assert required <= {"spark", "feed", *PARAMETERS}
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -58,3 +59,26 @@ def test_a_stream_catches_up_and_ends(tmp_path, capsys):
     edge_file(tmp_path / "feed", [(1, "star"), (2, "star")])
     main(["stream", "follower-counts", str(tmp_path / "feed"), str(tmp_path / "job")])
     assert "|star|        2|" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("export-adjacency {data} {out}", "_SUCCESS"),
+        ("rank-links {data} {out} 1 --from-scores", "1/_SUCCESS"),
+        ("load-lines page_lines {data} {out}", "quarantine/batches/0/_SUCCESS"),
+        ("apply-changes follows {data} {out}", "table/batches/1/_SUCCESS"),
+    ],
+)
+def test_table_jobs_write_to_the_given_folder(tmp_path, command, written):
+    data = write_tables(tmp_path / "data", odd_tables.TABLES)
+    main([word.format(data=data, out=tmp_path / "out") for word in command.split()])
+    assert (tmp_path / "out" / written).exists()
+
+
+def test_a_tree_saved_by_one_command_grades_the_stream_of_another(tmp_path, capsys):
+    data, model = write_tables(tmp_path / "data", odd_tables.TABLES), str(tmp_path / "tree")
+    main(["grade-answers", data, model, str(tmp_path / "grades")])
+    write_parquet(tmp_path / "feed/new.parquet", "answers", [(777, None, 2020, 1, 4, 0, 1)])
+    main(["stream-grades", model, str(tmp_path / "feed"), str(tmp_path / "job"), "--files-per-batch", "1"])
+    assert re.search(r"777\| +true\| +2\|", capsys.readouterr().out)

@@ -44,9 +44,8 @@ def test_page_files_load_in_any_order(spark, folder, tmp_path):
 
 
 def test_changes_merge_in_any_portions(spark, folder, log, merged, tmp_path):
-    stored = StoredFollows(spark, str(tmp_path))
+    stored = StoredFollows(follow_edges(spark, folder), str(tmp_path))
     for portion in (log.where("change_id % 2 = 1"), log.where("change_id % 2 = 0"), log):
-        stored.start(follow_edges(spark, folder))
         stored.apply(portion)
     assert_rows(stored.edges().select("src", "dst", "change_id", "changed_at"), merged)
     reasons = [(11, "no_id"), (12, "no_id"), (13, "no_time"), *((n, "unknown_kind") for n in range(14, 18))]
@@ -54,10 +53,9 @@ def test_changes_merge_in_any_portions(spark, folder, log, merged, tmp_path):
 
 
 def test_no_day_is_applied_twice(spark, folder, log, merged, tmp_path):
-    stored, edges = StoredFollowerCounts(spark, str(tmp_path)), follow_edges(spark, folder)
+    stored = StoredFollowerCounts(follow_edges(spark, folder), str(tmp_path))
     for so_far in (log.where(log.logged_at < odd_tables.MIDNIGHT), log, log):
-        stored.start(edges)
-        stored.apply(edges, so_far)
+        stored.apply(so_far)
     assert_rows(stored.journal(), run_sql(folder, upkeep.FOLLOWER_COUNTS_DAILY_UPSERT_SQL)[1])
     followers = brute_force.targets((row[1], row[0]) for row in merged)
     assert 50001 not in followers
@@ -65,15 +63,13 @@ def test_no_day_is_applied_twice(spark, folder, log, merged, tmp_path):
 
 
 def test_the_same_changes_leave_the_triangle_list_as_it_is(spark, folder, log, merged, tmp_path):
-    stored, edges = StoredTriangles(spark, str(tmp_path)), follow_edges(spark, folder)
-    stored.start(edges)
-    assert {row.outcome for row in stored.apply(edges, log).collect()} == {"gained", "lost"}
-    assert stored.apply(edges, log).isEmpty()
+    stored = StoredTriangles(follow_edges(spark, folder), str(tmp_path))
+    assert {row.outcome for row in stored.apply(log).collect()} == {"gained", "lost"}
+    assert stored.apply(log).isEmpty()
     assert_rows(stored.triangles(), brute_force.triangles(row[:2] for row in merged))
 
 
 def test_accounts_that_leave_the_graph_lose_their_stored_rank(spark, log, tmp_path):
-    stored, edges = StoredRanks(spark, str(tmp_path)), edge_frame(spark, [(50000, 50001)])
-    stored.start(edges)
-    stored.apply(edges, log.where("change_id BETWEEN 3 AND 9"))
+    stored = StoredRanks(edge_frame(spark, [(50000, 50001)]), str(tmp_path))
+    stored.apply(log.where("change_id BETWEEN 3 AND 9"))
     assert_rows(stored.ranks(), [(60, 1.0), (61, 1.0)])
