@@ -13,7 +13,8 @@ from edgewise.operators.triangles import HITS_PER_WALK
 from edgewise.plans.joins import STRATEGIES
 from edgewise.queries.catalog import QUERIES
 from edgewise.session import build_session
-from edgewise.sources.quarantine import BadLineError, BadLines
+from edgewise.sources import files
+from edgewise.sources.quarantine import BadLines
 from edgewise.streaming.runner import Feed
 
 COMMANDS: dict[str, Callable] = {
@@ -106,13 +107,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}: {_summary(query)}")
         return
+    inputs = [arguments[name] for name in ("source", "data", "feed") if name in arguments]
     if "strict" in arguments:
         arguments["bad_lines"] = BadLines(arguments.pop("quarantine"), arguments.pop("strict"))
     if "feed" in arguments:
         arguments["feed"] = Feed(arguments["feed"], arguments.pop("files_per_batch"), arguments.pop("poll_interval"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("edgewise").setLevel(logging.INFO)
+    spark = build_session(f"edgewise {command}", master)
     try:
-        COMMANDS[command](build_session(f"edgewise {command}", master), **arguments)
-    except (BadLineError, FileExistsError) as error:
+        files.require_present(spark, *inputs)
+        COMMANDS[command](spark, **arguments)
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"edgewise {command}: {error}\n")

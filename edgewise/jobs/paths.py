@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.operators.edges import cap_ids
 from edgewise.operators.paths import two_hop_cardinality, two_hop_paths
 from edgewise.plans.frames import computed_row
+from edgewise.plans.workspace import materialize
 from edgewise.sources import files, readers, writers
 from edgewise.sources.quarantine import QUARANTINE, BadLines
 
@@ -15,7 +16,7 @@ WALK_COUNT_LABEL = "path2 count:"
 
 
 def read_capped_edges(
-    spark: SparkSession, source: str, max_id: int | None, inclusive: bool, bad_lines: BadLines
+    spark: SparkSession, source: str, max_id: int | None, bad_lines: BadLines = QUARANTINE, inclusive: bool = True
 ) -> DataFrame:
     """The edges under an optional id cap. With a cap, a line whose ids are not numbers is a bad line."""
     return cap_ids(readers.read_edges(spark, source, bad_lines, numeric=max_id is not None), max_id, inclusive)
@@ -42,6 +43,6 @@ def list_paths(
 ) -> DataFrame:
     """Write every two-hop path among the ids up to ``max_id`` to the new folder ``output``, and return them."""
     files.require_absent(spark, output)
-    edges = read_capped_edges(spark, source, max_id, True, bad_lines)
+    edges = materialize(read_capped_edges(spark, source, max_id, bad_lines))
     writers.write_paths(two_hop_paths(edges, strategy=strategy), output)
     return readers.read_paths(spark, output)

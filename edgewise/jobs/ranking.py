@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.operators.edges import chain_graph
-from edgewise.operators.pagerank import DAMPING, pagerank, rank_graph
+from edgewise.operators.pagerank import DAMPING, pagerank, rank_graph, require_iterations
 from edgewise.operators.scores import rank_checksum
 from edgewise.sources.attempts import NumberedFolders, mark_finished
 
@@ -33,8 +33,7 @@ def rank_with_history(
 
     Run again on the same folder, it continues after the last complete iteration and ignores a half-written one.
     """
-    if iterations < 1:
-        raise ValueError("a history needs at least one iteration")
+    require_iterations(iterations, at_least=1)
     spark = edges.sparkSession
     history = NumberedFolders(spark, folder)
     stored = history.unbroken_run(1, iterations)

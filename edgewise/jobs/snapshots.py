@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.parsing import INFINITY
 from edgewise.operators.edges import adjacency_lists, chain_graph
-from edgewise.operators.pagerank import rank_graph
+from edgewise.operators.pagerank import rank_graph, require_iterations
 from edgewise.plans.frames import union_all
 from edgewise.plans.workspace import materialize
 from edgewise.sources import attempts, files, lines, readers, writers
@@ -43,8 +43,11 @@ def rank_adjacency_files(
     Repeated links count each time, and a page that is only named as a target starts at score 0. An iteration
     that fails stops the job. Run again on the same folder, it continues after the last complete snapshot.
     """
-    snapshots = attempts.NumberedFolders(spark, folder, noted=True)
+    require_iterations(iterations, at_least=1)
+    snapshots, origin = attempts.NumberedFolders(spark, folder, noted=True), {"source": files.qualify(spark, source)}
     stored = snapshots.unbroken_run(1, iterations)
+    if stored:
+        attempts.require_origin(spark, stored[-1], origin)
     if len(stored) >= iterations:
         return stored
 
@@ -58,6 +61,7 @@ def rank_adjacency_files(
             stored.append(snapshots.next_attempt(iteration))
             writers.write_adjacency(graph.links.align(link_lists, state.pages, "right"), stored[-1])
             notes = {
+                **origin,
                 "iteration": iteration,
                 "pages": graph.page_count,
                 "dangling_total": state.dangling_total,
@@ -78,16 +82,14 @@ def _starting_point(spark: SparkSession, source: str, bad_lines: BadLines) -> tu
 
 def rank_chain_snapshots(spark: SparkSession, folder: str, k: int, iterations: int) -> DataFrame:
     """Write k chains of k pages to ``<folder>/0`` and rank them; return (iteration, id, score, links)."""
-    if iterations < 1:
-        raise ValueError("snapshots need at least one iteration")
+    require_iterations(iterations, at_least=1)
     start = attempts.NumberedFolders(spark, folder, noted=True).finished().get(0)
     if start is None:
         vertices, edges = chain_graph(spark, k)
         start = attempts.next_attempt(spark, files.join(folder, 0))
         export_adjacency(edges, start, vertices)
-        attempts.mark_finished(spark, start, {"iteration": 0, "pages": k * k, "pending_share": 0.0})
-    elif attempts.read_notes(spark, start)["pages"] != k * k:
-        raise ValueError(f"{folder} holds the snapshots of a graph of another size")
+        attempts.mark_finished(spark, start, {"k": k, "iteration": 0, "pending_share": 0.0})
+    attempts.require_origin(spark, start, {"k": k})
     paths = rank_adjacency_files(spark, start, folder, iterations, STRICT)
     return union_all(
         read_snapshot(spark, path).select(F.lit(iteration).alias("iteration"), "*")

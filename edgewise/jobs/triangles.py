@@ -1,4 +1,4 @@
-"""Triangle counts from raw edge files."""
+"""Triangle counts from raw edge files. The edges are read several times, so they are parsed into a table first."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from edgewise.operators.paths import mark_closed, paths_from_pairs, two_hop_path
 from edgewise.operators.triads import TriadIndex
 from edgewise.operators.triangles import triangle_count
 from edgewise.plans.frames import computed_row, side_by_side
+from edgewise.plans.workspace import materialize
 from edgewise.sources import attempts, files, readers, writers
 from edgewise.sources.quarantine import QUARANTINE, BadLines
 
@@ -22,7 +23,7 @@ def count_triangles(
     bad_lines: BadLines = QUARANTINE,
 ) -> DataFrame:
     """Print and return (hits, triangles) under a counting rule, among the ids strictly below ``below_id``."""
-    edges = read_capped_edges(spark, source, below_id, False, bad_lines)
+    edges = materialize(read_capped_edges(spark, source, below_id, bad_lines, inclusive=False))
     return _reported(triangle_count(edges, rule, strategy))
 
 
@@ -37,7 +38,7 @@ def count_paths_and_triangles(
 
     No path is listed or stored: their number follows from the degrees.
     """
-    index = TriadIndex.of(read_capped_edges(spark, source, max_id, True, bad_lines), strategy)
+    index = TriadIndex.of(materialize(read_capped_edges(spark, source, max_id, bad_lines)), strategy)
     return _reported(side_by_side(paths_from_pairs(index.pairs), triangle_count(index, "guarded_probe")))
 
 
@@ -57,16 +58,16 @@ def count_triangles_staged(
     """
     if attempts.finished_attempt(spark, output):
         files.require_absent(spark, output)
-    edges = read_capped_edges(spark, source, max_id, True, bad_lines)
-    made_from = {"source": source, "max_id": max_id}
-
+    origin = {"source": files.qualify(spark, source), "max_id": max_id}
     stored = attempts.finished_attempt(spark, path_folder)
+    if stored:
+        attempts.require_origin(spark, stored, origin)
+
+    edges = materialize(read_capped_edges(spark, source, max_id, bad_lines))
     if stored is None:
         stored = attempts.next_attempt(spark, path_folder)
         writers.write_paths(two_hop_paths(edges, strategy=strategy), stored)
-        attempts.mark_finished(spark, stored, made_from)
-    elif (notes := attempts.read_notes(spark, stored)) and notes != made_from:
-        raise ValueError(f"the paths in {stored} were made from {notes}, not from {made_from}")
+        attempts.mark_finished(spark, stored, origin)
 
     paths = mark_closed(readers.read_paths(spark, stored), edges, strategy)
     counts = _reported(paths.selectExpr("count(*) AS paths", "count_if(closed) AS hits", "hits div 3 AS triangles"))

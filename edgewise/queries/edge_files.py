@@ -52,7 +52,7 @@ FOLLOWER_COUNT_TUPLE_JOB_SQL = f"""
 
 def cap_ids_inclusive(spark: SparkSession, folder: str, max_id: int = 50_000) -> DataFrame:
     """The raw edges whose ids are numerically at most a cap, with the ids as written."""
-    return paths.read_capped_edges(spark, _edge_files(spark, folder), max_id, True, scratch_quarantine(spark))
+    return paths.read_capped_edges(spark, _edge_files(spark, folder), max_id, scratch_quarantine(spark))
 
 
 CAP_IDS_INCLUSIVE_SQL = f"""

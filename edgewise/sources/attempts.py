@@ -51,6 +51,14 @@ def read_notes(spark: SparkSession, path: str) -> dict[str, Any]:
     return json.loads(files.read_text(spark, notes)) if files.exists(spark, notes) else {}
 
 
+def require_origin(spark: SparkSession, path: str, origin: Mapping[str, Any]) -> None:
+    """Refuse to build on a folder whose notes say that it was made from other input."""
+    notes = read_notes(spark, path)
+    for name, value in origin.items():
+        if notes.get(name, value) != value:
+            raise ValueError(f"{path} was made from {name} {notes[name]}, not {value}")
+
+
 class NumberedFolders:
     """The outputs of successive iterations or batches, in ``<root>/<number>``.
 

@@ -32,10 +32,31 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"output path already exists: {path}")
 
 
+def require_present(spark: SparkSession, *patterns: str) -> None:
+    """Fail before any work is done if an input path or glob pattern matches nothing."""
+    for pattern in patterns:
+        if not count_matches(spark, pattern):
+            raise FileNotFoundError(f"input path does not exist: {pattern}")
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, which is the same however the path was spelled."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def _matches(spark: SparkSession, pattern: str):
+    system, location = _locate(spark, pattern)
+    return system.globStatus(location) or []
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    return len(_matches(spark, pattern))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location) or []
+    matches = _matches(spark, pattern)
     return [matches[index].getPath().toString() for index in range(len(matches))]
 
 

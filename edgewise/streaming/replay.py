@@ -17,7 +17,7 @@ def replay(rows: DataFrame, file_format: str = "parquet", batches: int = 3) -> F
     spark = rows.sparkSession
     folder, count = scratch_path(spark, "feed"), rows.count()
     rows.write.option("maxRecordsPerFile", math.ceil(count / batches)).format(file_format).save(folder)
-    written = len(files.glob(spark, files.join(folder, "part-*")))
+    written = files.count_matches(spark, files.join(folder, "part-*"))
     return Feed(folder, files_per_batch=math.ceil(written / batches), state_partitions=tasks_for(spark, count))
 
 

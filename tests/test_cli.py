@@ -40,6 +40,16 @@ def test_a_bad_line_ends_a_strict_run_with_a_message(tmp_path, capsys):
     assert stop.value.code == 1 and "in.txt: short: 'x'" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [("preview-csv /no/such/files", "does not exist"), ("rank-chains 2 --iterations -1", "at least 0")],
+)
+def test_bad_arguments_end_with_a_message(capsys, command, message):
+    with pytest.raises(SystemExit) as stop:
+        main(command.split())
+    assert stop.value.code == 1 and message in capsys.readouterr().err
+
+
 def test_commands_that_print(tmp_path, capsys):
     main(["count-triangles", edge_file(tmp_path, TANGLE), "--rule", "set_probe", "--strategy", "shuffle"])
     main(["rank-chains", "2", "--iterations", "1"])

@@ -122,7 +122,7 @@ def test_chain_snapshots_digit_for_digit_across_a_stop(spark, tmp_path, monkeypa
         assert text_lines(tmp_path / str(iteration)) == ["1 0.15 2", f"2 {score} ", "3 0.15 4", f"4 {score} "]
     assert json.loads((tmp_path / "1/_NOTES.json").read_text())["pending_share"] == 0.425
     assert "iteration 1: dangling total 2.0, 4 pages" in capsys.readouterr().out
-    with pytest.raises(ValueError, match="another size"):
+    with pytest.raises(ValueError, match="made from k 2, not 3"):
         snapshots.rank_chain_snapshots(spark, str(tmp_path), 3, 5)
 
 
@@ -132,6 +132,8 @@ def test_any_snapshot_is_a_starting_point_even_with_huge_scores(spark, tmp_path)
     (continued,) = snapshots.rank_adjacency_files(spark, whole[0], str(tmp_path / "continued"), 1, STRICT)
     assert len(text_lines(continued)) == 4
     assert text_lines(continued) == text_lines(whole[1])
+    with pytest.raises(ValueError, match="made from source"):
+        snapshots.rank_adjacency_files(spark, source, str(tmp_path / "continued"), 2)
 
 
 def test_a_snapshot_without_its_notes_is_made_again(spark, tmp_path):
