@@ -13,7 +13,7 @@ from edgewise.operators.degrees import neighbor_counts
 from edgewise.operators.edges import label_ends
 from edgewise.operators.triads import TriadIndex
 from edgewise.operators.triangles import triangles_per_edge
-from edgewise.plans.workspace import materialize
+from edgewise.plans.workspace import materialize, materialize_if_large
 
 FEATURES = ("a_in", "a_out", "b_in", "b_out", "detours")
 SETTINGS = TreeSettings(classes=2, features=len(FEATURES))
@@ -25,7 +25,7 @@ def edge_features(edges: DataFrame) -> DataFrame:
     The degrees leave out the edges between a and b, which would give the answer away.
     """
     index = TriadIndex.of(edges)
-    counts = materialize(neighbor_counts(index.pairs).select("id", "followers", "following"))
+    counts = materialize_if_large(neighbor_counts(index.pairs).select("id", "followers", "following"))
     return label_ends(triangles_per_edge(index), counts, keys_like=index.edges()).selectExpr(
         "src",
         "dst",

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from edgewise.functions.parsing import to_long
 from edgewise.plans.joins import lookup
-from edgewise.plans.workspace import materialize
+from edgewise.plans.workspace import materialize_if_large
 
 
 def as_edges(table: DataFrame, src: str, dst: str) -> DataFrame:
@@ -109,7 +109,7 @@ def adjacency_blocks(edges: DataFrame, block_size: int = 1_000) -> DataFrame:
     edges = edges.select("src", "dst")
     distinct = edges.distinct()
     long_lists = distinct.groupBy("src").agg(F.expr(f"int(ceil(count(*) / {block_size})) AS blocks"))
-    dealt = lookup(distinct, materialize(long_lists.where("blocks > 1")), "src", "left", keys_like=edges)
+    dealt = lookup(distinct, materialize_if_large(long_lists.where("blocks > 1")), "src", "left", keys_like=edges)
     return (
         dealt.fillna(1, ["blocks"])
         .groupBy(F.col("src").alias("id"), F.expr("int(pmod(xxhash64(dst), blocks)) AS block"), "blocks")

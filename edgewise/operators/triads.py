@@ -19,7 +19,7 @@ from edgewise.operators.degrees import degrees
 from edgewise.operators.edges import label_ends
 from edgewise.plans.joins import fan_join, lookup
 from edgewise.plans.skew import Salt
-from edgewise.plans.workspace import materialize, materialize_with_totals
+from edgewise.plans.workspace import materialize_if_large, materialize_with_totals
 
 # Vertices up to this degree are simply ordered by id, which keeps most of them out of the degree table.
 QUIET_DEGREE = 16
@@ -41,7 +41,7 @@ class TriadIndex:
     def of(cls, edges: DataFrame, strategy: str = "auto") -> TriadIndex:
         edges = edges.select("src", "dst")
         busy = degrees(edges).selectExpr("id", "in_degree + out_degree AS degree")
-        busy = materialize(busy.where(F.col("degree") > QUIET_DEGREE))
+        busy = materialize_if_large(busy.where(F.col("degree") > QUIET_DEGREE))
         pairs, totals = materialize_with_totals(
             label_ends(edges, busy, "left")
             .fillna(0, ["src_degree", "dst_degree"])

@@ -17,7 +17,7 @@ from edgewise.operators.edges import without_loops
 from edgewise.operators.triads import TriadIndex
 from edgewise.plans.frames import repeat_rows, side_by_side, total, union_all
 from edgewise.plans.joins import fan_join, lookup
-from edgewise.plans.workspace import materialize
+from edgewise.plans.workspace import materialize, materialize_if_large
 
 # What one closed walk src -> mid -> dst -> src adds to the hits under each counting rule, given the copies of
 # its three hops. On a graph without repeats and self-loops all rules agree.
@@ -181,7 +181,7 @@ def ways_back(probes: DataFrame, edges: DataFrame, repeats: bool = True) -> Data
     wanted = probes.selectExpr("stack(2, dst, true, src, false) AS (owner, outward)").distinct()
     entries = lookup(entries, wanted, lists, "left_semi")
     entries = materialize(entries.distinct() if repeats else entries)
-    lengths = materialize(entries.groupBy(*lists).count())
+    lengths = materialize_if_large(entries.groupBy(*lists).count())
 
     probes = sized = probes.selectExpr("src AS a", "dst AS b")
     for end, side in (("b", "outward"), ("a", "NOT outward")):

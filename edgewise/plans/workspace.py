@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.plans.sizing import fits_broadcast
 from edgewise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -83,6 +84,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_if_large(frame: DataFrame) -> DataFrame:
+    """Prepare a table for lookups: one that is broadcast anyway need not be written to learn its true size."""
+    return frame if fits_broadcast(frame) else materialize(frame)
+
+
 def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, and the aggregates of ``observed`` from the same pass."""
     frame, observation = observed(frame, **totals)
