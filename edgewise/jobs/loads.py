@@ -17,6 +17,8 @@ from edgewise.sources.tables import LINES
 
 
 class _Loader:
+    """A typed table and the quarantine beside it."""
+
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: str):
         self.table = KeyedTable(spark, files.join(folder, "table"), schema, [key])
         self.quarantine = KeyedTable(spark, files.join(folder, "quarantine"), f"{LINES}, reason string", ["line_id"])
@@ -45,6 +47,7 @@ class EdgeLoader(_LineLoader):
         super().__init__(spark, folder, "src bigint, dst bigint")
 
     def load(self, lines: DataFrame) -> None:
+        """Add the lines that were not loaded before."""
         self.table.insert_missing(self._screen(parse_edges(lines, numeric=True)))
 
 
@@ -55,6 +58,7 @@ class AnswerLoader(_LineLoader):
         super().__init__(spark, folder, "id string, label int, features array<double>")
 
     def load(self, lines: DataFrame) -> None:
+        """Add the lines that were not loaded before."""
         self.table.insert_missing(self._screen(parse_labeled(lines)))
 
 
@@ -65,4 +69,5 @@ class PageLoader(_Loader):
         super().__init__(spark, folder, "id string, line_id bigint, score double, links array<string>", "id")
 
     def load(self, lines: DataFrame) -> None:
+        """Upsert the pages for which these lines hold a later one than the table."""
         self.table.upsert_newer(last_line_per_page(self._screen(parse_adjacency(lines))), ["line_id"])

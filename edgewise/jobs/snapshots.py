@@ -44,7 +44,8 @@ def rank_adjacency_files(
     that fails stops the job. Run again on the same folder, it continues after the last complete snapshot.
     """
     require_iterations(iterations, at_least=1)
-    snapshots, origin = attempts.NumberedFolders(spark, folder, noted=True), {"source": files.qualify(spark, source)}
+    origin = {"source": files.qualify(spark, source)}
+    snapshots = attempts.NumberedFolders(spark, folder, noted=True)
     stored = snapshots.unbroken_run(1, iterations)
     if stored:
         attempts.require_origin(spark, stored[-1], origin)

@@ -57,7 +57,7 @@ def count_triangles_staged(
     users who need the paths anyway. A complete ``path_folder`` is reused and an incomplete one is redone.
     """
     if attempts.finished_attempt(spark, output):
-        files.require_absent(spark, output)
+        raise FileExistsError(f"output path already holds a result: {output}")
     origin = {"source": files.qualify(spark, source), "max_id": max_id}
     stored = attempts.finished_attempt(spark, path_folder)
     if stored:

@@ -1,4 +1,4 @@
-"""Connected components. Both algorithms take O(log n) passes, also on long chains and rings."""
+"""Connected components. Both algorithms take shortcuts, so long chains and rings cost few extra passes."""
 
 from __future__ import annotations
 
@@ -129,7 +129,8 @@ def _lowest_both_ways(numbered: DataFrame, numbers: DataFrame) -> DataFrame:
 def _lowest_reaching(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """(id, label): for each of the ``ids``, the lowest one with a path to it, its own included."""
     # A loop on every vertex hands it its own label, so that a hop is one join and one aggregation.
-    with resident_edges(edges.union(ids.select("id", "id")).selectExpr("*", "src = dst AS own"), False) as links:
+    looped = edges.union(ids.select("id", "id")).selectExpr("*", "src = dst AS own")
+    with resident_edges(looped, distinct=False) as links:
         labels = ids.selectExpr("id", "id AS label")
         lowest, before = F.expr("min(label) AS label"), F.expr("min(IF(own, label, NULL)) AS before")
         while True:

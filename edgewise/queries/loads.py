@@ -60,7 +60,7 @@ ANSWER_LINES_LOAD_SQL = r"""
         ] AS numbers
         FROM split
     ),
-    judged AS (
+    checked AS (
         SELECT *, CASE WHEN len(fields) < 3 THEN 'short' WHEN fields[1] = '' THEN 'no_id'
             WHEN numbers[1] IS NULL OR numbers[1] NOT IN (0, 1, 2) THEN 'bad_label'
             WHEN len(numbers) <> 6 OR list_count(numbers) <> 6 THEN 'bad_features' ELSE 'ok' END AS status
@@ -68,4 +68,4 @@ ANSWER_LINES_LOAD_SQL = r"""
     )
     SELECT line_id, status, if(status = 'ok', fields[1], NULL) AS answer,
         if(status = 'ok', TRY_CAST(numbers[1] AS INT), NULL) AS label, if(status = 'ok', numbers[2:], NULL) AS features
-    FROM judged"""
+    FROM checked"""

@@ -5,8 +5,8 @@ visible when it is complete, and a batch number is written once: a stopped job l
 a batch that is delivered again changes nothing. A table has one writer at a time.
 
 Once the batches have grown as large as the table was before them, it is also written whole. So a read handles at
-most about twice the table, and all rewriting together costs a small multiple of what the batches did. Folders
-numbered below the newest one in ``compacted`` are needed only for history, and may be retired.
+most about twice the table, and all rewriting together costs a small multiple of what the batches did. No
+folder is removed, and every earlier version stays readable.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ class AppendTable:
         return max(self._batches.finished(), default=None)
 
     def is_new(self) -> bool:
+        """Whether no batch is complete yet."""
         return self.last_batch() is None
 
     def write(self, rows: DataFrame, batch: int | None = None) -> bool:
