@@ -1,4 +1,4 @@
-"""Connected components. Both algorithms take shortcuts, so long chains and rings cost few extra passes."""
+"""Connected components, with and without regard to direction. Paths may have any length."""
 
 from __future__ import annotations
 
@@ -14,8 +14,10 @@ from edgewise.plans.frames import union_all
 from edgewise.plans.joins import lookup
 from edgewise.plans.workspace import materialize, materialize_with_totals
 
-# Labels move this many edges per job, and then take a shortcut through the labels of other vertices.
+# In the search for strong components, labels move this many edges per job and then take a shortcut.
 HOPS_PER_JOB = 6
+# After this many jobs the shortcuts start short again, for labels that reached a chain late.
+JOBS_PER_SWEEP = 12
 
 
 def name_groups(members: DataFrame) -> DataFrame:
@@ -127,17 +129,27 @@ def _lowest_both_ways(numbered: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def _lowest_reaching(edges: DataFrame, ids: DataFrame) -> DataFrame:
-    """(id, label): for each of the ``ids``, the lowest one with a path to it, its own included."""
+    """(id, label): for each of the ``ids``, the lowest one with a path to it, its own included.
+
+    Every vertex also points to a ``far`` one upstream. Between jobs it takes that vertex's label, if lower, and its
+    pointer, so the stretch of a one-way chain that is covered doubles from job to job.
+    """
     # A loop on every vertex hands it its own label, so that a hop is one join and one aggregation.
     looped = edges.union(ids.select("id", "id")).selectExpr("*", "src = dst AS own")
+    hop = [
+        F.expr("min(label) AS label"),
+        F.expr("coalesce(min(IF(own, NULL, far)), id) AS far"),
+        F.expr("min(IF(own, label, NULL)) AS before"),
+    ]
     with resident_edges(looped, distinct=False) as links:
-        labels = ids.selectExpr("id", "id AS label")
-        lowest, before = F.expr("min(label) AS label"), F.expr("min(IF(own, label, NULL)) AS before")
-        while True:
+        labels = ids.selectExpr("id", "id AS label", "id AS far")
+        for job in itertools.count(1):
             for _ in range(HOPS_PER_JOB):
-                labels = links.send(labels).groupBy("id").agg(lowest, before)
+                labels = links.send(labels).groupBy("id").agg(*hop)
             labels, totals = materialize_with_totals(labels, lowered=F.expr("count_if(label < before)"))
-            labels = labels.drop("before")
             if not totals["lowered"]:
-                return labels
-            labels = _relabel(labels, labels)
+                break
+            upstream = lookup(labels, labels.selectExpr("id AS far", "label AS far_label", "far AS farther"), "far")
+            pointer = "farther" if job % JOBS_PER_SWEEP else "id"
+            labels = upstream.selectExpr("id", "least(label, far_label) AS label", f"{pointer} AS far")
+    return labels.select("id", "label")
