@@ -104,24 +104,29 @@ def closed_triad_census(spark: SparkSession, folder: str) -> DataFrame:
     return triangles.triad_census(follow_edges(spark, folder))
 
 
+# Each type is one kind of two-hop path with one kind of third pair. The paths are listed first, or the joins may be
+# reordered into all pairs of a hub's followers.
 CLOSED_TRIAD_CENSUS_SQL = f"""
     WITH edges AS ({SIMPLE_FOLLOW_EDGES_SQL}),
-    two_way AS (SELECT src, dst FROM edges INTERSECT SELECT dst, src FROM edges),
-    one_way AS (SELECT * FROM edges EXCEPT SELECT * FROM two_way)
-    SELECT '030C' AS triad_type, count(*) // 3 AS triads FROM one_way x JOIN one_way y ON x.dst = y.src
-        JOIN one_way z ON z.src = y.dst AND z.dst = x.src
-    UNION ALL SELECT '030T', count(*) FROM one_way x JOIN one_way y ON x.dst = y.src
-        JOIN one_way z ON z.src = x.src AND z.dst = y.dst
-    UNION ALL SELECT '120D', count(*) // 2 FROM one_way x JOIN two_way y ON x.dst = y.src
-        JOIN one_way z ON z.src = x.src AND z.dst = y.dst
-    UNION ALL SELECT '120U', count(*) // 2 FROM two_way x JOIN one_way y ON x.dst = y.src
-        JOIN one_way z ON z.src = x.src AND z.dst = y.dst
-    UNION ALL SELECT '120C', count(*) FROM one_way x JOIN one_way y ON x.dst = y.src
-        JOIN two_way z ON z.src = x.src AND z.dst = y.dst
-    UNION ALL SELECT '210', count(*) FROM two_way x JOIN two_way y ON x.dst = y.src
-        JOIN one_way z ON z.src = x.src AND z.dst = y.dst
-    UNION ALL SELECT '300', count(*) // 6 FROM two_way x JOIN two_way y ON x.dst = y.src
-        JOIN two_way z ON z.src = x.src AND z.dst = y.dst"""
+    ties AS (
+        SELECT src, dst, if(count(*) = 2, 'mutual', min(way)) AS way
+        FROM (SELECT src, dst, 'forward' AS way FROM edges UNION ALL SELECT dst, src, 'back' FROM edges) GROUP BY ALL
+    ),
+    paths AS MATERIALIZED (
+        SELECT x.src, y.dst, x.way AS first_way, y.way AS second_way
+        FROM ties x JOIN ties y ON x.dst = y.src WHERE x.way <> 'back' AND y.way <> 'back'
+    ),
+    kinds AS (
+        SELECT first_way, second_way, way, count(*) AS found FROM paths JOIN ties USING (src, dst) GROUP BY ALL
+    )
+    SELECT triad_type, coalesce(found, 0) // paths_per_triad AS triads
+    FROM (VALUES
+        ('030C', 'forward', 'forward', 'back', 3), ('030T', 'forward', 'forward', 'forward', 1),
+        ('120D', 'forward', 'mutual', 'forward', 2), ('120U', 'mutual', 'forward', 'forward', 2),
+        ('120C', 'forward', 'forward', 'mutual', 1), ('210', 'mutual', 'mutual', 'forward', 1),
+        ('300', 'mutual', 'mutual', 'mutual', 6)
+    ) shapes(triad_type, first_way, second_way, way, paths_per_triad)
+    LEFT JOIN kinds USING (first_way, second_way, way)"""
 
 
 def id_cap_sweep(spark: SparkSession, folder: str, caps: Sequence[int | None] = USUAL_CAPS) -> DataFrame:

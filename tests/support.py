@@ -84,8 +84,8 @@ def text_lines(folder: Path | str) -> list[str]:
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB finds in a data folder."""
-    with duckdb.connect() as database:
+    """The column names and rows that DuckDB finds in a data folder. A runaway statement fails and spills nothing."""
+    with duckdb.connect(config={"temp_directory": ""}) as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         result = database.execute(sql)
