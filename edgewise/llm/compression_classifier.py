@@ -1,9 +1,12 @@
 """A quality classifier made of two Zstandard dictionaries.
 
 One dictionary is trained on good text and one on bad. A text that resembles the good examples compresses better with
-the first, and the bytes that it saves, per byte of text, are calibrated into a probability. Texts are compressed in
-chunks, because far into a long text the compressor would consult the text itself and no longer the dictionary.
-Scoring shuffles nothing.
+the first, and the bytes that it saves, per byte of text, are calibrated into a probability. A text that mostly repeats
+itself is small under either dictionary and so shows little difference; the calibration therefore also knows how
+small the text became.
+
+Texts are compressed in chunks, because far into a long text the compressor would consult the text itself and no
+longer the dictionary. Scoring shuffles nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ LEVEL = 3
 # The length of the segments that a dictionary is put together from, and of the strings that rate them.
 SEGMENT_BYTES, RATED_BYTES = 128, 6
 CALIBRATION_FOLDS = 5
-UNCALIBRATED = Calibration(0.0, 0.5)
+UNCALIBRATED = Calibration(0.0, (0.5, 0.0))
 
 
 @dataclass(frozen=True)
@@ -42,17 +45,18 @@ class CompressionClassifier:
         bad, good = self.bad, self.good
 
         def make_helper():
-            saving = saving_meter(bad, good)
-            return lambda text: saving(chunks_of(text))
+            measure = size_meter(bad, good)
+            return lambda text: measure(chunks_of(text))
 
-        return self.calibration.probability(map_texts(text, make_helper, "double"))
+        sizes = map_texts(text, make_helper, "difference double, remaining double")
+        return self.calibration.probability(sizes["difference"], sizes["remaining"])
 
 
 def score_quality(docs: DataFrame, classifier: CompressionClassifier, threshold: float = 0.5) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1, and ``predicted``, which is 1 if the score reaches the threshold.
 
     Every input row gives one row, also with a null or repeated id, and its score depends on its whole text alone.
-    Null and empty texts score as a text that both dictionaries compress alike. Columns named like the two new ones
+    Null and empty texts score as a text that both dictionaries shrink away. Columns named like the two new ones
     are replaced, and an empty table gives an empty result.
     """
     scored = docs.withColumn("score", classifier.score("text"))
@@ -85,12 +89,12 @@ def train_classifier(
     if len(set(truth)) < 2:
         return CompressionClassifier()
 
-    savings = np.zeros(len(examples))
+    sizes = np.zeros((len(examples), 2))
     for fold in range(CALIBRATION_FOLDS):
         others = [example for at, example in enumerate(examples) if at % CALIBRATION_FOLDS != fold]
-        saving = saving_meter(*_dictionaries(others, dictionary_bytes))
-        savings[fold::CALIBRATION_FOLDS] = [saving(example.chunks) for example in examples[fold::CALIBRATION_FOLDS]]
-    calibration = UNCALIBRATED.refit(savings, truth, population_weights(truth, population))
+        measure = size_meter(*_dictionaries(others, dictionary_bytes))
+        sizes[fold::CALIBRATION_FOLDS] = [measure(example.chunks) for example in examples[fold::CALIBRATION_FOLDS]]
+    calibration = UNCALIBRATED.refit(sizes, truth, population_weights(truth, population))
     return CompressionClassifier(*_dictionaries(examples, dictionary_bytes), calibration)
 
 
@@ -101,18 +105,19 @@ def chunks_of(text: str) -> list[bytes]:
     return [data[len(data) * at // count : len(data) * (at + 1) // count] for at in range(count)]
 
 
-def saving_meter(bad: bytes, good: bytes) -> Callable[[Sequence[bytes]], float]:
-    """Measures how much smaller the good dictionary makes some chunks than the bad one, in percent of their bytes."""
+def size_meter(bad: bytes, good: bytes) -> Callable[[Sequence[bytes]], tuple[float, float]]:
+    """Measures chunks in percent of their bytes: what the good dictionary saves over the bad, and what it leaves."""
     with_bad, with_good = (
         zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
         for content in (bad, good)
     )
 
-    def saving(chunks: Sequence[bytes]) -> float:
-        saved = sum(len(with_bad(chunk)) - len(with_good(chunk)) for chunk in chunks)
-        return 100 * saved / max(sum(map(len, chunks)), 1)
+    def measure(chunks: Sequence[bytes]) -> tuple[float, float]:
+        bad_size, good_size = (sum(map(len, map(compress, chunks))) for compress in (with_bad, with_good))
+        percent = 100 / max(sum(map(len, chunks)), 1)
+        return (bad_size - good_size) * percent, good_size * percent
 
-    return saving
+    return measure
 
 
 def _dictionaries(examples: Sequence[Row], size: int) -> list[bytes]:

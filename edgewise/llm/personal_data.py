@@ -34,7 +34,8 @@ DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 TOP_LEVEL_DOMAINS = "com org net edu gov info biz io co uk de fr es nl eu ca au ch ru cn jp br example".split()
 
 _DIGIT_NAME = "|".join(DIGIT_NAMES)
-_BRACKETED = r" ?[\[({<] ?(?:%s) ?[\])}>] ?"
+_BRACKET = r"[\[({<]"
+_BRACKETED = rf" ?{_BRACKET} ?(?:%s) ?[\])}}>] ?"
 _DOT = _BRACKETED % r"dot|\." + "| dot "
 _DOMAIN = rf"(?:[a-z0-9-]{{1,63}}(?:\.|{_DOT})){{1,8}}(?:{'|'.join(TOP_LEVEL_DOMAINS)})\b"
 SPELLED_DIGIT = re.compile(rf"\b({_DIGIT_NAME})\b(?:[ -](?=(?:{_DIGIT_NAME})\b))?", re.IGNORECASE)
@@ -95,13 +96,21 @@ def detect(text: str) -> list[list[Span]]:
 
 
 class Transducer:
-    """Replaces every match of a pattern, and records the edits that move offsets."""
+    """Replaces every match of a pattern, and records the edits that move offsets.
 
-    def __init__(self, pattern: re.Pattern, replacement: Callable[[re.Match], str]):
+    Every match holds one of the lower-case ``cues``, if there are any. They are much faster to search for.
+    """
+
+    def __init__(self, pattern: re.Pattern, replacement: Callable[[re.Match], str], *cues: str):
         self.pattern, self.replacement = pattern, replacement
+        self.cues = [re.compile(cue.encode()) for cue in cues]
 
     def apply(self, text: str) -> tuple[str, list[Edit]]:
         edits: list[Edit] = []
+        if self.cues:
+            lowered = text.encode().lower()
+            if not any(cue.search(lowered) for cue in self.cues):
+                return text, edits
 
         def replace(match: re.Match) -> str:
             new = self.replacement(match)
@@ -118,11 +127,11 @@ def transducers() -> list[Transducer]:
     twins = AsciiTwins()
     return [
         Transducer(re.compile(UNUSUAL_CHARACTER), lambda match: twins[ord(match[0])]),
-        Transducer(SPELLED_DIGIT, _spelled_digit),
-        Transducer(SPELLED_PLUS, lambda _: "+"),
-        Transducer(BRACKETED_AT, lambda _: "@"),
+        Transducer(SPELLED_DIGIT, _spelled_digit, *(rf"{name}\b" for name in DIGIT_NAMES)),
+        Transducer(SPELLED_PLUS, lambda _: "+", "plus"),
+        Transducer(BRACKETED_AT, lambda _: "@", _BRACKET),
         Transducer(SPACED_AT, _spaced_at),
-        Transducer(DISGUISED_DOT, lambda _: "."),
+        Transducer(DISGUISED_DOT, lambda _: ".", "dot ", _BRACKET),
     ]
 
 

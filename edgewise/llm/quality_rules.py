@@ -11,7 +11,7 @@ documents per pattern of votes, which is at most 3 ** len(rules) rows for a corp
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ from edgewise.llm.text import WORD, bind, count_matches, or_empty, windows, word
 from edgewise.plans.workspace import materialize
 
 MIN_WORDS = 50
+WINDOW_WORDS = 3
 MAX_REPEAT_PERCENT = 50
 MAX_RULES = 12
 
@@ -56,7 +57,7 @@ class Rule:
 RULES = (
     Rule("symbols", "n_symbols <= 0.02 * n_words", "n_symbols > 0.1 * n_words"),
     Rule("punctuation", "n_marks <= 0.08 * word_chars", "n_marks > 0.12 * word_chars"),
-    Rule("plain_words", "n_odd_words <= 0.1 * n_words", "n_odd_words > 0.2 * n_words"),
+    Rule("odd_marks", "n_odd_marks <= 0.03 * n_words", "n_odd_marks > 0.15 * n_words"),
     Rule("capitals", "n_capitals <= 0.1 * word_chars", "n_capitals > 0.4 * word_chars"),
     Rule("stop_words", "n_stop_words >= 0.08 * n_words", "n_stop_words < 0.03 * n_words AND n_words >= 30"),
     Rule("finished_lines", "n_finished_lines >= 0.9 * n_lines", "n_finished_lines < 0.5 * n_lines"),
@@ -71,41 +72,53 @@ def text_signals(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the counts that rules vote on, all 0 for a null or empty text.
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier line, and ``n_repeat_words`` the words inside
-    any three-word window that the text has twice. An odd word has no letter, or ends in two marks or more.
+    any three-word window that the text has twice. ``n_odd_marks`` counts the bars and the runs of one repeated mark.
     """
-    lines = F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD))
-    parsed = docs.select("doc_id", "text", words("text").alias("words"), lines.alias("lines"))
+    parsed = docs.select(
+        "doc_id",
+        words("text").alias("words"),
+        F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.concat_ws(" ", words("text", r"[\p{Punct}\p{Lu}]+")).alias("marks_and_capitals"),
+    ).withColumn("sorted_windows", _sorted_windows(F.col("words")))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": count_matches("text", "[#*$%&|<>]"),
+        "n_symbols": count_matches("marks_and_capitals", "[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeats(F.col("words"), 3),
+        "n_repeat_words": _words_in_repeats(F.col("words"), F.col("sorted_windows")),
         "n_lines": F.size("lines"),
         "n_finished_lines": F.size(F.filter("lines", lambda line: line.substr(-4, 4).rlike(r"[.!?:\"”»。]\s*$"))),
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_stop_words": F.size(F.filter("words", lambda word: word.isin(STOP_WORDS))),
-        "n_odd_words": F.size(F.filter("words", lambda word: word.rlike(r"^(?:\P{L}++|.*+(?<=\p{Punct}{2}))$"))),
-        "n_marks": count_matches("text", r"\p{Punct}"),
-        "n_capitals": count_matches("text", r"\p{Lu}"),
+        "n_marks": count_matches("marks_and_capitals", r"\p{Punct}"),
+        "n_odd_marks": count_matches("marks_and_capitals", r"(\p{Punct})\1\p{Punct}*|\|"),
+        "n_capitals": count_matches("marks_and_capitals", r"\p{Lu}"),
     }
     return parsed.select("doc_id", *(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
-def _words_in_repeats(text_words: Column, width: int) -> Column:
-    """Sorting brings equal windows side by side, so that a long text costs n log n."""
-    numbered = F.transform(
-        windows(text_words, width, F.xxhash64), lambda digest, at: F.struct(digest.alias("digest"), at.alias("at"))
-    )
+def _sorted_windows(text_words: Column) -> Column:
+    """One bigint per window, with its hash in the high half and its start in the low half, which sorts fast."""
+    hashes = windows(text_words, WINDOW_WORDS, F.xxhash64)
+    return F.sort_array(F.transform(hashes, lambda digest, start: F.shiftleft(digest, 32) + start))
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (window["digest"] == before["digest"]) | (window["digest"] == after["digest"])
 
-        return F.filter(ordered, has_twin)["at"]
+def _with_twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array that have the same key as a neighbor."""
+    return F.filter(ordered, lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
 
-    covered = F.transform(bind(F.sort_array(numbered), repeated), lambda at: F.sequence(at, at + width - 1))
+
+def _words_in_repeats(text_words: Column, sorted_windows: Column) -> Column:
+    """The few windows that share a hash are compared by their words, so the count is exact and costs n log n."""
+
+    def spelled_out(start: Column) -> Column:
+        phrase = F.concat_ws(" ", *(text_words[start + step] for step in range(WINDOW_WORDS)))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
+
+    suspects = _with_twins(sorted_windows, lambda window: F.shiftright(window, 32))
+    phrases = F.sort_array(F.transform(suspects, lambda window: spelled_out(window.bitwiseAND(2**31 - 1).cast("int"))))
+    starts = bind(phrases, lambda ordered: _with_twins(ordered, lambda window: window["phrase"]))["start"]
+    covered = F.transform(starts, lambda start: F.sequence(start, start + WINDOW_WORDS - 1))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 

@@ -75,7 +75,7 @@ class Lexicon:
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
-    calibration: Calibration = Calibration(-5.0, 7.0)
+    calibration: Calibration = Calibration(-5.0, (7.0,))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic. Null and empty texts get the lowest score."""

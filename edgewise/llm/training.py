@@ -55,20 +55,19 @@ def population_weights(labels: np.ndarray, population: list[int]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic curve from a raw measure to the probability of label 1 (Platt, 1999)."""
+    """A logistic curve from raw measures to the probability of label 1 (Platt, 1999)."""
 
     intercept: float
-    slope: float
+    slopes: tuple[float, ...]
 
-    def probability(self, measure: Column) -> Column:
-        return 1 / (1 + F.exp(-(self.intercept + self.slope * measure)))
+    def probability(self, *measures: Column) -> Column:
+        terms = (slope * measure for slope, measure in zip(self.slopes, measures, strict=True))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def refit(self, measures: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Calibration:
-        """The most likely curve near this one, by Newton's method. Without both labels it is this one."""
-        if len(np.unique(labels)) < 2:
-            return self
+        """The most likely curve near this one, by Newton's method, from one row of measures per example."""
         inputs = np.column_stack([np.ones(len(measures)), measures])
-        start = current = np.array([self.intercept, self.slope], float)
+        start = current = np.array([self.intercept, *self.slopes], float)
 
         def loss(curve: np.ndarray) -> float:
             odds = inputs @ curve
@@ -77,11 +76,11 @@ class Calibration:
         for _ in range(NEWTON_STEPS):
             chance = np.exp(-np.logaddexp(0, -inputs @ current))
             gradient = inputs.T @ (weights * (chance - labels)) + PRIOR_PRECISION * (current - start)
-            curvature = (inputs.T * (weights * chance * (1 - chance))) @ inputs + PRIOR_PRECISION * np.eye(2)
+            curvature = (inputs.T * (weights * chance * (1 - chance))) @ inputs + PRIOR_PRECISION * np.eye(len(start))
             step = np.linalg.solve(curvature, gradient)
             while loss(current - step) > loss(current):
                 step /= 2
             current = current - step
             if np.abs(step).max() < 1e-8:
                 break
-        return Calibration(*current.tolist())
+        return Calibration(float(current[0]), tuple(current[1:].tolist()))
