@@ -90,7 +90,7 @@ def train_classifier(
         return CompressionClassifier()
 
     sizes = np.zeros((len(examples), 2))
-    for fold in range(CALIBRATION_FOLDS):
+    for fold in range(min(CALIBRATION_FOLDS, len(examples))):
         others = [example for at, example in enumerate(examples) if at % CALIBRATION_FOLDS != fold]
         measure = size_meter(*_dictionaries(others, dictionary_bytes))
         sizes[fold::CALIBRATION_FOLDS] = [measure(example.chunks) for example in examples[fold::CALIBRATION_FOLDS]]

@@ -36,6 +36,26 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "probability")
 
 
+# The columns of ``quality_rules`` that do not depend on the estimated accuracies.
+BASIC_COUNTS_SQL = r"""
+    WITH parsed AS (
+        SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+            list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+        FROM documents
+    ),
+    tokens AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parsed),
+    windows AS (
+        SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS phrase
+        FROM tokens WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    ),
+    repeated AS (FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+    covered AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) steps(step) GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+    FROM parsed LEFT JOIN covered USING (doc_id)"""
+
+
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each page."""
     return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
@@ -89,6 +109,24 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contaminated(docs, find_leaks(docs, read_table(spark, folder, "benchmark")))
 
 
+# For benchmark items of five words or more.
+DECONTAMINATION_SQL = r"""
+    WITH texts AS (SELECT true AS is_item, item_id AS id, text FROM benchmark UNION SELECT false, doc_id, text FROM documents),
+    parsed AS (SELECT *, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts),
+    tokens AS (SELECT is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parsed),
+    shingles AS (
+        SELECT DISTINCT is_item, id, list(word) OVER five AS shingle FROM tokens
+        WINDOW five AS (PARTITION BY is_item, id ORDER BY place ROWS 4 PRECEDING) QUALIFY len(shingle) = 5
+    ),
+    items AS (SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item),
+    leaks AS (
+        SELECT id AS doc_id, count(*) / size AS share FROM shingles JOIN items USING (shingle) WHERE NOT is_item
+        GROUP BY id, item_id, size HAVING 100 * count(*) >= 80 * size
+    )
+    SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items, coalesce(max(share), 0) AS containment
+    FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id"""
+
+
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document the curriculum takes and at which positions, in order of first use."""
     plan = plan_mix(read_table(spark, folder, "documents"), CURRICULUM).select("doc_id", *PLAN_COLUMNS, "source")
@@ -105,3 +143,16 @@ def url_filters(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of ``URL_RULES`` on each page."""
     judged = judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+# For URLs with a path, and without credentials, ports or trailing dots.
+URL_FILTERS_SQL = f"""
+    WITH rules(verdict, rule_host, rule_path) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+    urls AS (
+        SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    )
+    SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
+    FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""

@@ -10,12 +10,13 @@ language, that set labelled toxic documents apart.
 
 from __future__ import annotations
 
-import itertools
 import re
+import string
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -52,9 +53,11 @@ EXCEPTIONS = (
 
 # The digits and signs that stand in for letters.
 SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
-SUBSTITUTE_RUN = re.compile(r"[0-9@$!]+")
-UNUSUAL_RUN = re.compile(UNUSUAL_CHARACTER + "+")
-LETTERS = re.compile(r"[^\W_]+")
+# A pattern that opens with a single character is searched for much faster than one that opens with a repeat.
+SUBSTITUTE_RUN = re.compile(r"[0-9@$!][0-9@$!]*")
+UNUSUAL_RUN = re.compile(f"{UNUSUAL_CHARACTER}{UNUSUAL_CHARACTER}*")
+FOREIGN_SIGN = re.compile(r"[^\w\x00-\x7f]")
+ASCII_SIGNS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 # Density is weight per 100 words, as if the text were this much longer, so that one word cannot condemn a short one.
 PADDING_WORDS = 100
@@ -108,8 +111,9 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS, threshold: f
 
 def folded_words(text: str, twins: AsciiTwins) -> list[str]:
     """The words in lower case, with homoglyphs and substitutes read as the letters that they stand for."""
-    plain = UNUSUAL_RUN.sub(lambda run: run[0].translate(twins), unicodedata.normalize("NFC", text))
-    return LETTERS.findall(SUBSTITUTE_RUN.sub(_as_letters, plain.lower()))
+    composed = unicodedata.normalize("NFC", text)
+    plain = UNUSUAL_RUN.sub(lambda run: FOREIGN_SIGN.sub(" ", run[0].translate(twins)), composed)
+    return SUBSTITUTE_RUN.sub(_as_letters, plain.lower()).encode().translate(ASCII_SIGNS).decode().split()
 
 
 def _as_letters(run: re.Match) -> str:
@@ -134,8 +138,8 @@ class TermMatcher:
                     self.automaton.add_word(pattern, (term, len(pattern), len(spelling)))
         self.automaton.make_automaton()
 
-    def densities(self, text: str) -> list[tuple[str, float]]:
-        """The hits of each term per 100 words. Of the terms that start at one word, only the longest counts."""
+    def densities(self, text: str, nested: bool = False) -> list[tuple[str, float]]:
+        """The hits of each term per 100 words. Unless ``nested``, only the longest term at each word counts."""
         words = folded_words(text, self.twins)
         hits, excused = {}, set()
         for last, (term, length, letters) in self.automaton.iter(f" {' '.join(words)} ") if self.automaton else ():
@@ -143,8 +147,8 @@ class TermMatcher:
             if term is None:
                 excused.update(range(start, start + letters))
             else:
-                hits[start] = term
-        counts = Counter(term for start, term in hits.items() if start not in excused)
+                hits[start, term if nested else None] = term
+        counts = Counter(term for (start, _), term in hits.items() if start not in excused)
         return [(term, 100 * count / (len(words) + PADDING_WORDS)) for term, count in counts.items()]
 
 
@@ -173,7 +177,9 @@ def learn_lexicon(
             return start
         terms = list(dict.fromkeys([*start.weights, *_telling_terms(sample, sizes[0] / sizes[1], max_candidates)]))
         exceptions = start.exceptions
-        hits = map_texts("text", lambda: TermMatcher(terms, exceptions).densities, "map<string, double>")
+        hits = map_texts(
+            "text", lambda: partial(TermMatcher(terms, exceptions).densities, nested=True), "map<string, double>"
+        )
         examples = sorted(sample.select("draw", "label", hits.alias("hits")).collect(), key=lambda row: row.draw)
 
     truth = np.array([row.label for row in examples])
@@ -213,7 +219,7 @@ def _choose_terms(
     """The chosen terms, each weighted by its precision, and the density that they give each example.
 
     A term must explain toxic documents that better terms have left unexplained. That keeps out the harmless words of
-    one toxic text that was copied many times.
+    one toxic text that was copied many times. A stem is judged only on the words that no chosen term matches.
     """
     found_in = defaultdict(dict)
     for example, found in enumerate(hits):
@@ -222,17 +228,20 @@ def _choose_terms(
     weights, density = {}, np.zeros(len(truth))
     documents = shares / shares[truth == 1][0]
     for term in terms:
+        own = Counter(found_in[term])
+        for covered in (chosen for chosen in weights if _is_stem_of(term, chosen)):
+            own.subtract(found_in[covered])
+        found_in[term] = {example: rest for example, rest in own.items() if rest > 1e-9}
         examples = np.fromiter(found_in[term], int)
         toxic = examples[truth[examples] == 1]
         unexplained = np.count_nonzero(density[toxic] < EXPLAINING_DENSITY)
         needed = unexplained >= max(MIN_SUPPORT, MIN_UNEXPLAINED_SHARE * len(toxic))
-        if term in known or (needed and not any(_overlap(term, chosen) for chosen in weights)):
+        if term in known or (needed and not any(_is_stem_of(chosen, term) for chosen in weights)):
             evidence = len(toxic) + PRIOR_DOCUMENTS * known.get(term, 0.0)
             weights[term] = float(evidence / (documents[examples].sum() + PRIOR_DOCUMENTS))
             density[examples] += weights[term] * np.fromiter(found_in[term].values(), float)
     return weights, density
 
 
-def _overlap(*terms: str) -> bool:
-    """Whether one term is a stem of the other."""
-    return any(stem.endswith("*") and term.startswith(stem[:-1]) for stem, term in itertools.permutations(terms))
+def _is_stem_of(stem: str, term: str) -> bool:
+    return stem.endswith("*") and term.startswith(stem[:-1])
