@@ -5,13 +5,15 @@ They are written below the shared folder that the cluster names in ``spark.check
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +27,17 @@ _scoped_scratch: ContextVar[files.OwnedFolder | None] = ContextVar("scoped_scrat
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without the setting."""
+    """The folder that every executor can reach. Only a session in one process may go without the setting.
+
+    It then uses Spark's own working folder, which Spark removes when the session stops.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="edgewise-")
+        folder = Path(SparkFiles.getRootDirectory(), "edgewise").as_uri()
     if not in_use:
         context.setCheckpointDir(folder)
     return folder

@@ -29,7 +29,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
+    """The folder that holds the data sets sf0.001, sf0.01 and sf0.1. Without it, the tests on them are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

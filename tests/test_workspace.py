@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from edgewise.plans.sizing import session_settings
@@ -28,15 +29,16 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
     assert all(str(tmp_path) in name for name in table.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster, _ = session_without_a_folder("yarn")
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster, _ = session_without_a_folder(master)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
 
 
-def test_a_local_session_gets_a_temporary_folder():
+def test_a_local_session_uses_the_folder_that_spark_removes_when_it_stops(spark):
     local, chosen = session_without_a_folder("local[2]")
-    assert [shared_folder(local)] == chosen
+    assert [shared_folder(local)] == chosen and SparkFiles.getRootDirectory() in chosen[0]
 
 
 def test_a_scope_clears_only_its_own_tables(spark):
