@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from edgewise.operators.degrees import degrees
 from edgewise.operators.edges import adjacency_lists, distinct_edges, linked_pairs, reverse_edges
 from edgewise.plans.frames import top_rows, total, union_all
-from edgewise.plans.joins import fan_join, lookup
+from edgewise.plans.joins import fan_join, list_lookup, lookup
 from edgewise.plans.workspace import materialize
 
 
@@ -35,7 +35,8 @@ def two_hop_pair_counts(edges: DataFrame, strategy: str = "auto") -> DataFrame:
 def two_hop_neighbors(edges: DataFrame) -> DataFrame:
     """(src, mid, neighbors): each edge with the distinct targets of its target. Dead ends drop out."""
     onward = adjacency_lists(edges).withColumnRenamed("id", "mid")
-    return lookup(edges.selectExpr("src", "dst AS mid"), onward, "mid").select("src", "mid", "neighbors")
+    attached = list_lookup(edges.selectExpr("src", "dst AS mid"), onward, "mid", edges.selectExpr("src AS mid"))
+    return attached.select("src", "mid", "neighbors")
 
 
 def mark_closed(paths: DataFrame, edges: DataFrame, strategy: str = "auto") -> DataFrame:

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The most copies of one row that ``repeat_rows`` makes in one go.
+from edgewise.plans.sizing import tasks_for
+from edgewise.plans.workspace import materialize_with_totals
+
+# The most copies of one row that ``repeat_rows`` makes in one go, and without a shuffle.
 REPEAT_CHUNK = 65_536
+REPEATS_IN_PLACE = 16
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -58,11 +62,14 @@ def preview(frame: DataFrame, count: int = 20, order_by: Sequence[str] = ()) ->
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
     """Replace each row by as many copies as its column ``times`` says, at least one.
 
-    The copies are made in chunks that are shuffled first, so a row with billions of them occupies many tasks.
+    A few copies are made in place. More are made in chunks, which are first dealt over as many tasks as they need.
     """
     columns = [name for name in frame.columns if name != times]
-    chunks = frame.selectExpr("*", f"explode(sequence(0L, {times} - 1, {REPEAT_CHUNK}L)) AS _made")
+    many = f"{times} > {min(REPEATS_IN_PLACE, REPEAT_CHUNK)}"
+    frame, totals = materialize_with_totals(frame, dealt=total(f"IF({many}, double({times}), 0)", "dealt"))
+    chunks = frame.where(f"NOT {many}").selectExpr("*", "0L AS _made")
+    if totals["dealt"]:
+        dealt = frame.where(many).selectExpr("*", f"explode(sequence(0L, {times} - 1, {REPEAT_CHUNK}L)) AS _made")
+        chunks = chunks.union(dealt.repartition(tasks_for(frame.sparkSession, totals["dealt"])))
     copies = f"explode(array_repeat(true, int(least({times} - _made, {REPEAT_CHUNK})))) AS _copy"
-    # Left to adaptive execution, a few small chunk rows would be gathered into a single task again.
-    tasks = frame.sparkSession.sparkContext.defaultParallelism
-    return chunks.repartition(tasks, *columns, "_made").selectExpr("*", copies).select(*columns)
+    return chunks.selectExpr("*", copies).select(*columns)

@@ -12,14 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.plans.sizing import estimated_bytes, fits_broadcast
-from edgewise.plans.skew import Salt, measure_join, measure_keys
+from edgewise.plans.sizing import estimated_bytes, fits_broadcast, rows_read, tasks_for
+from edgewise.plans.skew import LEFT_TO_SPARK, Salt, measure_join, measure_keys
+from edgewise.plans.workspace import materialize_with_totals
 
 log = logging.getLogger(__name__)
 
 STRATEGIES = ("auto", "shuffle", "broadcast")
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 MAX_BROADCAST_ROWS = 5_000_000
+# No encoding packs more different keys into a byte. Consecutive ids, delta-encoded, come closest.
+MAX_KEYS_PER_BYTE = 64
+# So few keys are also handed to the scan, which skips the pages of a sorted file that cannot hold them.
+MAX_PUSHED_KEYS = 500
+# A broadcast join whose rows have at most this many partners each stays in the tasks that read them.
+MAX_UNSPREAD_FAN = 4
 
 
 def lookup(
@@ -38,13 +45,34 @@ def lookup(
     ``rows``, or over ``keys_like``, a cheaper frame with about the same keys.
     """
     keys = _join_keys(rows, table, on)
-    if _within_byte_limit(table, strategy):
+    if _within_byte_limit(table, strategy) and _within_row_limit(table):
         return rows.join(F.broadcast(table), keys, how)
     salt = salt or measure_keys(rows if keys_like is None else keys_like, keys).salt
     table = salt.copy(table).hint("merge") if strategy == "shuffle" else salt.copy(table)
     return salt.deal(rows).join(table, keys + salt.columns, how).drop(*salt.columns)
 
 
+def rows_for(table: DataFrame, wanted: DataFrame, sorted_by: str) -> DataFrame:
+    """The rows of a large stored ``table`` that agree with some row of ``wanted`` in all of its columns.
+
+    This is how a batch consults a table. A small batch is broadcast, so that the table is not shuffled, and a tiny
+    one prunes the scan if the files are sorted by the column ``sorted_by``. The table is read at most once.
+    """
+    wanted, totals = materialize_with_totals(wanted.distinct())
+    if totals["rows"] <= MAX_PUSHED_KEYS:
+        table = table.where(F.col(sorted_by).isin([key for (key,) in wanted.select(sorted_by).collect()]))
+    return lookup(table, wanted, wanted.columns, "left_semi", strategy="broadcast", salt=LEFT_TO_SPARK)
+
+
+def list_lookup(rows: DataFrame, lists: DataFrame, on: str, entries: DataFrame) -> DataFrame:
+    """An inner ``lookup`` of lists, where a key's work is its rows times the ``entries`` of its list."""
+    load = measure_join(rows, entries, [on], split_right=False)
+    keys = [on, *load.left_salt.columns]
+    dealt, copied = load.left_salt.deal(rows), load.left_salt.copy(lists)
+    joined = dealt.repartition(load.tasks, *keys).join(copied.repartition(load.tasks, *keys).hint("merge"), keys)
+    return joined.drop(*load.left_salt.columns)
+
+
 def fan_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], strategy: str = "auto") -> DataFrame:
     """Inner join where both sides repeat keys, so that the output may be far larger than the input.
 
@@ -54,10 +82,7 @@ def fan_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], strateg
     keys = _join_keys(left, right, on)
     # The rows are counted as well, because a file of repeated rows compresses to almost nothing.
     if _within_byte_limit(right, strategy) and right.count() <= MAX_BROADCAST_ROWS:
-        if fits_broadcast(left):
-            # So few bytes would be read by a single task, however much the join makes of them.
-            left = left.repartition(left.sparkSession.sparkContext.defaultParallelism)
-        return left.join(F.broadcast(right), keys)
+        return _spread_for_output(left, right, keys).join(F.broadcast(right), keys)
 
     load = measure_join(left, right, keys)
     salts = load.left_salt.columns + load.right_salt.columns
@@ -66,6 +91,22 @@ def fan_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], strateg
     return left.join(right.hint("merge"), keys + salts).drop(*salts)
 
 
+def _spread_for_output(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal the left side of a broadcast join evenly over as many tasks as the output of the join deserves."""
+    partners = F.broadcast(right.groupBy(*keys).agg(F.expr("count(*) AS partners")))
+    sizes = left.select(*keys).join(partners, keys, "left").selectExpr("count(*)", "coalesce(sum(double(partners)), 0)")
+    rows, output = sizes.first()
+    # A left side of few bytes would be read by a single task.
+    if output > MAX_UNSPREAD_FAN * rows or fits_broadcast(left):
+        return left.repartition(tasks_for(left.sparkSession, rows + output))
+    return left
+
+
+def _within_row_limit(table: DataFrame) -> bool:
+    """Compressed bytes alone say little about the memory that a broadcast takes."""
+    return MAX_KEYS_PER_BYTE * estimated_bytes(table) <= MAX_BROADCAST_ROWS or rows_read(table) <= MAX_BROADCAST_ROWS
+
+
 def _join_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> list[str]:
     """Hot keys are recognized by their hash, so both sides must hold them in the same type."""
     keys = [on] if isinstance(on, str) else list(on)

@@ -8,12 +8,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.sources import files
+
 MIN_TASK_ROWS_SETTING = "spark.edgewise.minTaskRows"
 DEFAULT_MIN_TASK_ROWS = 25_000
 MAX_TASK_ROWS = 4_000_000
 MAX_TASKS = 100_000
 # A sketch of a whole table is merged in one task, from one partial sketch per task that reads the table.
 MAX_SKETCH_TASKS = 4_096
+# Up to this many Parquet footers are read faster one by one than by a job.
+MAX_FOOTERS = 32
 
 
 def min_task_rows(spark: SparkSession) -> int:
@@ -32,6 +36,14 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def rows_read(frame: DataFrame) -> int:
+    """The rows of the Parquet files behind a frame, which their footers tell; for any other frame, its own rows."""
+    paths = frame.inputFiles()
+    if 0 < len(paths) <= MAX_FOOTERS and all(path.endswith(".parquet") for path in paths):
+        return sum(files.parquet_rows(frame.sparkSession, paths))
+    return frame.count()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

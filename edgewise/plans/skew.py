@@ -90,6 +90,11 @@ class Salt:
         return rows.selectExpr("*", f"explode(sequence(0, {self.slices} - 1)) AS {self.column}")
 
 
+# For a join that makes no more rows than it reads, and whose sides both come straight from a shuffle. Adaptive
+# execution splits its hot keys, so nothing needs to be measured.
+LEFT_TO_SPARK = Salt(None)
+
+
 @dataclass(frozen=True)
 class KeyLoad:
     """The estimated size of a table, the tasks it deserves, and the salt that balances them."""
@@ -142,7 +147,7 @@ def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
     return KeyLoad(all_rows, tasks_for(spark, all_rows), salt)
 
 
-def measure_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> JoinLoad:
+def measure_join(left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool = True) -> JoinLoad:
     """Count both sides per key, which gives the rows that each key reads and produces without joining."""
     key_hash = f"{_key_hash(keys)} AS key_hash"
     hot, all_work = _heaviest_keys(
@@ -155,7 +160,7 @@ def measure_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Join
     left_slices, right_slices = {}, {}
     for row, cells in hot:
         # Square cells copy the fewest rows.
-        across = min(cells, _power_of_two(math.sqrt(cells * row.lefts / max(row.rights, 1))))
+        across = min(cells, _power_of_two(math.sqrt(cells * row.lefts / max(row.rights, 1)))) if split_right else cells
         left_slices[row.key_hash], right_slices[row.key_hash] = across, cells // across
     return JoinLoad(
         tasks_for(left.sparkSession, all_work),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -60,6 +62,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [matches[index].getPath().toString() for index in range(len(matches))]
 
 
+def parquet_rows(spark: SparkSession, uris: Iterable[str]) -> Iterator[int]:
+    """The number of rows of each Parquet file, from its footer."""
+    classes = ("java.net.URI", "org.apache.hadoop.fs.Path", "org.apache.parquet.hadoop.ParquetFileReader")
+    uri_of, path_of, readers = (getattr(spark._jvm, name) for name in classes)
+    settings, open_file = spark._jsc.hadoopConfiguration(), readers.open
+    for uri in uris:
+        reader = open_file(settings, path_of(uri_of(uri)))
+        try:
+            yield reader.getRecordCount()
+        finally:
+            reader.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -4,11 +4,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from edgewise.operators.paths import two_hop_neighbors
 from edgewise.plans import frames, joins
 from edgewise.plans.frames import repeat_rows, small_frame
-from edgewise.plans.joins import STRATEGIES, fan_join, lookup
+from edgewise.plans.joins import STRATEGIES, fan_join, lookup, rows_for
 from edgewise.plans.sizing import MAX_TASK_ROWS, MAX_TASKS, MIN_TASK_ROWS_SETTING, session_settings, tasks_for
 from edgewise.plans.skew import measure_join, measure_keys
+from edgewise.plans.workspace import materialize
 from tests.support import assert_rows, hub_graph, physical_plan
 
 
@@ -89,6 +91,46 @@ def test_task_counts_follow_the_data(spark):
 
 def test_rows_are_repeated_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(frames, "REPEAT_CHUNK", 4)
-    wanted = {"a": 1, "b": 4, "c": 5, "d": 12}
+    wanted = {"a": 1, "b": 4, "c": 5, "d": 12, "e": 17, "f": 40}
     repeated = repeat_rows(small_frame(spark, wanted.items(), "name string, times bigint"), "times")
     assert Counter(row.name for row in repeated.collect()) == wanted
+
+
+def heaviest_share(frame, work="1"):
+    per_task = [row[1] for row in frame.groupBy(F.spark_partition_id()).agg(F.sum(F.expr(work))).collect()]
+    return max(per_task) / sum(per_task)
+
+
+def test_only_rows_with_many_copies_are_shuffled(spark):
+    assert "Exchange" not in physical_plan(repeat_rows(spark.range(1, 9).selectExpr("id", "id AS times"), "times"))
+    one_huge = spark.range(9).selectExpr("id", "IF(id = 0, 2000000, 1) AS times")
+    assert heaviest_share(repeat_rows(one_huge, "times")) < 0.3
+
+
+def test_a_large_left_side_is_spread_for_the_output_of_a_broadcast_join(spark):
+    left = spark.range(40_000, numPartitions=4).selectExpr("greatest(id, 2000) AS key", "id")
+    right = spark.range(300).selectExpr("2000L AS key", "id AS other")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 20_000}):
+        joined = fan_join(left, materialize(right), "key")
+        assert "BroadcastHashJoin" in physical_plan(joined) and heaviest_share(joined) < 0.3
+
+
+def test_a_long_list_with_few_followers_is_spread(spark):
+    edges = spark.range(1, 5_300).selectExpr("IF(id < 300, id, 0) AS src", "IF(id < 300, 0, id) AS dst")
+    assert heaviest_share(two_hop_neighbors(edges), "size(neighbors)") < 0.45
+
+
+def test_a_lookup_table_of_few_bytes_and_many_rows_is_not_broadcast(spark, monkeypatch):
+    table = materialize(spark.range(100))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+        assert "BroadcastHashJoin" in physical_plan(lookup(table, table, "id", strategy="broadcast"))
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 99)
+        assert "BroadcastHashJoin" not in physical_plan(lookup(table, table, "id", strategy="broadcast"))
+
+
+@pytest.mark.parametrize("keys", [0, 3, 1000])
+def test_a_batch_consults_a_table_without_shuffling_it(spark, shuffles_only, keys):
+    found = rows_for(materialize(spark.range(5000)), spark.range(0, 2 * keys, 2), "id")
+    assert_rows(found, [(key,) for key in range(0, 2 * keys, 2)])
+    assert "hashpartitioning" not in physical_plan(found) and ("In(id" in physical_plan(found)) == (keys == 3)

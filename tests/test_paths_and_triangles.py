@@ -45,7 +45,7 @@ def test_no_strategy_changes_an_answer(spark, either_plan, seed, strategy):
     edges = edge_frame(spark, graph)
     listed = [walk for walk in brute_force.walks(graph, graph) if walk[0] != walk[2]]
     closed = [path for path in listed if (path[2], path[0]) in graph]
-    marked = paths.mark_closed(paths.two_hop_paths(edges, strategy=strategy), edges)
+    marked = paths.mark_closed(paths.two_hop_paths(edges, strategy=strategy), edges, strategy)
     assert_rows(marked, [(*path, (path[2], path[0]) in graph) for path in listed])
 
     index = TriadIndex.of(edges, strategy)
