@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.operators.edges import cap_ids
 from edgewise.operators.paths import two_hop_cardinality, two_hop_paths
 from edgewise.plans.frames import computed_row
-from edgewise.plans.workspace import materialize
-from edgewise.sources import files, readers, writers
+from edgewise.sources import attempts, files, readers, writers
 from edgewise.sources.quarantine import QUARANTINE, BadLines
 
 # The first field of the line that ``count_walks`` writes.
@@ -18,8 +17,14 @@ WALK_COUNT_LABEL = "path2 count:"
 def read_capped_edges(
     spark: SparkSession, source: str, max_id: int | None, bad_lines: BadLines = QUARANTINE, inclusive: bool = True
 ) -> DataFrame:
-    """The edges under an optional id cap. With a cap, a line whose ids are not numbers is a bad line."""
-    return cap_ids(readers.read_edges(spark, source, bad_lines, numeric=max_id is not None), max_id, inclusive)
+    """The stored edges under an optional id cap. With a cap, a line whose ids are not numbers is a bad line."""
+    edges = readers.read_edges(spark, source, bad_lines, numeric=max_id is not None, stored=True)
+    return cap_ids(edges, max_id, inclusive)
+
+
+def path_origin(edges: DataFrame, max_id: int | None) -> dict:
+    """The notes by which a folder of paths is known to belong to these edges."""
+    return {"max_id": max_id} | attempts.fingerprints(edges=edges)
 
 
 def count_walks(spark: SparkSession, source: str, output: str, bad_lines: BadLines = QUARANTINE) -> DataFrame:
@@ -43,6 +48,7 @@ def list_paths(
 ) -> DataFrame:
     """Write every two-hop path among the ids up to ``max_id`` to the new folder ``output``, and return them."""
     files.require_absent(spark, output)
-    edges = materialize(read_capped_edges(spark, source, max_id, bad_lines))
+    edges = read_capped_edges(spark, source, max_id, bad_lines)
     writers.write_paths(two_hop_paths(edges, strategy=strategy), output)
+    attempts.mark_finished(spark, output, path_origin(edges, max_id))
     return readers.read_paths(spark, output)

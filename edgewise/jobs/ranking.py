@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgewise.operators.edges import chain_graph
 from edgewise.operators.pagerank import DAMPING, pagerank, rank_graph, require_iterations
 from edgewise.operators.scores import rank_checksum
-from edgewise.sources.attempts import NumberedFolders, mark_finished
+from edgewise.sources.attempts import NumberedFolders, fingerprints, mark_finished, require_origin
 
 CHECKSUM_PAGES = 100
 
@@ -32,10 +32,18 @@ def rank_with_history(
     """``pagerank`` that stores each iteration in ``<folder>/<iteration>``; returns all as (iteration, id, rank).
 
     Run again on the same folder, it continues after the last complete iteration and ignores a half-written one.
+    A folder that was begun with another graph, damping factor or starting ranks is refused.
     """
     require_iterations(iterations, at_least=1)
     spark = edges.sparkSession
-    history = NumberedFolders(spark, folder)
+    origin = {"damping": damping} | fingerprints(
+        edges=edges.select("src", "dst"),
+        vertices=None if vertices is None else vertices.select("id"),
+        initial=None if initial is None else initial.select("id", "rank"),
+    )
+    history = NumberedFolders(spark, folder, noted=True)
+    for path in history.finished().values():
+        require_origin(spark, path, origin)
     stored = history.unbroken_run(1, iterations)
     if len(stored) < iterations:
         with rank_graph(edges, vertices, damping) as graph:
@@ -44,6 +52,6 @@ def rank_with_history(
                 state = graph.advance(state)
                 stored.append(history.next_attempt(iteration))
                 state.ranks.select(F.lit(iteration).alias("iteration"), "id", "rank").write.parquet(stored[-1])
-                mark_finished(spark, stored[-1])
+                mark_finished(spark, stored[-1], origin)
     id_type = edges.schema["src"].dataType.simpleString()
     return spark.read.schema(f"iteration int, id {id_type}, rank double").parquet(*stored)

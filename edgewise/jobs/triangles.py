@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.jobs.paths import read_capped_edges
+from edgewise.jobs.paths import path_origin, read_capped_edges
 from edgewise.operators.paths import mark_closed, paths_from_pairs, two_hop_paths
 from edgewise.operators.triads import TriadIndex
 from edgewise.operators.triangles import triangle_count
 from edgewise.plans.frames import computed_row, side_by_side
-from edgewise.plans.workspace import materialize
 from edgewise.sources import attempts, files, readers, writers
 from edgewise.sources.quarantine import QUARANTINE, BadLines
 
@@ -23,7 +22,7 @@ def count_triangles(
     bad_lines: BadLines = QUARANTINE,
 ) -> DataFrame:
     """Print and return (hits, triangles) under a counting rule, among the ids strictly below ``below_id``."""
-    edges = materialize(read_capped_edges(spark, source, below_id, bad_lines, inclusive=False))
+    edges = read_capped_edges(spark, source, below_id, bad_lines, inclusive=False)
     return _reported(triangle_count(edges, rule, strategy))
 
 
@@ -38,7 +37,7 @@ def count_paths_and_triangles(
 
     No path is listed or stored: their number follows from the degrees.
     """
-    index = TriadIndex.of(materialize(read_capped_edges(spark, source, max_id, bad_lines)), strategy)
+    index = TriadIndex.of(read_capped_edges(spark, source, max_id, bad_lines), strategy)
     return _reported(side_by_side(paths_from_pairs(index.pairs), triangle_count(index, "guarded_probe")))
 
 
@@ -54,17 +53,16 @@ def count_triangles_staged(
     """Store all two-hop paths, then count those that an edge closes: the rule ``guarded_semi``.
 
     Prints and returns (paths, hits, triangles), and writes them to the new folder ``output``. This is for
-    users who need the paths anyway. A complete ``path_folder`` is reused and an incomplete one is redone.
+    users who need the paths anyway. A complete ``path_folder`` is reused if it was made from the same edges, and
+    refused if not. An incomplete one, or one without notes on its origin, is redone.
     """
     if attempts.finished_attempt(spark, output):
         raise FileExistsError(f"output path already holds a result: {output}")
-    origin = {"source": files.qualify(spark, source), "max_id": max_id}
-    stored = attempts.finished_attempt(spark, path_folder)
-    if stored:
+    edges = read_capped_edges(spark, source, max_id, bad_lines)
+    origin = path_origin(edges, max_id)
+    if stored := attempts.finished_attempt(spark, path_folder, attempts.NOTES):
         attempts.require_origin(spark, stored, origin)
-
-    edges = materialize(read_capped_edges(spark, source, max_id, bad_lines))
-    if stored is None:
+    else:
         stored = attempts.next_attempt(spark, path_folder)
         writers.write_paths(two_hop_paths(edges, strategy=strategy), stored)
         attempts.mark_finished(spark, stored, origin)

@@ -12,8 +12,9 @@ import re
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.plans.frames import union_all
 from edgewise.sources import files
 
 SUCCESS = "_SUCCESS"
@@ -52,11 +53,19 @@ def read_notes(spark: SparkSession, path: str) -> dict[str, Any]:
 
 
 def require_origin(spark: SparkSession, path: str, origin: Mapping[str, Any]) -> None:
-    """Refuse to build on a folder whose notes say that it was made from other input."""
+    """Refuse to build on a folder whose notes do not say that it was made from this very input."""
     notes = read_notes(spark, path)
     for name, value in origin.items():
-        if notes.get(name, value) != value:
-            raise ValueError(f"{path} was made from {name} {notes[name]}, not {value}")
+        if notes.get(name, "unknown") != value:
+            raise ValueError(f"{path} was made from {name} {notes.get(name, 'unknown')}, not {value}")
+
+
+def fingerprints(**frames: DataFrame | None) -> dict[str, str | None]:
+    """A digest of each frame's rows that does not depend on their order, from one job; none for a missing frame."""
+    given = {name: frame for name, frame in frames.items() if frame is not None}
+    hashes = union_all(frame.selectExpr(f"xxhash64(*) AS {name}") for name, frame in given.items())
+    digests = (f"count({name}) || ':' || coalesce(sum(CAST({name} AS decimal(28, 0))), 0) AS {name}" for name in given)
+    return dict.fromkeys(frames) | hashes.selectExpr(*digests).first().asDict()
 
 
 class NumberedFolders:

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.plans.workspace import lasting_path, observed
+from edgewise.plans.workspace import lasting_path, materialize, materialize_with_totals, observed
+from edgewise.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -36,27 +37,39 @@ class BadLines:
 
     They are added to the Parquet folder ``quarantine`` as (file_name, line_text, reason); by default that is
     a new folder in the shared checkpoint folder, named in the log. With ``strict``, the first one fails the
-    job before anything is written.
+    job before anything is written. Lines that the folder holds already are not added again, so a job can be rerun.
     """
 
     quarantine: str | None = None
     strict: bool = False
 
-    def screen(self, parsed: DataFrame) -> DataFrame:
-        """Deal with the bad rows of parsed lines now, and return the good ones."""
+    def screen(self, parsed: DataFrame, stored: bool = False) -> DataFrame:
+        """Deal with the bad rows of parsed lines now, and return the good ones.
+
+        A job that reads the good rows several times asks for them ``stored``. The text is then parsed only once.
+        """
+        if stored:
+            is_bad = F.col("status") != OK
+            parsed = materialize(parsed.withColumn("line_text", F.when(is_bad, F.col("line_text"))))
         bad = rejected(parsed, "file_name", "line_text")
-        if self.strict:
-            example = bad.first()
-            if example:
-                raise BadLineError(f"{example.file_name}: {example.reason}: {example.line_text!r}")
-        else:
-            folder = self.quarantine or lasting_path(parsed.sparkSession, "quarantine")
-            bad, observation = observed(bad)
-            bad.write.mode("append").parquet(folder)
-            if observation.get["rows"]:
-                log.warning("%d bad lines were set aside in %s", observation.get["rows"], folder)
+        if not self.strict:
+            self._set_aside(bad)
+        elif example := bad.first():
+            raise BadLineError(f"{example.file_name}: {example.reason}: {example.line_text!r}")
         return accepted(parsed)
 
+    def _set_aside(self, bad: DataFrame) -> None:
+        spark = bad.sparkSession
+        folder = self.quarantine or lasting_path(spark, "quarantine")
+        if files.exists(spark, folder):
+            bad, totals = materialize_with_totals(bad.exceptAll(spark.read.schema(bad.schema).parquet(folder)))
+            if not totals["rows"]:
+                return
+        bad, observation = observed(bad)
+        bad.write.mode("append").parquet(folder)
+        if observation.get["rows"]:
+            log.warning("%d bad lines were set aside in %s", observation.get["rows"], folder)
+
 
 QUARANTINE = BadLines()
 STRICT = BadLines(strict=True)

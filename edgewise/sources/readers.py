@@ -34,11 +34,13 @@ def read_edges(
     numeric: bool = False,
     tokenized: bool = False,
     require_src: bool = True,
+    stored: bool = False,
 ) -> DataFrame:
     """An edge table from ``follower,followed`` lines.
 
     Ids stay as written unless ``id_type`` is ``bigint``; ``numeric`` rejects ids that are not numbers but
-    keeps the text. ``tokenized`` allows several edges per line, separated by white space.
+    keeps the text. ``tokenized`` allows several edges per line, separated by white space. Ask for the edges
+    ``stored`` if they will be read more than once.
     """
     if id_type not in ("string", "bigint"):
         raise ValueError(f"id_type must be string or bigint, not {id_type!r}")
@@ -46,7 +48,8 @@ def read_edges(
     if tokenized:
         records = lines.split_tokens(records)
     parsed = lines.parse_edges(records, numeric or id_type == "bigint", require_src)
-    return bad_lines.screen(parsed).select(*(F.col(end).try_cast(id_type).alias(end) for end in ("src", "dst")))
+    good = bad_lines.screen(parsed, stored)
+    return good.select(*(F.col(end).try_cast(id_type).alias(end) for end in ("src", "dst")))
 
 
 def read_adjacency(
@@ -78,4 +81,10 @@ def read_paths(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Headerless CSV. Without a schema, every field of the first line becomes a string column."""
-    return spark.read.csv(path, schema=schema, maxColumns=MAX_CSV_FIELDS, **CSV_OPTIONS)
+    # The parser drops U+FEFF from the first line that each task gives it, so every line gets an empty field in front.
+    filled = spark.read.text(path).where(F.col("value").rlike(r"[^\x00-\x20]"))
+    padded = getattr(filled.select(F.concat(F.lit(","), "value"))._jdf, "as")(spark._jvm.Encoders.STRING())
+    reader = spark.read.options(maxColumns=MAX_CSV_FIELDS, **CSV_OPTIONS)
+    table = DataFrame((reader.schema(f"_padding string, {schema}") if schema else reader)._jreader.csv(padded), spark)
+    fields = table.select(table.columns[1:])
+    return fields if schema else fields.toDF(*table.columns[:-1])

@@ -1,4 +1,8 @@
-"""Writers for headerless text files. Each writes a folder of part files, and refuses one that exists."""
+"""Writers for headerless text files. Each writes a folder of part files, and refuses one that exists.
+
+Readers take U+FEFF at the start of a file for a byte order mark and drop it. A file whose text begins with that
+character therefore gets a real mark in front. All other files get none.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,22 @@ from pyspark.sql import functions as F
 from edgewise.plans.sizing import tasks_for
 from edgewise.sources.readers import CSV_OPTIONS
 
+BYTE_ORDER_MARK = "\ufeff"
+# ``monotonically_increasing_id`` numbers the rows of each task from a multiple of this.
+ROWS_PER_TASK_ID = 1 << 33
+
+
+def _marked(text: Column, line: Column, lines_per_file: int = 0) -> Column:
+    """``text`` behind a byte order mark, if its ``line`` opens a file with U+FEFF."""
+    number = F.monotonically_increasing_id() % ROWS_PER_TASK_ID
+    opens_file = (number % lines_per_file if lines_per_file else number) == 0
+    return F.when(opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
+
+
+def write_text(frame: DataFrame, line: Column, path: str, lines_per_file: int = 0) -> None:
+    """One line per row. With ``lines_per_file``, no file holds more than that."""
+    frame.select(_marked(line, line, lines_per_file)).write.option("maxRecordsPerFile", lines_per_file).text(path)
+
 
 def _joined(frame: DataFrame, separator: str) -> Column:
     """All columns as one text, with an empty field for a null."""
@@ -18,17 +38,19 @@ def write_delimited(frame: DataFrame, path: str, separator: str = "\t", sort_by:
     """Unquoted fields between separators. With ``sort_by``, each file is in the byte order of that column."""
     if sort_by:
         frame = frame.sortWithinPartitions(F.col(sort_by).cast("string"))
-    frame.select(_joined(frame, separator)).write.text(path)
+    write_text(frame, _joined(frame, separator), path)
 
 
 def write_tuples(frame: DataFrame, path: str) -> None:
     """Lines such as ``(41,3)``."""
-    frame.select(F.concat(F.lit("("), _joined(frame, ","), F.lit(")"))).write.text(path)
+    write_text(frame, F.concat(F.lit("("), _joined(frame, ","), F.lit(")")), path)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """CSV that ``readers.read_csv`` and other RFC 4180 readers read back unchanged."""
-    frame.write.csv(path, **CSV_OPTIONS)
+    first, *others = frame.columns
+    line = F.to_csv(F.struct(first), {name: str(value) for name, value in CSV_OPTIONS.items()})
+    frame.select(_marked(F.col(first).cast("string"), line), *others).write.csv(path, **CSV_OPTIONS)
 
 
 def write_paths(paths: DataFrame, path: str) -> None:
@@ -50,4 +72,4 @@ def write_lines(archived: DataFrame, path: str, ordered: bool = False) -> None:
     if ordered:
         parts = tasks_for(archived.sparkSession, archived.count())
         archived = archived.repartitionByRange(parts, "line_id").sortWithinPartitions("line_id")
-    archived.select("line_text").write.text(path)
+    write_text(archived, F.col("line_text"), path)

@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgewise.plans.sizing import tasks_for
 from edgewise.plans.workspace import scratch_path
 from edgewise.sources import files
+from edgewise.sources.writers import write_text
 from edgewise.streaming.runner import Feed
 
 
-def replay(rows: DataFrame, file_format: str = "parquet", batches: int = 3) -> Feed:
-    """Write all rows, unchanged, to scratch files that a job takes in as about ``batches`` batches."""
-    spark = rows.sparkSession
-    folder, count = scratch_path(spark, "feed"), rows.count()
-    rows.write.option("maxRecordsPerFile", math.ceil(count / batches)).format(file_format).save(folder)
-    written = files.count_matches(spark, files.join(folder, "part-*"))
-    return Feed(folder, files_per_batch=math.ceil(written / batches), state_partitions=tasks_for(spark, count))
+def replay(rows: DataFrame, batches: int = 3) -> Feed:
+    """Write all rows, unchanged, to scratch Parquet files that a job takes in as about ``batches`` batches."""
+    return _feed(rows, batches, lambda folder, per_file: rows.write.option("maxRecordsPerFile", per_file).parquet(folder))
 
 
 def replay_lines(archived: DataFrame, batches: int = 3) -> Feed:
     """``replay`` a table of archived lines as the text files that they came from."""
-    return replay(archived.select("line_text"), "text", batches)
+    return _feed(archived, batches, partial(write_text, archived, F.col("line_text")))
+
+
+def _feed(rows: DataFrame, batches: int, write: Callable[[str, int], None]) -> Feed:
+    spark = rows.sparkSession
+    folder, count = scratch_path(spark, "feed"), rows.count()
+    write(folder, math.ceil(count / batches))
+    written = files.count_matches(spark, files.join(folder, "part-*"))
+    return Feed(folder, files_per_batch=math.ceil(written / batches), state_partitions=tasks_for(spark, count))
