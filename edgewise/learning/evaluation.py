@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,19 +14,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions import draws
-from edgewise.learning.trees import DEFAULT_SETTINGS, Tree, TreeSettings, nodes_of, train_tree
+from edgewise.learning.trees import DEFAULT_SETTINGS, NoExamplesError, Tree, TreeSettings, nodes_of, train_tree
 from edgewise.plans.frames import small_frame, union_all
 
+log = logging.getLogger(__name__)
+
 
 def classification_error(predictions: DataFrame) -> DataFrame:
     """One row (train_rows, test_rows, wrong, test_error) from ``label``, ``prediction`` and ``is_train``.
 
-    Only held-out rows can be wrong; without any, the error is null.
+    Only held-out rows can be wrong, and are so without a prediction. Without any, the error is null.
     """
     counts = predictions.selectExpr(
         "count_if(is_train) AS train_rows",
         "count_if(NOT is_train) AS test_rows",
-        "count_if(NOT is_train AND label <> prediction) AS wrong",
+        "count_if(NOT is_train AND NOT label <=> prediction) AS wrong",
     )
     return counts.selectExpr("*", "try_divide(wrong, test_rows) AS test_error")
 
@@ -52,14 +55,19 @@ def cross_validate_depths(
 ) -> DataFrame:
     """(max_depth, tested, wrong, cv_error, is_best); ties for the best go to the smaller depth.
 
-    A greedy tree of a smaller depth is the top of a deeper one, so each fold learns only the deepest tree.
+    A greedy tree of a smaller depth is the top of a deeper one, so each fold learns only the deepest tree. A fold
+    that leaves nothing to learn from counts as wrong throughout, with a warning.
     """
     fold = draws.bucket(folds, settings.seed, *key)
     deepest = replace(settings, max_depth=max(depths))
 
     def test_fold(number: int) -> Counter:
-        tree = train_tree(examples.where(fold != number), deepest)
-        return _outcomes_by_depth(tree, examples.where(fold == number), depths)
+        held_out = examples.where(fold == number)
+        try:
+            return _outcomes_by_depth(train_tree(examples.where(fold != number), deepest), held_out, depths)
+        except NoExamplesError:
+            log.warning("fold %d is not predicted, because the other folds are empty", number)
+            return Counter(dict.fromkeys(((depth, False) for depth in depths), held_out.count()))
 
     with ThreadPoolExecutor(folds) as pool:
         outcomes = sum(pool.map(inheritable_thread_target(examples.sparkSession)(test_fold), range(folds)), Counter())

@@ -38,17 +38,20 @@ def edge_features(edges: DataFrame) -> DataFrame:
     )
 
 
+def split_edges(edges: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SETTINGS.seed) -> DataFrame:
+    """``edge_features`` with ``is_train``. Both directions of a pair land on the same side."""
+    return train_test_split(edge_features(edges), [F.least("src", "dst"), F.greatest("src", "dst")], train_share, seed)
+
+
 def score_follow_backs(
     edges: DataFrame, train_share: float = TRAIN_SHARE, settings: TreeSettings = SETTINGS
 ) -> DataFrame:
-    """``edge_features`` with ``is_train`` and ``mutual_chance``, the share of mutual training edges in the leaf.
+    """``split_edges`` with ``mutual_chance``, the share of mutual training edges in the leaf.
 
-    Both directions of a pair land on the same side of the split. The tree is grown as a regression on 0 and 1:
-    variance is then half the Gini impurity, so the cuts are the same, but Spark does not merge neighboring
-    leaves that share a majority class and differ in their chances.
+    The tree is grown as a regression on 0 and 1: variance is then half the Gini impurity, so the cuts are the same,
+    but Spark does not merge neighboring leaves that share a majority class and differ in their chances.
     """
-    pair = [F.least("src", "dst"), F.greatest("src", "dst")]
-    described = materialize(train_test_split(edge_features(edges), pair, train_share, settings.seed))
+    described = materialize(split_edges(edges, train_share, settings.seed))
     examples = with_features(described, FEATURES).withColumn("label", F.col("is_mutual").cast("int"))
     learner = DecisionTreeRegressor(predictionCol="mutual_chance", **settings.estimator_options())
     tree = learner.fit(training_set(examples.where("is_train"), settings))

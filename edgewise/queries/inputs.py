@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.learning.trees import NoExamplesError
 from edgewise.operators.edges import as_edges
 from edgewise.operators.scores import as_ranks
 from edgewise.plans.workspace import scratch_path
@@ -13,6 +17,8 @@ from edgewise.sources.quarantine import BadLines
 from edgewise.sources.tables import read_table
 from edgewise.sources.writers import write_lines
 
+log = logging.getLogger(__name__)
+
 
 def follow_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Edges from follower to followed account, with their repeats and self-follows."""
@@ -51,6 +57,15 @@ def scratch_quarantine(spark: SparkSession) -> BadLines:
     return BadLines(scratch_path(spark, "quarantine"))
 
 
+@contextmanager
+def if_examples_exist() -> Iterator[None]:
+    """Leave the block with a warning if it has nothing to learn from, so that a query can report just that."""
+    try:
+        yield
+    except NoExamplesError as error:
+        log.warning("nothing is predicted: %s", error)
+
+
 FOLLOW_EDGES_SQL = """
     SELECT follower_id AS src, followed_id AS dst FROM follows
     WHERE follower_id IS NOT NULL AND followed_id IS NOT NULL"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.learning.answers import answer_examples
+from edgewise.learning.answers import answer_examples, ungraded
 from edgewise.learning.trees import save_tree, train_tree
 from edgewise.plans.workspace import scratch_path
 from edgewise.queries.edge_files import FOLLOWER_COUNT_CSV_JOB_SQL
@@ -16,6 +16,7 @@ from edgewise.queries.inputs import (
     SIMPLE_FOLLOW_EDGES_SQL,
     USABLE_CHANGES_SQL,
     follow_edges,
+    if_examples_exist,
 )
 from edgewise.queries.triangles import TRIANGLE_LIST_SQL
 from edgewise.sources.tables import read_table
@@ -120,5 +121,7 @@ STREAM_TRIANGLE_CLOSURES_SQL = f"""
 def stream_answer_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Answers graded as they arrive, by a tree that was learned and saved beforehand."""
     table, model_folder = read_table(spark, folder, "answers"), scratch_path(spark, "tree")
-    save_tree(train_tree(answer_examples(table)), model_folder)
-    return answers.grade_arriving_answers(spark, replay(table), model_folder, scratch_path(spark, "stream"))
+    with if_examples_exist():
+        save_tree(train_tree(answer_examples(table)), model_folder)
+        return answers.grade_arriving_answers(spark, replay(table), model_folder, scratch_path(spark, "stream"))
+    return ungraded(table)
