@@ -12,11 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from edgewise.plans.sizing import tasks_for
-from edgewise.plans.workspace import materialize_with_totals
+from edgewise.plans.workspace import materialize, materialize_with_totals
 
 # The most copies of one row that ``repeat_rows`` makes in one go, and without a shuffle.
 REPEAT_CHUNK = 65_536
 REPEATS_IN_PLACE = 16
+# ``monotonically_increasing_id`` numbers the rows of each task from a multiple of this.
+ROWS_PER_TASK_ID = 1 << 33
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -54,6 +56,22 @@ def top_rows(frame: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def sorted_with_ids(frame: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Store a frame with ids that rise in the given order, which must have no ties. They have gaps."""
+    return materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
+def numbered(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """Add each row's ``place`` from 0 in an order without ties, by a range sort and one count per task."""
+    split = sorted_with_ids(frame, "_id", *order).selectExpr("*", f"_id div {ROWS_PER_TASK_ID} AS _task")
+    shifts, rows_before = [], 0
+    for task, rows in sorted(split.groupBy("_task").count().collect()):
+        shifts.append((task, rows_before - task * ROWS_PER_TASK_ID))
+        rows_before += rows
+    shifted = split.join(F.broadcast(small_frame(frame.sparkSession, shifts, "_task bigint, _shift bigint")), "_task")
+    return shifted.withColumn("place", F.expr("_id + _shift")).drop("_id", "_task", "_shift")
+
+
 def preview(frame: DataFrame, count: int = 20, order_by: Sequence[str] = ()) -> DataFrame:
     """A few rows to look at; with ``order_by``, the same ones every time."""
     return (frame.orderBy(*order_by) if order_by else frame).limit(count)

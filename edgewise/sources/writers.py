@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.plans.frames import ROWS_PER_TASK_ID
 from edgewise.plans.sizing import tasks_for
 from edgewise.sources.readers import CSV_OPTIONS
 
 BYTE_ORDER_MARK = "\ufeff"
-# ``monotonically_increasing_id`` numbers the rows of each task from a multiple of this.
-ROWS_PER_TASK_ID = 1 << 33
 
 
 def _marked(text: Column, line: Column, lines_per_file: int = 0) -> Column:
