@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.llm.scratch import keep_only_result
-from edgewise.llm.suffix_array import longest_earlier_matches, sorted_with_ids, suffix_array
+from edgewise.llm.suffix_array import longest_earlier_matches, suffix_array
 from edgewise.llm.text import WORD, bind, document_key, keyed_rows
+from edgewise.plans.frames import sorted_with_ids
 from edgewise.plans.joins import lookup
 from edgewise.plans.workspace import materialize
 

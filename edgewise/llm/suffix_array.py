@@ -13,18 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewise.plans.frames import small_frame, union_all
+from edgewise.plans.frames import numbered, sorted_with_ids, union_all
 from edgewise.plans.workspace import materialize, materialize_with_totals
 
 # The array is searched in blocks of this many suffixes; what crosses their borders, in so many blocks at a time.
 BLOCK = 256
-# ``monotonically_increasing_id`` keeps the partition above this many bits of row number.
-ROW_BITS = 33
-
-
-def sorted_with_ids(frame: DataFrame, name: str, *order: str) -> DataFrame:
-    """Store a frame with ids that rise in the given order, which must have no ties. They have gaps."""
-    return materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
 def suffix_array(sequences: DataFrame) -> DataFrame:
@@ -32,7 +25,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
 
     ``lcp`` is the length of the longest prefix that a suffix has in common with the one before it.
     """
-    suffixes = _numbered(sorted_with_ids(_rank_by_doubling(sequences), "id", "ranks", "seq", "start"))
+    suffixes = numbered(_rank_by_doubling(sequences), "ranks", "seq", "start")
     before = suffixes.selectExpr("place + 1 AS place", "seq AS other", "start AS other_start", "ranks AS other_ranks")
     # Equal ranks up to round k mean 2 ** k common symbols at least, and fewer than twice as many.
     agreed = "int(array_position(zip_with(ranks, other_ranks, (a, b) -> a <=> b), false)) - 1"
@@ -80,17 +73,6 @@ def _rank_by_doubling(sequences: DataFrame) -> DataFrame:
     return union_all(settled)
 
 
-def _numbered(ordered: DataFrame) -> DataFrame:
-    """Replace the ``id`` of ``sorted_with_ids`` by a ``place`` without gaps, from one count per partition."""
-    split = ordered.selectExpr("*", f"shiftright(id, {ROW_BITS}) AS part")
-    shifts, rows_before = [], 0
-    for part, rows in sorted(split.groupBy("part").count().collect()):
-        shifts.append((part, rows_before - (part << ROW_BITS)))
-        rows_before += rows
-    shifted = split.join(F.broadcast(small_frame(ordered.sparkSession, shifts, "part bigint, shift bigint")), "part")
-    return shifted.withColumn("place", F.col("id") + F.col("shift")).drop("id", "part", "shift")
-
-
 def _extend_to_mismatch(neighbors: DataFrame, sequences: DataFrame) -> DataFrame:
     """Make an ``lcp`` exact that is so far only the power of two below it.
 
