@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from edgewise.operators.degrees import degrees
 from edgewise.operators.edges import label_ends, vertices_of, without_loops
 from edgewise.operators.resident import resident_edges
-from edgewise.plans.frames import union_all
 from edgewise.plans.joins import lookup
 from edgewise.plans.workspace import materialize, materialize_with_totals
 
@@ -18,6 +17,10 @@ from edgewise.plans.workspace import materialize, materialize_with_totals
 HOPS_PER_JOB = 6
 # After this many jobs the shortcuts start short again, for labels that reached a chain late.
 JOBS_PER_SWEEP = 12
+# A search stops after this many jobs to merge what it has found.
+SEARCH_JOBS = 2
+# If merging leaves more than this share of the edges, the next search may be four times as long.
+POOR_SHRINK = 0.75
 
 
 def name_groups(members: DataFrame) -> DataFrame:
@@ -41,10 +44,15 @@ def weak_components(edges: DataFrame) -> DataFrame:
         edges, totals = materialize_with_totals(between.distinct())
         if not totals["rows"]:
             break
-    members = merges.pop()
-    while merges:
-        members = materialize(_relabel(merges.pop(), members))
-    return name_groups(members).toDF("id", "component_id", "component_size")
+    return _follow_back(merges).toDF("id", "component_id", "component_size")
+
+
+def _follow_back(merges: list[DataFrame]) -> DataFrame:
+    """``name_groups`` after a series of merges (id, label), in which the labels of one are the ids of the next."""
+    members = merges[-1]
+    for earlier in reversed(merges[:-1]):
+        members = materialize(_relabel(earlier, members))
+    return name_groups(members)
 
 
 def _clusters(edges: DataFrame, seed: int) -> DataFrame:
@@ -86,12 +94,14 @@ def strong_components(edges: DataFrame, vertices: DataFrame | None = None) -> Da
 def _cyclic_groups(edges: DataFrame) -> DataFrame:
     """``name_groups`` of the strong components; vertices on no cycle may be missing.
 
-    Each pass numbers the vertices and finds, for every one, the lowest number upstream and downstream of it.
-    Where the two agree, the vertex shares a component with that number. All members of a component have the
-    same two, so every edge between different findings is dropped. Well-linked vertices get the low numbers,
-    which settles the giant component in the first pass; the order is otherwise random.
+    Each pass numbers the vertices and looks, from every one, for the lowest number upstream and downstream of it.
+    Where the two agree, the vertex shares a component with that number, and is merged into it. That holds however
+    short the search was, so a chain that is linked both ways, or made of small cycles, shrinks by a factor in each
+    pass. Once a search runs to its end, all members of a component have the same two numbers, and every edge between
+    different findings is dropped. Well-linked vertices get the low numbers at first, which merges the giant component
+    early; the order is otherwise random.
     """
-    found, edge_count = [], 0
+    merges, edge_count, jobs = [], 0, SEARCH_JOBS
     for seed in itertools.count():
         passable = degrees(edges).where("in_degree > 0 AND out_degree > 0")
         order = [F.expr(f"xxhash64({seed}, id)"), "id"]
@@ -103,33 +113,41 @@ def _cyclic_groups(edges: DataFrame) -> DataFrame:
 
         # While dropping sources and sinks alone halves the graph, a search is not worth its cost.
         if 2 * totals["rows"] > edge_count:
-            findings = _lowest_both_ways(numbered, numbers)
-            found.append(name_groups(findings.where("up = down").selectExpr("id", "up AS label")))
-            undecided = label_ends(edges, findings.where("up <> down"))
-            edges, totals = materialize_with_totals(
-                undecided.where("src_up = dst_up AND src_down = dst_down").select("src", "dst")
-            )
+            searched = totals["rows"]
+            findings, complete = _lowest_both_ways(numbered, numbers, jobs)
+            merges.append(findings.select("id", "label"))
+            between = label_ends(edges, findings).where("src_label <> dst_label")
+            if complete:
+                between = between.where("src_up = dst_up AND src_down = dst_down")
+            between = between.selectExpr("src_label AS src", "dst_label AS dst")
+            edges, totals = materialize_with_totals(between.distinct())
+            jobs *= 4 if totals["rows"] > POOR_SHRINK * searched else 1
         edge_count = totals["rows"]
         if not edge_count:
             break
-    return union_all([edges.selectExpr("src AS id", "src AS group_id", "1L AS group_size").limit(0), *found])
+    return _follow_back(merges or [edges.toDF("id", "label")])
 
 
-def _lowest_both_ways(numbered: DataFrame, numbers: DataFrame) -> DataFrame:
-    """(id, up, down). One search serves both directions: node 2n looks upstream of n, and 2n + 1 downstream."""
-    lowest = _lowest_reaching(
+def _lowest_both_ways(numbered: DataFrame, numbers: DataFrame, jobs: int) -> tuple[DataFrame, bool]:
+    """(id, up, down, label), and whether the search ran to its end. ``label`` is the vertex to merge into.
+
+    One search serves both directions: node 2n looks upstream of n, and 2n + 1 downstream.
+    """
+    lowest, complete = _lowest_reaching(
         numbered.selectExpr("stack(2, 2 * src_n, 2 * dst_n, 2 * dst_n + 1, 2 * src_n + 1) AS (src, dst)"),
         numbers.selectExpr("explode(array(2 * n, 2 * n + 1)) AS id"),
+        jobs,
     )
     findings = lowest.groupBy(F.expr("id div 2 AS n")).agg(
         F.expr("max(IF(id % 2 = 0, label div 2, NULL)) AS up"),
         F.expr("max(IF(id % 2 = 1, label div 2, NULL)) AS down"),
     )
-    return materialize(numbers.join(findings, "n").drop("n"))
+    findings = materialize(numbers.join(findings, "n").withColumn("n", F.expr("IF(up = down, up, n)")))
+    return materialize(lookup(findings, numbers.toDF("label", "n"), "n").drop("n")), complete
 
 
-def _lowest_reaching(edges: DataFrame, ids: DataFrame) -> DataFrame:
-    """(id, label): for each of the ``ids``, the lowest one with a path to it, its own included.
+def _lowest_reaching(edges: DataFrame, ids: DataFrame, jobs: int) -> tuple[DataFrame, bool]:
+    """(id, label): the lowest id found within so many jobs that has a path to each, and whether none is lower.
 
     Every vertex also points to a ``far`` one upstream. Between jobs it takes that vertex's label, if lower, and its
     pointer, so the stretch of a one-way chain that is covered doubles from job to job.
@@ -143,13 +161,13 @@ def _lowest_reaching(edges: DataFrame, ids: DataFrame) -> DataFrame:
     ]
     with resident_edges(looped, distinct=False) as links:
         labels = ids.selectExpr("id", "id AS label", "id AS far")
-        for job in itertools.count(1):
+        for job in range(1, jobs + 1):
             for _ in range(HOPS_PER_JOB):
                 labels = links.send(labels).groupBy("id").agg(*hop)
             labels, totals = materialize_with_totals(labels, lowered=F.expr("count_if(label < before)"))
-            if not totals["lowered"]:
+            if not totals["lowered"] or job == jobs:
                 break
             upstream = lookup(labels, labels.selectExpr("id AS far", "label AS far_label", "far AS farther"), "far")
             pointer = "farther" if job % JOBS_PER_SWEEP else "id"
             labels = upstream.selectExpr("id", "least(label, far_label) AS label", f"{pointer} AS far")
-    return labels.select("id", "label")
+    return labels.select("id", "label"), not totals["lowered"]

@@ -106,8 +106,10 @@ def test_converged_ranks_of_the_sample_data(spark, data_root, capsys):
     assert "settled after" in capsys.readouterr().out
 
 
-def test_refreshed_ranks_are_those_of_the_old_and_the_new_graph(spark, tmp_path):
-    folder = write_tables(tmp_path, odd_tables.TABLES)
+@pytest.mark.parametrize("data", ["odd", "sf0.01"])
+def test_refreshed_ranks_are_those_of_the_old_and_the_new_graph(spark, tmp_path, request, data):
+    sample = None if data == "odd" else str(request.getfixturevalue("data_root") / data)
+    folder = sample or write_tables(tmp_path, odd_tables.TABLES)
     old = brute_force.pagerank(run_sql(folder, SIMPLE_FOLLOW_EDGES_SQL)[1], 400)
     merged = run_sql(folder, upkeep.FOLLOWS_MERGE_CHANGES_SQL)[1]
     new = brute_force.pagerank(brute_force.simple(row[:2] for row in merged), 400)

@@ -1,9 +1,14 @@
 import itertools
+import math
 import random
 from collections import Counter
 
-from edgewise.operators.communities import communities
+import pytest
+
+from edgewise.operators import components
+from edgewise.operators.communities import FULL_VOICE, communities
 from edgewise.operators.components import strong_components, weak_components
+from edgewise.operators.convergence import NotSettledError
 from edgewise.operators.distances import hops_to_nearest
 from edgewise.queries import structure
 from edgewise.queries.inputs import PAGE_EDGES_SQL, SIMPLE_FOLLOW_EDGES_SQL
@@ -41,6 +46,15 @@ def test_strong_components_of_long_rings_and_chains(spark):
     assert_rows(found, expected_strong_components(graph, [9999]))
 
 
+def test_two_way_chains_and_chains_of_small_cycles_take_logarithmically_many_jobs(spark, monkeypatch):
+    searches, search = [], components._lowest_reaching
+    monkeypatch.setattr(components, "_lowest_reaching", lambda *args: searches.append(args[-1]) or search(*args))
+    cycles = [edge for n in range(20_000, 26_000, 2) for edge in [(n, n + 1), (n + 1, n + 2), (n + 2, n)]]
+    found = strong_components(edge_frame(spark, [*both_ways(chain(0, 9_999)), (9_999, 20_000), *cycles]))
+    assert_rows(found.groupBy(*found.columns[1:]).count(), [(0, 10_000, False, 10_000), (20_000, 6_001, True, 6_001)])
+    assert sum(searches) <= components.SEARCH_JOBS * math.log2(16_001)
+
+
 def test_strong_components_with_the_plans_for_large_data(spark, as_if_large):
     graph = [(f"p{src}", f"p{dst}") for src, dst in [*hub_graph(3, 40, 70), (1, 50), (50, 51), (51, 50)]]
     assert_rows(strong_components(edge_frame(spark, graph)), expected_strong_components(graph))
@@ -92,3 +106,23 @@ def test_communities_of_the_sample_data_are_small_and_hold_most_mutual_follows_a
     triangles = brute_force.triangles(edges)
     assert sum(group[a] == group[b] == group[c] for a, b, c in triangles) > 0.8 * len(triangles)
     assert max(sizes.values()) < 0.1 * len(group)
+    assert not restless_accounts(edges, group)
+
+
+def restless_accounts(edges, group, circle_size=50):
+    """Those that one further round would move."""
+    neighbors = {account: set(others) for account, others in brute_force.targets(both_ways(edges)).items()}
+
+    def is_restless(account):
+        support = Counter()
+        for other in neighbors[account]:
+            strength = len({(account, other), (other, account)} & edges) + len(neighbors[account] & neighbors[other])
+            support[group[other]] += strength * min(FULL_VOICE, -(-FULL_VOICE * circle_size // len(neighbors[other])))
+        return support[group[account]] < max(support.values())
+
+    return list(filter(is_restless, neighbors))
+
+
+def test_communities_that_have_not_settled_are_refused(spark):
+    with pytest.raises(NotSettledError):
+        communities(edge_frame(spark, chain(0, 5)), max_rounds=1)
