@@ -62,13 +62,13 @@ def degree_quantiles(edges: DataFrame, permilles: Sequence[int] = (500, 900, 990
 def triangle_estimate(edges: DataFrame, seed: int = 42, enough: int = ENOUGH_TRIANGLES) -> DataFrame:
     """One row (edges, triangles_estimate) for the simple graph, from a random share of its triads.
 
-    Sampling edges would hang the estimate on the few that lie on most triangles; see ``TriadIndex.triads``
+    Sampling edges would hang the estimate on the few that lie on most triangles; see ``TriadIndex.sampled_cycles``
     for what is done instead. The share starts tiny on a large graph and grows until ``enough`` are found.
     """
     index = TriadIndex.of(edges)
-    edge_count = index.edges().count()
+    edge_count = index.edge_count
     one_in = max(DENSEST_SAMPLE, edge_count // (20 * enough))
-    while (found := index.cycles(one_in, seed).count()) < enough and one_in > DENSEST_SAMPLE:
+    while (found := index.sampled_cycles(one_in, seed)) < enough and one_in > DENSEST_SAMPLE:
         one_in = max(DENSEST_SAMPLE, one_in * max(found, 1) // (2 * enough))
     return small_frame(edges.sparkSession, [(edge_count, found * one_in)], "edges bigint, triangles_estimate bigint")
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from edgewise.functions import draws
 from edgewise.operators.degrees import degrees
 from edgewise.operators.edges import label_ends
+from edgewise.plans.frames import total
 from edgewise.plans.joins import fan_join, lookup
-from edgewise.plans.skew import Salt
-from edgewise.plans.workspace import materialize_if_large, materialize_with_totals
+from edgewise.plans.skew import LEFT_TO_SPARK, Salt
+from edgewise.plans.workspace import materialize, materialize_if_large, materialize_with_totals
 
 # Vertices up to this degree are simply ordered by id, which keeps most of them out of the degree table.
 QUIET_DEGREE = 16
@@ -30,11 +31,12 @@ class TriadIndex:
     """A graph stored for finding triads. Build it once with ``of`` and use it for any number of questions.
 
     ``pairs`` has the columns of ``edges.linked_pairs``, but ``u`` is the end that comes first in the order.
-    ``strategy`` is that of ``plans.joins``.
+    ``edge_count`` leaves out repeats and self-loops. ``strategy`` is that of ``plans.joins``.
     """
 
     pairs: DataFrame
     pair_count: int
+    edge_count: int
     strategy: str = "auto"
 
     @classmethod
@@ -52,32 +54,29 @@ class TriadIndex:
                 F.expr("count_if(NOT upward OR src = dst) AS vu"),
                 F.expr("max(least(src_degree, dst_degree)) AS u_degree"),
                 F.expr("max(greatest(src_degree, dst_degree)) AS v_degree"),
-            )
+            ),
+            edges=total("IF(u = v, 0, int(uv > 0) + int(vu > 0))", "edges"),
         )
-        return cls(pairs, totals["rows"], strategy)
+        return cls(pairs, totals["rows"], totals["edges"], strategy)
 
     def edges(self) -> DataFrame:
         """(src, dst, is_mutual): the edges of the graph without repeats and self-loops."""
         both_ways = "stack(2, u, v, uv > 0, vu > 0, v, u, vu > 0, uv > 0) AS (src, dst, present, is_mutual)"
         return self.pairs.where("u <> v").selectExpr(both_ways).where("present").drop("present")
 
-    def triads(self, one_in: int = 1, seed: int = 0, only: str = "true") -> DataFrame:
+    def triads(self, only: str = "true") -> DataFrame:
         """(x, y, z, xy, yx, xz, zx, yz, zy): each linked triple once, with the copies of its six possible edges.
 
-        ``one_in`` above 1 finds only a random share of the triads, at that share of the cost. The pairs are
-        dealt into as many lots and only combined within one, which keeps any two triads independent. ``only`` is a
-        SQL condition on the edges of x, applied before the third pair is looked up.
+        ``only`` is a SQL condition on the edges of x, applied before the third pair is looked up.
         """
-        pairs, lot = self.pairs.where("u <> v"), []
-        if one_in > 1:
-            pairs, lot = pairs.withColumn("lot", draws.bucket(one_in, seed, "u", "v")), ["lot"]
-        nearer = pairs.selectExpr("u AS x", "v AS y", "uv AS xy", "vu AS yx", "v_degree AS y_degree", *lot)
-        farther = pairs.selectExpr("u AS x", "v AS z", "uv AS xz", "vu AS zx", "v_degree AS z_degree", *lot)
+        pairs = self.pairs.where("u <> v")
+        nearer = pairs.selectExpr("u AS x", "v AS y", "uv AS xy", "vu AS yx", "v_degree AS y_degree")
+        farther = pairs.selectExpr("u AS x", "v AS z", "uv AS xz", "vu AS zx", "v_degree AS z_degree")
         wedges = (
-            fan_join(nearer, farther, ["x", *lot], self.strategy)
+            fan_join(nearer, farther, "x", self.strategy)
             .where("y_degree < z_degree OR (y_degree = z_degree AND y < z)")
             .where(only)
-            .drop("z_degree", *lot)
+            .drop("z_degree")
         )
         # A pair closes at most one wedge per neighbor of y, so hot pairs are known without counting wedges.
         closing = pairs.selectExpr("u AS y", "v AS z", "uv AS yz", "vu AS zy", "u_degree AS y_degree")
@@ -85,12 +84,32 @@ class TriadIndex:
         closed = lookup(wedges, closing, ["y", "z"], strategy=self.strategy, salt=salt)
         return closed.select("x", "y", "z", "xy", "yx", "xz", "zx", "yz", "zy")
 
-    def cycles(self, one_in: int = 1, seed: int = 0) -> DataFrame:
+    def cycles(self) -> DataFrame:
         """(a, b, c, ab, bc, ca): each directed cycle of three different vertices once, in any rotation."""
         both_ways = "stack(2, x, y, z, xy, yz, zx, x, z, y, xz, zy, yx) AS (a, b, c, ab, bc, ca)"
-        passable = self.triads(one_in, seed, only="(zx > 0 AND xy > 0) OR (yx > 0 AND xz > 0)")
+        passable = self.triads(only="(zx > 0 AND xy > 0) OR (yx > 0 AND xz > 0)")
         return passable.selectExpr(both_ways).where("ab > 0 AND bc > 0 AND ca > 0")
 
+    def sampled_cycles(self, one_in: int, seed: int) -> int:
+        """The number of ``cycles`` in a random share of the triads.
+
+        The pairs are dealt into ``one_in`` lots and only combined within one, which keeps any two triads independent.
+        The pairs are shuffled once. The sampled wedges are then few, and are sent to the pairs that could close them.
+        """
+        lots = self.pairs.where("u <> v").groupBy("u", draws.bucket(one_in, seed, "u", "v"))
+        lots = lots.agg(F.expr("sort_array(collect_list(struct(v_degree, v, uv > 0 AS to, vu > 0 AS fro))) AS later"))
+        wedges = (
+            lots.where("size(later) > 1")
+            .selectExpr("later", "posexplode(later) AS (place, y)")
+            .selectExpr("y", "explode(slice(later, place + 2, size(later))) AS z")
+            .selectExpr("y.v AS u", "z.v AS v", "z.fro AND y.to AS lacks_uv", "y.fro AND z.to AS lacks_vu")
+            .where("lacks_uv OR lacks_vu")
+            .groupBy("u", "v")
+            .agg(F.expr("count_if(lacks_uv) AS lack_uv"), F.expr("count_if(lacks_vu) AS lack_vu"))
+        )
+        closed = lookup(self.pairs, materialize(wedges), ["u", "v"], strategy="broadcast", salt=LEFT_TO_SPARK)
+        return closed.agg(total("IF(uv > 0, lack_uv, 0) + IF(vu > 0, lack_vu, 0)", "cycles")).first().cycles
+
     def closed_walks(self) -> DataFrame:
         """Every different walk src -> mid -> dst -> src, with the copies of its hops.
 
