@@ -70,8 +70,10 @@ def capped_shares(total: float, weights: Sequence[float], caps: Sequence[float])
     return shares
 
 
-def plan_mix(docs: DataFrame, scheduler: Scheduler, budget: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
-    """``docs`` with their ``size`` in words, their source's ``source_size`` and ``target``, ``taken`` and ``positions``.
+def plan_mix(
+    docs: DataFrame, scheduler: Scheduler, budget: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
+    """``docs`` with ``size`` in words, their source's ``source_size`` and ``target``, ``taken`` and ``positions``.
 
     The targets share ``budget`` times all words, and none exceeds ``max_epochs`` times its source's size. A document
     is used once per position, always whole, and ``taken`` counts those words. So a source misses its target by at

@@ -9,7 +9,7 @@ the most text; where something interrupts it, it goes on to the last dive of the
 from __future__ import annotations
 
 import itertools
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -58,22 +58,26 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
 
     peak = max(hills, key=prominence)
     region = column[peak.start].region
+    titles = [line for line in column[: peak.stop] if line and line.heading == "h1"][-1:]
     if region.tag == "article":
         ends = [at for at, line in enumerate(column) if line and line.region is region]
     else:
         surges = [hill for hill in hills if hill is peak or has_title(hill) or max(sums[at] for at in hill) >= surge]
-        ends = [at for hill in surges if _style(column[hill.start].region) == _style(region) for at in hill]
-    kept = [line for line in column[ends[0] : ends[-1] + 1] if line]
-    if not any(line.heading == "h1" for line in kept):
-        above = [line for line in column[: ends[0]] if line][-window:]
-        kept = [line for line in above if line.heading == "h1" and not line.link_chars][-1:] + kept
-    return "\n".join(line.text for line in kept)
+        ends = [at for hill in surges if _continues(column[hill.start].region, region, titles) for at in hill]
+    above = [line for line in column[: ends[0]] if line][-window:]
+    detached_title = [title for title in titles if title in above and not title.link_chars]
+    return "\n".join(line.text for line in (*detached_title, *column[ends[0] : ends[-1] + 1]) if line)
 
 
-def _spaced(lines: Sequence[Line], gap: int) -> list[Line | None]:
-    """The lines with a whole window of blanks after each region."""
-    regions = itertools.groupby(lines, key=lambda line: line.region)
-    return [line for _, members in regions for line in (*members, *[None] * gap)]
+def _spaced(lines: Sequence[Line], window: int) -> list[Line | None]:
+    """The lines with a whole window of blanks after each region, and with blanks for lists of so many links."""
+    column: list[Line | None] = []
+    for _, region in itertools.groupby(lines, key=lambda line: line.region):
+        for is_prose, alike in itertools.groupby(region, key=lambda line: _prose_length(line) > 0):
+            run = list(alike)
+            column += run if is_prose or len(run) < window else [None] * window
+        column += [None] * window
+    return column
 
 
 def _prose_length(line: Line | None) -> int:
@@ -93,6 +97,8 @@ def _hills(lengths: Sequence[int], sums: Sequence[int]) -> list[range]:
     return hills
 
 
-def _style(region: Element) -> Hashable:
-    """Sibling sections, and siblings of one class, are parts of the same text."""
-    return (region.parent, region.tag, region.names) if region.names or region.tag == "section" else region
+def _continues(other: Element, region: Element, titles: Sequence[Line]) -> bool:
+    """Whether two regions hold one text: as sibling sections, siblings of one class, or siblings under the title."""
+    alike = (other.parent, other.tag, other.names) == (region.parent, region.tag, region.names)
+    under_title = any(title.region is region.parent for title in titles)
+    return other is region or (alike and (bool(region.names) or region.tag == "section" or under_title))

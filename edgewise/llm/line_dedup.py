@@ -70,9 +70,11 @@ def without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _repeated_stretches(docs: DataFrame) -> DataFrame:
     """(origin, lines, content) for each unbroken stretch of lines that all occur twice in the corpus."""
-    split = F.transform(
-        F.split("text", "\n"), lambda line, at: F.struct(at.alias("number"), F.btrim(line, F.lit(PADDING)).alias("text"))
-    )
+
+    def numbered(line: Column, number: Column) -> Column:
+        return F.struct(number.alias("number"), F.btrim(line, F.lit(PADDING)).alias("text"))
+
+    split = F.transform(F.split("text", "\n"), numbered)
     filled = F.posexplode(F.filter(split, lambda line: line["text"] != "")).alias("place", "line")
     high, low = _digest(F.col("line.text"))
     lines = docs.select(document_key().alias("doc"), "text").select("doc", filled)

@@ -35,6 +35,8 @@ FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo "
     "comment comments reply replies respond discussion".split()
 )
+# Words that make a header the article's own, which holds its title.
+ARTICLE_WORDS = frozenset("article post entry story".split())
 
 # A comment, a declaration, or a tag with its slash, name and attributes. Each may run to the end of the page.
 TOKEN = re.compile(
@@ -42,6 +44,8 @@ TOKEN = re.compile(
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A class such as "has-sidebar" tells what is beside an element, not what it is.
+DESCRIBING_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Far beyond the last code point, and too long for Python to read as a number.
 HUGE_REFERENCE = re.compile("&#[0-9]{64,};?")
@@ -57,6 +61,7 @@ class Element:
     furniture: bool = False
     in_link: bool = False
     in_code: bool = False
+    in_article: bool = False
     in_content: bool = False
     heading: str = ""
     prose_chars: int = 0
@@ -132,20 +137,21 @@ def _read(page: str) -> tuple[list[Element], list[tuple[int, Element, str]]]:
 
 def _open(tag: str, attribute_text: str, parent: Element) -> Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text)}
-    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    marks = set() if parent.in_code or tag in ("html", "body") else set(map(str.lower, NAME_WORD.findall(labels)))
-    marks = (marks & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
-    if parent.in_content:
-        # The header of an article holds its title.
+    labels = DESCRIBING_CLASS.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+    words = set() if parent.in_code or tag in ("html", "body") else set(map(str.lower, NAME_WORD.findall(labels)))
+    marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
+    if parent.in_content or words & ARTICLE_WORDS:
         marks.discard("header")
+    is_comment = tag == "article" and parent.in_article
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     return Element(
         tag,
         parent,
         attributes.get("class", ""),
-        furniture=bool(marks) or hidden,
-        in_link=tag == "a" and "href" in attributes or parent.in_link and tag != "p",
+        furniture=bool(marks) or is_comment or hidden,
+        in_link=(tag == "a" and "href" in attributes) or (parent.in_link and tag != "p"),
         in_code=parent.in_code or tag in ("pre", "code"),
+        in_article=parent.in_article or tag == "article",
         in_content=parent.in_content or tag in ("article", "main"),
         heading=tag if tag in HEADING_TAGS else "" if tag in BLOCK_TAGS else parent.heading,
     )

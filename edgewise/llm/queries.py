@@ -111,7 +111,9 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 # For benchmark items of five words or more.
 DECONTAMINATION_SQL = r"""
-    WITH texts AS (SELECT true AS is_item, item_id AS id, text FROM benchmark UNION SELECT false, doc_id, text FROM documents),
+    WITH texts AS (
+        SELECT true AS is_item, item_id AS id, text FROM benchmark UNION SELECT false, doc_id, text FROM documents
+    ),
     parsed AS (SELECT *, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts),
     tokens AS (SELECT is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parsed),
     shingles AS (

@@ -110,8 +110,9 @@ def _cells(circles: DataFrame) -> DataFrame:
         F.expr("count(*) AS sets"),
     )
     placed = lookup(circles, materialize(grids.where("height > 0 AND sets > 1")), "leader")
-    row = "transform(sequence(0, width - 1), across -> struct(pmod(xxhash64(set_id), height) AS down, across, true AS probes))"
-    column = "transform(sequence(0, height - 1), down -> struct(down, pmod(xxhash64(set_id), width) AS across, false AS probes))"
+    placed = placed.withColumn("draw", F.xxhash64("set_id"))
+    row = "transform(sequence(0, width - 1), across -> struct(pmod(draw, height) AS down, across, true AS probes))"
+    column = "transform(sequence(0, height - 1), down -> struct(down, pmod(draw, width) AS across, false AS probes))"
     return placed.selectExpr("leader", "set_id", f"inline(IF(loose, concat({row}, {column}), {column}))")
 
 

@@ -56,7 +56,9 @@ def distinct_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
     members = materialize(docs.select(document_key().alias("doc"), summary.alias("summary")).select("doc", "summary.*"))
 
     holders = members.select("fingerprint", "size", F.explode("witnesses").alias("shingle")).groupBy("shingle")
-    holders = holders.agg(*map(F.expr, ("min(fingerprint) AS fingerprint", "max(fingerprint) AS last", "min(size) AS size")))
+    holders = holders.agg(
+        F.min("fingerprint").alias("fingerprint"), F.max("fingerprint").alias("last"), F.min("size").alias("size")
+    )
     unshared = holders.where("fingerprint = last").groupBy("fingerprint", "size").count()
     sets = members.groupBy("fingerprint", "size").agg(F.min("doc").alias("first"))
     sets = sets.join(unshared, ["fingerprint", "size"], "left").selectExpr(

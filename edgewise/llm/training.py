@@ -39,10 +39,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple
     counts = dict(usable.groupBy("label").count().collect())
     population = [counts.get(label, 0) for label in (0, 1)]
     # Thinning to twice the sample first keeps the rows that meet for the final choice bounded as well.
-    chosen = union_all(
-        usable.where(f"label = {label} AND pmod(draw, {max(size, 1)}) < {2 * per_class}").orderBy("draw").limit(per_class)
+    thinned = (
+        usable.where(f"label = {label} AND pmod(draw, {max(size, 1)}) < {2 * per_class}")
         for label, size in enumerate(population)
     )
+    chosen = union_all(ids.orderBy("draw").limit(per_class) for ids in thinned)
     texts = docs.select("doc_id", "text").where("text <> ''").join(F.broadcast(chosen), "doc_id")
     return materialize(texts.groupBy("draw", "label").agg(F.min("text").alias("text"))), population
 
@@ -70,8 +71,8 @@ class Calibration:
         start = current = np.array([self.intercept, *self.slopes], float)
 
         def loss(curve: np.ndarray) -> float:
-            odds = inputs @ curve
-            return weights @ (np.logaddexp(0, odds) - labels * odds) + PRIOR_PRECISION * np.sum((curve - start) ** 2) / 2
+            odds, drift = inputs @ curve, np.sum((curve - start) ** 2)
+            return weights @ (np.logaddexp(0, odds) - labels * odds) + PRIOR_PRECISION * drift / 2
 
         for _ in range(NEWTON_STEPS):
             chance = np.exp(-np.logaddexp(0, -inputs @ current))

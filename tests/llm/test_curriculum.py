@@ -60,7 +60,8 @@ def test_every_part_of_training_has_the_scheduled_proportions(spark, as_if_large
 
 def test_odd_rows(spark):
     rows = [(n, "word " * (n % 17), "hot") for n in range(300)] + [(1, "same row", "Z")] * 40
-    rows += [(None, "a b c", None), (None, None, None), (2, "", "empty"), (3, "long " * 100_000, "é"), (4, "x", "\U0001f600")]
+    rows += [(None, "a b c", None), (None, None, None), (2, "", "empty")]
+    rows += [(3, "long " * 100_000, "é"), (4, "x", "\U0001f600")]
     plan = plan_mix(with_clashing_columns(documents(spark, rows)), queries.CURRICULUM)
     assert_follows_the_targets(plan, [(source, text) for _, text, source in rows])
     assert clashing_columns_intact(training_order(plan), [*PLAN_COLUMNS, "epoch", "position"])
@@ -68,4 +69,5 @@ def test_odd_rows(spark):
 
 
 def test_the_sample_follows_its_targets(spark, sample):
-    assert_follows_the_targets(queries.source_mixing(spark, sample), run_sql(sample, "SELECT source, text FROM documents"))
+    texts = run_sql(sample, "SELECT source, text FROM documents")
+    assert_follows_the_targets(queries.source_mixing(spark, sample), texts)

@@ -11,21 +11,24 @@ from tests.llm.support import clashing_columns_intact, prose, run_sql, with_clas
 from tests.support import assert_rows
 
 FIRST, SECOND, THIRD, OTHER = (prose(seed, 30, 30) for seed in range(4))
-BODY = f"<h1>A title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
+TITLE, PARAGRAPHS = "<h1>A title</h1>", f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
+BODY = TITLE + PARAGRAPHS
 ARTICLE = f"A title\n{FIRST}\nShort.\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside>{OTHER}</aside>",
     "named boxes": f'<div id="cookie-notice">{OTHER}</div><div>{BODY}</div><div class="commentList">{OTHER * 9}</div>',
-    "nameless boxes": f"<div>{LINKS}</div><div>{OTHER}</div><div>{BODY}</div><div><p>{OTHER}<p>{THIRD}</div><div>(c)</div>",
+    "nameless boxes": f"<div>{LINKS}</div><div>{OTHER}</div><div>{BODY}</div><div><p>{OTHER}<p>{THIRD}</div>(c)",
     "a table": f"<table><tr><td>{LINKS}</td><td>{BODY}</td><td><p>Buy now</p><p>{OTHER}</p></td></tr></table>",
     "no boxes": f"<p>Welcome</p>{LINKS}{BODY}{LINKS}<p>All rights reserved</p>",
     "a misleading wrapper": f'<form><div class="has-sidebar"><div>{BODY}</div><div class="sidebar">{OTHER}</div></div>',
-    "comments as articles": f"<article>{BODY}</article><section id=comments><article><p>{OTHER * 9}</article></section>",
+    "long comments": f"<article>{BODY}</article><section id=comments><article><p>{OTHER * 9}</article></section>",
     "an advert inside": f'<div>{BODY.replace("<p>Short", f"<div class=ad>{OTHER}</div><p>Short")}</div><p>Bye',
-    "a title apart": f"<div><h1>A title</h1></div><div>{BODY.removeprefix('<h1>A title</h1>')}</div><div>{OTHER}</div>",
-    "a header in the article": f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}",
+    "a title apart": f"<div>{TITLE}</div><div>{PARAGRAPHS}</div><div>{OTHER}</div>",
+    "a header in the article": f"<article><header>{TITLE}</header>{PARAGRAPHS}",
+    "links and comments within": f"<article>{BODY}{LINKS}<article><p>{OTHER}</p></article></article>",
+    "a header of the post": f'<div class="no-ads"><div class="post-header">{TITLE}</div>{PARAGRAPHS}</div>',
     "scripts and hidden text": f'<script>a = "</p><p>{OTHER}"</script><!-- <p>{OTHER} -->{BODY}<p hidden>{OTHER}</p>',
 }
 
@@ -41,6 +44,11 @@ def test_an_article_goes_on_after_an_interruption():
     assert main_text(page) == f"{ARTICLE}\nQuoted.\nAnd more.\n{THIRD}\n{OTHER}\nEnd."
 
 
+def test_nameless_parts_under_one_title_belong_together():
+    page = f"<div>{TITLE}<div>{PARAGRAPHS}</div><div><p>{THIRD}<p>End.</div></div><div><p>{OTHER}<p>(c) me</div>"
+    assert main_text(page) == f"{ARTICLE}\n{THIRD}\nEnd."
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p title="a > b"> caf&eacute; &amp;amp;\n\t<b>bo</b>ld &lt;p&gt; 1 < 2 <a href=x>link</a>&#x1F600;<br>next'
     assert main_text(page) == "café &amp; bold <p> 1 < 2 link\U0001f600\nnext"
@@ -67,5 +75,6 @@ def test_the_sample_pages_give_their_article_elements(spark, sample):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
 
-    expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in run_sql(sample, "FROM pages")]
+    pages = run_sql(sample, "FROM pages")
+    expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
     assert_rows(queries.html_extraction(spark, sample), expected)

@@ -25,7 +25,7 @@ DISGUISES = [
     ("card", "\uff14" + "\U0001d7cf" * 15),
     ("phone", "plus one (five five five) 555-0100"),
 ]
-HARMLESS = "Look at example.com, or meet at the dot on the map at nine. One plus one is two; 1.2.3 is 4111 1111 1111 1112."
+HARMLESS = "Look at example.com, or at the dot on the map. One plus one is two; 1.2.3 is 4111 1111 1111 1112."
 
 
 def luhn(digits):
@@ -63,13 +63,15 @@ def examined(spark):
 @pytest.mark.parametrize("case", range(len(DISGUISES)))
 def test_a_span_maps_back_to_the_disguised_characters(examined, case):
     (kind, disguise), row = DISGUISES[case], examined[case]
-    assert [(span.kind, row.text[span.start : span.end], span.disguised) for span in row.spans] == [(kind, disguise, True)]
+    (span,) = row.spans
+    assert (span.kind, row.text[span.start : span.end], span.disguised) == (kind, disguise, True)
     assert row.masked == row.text.replace(disguise, f"[{kind.upper()}]")
 
 
 def test_odd_rows(spark):
     filler = "a" * 500_000 + " " + "9" * 500_000 + " " * 100_000 + "one " * 50_000 + ","
-    masks = {None: None, "": "", HARMLESS: HARMLESS, f"{filler}a@b.example": f"{filler}[EMAIL]", "a@10.0.0.1!": "[EMAIL]!"}
+    masks = {None: None, "": "", HARMLESS: HARMLESS, f"{filler}a@b.example": f"{filler}[EMAIL]"}
+    masks["a@10.0.0.1!"] = "[EMAIL]!"
     found = find_personal_data(with_clashing_columns(documents(spark, [(None, text) for text in masks] * 2)))
     assert_rows(found.selectExpr("masked", "size(spans)"), list(zip(masks.values(), [0, 0, 0, 1, 2], strict=True)) * 2)
     assert clashing_columns_intact(found, ["spans", "masked"])

@@ -84,5 +84,6 @@ def test_the_sample_matches_sql_and_its_labels(spark, sample):
     judged = queries.quality_rules(spark, sample)
     assert_rows(judged.select("doc_id", *COUNTS, "base_failed"), run_sql(sample, queries.BASIC_COUNTS_SQL))
     quality = dict(run_sql(sample, "SELECT doc_id, quality FROM labels"))
-    agreed = [row.kept == quality[row.doc_id] for row in judged.where("NOT base_failed").collect() if row.doc_id in quality]
+    voted_on = judged.where("NOT base_failed").collect()
+    agreed = [row.kept == quality[row.doc_id] for row in voted_on if row.doc_id in quality]
     assert sum(agreed) >= 0.98 * len(agreed)

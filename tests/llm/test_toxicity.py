@@ -53,7 +53,8 @@ def test_new_stems_are_learned_but_not_the_words_of_a_copied_text(spark):
     texts = {seed: prose(seed, 60) for seed in range(200)} | {seed: abusive(seed) for seed in range(200, 240)}
     texts |= dict.fromkeys(range(240, 250), abusive(999) + " quince marmalade")
     labels = [*((doc_id, int(doc_id >= 200)) for doc_id in texts), (None, 1), (1, None), (2, 1), (3, 0)]
-    lexicon = learn_lexicon(documents(spark, texts), small_frame(spark, labels, "doc_id bigint, label int"), per_class=150)
+    label_table = small_frame(spark, labels, "doc_id bigint, label int")
+    lexicon = learn_lexicon(documents(spark, texts), label_table, per_class=150)
     learned = lexicon.weights.keys() - ENGLISH_INSULTS.weights.keys()
     assert "grumbl*" in learned and all(term.startswith("grumbl") for term in learned)
     unseen = documents(spark, enumerate([prose(7, 60) + " grumblung GRUMBLY grumbl3r", "quince marmalade"]))

@@ -42,7 +42,8 @@ def test_colliding_hash_prefixes_and_tied_rules_equal_brute_force(spark, as_if_l
     draw = random.Random(0)
 
     def place():
-        return ".".join(draw.choices("abc", k=draw.randint(1, 4))), "/" + "".join(draw.choices("x/y", k=draw.randrange(5)))
+        host = ".".join(draw.choices("abc", k=draw.randint(1, 4)))
+        return host, "/" + "".join(draw.choices("x/y", k=draw.randrange(5)))
 
     rules = [(draw.choice(["allow", "block"]), *place()) for _ in range(300)]
     places = [place() for _ in range(400)] + [("a.b", "/x")] * 200
