@@ -58,8 +58,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder. Each stage's result is written as Parquet and read back."""
+    """The training mix of a data folder's documents. Between stages they are written as Parquet and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *cleaning, (_, mix) = STAGES
+    for _, stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return mix(spark, docs, sf_dir)
