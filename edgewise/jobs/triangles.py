@@ -9,7 +9,7 @@ from edgewise.operators.paths import mark_closed, paths_from_pairs, two_hop_path
 from edgewise.operators.triads import TriadIndex
 from edgewise.operators.triangles import triangle_count
 from edgewise.plans.frames import computed_row, side_by_side
-from edgewise.sources import attempts, files, readers, writers
+from edgewise.sources import attempts, readers, writers
 from edgewise.sources.quarantine import QUARANTINE, BadLines
 
 

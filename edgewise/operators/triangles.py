@@ -16,7 +16,8 @@ from edgewise.operators.degrees import neighbor_counts
 from edgewise.operators.edges import without_loops
 from edgewise.operators.triads import TriadIndex
 from edgewise.plans.frames import repeat_rows, side_by_side, total, union_all
-from edgewise.plans.joins import fan_join, lookup
+from edgewise.plans.joins import fan_join, lookup, rows_for
+from edgewise.plans.skew import LEFT_TO_SPARK
 from edgewise.plans.workspace import materialize, materialize_if_large
 
 # What one closed walk src -> mid -> dst -> src adds to the hits under each counting rule, given the copies of
@@ -166,40 +167,43 @@ def cap_sweep(graph: DataFrame | TriadIndex, caps: Sequence[int | None]) -> Data
     )
 
 
-def ways_back(probes: DataFrame, edges: DataFrame, repeats: bool = True) -> DataFrame:
+def neighbor_lists(edges: DataFrame) -> DataFrame:
+    """(owner, outward, c): each edge as an entry among its source's targets, and among its target's followers."""
+    return without_loops(edges).selectExpr("stack(2, src, true, dst, dst, false, src) AS (owner, outward, c)")
+
+
+def ways_back(probes: DataFrame, lists: DataFrame, repeats: bool = True) -> DataFrame:
     """(a, b, c): for each probe edge a -> b, the vertices c with edges b -> c and c -> a.
 
-    Probes are distinct and no self-loops, but need not be edges. Turn ``repeats`` off if the edges are distinct too.
+    ``lists`` are the ``neighbor_lists`` of the graph; turn ``repeats`` off if they are distinct. Probes are distinct
+    and no self-loops, but need not be edges.
 
-    This is the step of the incremental jobs: for a small batch of probes the graph is scanned once, and only the
-    edges that touch a probe are shuffled. Each probe goes through the shorter of two lists, the targets of b or the
-    followers of a, and looks up the other edge.
+    This is the step of the incremental jobs. Only the lists that touch a probe are shuffled, and for a few probes
+    only those are read, if the lists are stored sorted by owner. Each probe goes through the shorter of two lists,
+    the targets of b or the followers of a, and looks up the other edge.
     """
-    # A list is named by its owner and by whether it holds the owner's targets or its followers.
-    lists = ["owner", "outward"]
-    entries = without_loops(edges).selectExpr("stack(2, src, true, dst, dst, false, src) AS (owner, outward, c)")
-    wanted = probes.selectExpr("stack(2, dst, true, src, false) AS (owner, outward)").distinct()
-    entries = lookup(entries, wanted, lists, "left_semi")
+    name = ["owner", "outward"]
+    entries = rows_for(lists, probes.selectExpr("stack(2, dst, true, src, false) AS (owner, outward)"), "owner")
     entries = materialize(entries.distinct() if repeats else entries)
-    lengths = materialize_if_large(entries.groupBy(*lists).count())
+    lengths = materialize_if_large(entries.groupBy(*name).count())
 
-    probes = sized = probes.selectExpr("src AS a", "dst AS b")
+    sized = probes.selectExpr("src AS a", "dst AS b")
     for end, side in (("b", "outward"), ("a", "NOT outward")):
         length = lengths.where(side).selectExpr(f"owner AS {end}", f"count AS {end}_length")
-        sized = lookup(sized, length, end, keys_like=probes)
+        sized = lookup(sized, length, end, salt=LEFT_TO_SPARK)
     chosen = sized.selectExpr("a", "b", "b_length <= a_length AS outward").selectExpr("*", "IF(outward, b, a) AS owner")
 
-    candidates = fan_join(materialize(chosen), entries, lists)
+    candidates = fan_join(materialize(chosen), entries, name)
     missing_edge = candidates.selectExpr("a", "b", "c", "IF(outward, a, b) AS owner", "NOT outward AS outward")
-    return lookup(missing_edge, entries, [*lists, "c"], "left_semi").select("a", "b", "c")
+    return lookup(missing_edge, entries, [*name, "c"], "left_semi", salt=LEFT_TO_SPARK).select("a", "b", "c")
 
 
-def triangles_with(new_edges: DataFrame, edges: DataFrame, repeats: bool = True) -> DataFrame:
-    """The rows of ``triangles(edges)`` that use at least one of ``new_edges``, which are among the ``edges``."""
-    return _smallest_first(ways_back(new_edges, edges, repeats)).distinct()
+def triangles_with(new_edges: DataFrame, lists: DataFrame, repeats: bool = True) -> DataFrame:
+    """The triangles that use at least one of ``new_edges``, in a graph whose ``neighbor_lists`` include those."""
+    return _smallest_first(ways_back(new_edges, lists, repeats)).distinct()
 
 
 def triangles_using(listed: DataFrame, edges: DataFrame) -> DataFrame:
     """The rows of a triangle list that use at least one of the given distinct edges."""
     sides = listed.selectExpr("a", "b", "c", "stack(3, a, b, b, c, c, a) AS (src, dst)")
-    return lookup(sides, edges.select("src", "dst"), ["src", "dst"], "left_semi").select("a", "b", "c").distinct()
+    return rows_for(sides, edges.select("src", "dst"), "src").select("a", "b", "c").distinct()

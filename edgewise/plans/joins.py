@@ -93,13 +93,14 @@ def fan_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], strateg
 
 def _spread_for_output(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Deal the left side of a broadcast join evenly over as many tasks as the output of the join deserves."""
+    spark = left.sparkSession
+    if fits_broadcast(left):
+        # So few bytes would be read by a single task. Giving them to every core costs less than measuring.
+        return left.repartition(spark.sparkContext.defaultParallelism)
     partners = F.broadcast(right.groupBy(*keys).agg(F.expr("count(*) AS partners")))
     sizes = left.select(*keys).join(partners, keys, "left").selectExpr("count(*)", "coalesce(sum(double(partners)), 0)")
     rows, output = sizes.first()
-    # A left side of few bytes would be read by a single task.
-    if output > MAX_UNSPREAD_FAN * rows or fits_broadcast(left):
-        return left.repartition(tasks_for(left.sparkSession, rows + output))
-    return left
+    return left.repartition(tasks_for(spark, rows + output)) if output > MAX_UNSPREAD_FAN * rows else left
 
 
 def _within_row_limit(table: DataFrame) -> bool:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgewise.plans.frames import small_frame
+from edgewise.plans.joins import rows_for
 from edgewise.plans.sizing import estimated_bytes
 from edgewise.sources import files
 from edgewise.sources.attempts import NumberedFolders, mark_finished
@@ -27,10 +28,10 @@ COMPACT_EVERY = 10
 
 
 class AppendTable:
-    """A table whose rows are those of all its batches."""
+    """A table whose rows are those of all its batches. A filter on the column ``sort_by`` skips most of a file."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, folder: str, schema: str, sort_by: str | None = None):
+        self._spark, self._sort_by = spark, sort_by
         self._file_schema = f"{schema}, _batch bigint, _deleted boolean"
         self._batches = NumberedFolders(spark, files.join(folder, "batches"))
         self._compacted = NumberedFolders(spark, files.join(folder, "compacted"))
@@ -96,7 +97,8 @@ class AppendTable:
     def _store(self, rows: DataFrame, folders: NumberedFolders, batch: int, deleted: Column) -> None:
         typed = [F.col(field.name).cast(field.dataType) for field in self._fields]
         path = folders.next_attempt(batch)
-        rows.select(*typed, F.expr(f"{batch}L AS _batch"), deleted.alias("_deleted")).write.parquet(path)
+        rows = rows.select(*typed, F.expr(f"{batch}L AS _batch"), deleted.alias("_deleted"))
+        (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(path)
         mark_finished(self._spark, path)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
@@ -138,9 +140,14 @@ class CounterTable(AppendTable):
     """A table of counts per key: ``write`` inserts new keys and adds to the counts of known ones."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, sort_by=keys[0])
         self.keys = list(keys)
 
+    def read_keys(self, wanted: DataFrame, through: int | None = None) -> DataFrame:
+        """``read`` for the keys in ``wanted``. Only their rows are added up."""
+        rows = rows_for(self._scan(self._current_paths(through)), wanted.select(*self.keys), self.keys[0])
+        return self._combine(rows, self._scan([])).select(*self.columns)
+
     def _combine(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
         counts = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
         return oldest.unionByName(later).groupBy(*self.keys).agg(*counts, F.lit(False).alias("_deleted"))

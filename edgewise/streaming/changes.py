@@ -5,13 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from edgewise.functions.clock import DAY_SECONDS
 from edgewise.operators import changes
 from edgewise.operators.edges import reverse_edges
-from edgewise.operators.triangles import ways_back
-from edgewise.plans.joins import lookup
+from edgewise.operators.triangles import neighbor_lists, ways_back
+from edgewise.plans.joins import lookup, rows_for
 from edgewise.plans.workspace import materialize
 from edgewise.sources import files
 from edgewise.sources.quarantine import rejected
@@ -55,16 +54,16 @@ def collect_follow_backs(spark: SparkSession, feed: Feed, folder: str, within_se
     """Append each pair of ``changes.follow_backs`` in the batch that brings the second of its two follows.
 
     Earlier follows are kept in a table rather than in the state of a stream-stream join, which would hold all
-    follows of one busy pair in one task.
+    follows of one busy pair in one task. A batch reads only the files that reach into its own span of time.
     """
-    follows = AppendTable(spark, files.join(folder, "follows"), FOLLOW_EVENTS)
+    follows = AppendTable(spark, files.join(folder, "follows"), FOLLOW_EVENTS, sort_by="src")
     table = AppendTable(spark, files.join(folder, "follow_backs"), FOLLOW_BACKS)
 
     def on_batch(new_follows: DataFrame, number: int) -> None:
         store_batch(follows, new_follows, number)
         new = follows.read_batches(number, number)
-        answered = reverse_edges(new).select(*changes.PAIR).distinct()
-        earlier = lookup(follows.read(through=number - 1), answered, changes.PAIR, "left_semi")
+        recent = changes.near_in_time(follows.read(through=number - 1), new, within_seconds)
+        earlier = rows_for(recent, reverse_edges(new).select(*changes.PAIR), "src")
         table.write(changes.follow_backs(new, earlier, within_seconds), number)
 
     run_stream(feed, folder, first_arrivals(changes.follow_events(_usable(spark, feed))), on_batch)
@@ -76,11 +75,12 @@ def flag_triangle_closures(graph: DataFrame, feed: Feed, folder: str) -> DataFra
     spark = graph.sparkSession
     follows = AppendTable(spark, files.join(folder, "follows"), FOLLOW_EVENTS)
     table = AppendTable(spark, files.join(folder, "closures"), CLOSURES)
+    lists = materialize(neighbor_lists(graph.select(*changes.PAIR).distinct()).orderBy("owner"))
 
     def on_batch(new_follows: DataFrame, number: int) -> None:
         store_batch(follows, new_follows, number)
         new = follows.read_batches(number, number)
-        closed = ways_back(new.select(*changes.PAIR).distinct(), graph).groupBy("a", "b").agg(F.count("*"))
+        closed = ways_back(new.select(*changes.PAIR).distinct(), lists, repeats=False).groupBy("a", "b").count()
         table.write(lookup(new, materialize(closed.toDF("src", "dst", "triangles")), changes.PAIR), number)
 
     run_stream(feed, folder, first_arrivals(changes.follow_events(_usable(spark, feed))), on_batch)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgewise.operators.degrees import degrees, follower_counts
 from edgewise.operators.edges import as_edges, without_loops
-from edgewise.operators.triangles import triangles, triangles_with
+from edgewise.operators.triangles import neighbor_lists, triangles, triangles_with
 from edgewise.plans.frames import total, union_all
 from edgewise.sources import files
 from edgewise.sources.lines import parse_edges
@@ -58,7 +58,7 @@ def track_two_hop_cardinality(spark: SparkSession, feed: Feed, folder: str) -> D
     def on_batch(edges: DataFrame, number: int) -> None:
         counters.write(degrees(edges), number)
         added = counters.read_batches(number, number)
-        before = counters.read(through=number - 1).join(added, "id", "left_semi").toDF("id", "old_in", "old_out")
+        before = counters.read_keys(added, through=number - 1).toDF("id", "old_in", "old_out")
         growth = (
             added.join(before, "id", "left")
             .fillna(0, ["old_in", "old_out"])
@@ -77,13 +77,13 @@ def track_two_hop_cardinality(spark: SparkSession, feed: Feed, folder: str) -> D
 
 def collect_triangles(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """From ``follows`` rows, append each triangle (a, b, c) in the batch that brings its last edge."""
-    graph = AppendTable(spark, files.join(folder, "edges"), "src bigint, dst bigint")
+    lists = AppendTable(spark, files.join(folder, "lists"), "owner bigint, outward boolean, c bigint", "owner")
     table = AppendTable(spark, files.join(folder, "triangles"), "a bigint, b bigint, c bigint")
 
     def on_batch(new_edges: DataFrame, number: int) -> None:
-        store_batch(graph, new_edges, number)
-        added = graph.read_batches(number, number)
-        completed = triangles_with(added, graph.read(through=number), repeats=False) if number else triangles(added)
+        store_batch(lists, neighbor_lists(new_edges), number)
+        added = lists.read_batches(number, number).where("outward").selectExpr("owner AS src", "c AS dst")
+        completed = triangles_with(added, lists.read(through=number), repeats=False) if number else triangles(added)
         table.write(completed, number)
 
     run_stream(feed, folder, first_arrivals(without_loops(_follows(spark, feed))), on_batch)

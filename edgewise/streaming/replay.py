@@ -18,7 +18,7 @@ from edgewise.streaming.runner import Feed
 
 def replay(rows: DataFrame, batches: int = 3) -> Feed:
     """Write all rows, unchanged, to scratch Parquet files that a job takes in as about ``batches`` batches."""
-    return _feed(rows, batches, lambda folder, per_file: rows.write.option("maxRecordsPerFile", per_file).parquet(folder))
+    return _feed(rows, batches, lambda folder, size: rows.write.option("maxRecordsPerFile", size).parquet(folder))
 
 
 def replay_lines(archived: DataFrame, batches: int = 3) -> Feed:
