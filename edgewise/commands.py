@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from edgewise.jobs import answers, loads, ranking, snapshots, upkeep
+from edgewise.jobs import answers, history, loads, ranking, snapshots, upkeep
 from edgewise.queries.catalog import QUERIES
 from edgewise.queries.inputs import follow_edges, page_edges, page_scores
 from edgewise.sources import files
@@ -23,6 +23,7 @@ STORED_RESULTS = {
     "follower-counts": upkeep.StoredFollowerCounts,
     "triangles": upkeep.StoredTriangles,
     "ranks": upkeep.StoredRanks,
+    "history": history.StoredHistory,
 }
 
 STREAMS = {

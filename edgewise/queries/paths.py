@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.operators import audience, paths
-from edgewise.queries.inputs import DEGREES_SQL, FOLLOW_EDGES_SQL, SIMPLE_FOLLOW_EDGES_SQL, follow_edges, watched_ids
+from edgewise.operators.backtest import backtest_predictors
+from edgewise.operators.changes import usable_changes
+from edgewise.operators.lookalikes import lookalikes
+from edgewise.queries.inputs import (
+    DEGREES_SQL,
+    FOLLOW_EDGES_SQL,
+    SIMPLE_FOLLOW_EDGES_SQL,
+    USABLE_CHANGES_SQL,
+    follow_edges,
+    watched_ids,
+)
+from edgewise.sources.tables import read_table
 
 
 def two_hop_walks(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +146,44 @@ WATCHLIST_AUDIENCE_OVERLAP_SQL = f"""
     SELECT low_id, high_id, count(*) FILTER (followed = 2) AS common_followers,
         count(*) FILTER (followed = 2) / nullif(count(src), 0) AS overlap
     FROM pairs LEFT JOIN fans USING (low_id, high_id) GROUP BY low_id, high_id"""
+
+
+def lookalike_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of accounts that are followed by largely the same people, such as second accounts and rings."""
+    return lookalikes(follow_edges(spark, folder))
+
+
+LOOKALIKE_ACCOUNTS_SQL = f"""
+    WITH edges AS (SELECT *, count(*) OVER (PARTITION BY dst) AS size FROM ({SIMPLE_FOLLOW_EDGES_SQL}))
+    SELECT x.dst AS low_id, y.dst AS high_id, count(*) AS common_followers,
+        count(*) / (x.size + y.size - count(*)) AS similarity
+    FROM edges x JOIN edges y ON x.src = y.src AND x.dst < y.dst
+    GROUP BY x.dst, y.dst, x.size, y.size HAVING common_followers >= 3 AND similarity >= 0.5"""
+
+
+def follow_prediction_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether two-hop paths, or closing a triangle, predict the follows of the log better than popularity."""
+    later = usable_changes(read_table(spark, folder, "follow_changes")).where("is_follow")
+    return backtest_predictors(follow_edges(spark, folder), later)
+
+
+FOLLOW_PREDICTION_BACKTEST_JOB_SQL = f"""
+    WITH edges AS ({SIMPLE_FOLLOW_EDGES_SQL}), accounts AS ({DEGREES_SQL}),
+    walks AS (SELECT x.src, y.dst, count(*) AS score FROM edges x JOIN edges y ON x.dst = y.src GROUP BY x.src, y.dst),
+    scored AS (
+        SELECT 'paths' AS predictor, * FROM walks UNION ALL SELECT 'cycles', dst, src, score FROM walks
+        UNION ALL SELECT 'popular', a.id, c.id, c.in_degree FROM accounts a, accounts c WHERE c.in_degree > 0
+    ),
+    suggested AS (
+        FROM scored ANTI JOIN edges USING (src, dst) WHERE src <> dst
+        QUALIFY row_number() OVER (PARTITION BY predictor, src ORDER BY score DESC, dst) <= 5
+    ),
+    fresh AS (
+        SELECT DISTINCT src, dst, true AS hit FROM ({USABLE_CHANGES_SQL}) ANTI JOIN edges USING (src, dst)
+        WHERE is_follow AND src <> dst AND src IN (SELECT id FROM accounts) AND dst IN (SELECT id FROM accounts)
+    )
+    SELECT predictor, count(score) AS suggestions, count(hit) AS hits, (SELECT count(*) FROM fresh) AS new_follows,
+        count(hit) / nullif(count(score), 0) AS hit_rate, count(hit) / (SELECT nullif(count(*), 0) FROM fresh) AS recall
+    FROM (VALUES ('paths'), ('cycles'), ('popular')) predictors(predictor)
+        LEFT JOIN (FROM suggested LEFT JOIN fresh USING (src, dst)) USING (predictor)
+    GROUP BY predictor"""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.jobs.ranking import rank_chains, rank_with_history
+from edgewise.operators import hubs, scores
 from edgewise.operators import pagerank as ranking
-from edgewise.operators import scores
 from edgewise.operators.convergence import settled_pagerank
 from edgewise.operators.degrees import dangling_vertices
 from edgewise.operators.edges import without_loops
@@ -200,3 +200,24 @@ INFLUENCER_REPORT_SQL = f"""
     SELECT (row_number() OVER (ORDER BY round(rank, 6) DESC, id))::INT AS place, id AS account_id, rank AS page_rank,
         in_degree AS followers, rank() OVER (ORDER BY in_degree DESC) AS follower_place, coalesce(held, 0) AS triangles
     FROM ranks JOIN nodes USING (id) LEFT JOIN corners USING (id) WHERE iteration = 10 QUALIFY place <= 100"""
+
+
+def hubs_and_authorities(spark: SparkSession, folder: str, iterations: int = 10) -> DataFrame:
+    """Every page's score as a hub that points to good pages, and as an authority that good hubs point to."""
+    scored = hubs.hubs_and_authorities(page_edges(spark, folder), iterations, page_scores(spark, folder))
+    return scored.withColumnRenamed("id", "page_id")
+
+
+HUBS_AND_AUTHORITIES_SQL = f"""
+    WITH RECURSIVE {PAGE_GRAPH_SQL},
+    moves AS (SELECT 0 AS parity, src, dst FROM edges UNION ALL SELECT 1, dst, src FROM edges),
+    sums(step, id, total) AS (
+        SELECT 0, id, 1::DOUBLE FROM nodes
+        UNION ALL
+        SELECT step + 1, dst, sum(total) FROM sums JOIN moves ON src = id AND parity = step % 2
+        WHERE step < 20 GROUP BY step, dst
+    ),
+    shares AS (SELECT step, id, total / sum(total) OVER (PARTITION BY step) AS share FROM sums)
+    SELECT id AS page_id, coalesce(max(share) FILTER (step = 20), 0) AS hub_score,
+        coalesce(max(share) FILTER (step = 19), 0) AS authority_score
+    FROM shares GROUP BY id"""

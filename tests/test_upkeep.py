@@ -1,7 +1,11 @@
 """Loads and merges give the same tables in portions, out of order and repeated as in one go."""
 
+import random
+from datetime import timedelta
+
 import pytest
 
+from edgewise.jobs.history import StoredHistory
 from edgewise.jobs.loads import EdgeLoader, PageLoader
 from edgewise.jobs.upkeep import StoredFollowerCounts, StoredFollows, StoredRanks, StoredTriangles
 from edgewise.queries import loads, upkeep
@@ -62,6 +66,18 @@ def test_no_day_is_applied_twice(spark, folder, log, merged, tmp_path):
     assert_rows(stored.counts(), [(account, len(fans)) for account, fans in followers.items()])
 
 
+def test_a_day_that_was_applied_in_part_is_completed(spark, folder, log, merged, tmp_path):
+    stored = StoredFollowerCounts(follow_edges(spark, folder), str(tmp_path))
+    first_day = log.where(log.logged_at < odd_tables.MIDNIGHT)
+    for so_far in (first_day.where("change_id % 3 = 0"), first_day.where("change_id % 3 < 2"), log):
+        stored.apply(so_far)
+    assert_rows(stored.journal(), run_sql(folder, upkeep.FOLLOWER_COUNTS_DAILY_UPSERT_SQL)[1])
+    followers = brute_force.targets((row[1], row[0]) for row in merged)
+    assert_rows(stored.counts(), [(account, len(fans)) for account, fans in followers.items()])
+    with pytest.raises(ValueError, match="would change"):
+        stored.apply(log.where(log.logged_at >= odd_tables.MIDNIGHT))
+
+
 def test_the_same_changes_leave_the_triangle_list_as_it_is(spark, folder, log, merged, tmp_path):
     stored = StoredTriangles(follow_edges(spark, folder), str(tmp_path))
     assert {row.outcome for row in stored.apply(log).collect()} == {"gained", "lost"}
@@ -73,3 +89,16 @@ def test_accounts_that_leave_the_graph_lose_their_stored_rank(spark, log, tmp_pa
     stored = StoredRanks(edge_frame(spark, [(50000, 50001)]), str(tmp_path))
     stored.apply(log.where("change_id BETWEEN 3 AND 9"))
     assert_rows(stored.ranks(), [(60, 1.0), (61, 1.0)])
+
+
+def test_late_changes_correct_the_history_and_a_repeated_batch_writes_nothing(spark, tmp_path):
+    draw, start = random.Random(0), odd_tables.MIDNIGHT
+    moments = [start + timedelta(seconds=20 * draw.randrange(15)) for _ in range(120)]
+    rows = [(n, 1, n % 4, draw.choice(["follow", "unfollow"]), moment, start) for n, moment in enumerate(moments)]
+    folder = write_tables(tmp_path, {"follows": [(1, 0), (1, 1), (1, 1), (5, 6)], "follow_changes": rows + rows[:9]})
+    log = read_table(spark, folder, "follow_changes")
+    stored = StoredHistory(follow_edges(spark, folder), str(tmp_path / "history"))
+    for remainder in (1, 0, 1):
+        stored.apply(log.where(f"change_id div 4 % 2 = {remainder}"))
+    assert_rows(stored.periods(), run_sql(folder, upkeep.FOLLOW_HISTORY_JOB_SQL)[1])
+    assert stored.table.read_batches(3).isEmpty()
