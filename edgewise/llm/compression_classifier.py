@@ -2,8 +2,8 @@
 
 One dictionary is trained on good text and one on bad. A text that resembles the good examples compresses better with
 the first, and the bytes that it saves, per byte of text, are calibrated into a probability. A text that mostly repeats
-itself is small under either dictionary and so shows little difference; the calibration therefore also knows how
-small the text became.
+itself is small under either dictionary and so shows little difference; the calibration therefore also knows the
+compression ratio.
 
 Texts are compressed in chunks, because far into a long text the compressor would consult the text itself and no
 longer the dictionary. Scoring shuffles nothing.
@@ -28,6 +28,8 @@ CHUNK_BYTES = 1024
 LEVEL = 3
 # The length of the segments that a dictionary is put together from, and of the strings that rate them.
 SEGMENT_BYTES, RATED_BYTES = 128, 6
+# The difference is taken as if each text were this much longer, so that a byte or two cannot decide a tiny one.
+PADDING_BYTES = 100
 CALIBRATION_FOLDS = 5
 UNCALIBRATED = Calibration(0.0, (0.5, 0.0))
 
@@ -56,7 +58,7 @@ def score_quality(docs: DataFrame, classifier: CompressionClassifier, threshold:
     """``docs`` with a ``score`` from 0 to 1, and ``predicted``, which is 1 if the score reaches the threshold.
 
     Every input row gives one row, also with a null or repeated id, and its score depends on its whole text alone.
-    Null and empty texts score as a text that both dictionaries shrink away. Columns named like the two new ones
+    Null and empty texts score as a text that neither dictionary shrinks. Columns named like the two new ones
     are replaced, and an empty table gives an empty result.
     """
     scored = docs.withColumn("score", classifier.score("text"))
@@ -106,7 +108,7 @@ def chunks_of(text: str) -> list[bytes]:
 
 
 def size_meter(bad: bytes, good: bytes) -> Callable[[Sequence[bytes]], tuple[float, float]]:
-    """Measures chunks in percent of their bytes: what the good dictionary saves over the bad, and what it leaves."""
+    """Measures chunks: the percent of their bytes that the good dictionary saves over the bad, and its ratio."""
     with_bad, with_good = (
         zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
         for content in (bad, good)
@@ -114,8 +116,8 @@ def size_meter(bad: bytes, good: bytes) -> Callable[[Sequence[bytes]], tuple[flo
 
     def measure(chunks: Sequence[bytes]) -> tuple[float, float]:
         bad_size, good_size = (sum(map(len, map(compress, chunks))) for compress in (with_bad, with_good))
-        percent = 100 / max(sum(map(len, chunks)), 1)
-        return (bad_size - good_size) * percent, good_size * percent
+        size = sum(map(len, chunks))
+        return 100 * (bad_size - good_size) / (size + PADDING_BYTES), size / good_size if size else 1.0
 
     return measure
 
