@@ -172,17 +172,17 @@ def neighbor_lists(edges: DataFrame) -> DataFrame:
     return without_loops(edges).selectExpr("stack(2, src, true, dst, dst, false, src) AS (owner, outward, c)")
 
 
-def ways_back(probes: DataFrame, lists: DataFrame, repeats: bool = True) -> DataFrame:
+def ways_back(probes: DataFrame, graph: DataFrame, repeats: bool = True) -> DataFrame:
     """(a, b, c): for each probe edge a -> b, the vertices c with edges b -> c and c -> a.
 
-    ``lists`` are the ``neighbor_lists`` of the graph; turn ``repeats`` off if they are distinct. Probes are distinct
-    and no self-loops, but need not be edges.
+    ``graph`` is an edge table or its ``neighbor_lists``; turn ``repeats`` off if its rows are distinct. Probes are
+    distinct and no self-loops, but need not be edges.
 
     This is the step of the incremental jobs. Only the lists that touch a probe are shuffled, and for a few probes
     only those are read, if the lists are stored sorted by owner. Each probe goes through the shorter of two lists,
     the targets of b or the followers of a, and looks up the other edge.
     """
-    name = ["owner", "outward"]
+    name, lists = ["owner", "outward"], graph if "owner" in graph.columns else neighbor_lists(graph)
     entries = rows_for(lists, probes.selectExpr("stack(2, dst, true, src, false) AS (owner, outward)"), "owner")
     entries = materialize(entries.distinct() if repeats else entries)
     lengths = materialize_if_large(entries.groupBy(*name).count())
@@ -198,9 +198,9 @@ def ways_back(probes: DataFrame, lists: DataFrame, repeats: bool = True) -> Data
     return lookup(missing_edge, entries, [*name, "c"], "left_semi", salt=LEFT_TO_SPARK).select("a", "b", "c")
 
 
-def triangles_with(new_edges: DataFrame, lists: DataFrame, repeats: bool = True) -> DataFrame:
-    """The triangles that use at least one of ``new_edges``, in a graph whose ``neighbor_lists`` include those."""
-    return _smallest_first(ways_back(new_edges, lists, repeats)).distinct()
+def triangles_with(new_edges: DataFrame, graph: DataFrame, repeats: bool = True) -> DataFrame:
+    """The triangles that use at least one of ``new_edges``, which are in the ``graph`` of ``ways_back``."""
+    return _smallest_first(ways_back(new_edges, graph, repeats)).distinct()
 
 
 def triangles_using(listed: DataFrame, edges: DataFrame) -> DataFrame:
