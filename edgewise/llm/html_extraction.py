@@ -50,7 +50,7 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
         return ""
 
     def has_title(hill: range) -> bool:
-        return any(column[at].heading == "h1" for at in hill)
+        return any(column[at].tag == "h1" for at in hill)
 
     def prominence(hill: range) -> int:
         landmarks = has_title(hill) + column[hill.start].region.in_content
@@ -58,7 +58,7 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
 
     peak = max(hills, key=prominence)
     region = column[peak.start].region
-    titles = [line for line in column[: peak.stop] if line and line.heading == "h1"][-1:]
+    titles = [line for line in column[: peak.stop] if line and line.tag == "h1"][-1:]
     if region.tag == "article":
         ends = [at for at, line in enumerate(column) if line and line.region is region]
     else:
@@ -81,7 +81,7 @@ def _spaced(lines: Sequence[Line], window: int) -> list[Line | None]:
 
 
 def _prose_length(line: Line | None) -> int:
-    is_prose = line is not None and (line.heading == "h1" or line.link_chars <= MAX_LINK_SHARE * len(line.text))
+    is_prose = line is not None and (line.tag == "h1" or line.link_chars <= MAX_LINK_SHARE * len(line.text))
     return len(line.text) if is_prose else 0
 
 

@@ -18,14 +18,15 @@ RAW_TAGS = frozenset("script style title textarea noscript iframe noembed nofram
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that lay out the regions of a page.
 LAYOUT_TAGS = frozenset("article main section div td center".split())
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that never hold the article.
 FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog button select label svg template".split())
 # Elements that begin and end a line.
-BLOCK_TAGS = LAYOUT_TAGS | HEADING_TAGS | frozenset(
+BLOCK_TAGS = LAYOUT_TAGS | frozenset(
     "html body p br hr pre blockquote address ul ol li dl dt dd table caption tr th figure figcaption details summary "
-    "fieldset nav aside header footer form menu dialog".split()
+    "h1 h2 h3 h4 h5 h6 fieldset nav aside header footer form menu dialog".split()
 )
+# Elements that the next of their kind closes. A paragraph is closed by any block.
+ITEM_TAGS = frozenset("li dt dd td th".split())
 # Words in a class, id or role that mark page furniture.
 FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar "
@@ -53,7 +54,7 @@ HUGE_REFERENCE = re.compile("&#[0-9]{64,};?")
 
 @dataclass(eq=False)
 class Element:
-    """One element, with totals over everything inside it."""
+    """One element, with the tag of the nearest ``block`` and totals over everything inside it."""
 
     tag: str
     parent: Element | None = None
@@ -63,7 +64,7 @@ class Element:
     in_code: bool = False
     in_article: bool = False
     in_content: bool = False
-    heading: str = ""
+    block: str = ""
     prose_chars: int = 0
     holds_content: bool = False
     lines: int = 0
@@ -72,11 +73,11 @@ class Element:
 
 @dataclass(frozen=True)
 class Line:
-    """The text of a block, how much of it is links, its heading tag if any, and the region that it stands in."""
+    """The text of a block, how much of it is links, its tag, and the region that it stands in."""
 
     text: str
     link_chars: int
-    heading: str
+    tag: str
     region: Element
 
 
@@ -96,7 +97,7 @@ def text_lines(page: str) -> list[Line]:
             holder.lines += 1
             blocks.append((text, sum(len(part.strip()) for element, part in parts if element.in_link), holder))
     _settle_regions(elements)
-    return [Line(text, link_chars, holder.heading, holder.region) for text, link_chars, holder in blocks]
+    return [Line(text, link_chars, holder.block, holder.region) for text, link_chars, holder in blocks]
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str]]:
@@ -117,6 +118,14 @@ def _read(page: str) -> tuple[list[Element], list[tuple[int, Element, str]]]:
     """All elements, parents first, and each piece of text with the number of its block and its element."""
     current, block, open_tags = Element(""), 0, Counter()
     elements, fragments = [current], []
+
+    def close(name: str) -> None:
+        nonlocal current
+        still_open = max(open_tags[name] - 1, 0)
+        while open_tags[name] > still_open:
+            open_tags[current.tag] -= 1
+            current = current.parent
+
     for tag, content in _tokens(page):
         name = tag.lstrip("/")
         block += name in BLOCK_TAGS
@@ -124,11 +133,10 @@ def _read(page: str) -> tuple[list[Element], list[tuple[int, Element, str]]]:
             fragments.append((block, current, html.unescape(HUGE_REFERENCE.sub("�", content))))
             current.prose_chars += 0 if current.in_link else len(content.strip())
         elif tag != name:
-            still_open = open_tags[name] - 1
-            while open_tags[name] > max(still_open, 0):
-                open_tags[current.tag] -= 1
-                current = current.parent
+            close(name)
         elif tag and tag not in VOID_TAGS and not (tag == "svg" and content.endswith("/")):
+            if tag in BLOCK_TAGS and (current.block == "p" or (current.block == tag and tag in ITEM_TAGS)):
+                close(current.block)
             current = _open(tag, content, current)
             open_tags[tag] += 1
             elements.append(current)
@@ -153,7 +161,7 @@ def _open(tag: str, attribute_text: str, parent: Element) -> Element:
         in_code=parent.in_code or tag in ("pre", "code"),
         in_article=parent.in_article or tag == "article",
         in_content=parent.in_content or tag in ("article", "main"),
-        heading=tag if tag in HEADING_TAGS else "" if tag in BLOCK_TAGS else parent.heading,
+        block=tag if tag in BLOCK_TAGS else parent.block,
     )
 
 

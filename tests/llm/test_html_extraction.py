@@ -29,6 +29,7 @@ LAYOUTS = {
     "a header in the article": f"<article><header>{TITLE}</header>{PARAGRAPHS}",
     "links and comments within": f"<article>{BODY}{LINKS}<article><p>{OTHER}</p></article></article>",
     "a header of the post": f'<div class="no-ads"><div class="post-header">{TITLE}</div>{PARAGRAPHS}</div>',
+    "an unclosed advert": f"<article>{TITLE}<p class=ad><a href=/>{OTHER}{PARAGRAPHS}</article>",
     "scripts and hidden text": f'<script>a = "</p><p>{OTHER}"</script><!-- <p>{OTHER} -->{BODY}<p hidden>{OTHER}</p>',
 }
 
