@@ -6,6 +6,8 @@ import unicodedata
 
 # Anything but ASCII and the accented Latin letters, which are ordinary spelling and so are left alone.
 UNUSUAL_CHARACTER = r"[^\x00-\x7f\xc0-İĲ-ž]"
+# A table for ``str.translate`` that takes the accents off those letters, and keeps the length of a text.
+UNACCENTED = [ord(unicodedata.normalize("NFD", chr(code))[0]) for code in range(ord("ž") + 1)]
 
 # The Cyrillic, Greek and phonetic letters, and the punctuation, that look like each ASCII character.
 LOOKALIKES = {

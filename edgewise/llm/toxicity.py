@@ -14,7 +14,7 @@ import re
 import string
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.homoglyphs import UNUSUAL_CHARACTER, AsciiTwins
+from edgewise.llm.homoglyphs import UNACCENTED, UNUSUAL_CHARACTER, AsciiTwins
 from edgewise.llm.per_text import map_texts
 from edgewise.llm.training import Calibration, labelled_sample, population_weights
 from edgewise.plans.workspace import scratch_scope
@@ -126,31 +126,45 @@ def _as_letters(run: re.Match) -> str:
 
 
 class TermMatcher:
-    """One Aho-Corasick automaton over all terms and exception phrases."""
+    """One Aho-Corasick automaton over all terms and exception phrases.
+
+    Accents in a text do not hide a term that has none. A term that has accents is matched only with them.
+    """
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]):
         self.twins, self.automaton = AsciiTwins(), ahocorasick.Automaton()
+        meanings: dict[str, dict[str, str | None]] = defaultdict(dict)
         for phrase, term in [*((term, term) for term in terms), *((phrase, None) for phrase in exceptions)]:
             body = " ".join(folded_words(phrase, self.twins))
             for spelling in _spellings(body) if body else ():
                 pattern = f" {spelling}" if phrase.endswith("*") else f" {spelling} "
-                if spelling == body or pattern not in self.automaton:
-                    self.automaton.add_word(pattern, (term, len(pattern), len(spelling)))
+                alike = meanings[pattern.translate(UNACCENTED)]
+                if spelling == body or pattern not in alike:
+                    alike[pattern] = term
+        for plain, alike in meanings.items():
+            self.automaton.add_word(plain, (plain, sorted(alike.items())))
         self.automaton.make_automaton()
 
     def densities(self, text: str, nested: bool = False) -> list[tuple[str, float]]:
         """The hits of each term per 100 words. Unless ``nested``, only the longest term at each word counts."""
         words = folded_words(text, self.twins)
         hits, excused = {}, set()
-        for last, (term, length, letters) in self.automaton.iter(f" {' '.join(words)} ") if self.automaton else ():
-            start = last + 1 - length
+        for start, pattern, term in self._matches(f" {' '.join(words)} "):
             if term is None:
-                excused.update(range(start, start + letters))
+                excused.update(range(start, start + len(pattern) - 1))
             else:
                 hits[start, term if nested else None] = term
         counts = Counter(term for (start, _), term in hits.items() if start not in excused)
         return [(term, 100 * count / (len(words) + PADDING_WORDS)) for term, count in counts.items()]
 
+    def _matches(self, folded: str) -> Iterator[tuple[int, str, str | None]]:
+        """(start, pattern, term) in the order in which they end. An exception phrase has no term."""
+        for last, (plain, alike) in self.automaton.iter(folded.translate(UNACCENTED)) if self.automaton else ():
+            start = last + 1 - len(plain)
+            for pattern, term in alike:
+                if pattern == plain or folded.startswith(pattern, start):
+                    yield start, pattern, term
+
 
 def _spellings(term: str) -> set[str]:
     """A "1" is folded to "i" but may stand for "l": the term as it is, with any one "l" so written, or with all."""

@@ -11,7 +11,7 @@ from edgewise.llm.training import training_labels
 from edgewise.plans.frames import small_frame
 from tests.llm.support import clashing_columns_intact, documents, held_out_rates, prose, with_clashing_columns
 
-MATCHER = TermMatcher([*ENGLISH_INSULTS.weights, "nitw*", "shut up"], ENGLISH_INSULTS.exceptions)
+MATCHER = TermMatcher([*ENGLISH_INSULTS.weights, "nitw*", "shut up", "bête"], ENGLISH_INSULTS.exceptions)
 
 
 @pytest.mark.parametrize(
@@ -21,6 +21,8 @@ MATCHER = TermMatcher([*ENGLISH_INSULTS.weights, "nitw*", "shut up"], ENGLISH_IN
         ("idiot$$$ 1d10t id!ot", {"idiot"}),
         ("m\u043er\u043en and \uff53cum", {"moron", "scum"}),
         ("stu\u200bpid", {"stupid"}),
+        ("ídíót bête", {"idiot", "bête"}),
+        ("bete", set()),
         ("1oser c10wn worthle$$ p@th3tic", {"loser", "clown", "worthless", "pathetic"}),
         ("an oxymoron, a closer look, 5 cum 7", set()),
         ("an idiot-proof trash\ncan", set()),
