@@ -112,9 +112,9 @@ def _join_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> li
     """Hot keys are recognized by their hash, so both sides must hold them in the same type."""
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
-        left_type, right_type = left.schema[key].dataType, right.schema[key].dataType
+        left_type, right_type = (side.schema[key].dataType.simpleString() for side in (left, right))
         if left_type != right_type:
-            raise TypeError(f"join key {key} is {left_type.simpleString()} and {right_type.simpleString()}")
+            raise TypeError(f"join key {key} is {left_type} and {right_type}")
     return keys
 
 
