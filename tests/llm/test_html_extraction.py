@@ -1,3 +1,5 @@
+"""The pages here are made up for the tests, and some are broken on purpose."""
+
 import html
 import re
 

@@ -1,3 +1,5 @@
+"""The texts here are made up for the tests, and some are spoiled on purpose."""
+
 import re
 from collections import Counter
 
