@@ -10,7 +10,8 @@ measure here is containment: the share of the item's shingles that the document
    screen loses no match, however long the document is.
 4. The candidates are verified on the shingles themselves.
 
-Only SQL functions are used. The sketches are broadcast after a check of their size, and shuffled beyond it.
+Only SQL functions are used. The sketches and the keys of the candidates are broadcast after a check of their size,
+and shuffled beyond it, so that as a rule no text but a candidate's is shuffled.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from edgewise.llm.scratch import keep_only_result
 from edgewise.llm.text import bind, document_key, keyed_rows, windows, words
 from edgewise.plans.joins import lookup
+from edgewise.plans.skew import LEFT_TO_SPARK
 from edgewise.plans.workspace import materialize, materialize_with_totals
 
 # Case and punctuation do not hide an item: words are runs of letters, marks and digits, in lower case.
@@ -49,7 +51,7 @@ def find_leaks(
 
     def search() -> DataFrame:
         items, widths = _item_shingles(benchmark, width, min_item_words)
-        candidates = _screen(texts, _sketches(items, percent), widths)
+        candidates = materialize(_screen(texts, _sketches(items, percent), widths))
         shared = _count_shared(texts, candidates, items, widths).where(f"100 * shared >= {percent} * size")
         return shared.selectExpr("doc", "doc.doc_id", "item_id", "shared / size AS containment")
 
@@ -65,7 +67,11 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows without a leak, unchanged in all their columns."""
-    return keyed_rows(docs).join(leaks.select("doc"), "doc", "left_anti").select("row.*")
+    return _by_key(keyed_rows(docs), leaks, "left_anti").select("row.*")
+
+
+def _by_key(texts: DataFrame, few: DataFrame, how: str) -> DataFrame:
+    return lookup(texts, few.select("doc").distinct(), "doc", how, strategy="broadcast", salt=LEFT_TO_SPARK)
 
 
 def _phrase(*parts: Column) -> Column:
@@ -125,10 +131,11 @@ def _screen(texts: DataFrame, sketches: DataFrame, widths: Sequence[int]) -> Dat
 
 def _count_shared(texts: DataFrame, candidates: DataFrame, items: DataFrame, widths: Sequence[int]) -> DataFrame:
     """(doc, item_id, size, shared). A document is read once, however many items it is a candidate for."""
-    asked = lookup(materialize(candidates), items, "item")
+    asked = lookup(candidates, items, "item")
     asked = asked.select("doc", "item", "item_id", "size", F.explode("shingles").alias("shingle"))
     wanted = materialize(asked.groupBy("doc").agg(F.collect_set("shingle").alias("wanted")))
     present = F.explode(F.array_intersect(_document_shingles(widths, _phrase), "wanted"))
-    found = texts.join(wanted, "doc").select("doc", present.alias("shingle")).distinct()
+    suspects = _by_key(texts, candidates, "left_semi")
+    found = suspects.join(wanted, "doc").select("doc", present.alias("shingle")).distinct()
     shared = asked.join(found, ["doc", "shingle"], "left_semi")
     return shared.groupBy("doc", "item", "item_id", "size").agg(F.expr("count(*) AS shared"))
