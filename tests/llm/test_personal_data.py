@@ -25,6 +25,7 @@ DISGUISES = [
     ("card", "\uff14" + "\U0001d7cf" * 15),
     ("phone", "plus one (five five five) 555-0100"),
 ]
+PIECES = [*"a@.-+_ (é", "a@b.c", "1.2", ".0255", ".256", "0", "000000", "+1 555", "4111 1111"]
 HARMLESS = "Look at example.com, or at the dot on the map. One plus one is two; 1.2.3 is 4111 1111 1111 1112."
 
 
@@ -49,7 +50,7 @@ def plain_spans(text):
 
 
 @settings(max_examples=2000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a@.-+_ (é", "a@b.c", "1.2", ".0255", ".256", "0", "000000", "+1 555", "4111 1111"])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_the_linear_detectors_equal_the_usual_patterns(pieces):
     assert detect("".join(pieces)) == plain_spans("".join(pieces))
 
