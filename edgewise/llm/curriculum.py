@@ -85,7 +85,10 @@ def plan_mix(
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("budget must not be negative, and max_epochs must be positive")
-    sources, queued = _queue(docs.drop(*PLAN_COLUMNS), seed)
+    docs = docs.drop(*PLAN_COLUMNS)
+    # Under these names the columns cannot clash, and those that the caller leaves out are not shuffled.
+    carried = [f"carried_{place}" for place in range(len(docs.columns))]
+    sources, queued = _queue(docs, carried, seed)
     buckets = materialize(queued.groupBy("queue", "bucket").agg(F.sum("size").alias("words")))
     words_in = dict(buckets.groupBy("queue").agg(F.sum("words")).collect())
     sizes, schedules = [words_in[queue] for queue in range(len(sources))], scheduler(sources)
@@ -102,7 +105,8 @@ def plan_mix(
     used = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle <= F.col("target")))
     placed = _with_words_ahead(queued, buckets).join(F.broadcast(demands), "queue")
     placed = placed.withColumn("positions", F.transform(used, lambda middle: _moment_of(middle, F.col("pieces"))))
-    return placed.withColumn("taken", F.col("size") * F.size("positions")).select("row.*", *PLAN_COLUMNS)
+    placed = placed.withColumn("taken", F.col("size") * F.size("positions"))
+    return placed.select(*carried, *PLAN_COLUMNS).toDF(*docs.columns, *PLAN_COLUMNS)
 
 
 def training_order(plan: DataFrame) -> DataFrame:
@@ -111,8 +115,8 @@ def training_order(plan: DataFrame) -> DataFrame:
     return uses.drop("positions", "taken").orderBy("position", "source", "doc_id")
 
 
-def _queue(docs: DataFrame, seed: int) -> tuple[list[str | None], DataFrame]:
-    """The sources in order, and (queue, bucket, draw, size, row), where ``queue`` is the place of the source."""
+def _queue(docs: DataFrame, carried: Sequence[str], seed: int) -> tuple[list[str | None], DataFrame]:
+    """The sources in order, and the ``carried`` columns with bucket, draw, size and their source's place, queue."""
     counts = dict(docs.groupBy("source").count().limit(MAX_SOURCES + 1).collect())
     if len(counts) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; group them before giving each a schedule")
@@ -122,13 +126,9 @@ def _queue(docs: DataFrame, seed: int) -> tuple[list[str | None], DataFrame]:
         [(source, queue, math.isqrt(counts[source])) for queue, source in enumerate(sources)],
         "source string, queue int, buckets int",
     )
-    drawn = docs.select(
-        F.struct("*").alias("row"),
-        count_matches("text", WORD).alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-    )
-    queued = drawn.join(F.broadcast(queues), F.col("row.source").eqNullSafe(F.col("source")))
-    return sources, queued.select("queue", F.pmod("draw", "buckets").alias("bucket"), "draw", "size", "row")
+    drawn = docs.select("*", "source", count_matches("text", WORD), F.xxhash64(F.lit(seed), "doc_id", "text"))
+    queued = drawn.toDF(*carried, "origin", "size", "draw").join(F.broadcast(queues), F.expr("origin <=> source"))
+    return sources, queued.select("queue", F.pmod("draw", "buckets").alias("bucket"), "draw", "size", *carried)
 
 
 def _with_words_ahead(queued: DataFrame, buckets: DataFrame) -> DataFrame:
