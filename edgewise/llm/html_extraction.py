@@ -15,13 +15,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.markup import Element, Line, text_lines
+from edgewise.llm.markup import Element, Line, page_title, text_lines
 from edgewise.llm.per_text import map_texts
 
 # A line with more of its text in links than this is navigation, and adds nothing to a window.
 MAX_LINK_SHARE = 0.7
-# A stretch counts so many times over if it has the page's title, and again if the page marks it as content.
+# A stretch counts so many times over for each landmark: it follows a title, the page is named after that title, or
+# the page marks it as content.
 LANDMARK_BONUS = 4
+# A heading that has fewer words in common with the name of the page may be just the name of the site.
+MIN_HEADLINE_WORDS = 3
+SENTENCE_ENDS = tuple(".!?…。")
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -49,26 +53,61 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     if not hills:
         return ""
 
+    title_marks = _title_marks(column, page_title(page))
+    headed = _headed_hills(column, hills, title_marks, window, surge)
+
     def has_title(hill: range) -> bool:
-        return any(column[at].tag == "h1" for at in hill)
+        return any(at in title_marks for at in hill)
 
     def prominence(hill: range) -> int:
-        landmarks = has_title(hill) + column[hill.start].region.in_content
-        return sum(lengths[at] for at in hill) * LANDMARK_BONUS**landmarks
+        landmarks = headed.get(hill, 0) + column[hill.start].region.in_content
+        return sum(lengths[at] for at in hill if hill in headed or at not in title_marks) * LANDMARK_BONUS**landmarks
 
     peak = max(hills, key=prominence)
     region = column[peak.start].region
-    titles = [line for line in column[: peak.stop] if line and line.tag == "h1"][-1:]
+    titles = [column[at] for at in title_marks if at < peak.stop][-1:]
     if region.tag == "article":
         ends = [at for at, line in enumerate(column) if line and line.region is region]
     else:
         surges = [hill for hill in hills if hill is peak or has_title(hill) or max(sums[at] for at in hill) >= surge]
         ends = [at for hill in surges if _continues(column[hill.start].region, region, titles) for at in hill]
     above = [line for line in column[: ends[0]] if line][-window:]
-    detached_title = [title for title in titles if title in above and not title.link_chars]
+    is_headline = 2 in title_marks.values()
+    detached_title = [title for title in titles if title in above and (is_headline or not title.link_chars)]
     return "\n".join(line.text for line in (*detached_title, *column[ends[0] : ends[-1] + 1]) if line)
 
 
+def _title_marks(column: Sequence[Line | None], name: str) -> dict[int, int]:
+    """The places of the titles, with their landmarks: two for the headline that names the page, or one for each h1."""
+    headings = {at: line for at, line in enumerate(column) if line and line.tag in ("h1", "h2", "h3")}
+
+    def common_words(at: int) -> int:
+        shorter, longer = sorted((headings[at].text, name), key=len)
+        return len(shorter.split()) if longer.startswith(shorter) or longer.endswith(shorter) else 0
+
+    titles = [at for at, line in headings.items() if line.tag == "h1"]
+    named = [at for at in headings if common_words(at) >= MIN_HEADLINE_WORDS]
+    longest = max(named + titles, key=lambda at: (len(headings[at].text), headings[at].tag == "h1"), default=None)
+    return {longest: 2} if longest in named else dict.fromkeys(titles, 1)
+
+
+def _headed_hills(
+    column: Sequence[Line | None], hills: Sequence[range], title_marks: dict[int, int], window: int, surge: int
+) -> dict[range, int]:
+    """The landmarks that titles give. One that stands apart, with at most a byline, heads the prose just below it."""
+
+    def has_body(hill: range) -> bool:
+        texts = [column[at].text for at in hill if at not in title_marks]
+        is_prose = any(text.endswith(SENTENCE_ENDS) for text in texts) or sum(map(len, texts)) >= surge
+        return is_prose or column[hill.start].region.tag == "article"
+
+    headed = {}
+    for place, hill in enumerate(hills):
+        if marks := max(title_marks.get(at, 0) for at in hill):
+            headed[next(filter(has_body, hills[place : place + window]), hill)] = marks
+    return headed
+
+
 def _spaced(lines: Sequence[Line], window: int) -> list[Line | None]:
     """The lines with a whole window of blanks after each region, and with blanks for lists of so many links."""
     column: list[Line | None] = []

@@ -38,6 +38,21 @@ FURNITURE_WORDS = frozenset(
 )
 # Words that make a header the article's own, which holds its title.
 ARTICLE_WORDS = frozenset("article post entry story".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Lines that announce an advert, and lines that announce what follows an article, in four languages.
+ADVERT_CAPTION = re.compile(
+    r"\W*(?:advert|advertisement|sponsored(?: content| links?)?|anzeige|werbung|publicité|publicidad)\W*",
+    re.IGNORECASE,
+)
+AFTERWORD_CAPTION = re.compile(
+    r"[\W\d]*(?:(?:reader |user )?comments|\d (?:comment|reply|replies|responses?)|leave a (?:comment|reply)"
+    r"|kommentare|commentaires|comentarios|related (?:articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
+MAX_CAPTION_CHARS = 40
+# A box that opens with an advert's caption and has more prose than this holds the article as well.
+MAX_ADVERT_CHARS = 300
 
 # A comment, a declaration, or a tag with its slash, name and attributes. Each may run to the end of the page.
 TOKEN = re.compile(
@@ -47,14 +62,21 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # A class such as "has-sidebar" tells what is beside an element, not what it is.
 DESCRIBING_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+# A name with letters after digits, such as "1ad3f", is a hash from a build tool and means nothing.
+GENERATED_NAME = re.compile("(?<![A-Za-z0-9])[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+PAGE_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
 # Far beyond the last code point, and too long for Python to read as a number.
 HUGE_REFERENCE = re.compile("&#[0-9]{64,};?")
 
 
 @dataclass(eq=False)
 class Element:
-    """One element, with the tag of the nearest ``block`` and totals over everything inside it."""
+    """One element, with the tag of the nearest ``block`` and totals over everything inside it.
+
+    An element that is just the caption of its later siblings has the tag of that caption as ``caption_tag``.
+    """
 
     tag: str
     parent: Element | None = None
@@ -67,6 +89,8 @@ class Element:
     block: str = ""
     prose_chars: int = 0
     holds_content: bool = False
+    has_text: bool = False
+    caption_tag: str = ""
     lines: int = 0
     region: Element | None = None
 
@@ -82,8 +106,9 @@ class Line:
 
 
 def text_lines(page: str) -> list[Line]:
-    """The blocks that have text, in page order, without scripts, styles, hidden elements and marked furniture.
+    """The blocks that have text, in page order, without scripts, styles, hidden elements and furniture.
 
+    Furniture is known by its tag, by its name, or by a caption such as "Advertisement" or "12 comments".
     A line's region is its outermost article, or else the nearest layout element that holds several lines.
     """
     elements, fragments = _read(page)
@@ -94,12 +119,24 @@ def text_lines(page: str) -> list[Line]:
         parts = [fragment[1:] for fragment in group]
         if text := " ".join("".join(part for _, part in parts).split()):
             holder = next(element for element, part in parts if part.strip())
-            holder.lines += 1
+            _note_caption(text, holder)
             blocks.append((text, sum(len(part.strip()) for element, part in parts if element.in_link), holder))
-    _settle_regions(elements)
+    _settle_captions(elements)
+    blocks = [(text, link_chars, holder) for text, link_chars, holder in blocks if not holder.furniture]
+    _settle_regions(elements, [holder for *_, holder in blocks])
     return [Line(text, link_chars, holder.block, holder.region) for text, link_chars, holder in blocks]
 
 
+def page_title(page: str) -> str:
+    """The text of the title element; empty if there is none."""
+    title = PAGE_TITLE.search(page)
+    return " ".join(_decoded(title[1]).split()) if title else ""
+
+
+def _decoded(text: str) -> str:
+    return html.unescape(HUGE_REFERENCE.sub("�", text))
+
+
 def _tokens(page: str) -> Iterator[tuple[str, str]]:
     """("", text), (tag, attributes) and ("/" + tag, "")."""
     at = 0
@@ -130,7 +167,7 @@ def _read(page: str) -> tuple[list[Element], list[tuple[int, Element, str]]]:
         name = tag.lstrip("/")
         block += name in BLOCK_TAGS
         if not tag and content:
-            fragments.append((block, current, html.unescape(HUGE_REFERENCE.sub("�", content))))
+            fragments.append((block, current, _decoded(content)))
             current.prose_chars += 0 if current.in_link else len(content.strip())
         elif tag != name:
             close(name)
@@ -145,26 +182,35 @@ def _read(page: str) -> tuple[list[Element], list[tuple[int, Element, str]]]:
 
 def _open(tag: str, attribute_text: str, parent: Element) -> Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text)}
-    labels = DESCRIBING_CLASS.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    words = set() if parent.in_code or tag in ("html", "body") else set(map(str.lower, NAME_WORD.findall(labels)))
+    words = _name_words(attributes) if attributes and not parent.in_code and tag not in ("html", "body") else set()
     marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
     if parent.in_content or words & ARTICLE_WORDS:
         marks.discard("header")
     is_comment = tag == "article" and parent.in_article
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    is_content = attributes.get("role") in ("article", "main") or attributes.get("itemprop") == "articleBody"
     return Element(
         tag,
         parent,
         attributes.get("class", ""),
-        furniture=bool(marks) or is_comment or hidden,
+        furniture=bool(marks) or is_comment or _is_hidden(attributes),
         in_link=(tag == "a" and "href" in attributes) or (parent.in_link and tag != "p"),
         in_code=parent.in_code or tag in ("pre", "code"),
         in_article=parent.in_article or tag == "article",
-        in_content=parent.in_content or tag in ("article", "main"),
+        in_content=parent.in_content or tag in ("article", "main") or is_content,
         block=tag if tag in BLOCK_TAGS else parent.block,
     )
 
 
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    return set(map(str.lower, NAME_WORD.findall(GENERATED_NAME.sub("", DESCRIBING_CLASS.sub("", names)))))
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    by_style = HIDING_STYLE.search(attributes.get("style", "")) is not None
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
 def _settle_furniture(elements: list[Element]) -> None:
     """Pass the mark down. An element around the title and most of the prose is a wrapper, whatever it is called."""
     root = elements[0]
@@ -176,7 +222,44 @@ def _settle_furniture(elements: list[Element]) -> None:
         element.furniture = element.parent.furniture or (element.furniture and not wrapper)
 
 
-def _settle_regions(elements: list[Element]) -> None:
+def _note_caption(text: str, holder: Element) -> None:
+    """If a line is the caption of furniture, mark the elements that open with it, unless they hold the title."""
+    opened = []
+    while holder.parent and not holder.has_text:
+        holder.has_text = True
+        opened.append(holder)
+        holder = holder.parent
+    if len(text) > MAX_CAPTION_CHARS or not opened or opened[0].block in ITEM_TAGS:
+        return
+    boxes = [element for element in opened if not element.holds_content]
+    if ADVERT_CAPTION.fullmatch(text):
+        boxes = [element for element in boxes if element.prose_chars <= MAX_ADVERT_CHARS]
+    elif not AFTERWORD_CAPTION.fullmatch(text):
+        return
+    elif opened[0].block not in HEADING_TAGS or opened[0].in_link:
+        # Such a line may be a counter above the article, so it speaks only for itself.
+        boxes = [element for element in boxes if element.prose_chars <= MAX_CAPTION_CHARS]
+    elif boxes and boxes[-1].prose_chars <= len(text):
+        boxes[-1].caption_tag = opened[0].block
+    for element in boxes:
+        element.furniture = True
+
+
+def _settle_captions(elements: list[Element]) -> None:
+    """Pass the marks down, and from a heading on to its siblings, up to the next heading of at least its rank."""
+    captions: dict[Element, str] = {}
+    for element in elements[1:]:
+        if element.caption_tag:
+            captions[element.parent] = element.caption_tag
+        elif element.tag in HEADING_TAGS and element.tag <= captions.get(element.parent, ""):
+            del captions[element.parent]
+        captioned = element.parent in captions and not (element.holds_content or element.tag == "main")
+        element.furniture |= element.parent.furniture or captioned
+
+
+def _settle_regions(elements: list[Element], holders: list[Element]) -> None:
+    for holder in holders:
+        holder.lines += 1
     for element in reversed(elements[1:]):
         element.parent.lines += element.lines
     elements[0].region = elements[0]

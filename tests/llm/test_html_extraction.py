@@ -17,6 +17,7 @@ TITLE, PARAGRAPHS = "<h1>A title</h1>", f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}
 BODY = TITLE + PARAGRAPHS
 ARTICLE = f"A title\n{FIRST}\nShort.\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
+REMARKS = f"<p>{OTHER}</p>" * 12
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside>{OTHER}</aside>",
@@ -33,7 +34,17 @@ LAYOUTS = {
     "a header of the post": f'<div class="no-ads"><div class="post-header">{TITLE}</div>{PARAGRAPHS}</div>',
     "an unclosed advert": f"<article>{TITLE}<p class=ad><a href=/>{OTHER}{PARAGRAPHS}</article>",
     "scripts and hidden text": f'<script>a = "</p><p>{OTHER}"</script><!-- <p>{OTHER} -->{BODY}<p hidden>{OTHER}</p>',
+    "text hidden otherwise": f'{BODY}<p aria-hidden="true">{OTHER}</p><p style="Visibility: Hidden">{OTHER}</p>',
+    "generated class names": f'<div>{TITLE}<div class="css-1ad3f">{PARAGRAPHS}</div><p class="ad2">{OTHER}</div>',
+    "captioned comments": f"<main><section>{BODY}</section><section><h2>12 Comments</h2>{REMARKS}</section></main>",
+    "comments without a box": f"<article>{BODY}<h3>Kommentare (12)</h3>{REMARKS}</article>",
+    "a captioned advert": f"<article>{TITLE}<div><small>Advertisement</small><p>Buy it.</div>{PARAGRAPHS}</article>",
+    "a caption over the article": f"<div>{TITLE}</div><div><p>Advertisement</p>{PARAGRAPHS}</div>",
+    "content by role": f'<div role="main"><div>{BODY}</div></div><div>{REMARKS}</div>',
+    "a title apart and comments": f"<div>{TITLE}</div><div>{PARAGRAPHS}</div><div>{f'<p>{OTHER}' * 4}</div>",
 }
+BROKEN_PIECES = ["<", "<a ", "<!--", "<div>", "</div>", '<a b="', "<![x", "&#9", "<script>", "<b>x", "<title"]
+BROKEN_PIECES += ["<div>Comments", "<div><h1>x</h1>y</div>"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -52,12 +63,28 @@ def test_nameless_parts_under_one_title_belong_together():
     assert main_text(page) == f"{ARTICLE}\n{THIRD}\nEnd."
 
 
+@pytest.mark.parametrize("name", ["Owls &amp; where they nest | Site", "Site: Owls & where they nest", "Owls & where"])
+def test_the_heading_that_the_page_is_named_after_leads_the_article(name):
+    boxes = f"<div><h1>Site</h1><p>Birds.</div><div><h2>Owls & where they nest</h2>{PARAGRAPHS}</div><div>{REMARKS}"
+    assert main_text(f"<title>{name}</title>{boxes}") == ARTICLE.replace("A title", "Owls & where they nest")
+
+
+def test_a_long_title_apart_does_not_displace_a_short_article():
+    page = f"<div><h1>{FIRST}</h1></div><div><p>Short.<p>The end.</div>"
+    assert main_text(page) == f"{FIRST}\nShort.\nThe end."
+
+
+def test_a_caption_reaches_to_the_next_heading_of_its_rank():
+    page = f"<article>{BODY}<h2>Related articles</h2><h3>Owls</h3><p>{OTHER}<h2>More</h2><p><b>Comments</b> vary."
+    assert main_text(page) == f"{ARTICLE}\nMore\nComments vary."
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p title="a > b"> caf&eacute; &amp;amp;\n\t<b>bo</b>ld &lt;p&gt; 1 < 2 <a href=x>link</a>&#x1F600;<br>next'
     assert main_text(page) == "café &amp; bold <p> 1 < 2 link\U0001f600\nnext"
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<!--", "<div>", "</div>", '<a b="', "<![x", "&#9", "<script>", "<b>x"])
+@pytest.mark.parametrize("piece", BROKEN_PIECES)
 def test_long_broken_markup_ends_in_time(piece):
     assert isinstance(main_text(piece * 100_000), str)
 
