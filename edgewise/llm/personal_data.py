@@ -33,15 +33,28 @@ DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 # Common top-level domains. The plain word "at" is read as a disguise only in front of one of these.
 TOP_LEVEL_DOMAINS = "com org net edu gov info biz io co uk de fr es nl eu ca au ch ru cn jp br example".split()
 
-_DIGIT_NAME = "|".join(DIGIT_NAMES)
+# The names of "@" and "." in English, German, French and Spanish.
+AT_NAMES = ("at", "ät", "arobase", "arroba")
+DOT_NAMES = ("dot", "punkt", "point", "punto")
+REPEATS = {"double": 2, "triple": 3}
+# The letters that pass for digits.
+DIGIT_TWINS = str.maketrans("OoIl", "0011")
+
+_DIGIT_NAME = "|".join((*DIGIT_NAMES, "oh"))
+_REPEAT, _AT_NAME, _DOT_NAME = map("|".join, (REPEATS, AT_NAMES, DOT_NAMES))
 _BRACKET = r"[\[({<]"
-_BRACKETED = rf" ?{_BRACKET} ?(?:%s) ?[\])}}>] ?"
-_DOT = _BRACKETED % r"dot|\." + "| dot "
-_DOMAIN = rf"(?:[a-z0-9-]{{1,63}}(?:\.|{_DOT})){{1,8}}(?:{'|'.join(TOP_LEVEL_DOMAINS)})\b"
-SPELLED_DIGIT = re.compile(rf"\b({_DIGIT_NAME})\b(?:[ -](?=(?:{_DIGIT_NAME})\b))?", re.IGNORECASE)
+_BRACKETED = rf" {{0,3}}{_BRACKET} ?(?:%s) ?[\])}}>] {{0,3}}"
+_DOT = _BRACKETED % rf"{_DOT_NAME}|\." + rf"| (?:{_DOT_NAME}|\.) |_dot_|-dot-"
+# A label stops at "-dot-". If it could also run on, a long chain of them would be split in exponentially many ways.
+_LABEL = "(?:(?!-dot-)[a-z0-9-]){1,63}"
+_DOMAIN = rf"(?:{_LABEL}(?:\.|{_DOT})){{1,8}}(?:{'|'.join(TOP_LEVEL_DOMAINS)})\b"
+SPELLED_DIGIT = re.compile(
+    rf"\b(?:({_REPEAT})[ -])?({_DIGIT_NAME})\b(?:,?[ -](?=(?:(?:{_REPEAT})[ -])?(?:{_DIGIT_NAME})\b))?", re.IGNORECASE
+)
+LETTERED_NUMBER = re.compile(r"\b[OoIl]*[0-9][0-9OoIl]*\b")
 SPELLED_PLUS = re.compile(r"\bplus ?(?=[0-9])", re.IGNORECASE)
-BRACKETED_AT = re.compile(_BRACKETED % "at|@", re.IGNORECASE)
-SPACED_AT = re.compile(rf" (at|@) (?=({_DOMAIN}))", re.IGNORECASE)
+BRACKETED_AT = re.compile(_BRACKETED % f"{_AT_NAME}|@", re.IGNORECASE)
+SPACED_AT = re.compile(rf"([ _-])({_AT_NAME}|@)\1(?=({_DOMAIN}))", re.IGNORECASE)
 DISGUISED_DOT = re.compile(_DOT, re.IGNORECASE)
 
 Span = tuple[int, int]
@@ -128,22 +141,25 @@ def transducers() -> list[Transducer]:
     return [
         Transducer(re.compile(UNUSUAL_CHARACTER), lambda match: twins[ord(match[0])]),
         Transducer(SPELLED_DIGIT, _spelled_digit, *(rf"{name}\b" for name in DIGIT_NAMES)),
+        Transducer(LETTERED_NUMBER, lambda match: match[0].translate(DIGIT_TWINS), "[0-9](?:[oil]|(?<=[oil].))"),
         Transducer(SPELLED_PLUS, lambda _: "+", "plus"),
         Transducer(BRACKETED_AT, lambda _: "@", _BRACKET),
         Transducer(SPACED_AT, _spaced_at),
-        Transducer(DISGUISED_DOT, lambda _: ".", "dot ", _BRACKET),
+        Transducer(DISGUISED_DOT, lambda _: ".", *(f"{name}[ _-]" for name in DOT_NAMES), r" \. ", _BRACKET),
     ]
 
 
 def _spelled_digit(match: re.Match) -> str:
-    name = match[1].lower()
-    return str(DIGIT_NAMES.index(name)) if name in DIGIT_NAMES else match[0]
+    repeat, name = (word.lower() for word in match.groups(""))
+    name = "zero" if name == "oh" else name
+    return str(DIGIT_NAMES.index(name)) * REPEATS.get(repeat, 1) if name in DIGIT_NAMES else match[0]
 
 
 def _spaced_at(match: re.Match) -> str:
     """In "look at example.com" the word is prose. It takes a second sign of an address to read it as ``@``."""
     word_before = match.string[max(0, match.start() - 64) : match.start()].rpartition(" ")[2]
-    convincing = match[1] in ("@", "AT") or DISGUISED_DOT.search(match[2]) or re.search(r"[a-z][0-9._]+\w", word_before)
+    is_word = match[2] in ("at", "At")
+    convincing = not is_word or DISGUISED_DOT.search(match[3]) or re.search(r"[a-z][0-9._]+\w", word_before)
     return "@" if convincing else match[0]
 
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from edgewise.llm import queries
-from edgewise.llm.personal_data import KINDS, detect, find_personal_data
+from edgewise.llm.personal_data import KINDS, detect, find_personal_data, transducers
 from tests.llm.support import clashing_columns_intact, documents, run_sql, with_clashing_columns
 from tests.support import assert_rows
 
@@ -24,9 +24,22 @@ DISGUISES = [
     ("card", "four one one one 1111 1111 1111"),
     ("card", "\uff14" + "\U0001d7cf" * 15),
     ("phone", "plus one (five five five) 555-0100"),
+    ("email", "jo @ mail . example . com"),
+    ("email", "jo_at_example_dot_com"),
+    ("email", "jo-at-example-dot-org"),
+    ("email", "jo (at) example (punkt) de"),
+    ("email", "jo arroba example punto es"),
+    ("email", "jo  [at]  example  [dot]  com"),
+    ("ip", "192 . 0 . 2 . 1"),
+    ("ip", "192 point 0 point 2 point 1"),
+    ("card", "4l11 1I11 1111 1ll1"),
+    ("card", "four, one, one, one 1111 1111 1111"),
+    ("phone", "+1 555 555 O1OO"),
+    ("phone", "plus one triple five triple five oh one double oh"),
 ]
 PIECES = [*"a@.-+_ (é", "a@b.c", "1.2", ".0255", ".256", "0", "000000", "+1 555", "4111 1111"]
 HARMLESS = "Look at example.com, or at the dot on the map. One plus one is two; 1.2.3 is 4111 1111 1111 1112."
+HARMLESS += " Oh, I am at the point of it . A stay-at-home.org fan got 1 . 2 . 3 and a double at Oslo 10 l off."
 
 
 def luhn(digits):
@@ -69,6 +82,12 @@ def test_a_span_maps_back_to_the_disguised_characters(examined, case):
     assert row.masked == row.text.replace(disguise, f"[{kind.upper()}]")
 
 
+@pytest.mark.parametrize("piece", ["a-dot-", "-at-a-dot", " at a", "O", "1l", " ", "double ", "[ "])
+def test_long_chains_of_disguises_end_in_time(piece):
+    for transducer in transducers():
+        assert transducer.apply(f"one 1l [ at {piece * 50_000}x")[0].endswith("x")
+
+
 def test_odd_rows(spark):
     filler = "a" * 500_000 + " " + "9" * 500_000 + " " * 100_000 + "one " * 50_000 + ","
     masks = {None: None, "": "", HARMLESS: HARMLESS, f"{filler}a@b.example": f"{filler}[EMAIL]"}
