@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 # Anything but ASCII and the accented Latin letters, which are ordinary spelling and so are left alone.
@@ -9,6 +10,11 @@ UNUSUAL_CHARACTER = r"[^\x00-\x7f\xc0-İĲ-ž]"
 # A table for ``str.translate`` that takes the accents off those letters, and keeps the length of a text.
 UNACCENTED = [ord(unicodedata.normalize("NFD", chr(code))[0]) for code in range(ord("ž") + 1)]
 
+# The names of the styled letters that Unicode normalisation leaves as they are.
+STYLED_NAME = re.compile("(?:LATIN LETTER SMALL CAPITAL|NEGATIVE (?:CIRCLED|SQUARED) LATIN CAPITAL LETTER) ([A-Z])")
+# The combining lines and slashes that underline a letter or strike it out.
+STROKES = "\u0332\u0333\u0334\u0335\u0336\u0337\u0338"
+
 # The Cyrillic, Greek and phonetic letters, and the punctuation, that look like each ASCII character.
 LOOKALIKES = {
     "a": "аαɑ",
@@ -58,8 +64,8 @@ LOOKALIKES = {
 class AsciiTwins(dict):
     """A table for ``str.translate`` that learns each character when it first meets it.
 
-    Lookalikes, digits of any script and styled forms (full-width, bold, circled) become ASCII. Invisible characters
-    vanish, and all others stay.
+    Lookalikes, digits of any script and styled forms (full-width, bold, circled, small capitals) become ASCII.
+    Invisible characters and strokes vanish, and all others stay.
     """
 
     def __init__(self) -> None:
@@ -68,8 +74,10 @@ class AsciiTwins(dict):
     def __missing__(self, code: int) -> str:
         character = chr(code)
         unstyled = unicodedata.normalize("NFKC", character)
-        if unicodedata.category(character) == "Cf":
+        if unicodedata.category(character) == "Cf" or character in STROKES:
             self[code] = ""
+        elif styled := STYLED_NAME.fullmatch(unicodedata.name(character, "")):
+            self[code] = styled[1].lower()
         elif character.isdecimal():
             self[code] = str(unicodedata.decimal(character))
         else:

@@ -52,7 +52,7 @@ EXCEPTIONS = (
 )
 
 # The digits and signs that stand in for letters.
-SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
+SUBSTITUTES = str.maketrans("0123456789@$!", "oizeasgtbgasi")
 # A pattern that opens with a single character is searched for much faster than one that opens with a repeat.
 SUBSTITUTE_RUN = re.compile(r"[0-9@$!][0-9@$!]*")
 UNUSUAL_RUN = re.compile(f"{UNUSUAL_CHARACTER}{UNUSUAL_CHARACTER}*")

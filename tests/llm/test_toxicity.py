@@ -23,6 +23,8 @@ MATCHER = TermMatcher([*ENGLISH_INSULTS.weights, "nitw*", "shut up", "bête"], E
         ("stu\u200bpid", {"stupid"}),
         ("ídíót bête", {"idiot", "bête"}),
         ("bete", set()),
+        ("dis9usting and dis6usting", {"disgusting"}),
+        ("\u026a\u1d05\u026a\u1d0f\u1d1b s\u0336c\u0336u\u0336m\u0336 \U0001f175ool", {"idiot", "scum", "fool"}),
         ("1oser c10wn worthle$$ p@th3tic", {"loser", "clown", "worthless", "pathetic"}),
         ("an oxymoron, a closer look, 5 cum 7", set()),
         ("an idiot-proof trash\ncan", set()),
