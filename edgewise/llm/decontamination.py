@@ -10,6 +10,8 @@ measure here is containment: the share of the item's shingles that the document
    screen loses no match, however long the document is.
 4. The candidates are verified on the shingles themselves.
 
+Items with the same words are searched for once, and get their ids back at the end.
+
 Only SQL functions are used. The sketches and the keys of the candidates are broadcast after a check of their size,
 and shuffled beyond it, so that as a rule no text but a candidate's is shuffled.
 """
@@ -48,12 +50,14 @@ def find_leaks(
     if not 0 < percent <= 100 or min(width, min_item_words) < 1:
         raise ValueError("percent must be between 1 and 100, and width and min_item_words positive")
     texts = docs.select(document_key().alias("doc"), "text")
+    wordings = _wordings(benchmark, min_item_words)
 
     def search() -> DataFrame:
-        items, widths = _item_shingles(benchmark, width, min_item_words)
+        items, widths = _item_shingles(wordings, width)
         candidates = materialize(_screen(texts, _sketches(items, percent), widths))
         shared = _count_shared(texts, candidates, items, widths).where(f"100 * shared >= {percent} * size")
-        return shared.selectExpr("doc", "doc.doc_id", "item_id", "shared / size AS containment")
+        named = shared.join(wordings.select("wording", "item_id"), "wording")
+        return named.selectExpr("doc", "doc.doc_id", "item_id", "shared / size AS containment")
 
     return keep_only_result(docs.sparkSession, search)
 
@@ -90,13 +94,19 @@ def _document_shingles(widths: Sequence[int], combine: Callable[..., Column]) ->
     return bind(_plain_words(), lambda bound: F.concat(*(windows(bound, width, combine) for width in widths)))
 
 
-def _item_shingles(benchmark: DataFrame, width: int, min_words: int) -> tuple[DataFrame, list[int]]:
-    """(item, item_id, size, shingles), and the shingle widths in use."""
+def _wordings(benchmark: DataFrame, min_words: int) -> DataFrame:
+    """(item_id, words, wording), where ``wording`` is a digest that items with the same words share."""
     items = benchmark.select("item_id", "text").distinct().select("item_id", _plain_words().alias("words"))
+    return items.where(F.size("words") >= min_words).withColumn("wording", F.sha2(_phrase(F.col("words")), 256))
+
+
+def _item_shingles(wordings: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
+    """(item, wording, size, shingles) once per wording, and the shingle widths in use."""
     shingles = F.when(F.size("words") < width, F.array(_phrase(F.col("words"))))
-    items = items.where(F.size("words") >= min_words).select(
+    items = wordings.select("wording", "words").distinct()
+    items = items.select(
         F.monotonically_increasing_id().alias("item"),
-        "item_id",
+        "wording",
         F.least(F.size("words"), F.lit(width)).alias("width"),
         shingles.otherwise(F.array_distinct(windows(F.col("words"), width, _phrase))).alias("shingles"),
     )
@@ -105,7 +115,7 @@ def _item_shingles(benchmark: DataFrame, width: int, min_words: int) -> tuple[Da
 
 
 def _sketches(items: DataFrame, percent: int) -> DataFrame:
-    """(hash, holders): the items whose sketch has a value, each with the hits that it ``needs``."""
+    """(hash, item, needs): each value of each item's sketch, and how many of them a match has at least."""
     hashes = items.select("item", "size", F.explode("shingles").alias("shingle"))
     hashes = hashes.select("item", "size", F.xxhash64("shingle").alias("hash"))
     templates = hashes.groupBy("hash").count().where(f"count > {TEMPLATE_ITEMS}")
@@ -114,8 +124,8 @@ def _sketches(items: DataFrame, percent: int) -> DataFrame:
 
     class_size = "shiftleft(1L, int(ceil(log2(size))))"
     length = f"least(size, {class_size} * {100 - percent} div 100 + {MIN_SKETCH_HITS})"
-    holder = F.expr(f"struct(item, {length} - size * {100 - percent} div 100 AS needs)")
-    return ranked.where(f"place <= {length}").groupBy("hash").agg(F.collect_list(holder).alias("holders"))
+    needs = f"{length} - size * {100 - percent} div 100 AS needs"
+    return ranked.where(f"place <= {length}").selectExpr("hash", "item", needs)
 
 
 def _screen(texts: DataFrame, sketches: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -125,17 +135,17 @@ def _screen(texts: DataFrame, sketches: DataFrame, widths: Sequence[int]) -> Dat
     # A plain explode would make the optimizer add a test for emptiness, which computes the hashes a second time.
     probes = hashes.select("doc", F.explode_outer("hashes").alias("hash"))
     hits = lookup(probes.where(F.col("hash") <= F.lit(totals["ceiling"])), sketches, "hash", strategy="broadcast")
-    tallies = hits.select("doc", "hash", F.inline("holders")).groupBy("doc", "item", "needs")
-    return tallies.agg(F.count_distinct("hash").alias("hits")).where("hits >= needs").select("doc", "item")
+    tallies = hits.groupBy("doc", "item", "needs").agg(F.count_distinct("hash").alias("hits"))
+    return tallies.where("hits >= needs").select("doc", "item")
 
 
 def _count_shared(texts: DataFrame, candidates: DataFrame, items: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """(doc, item_id, size, shared). A document is read once, however many items it is a candidate for."""
+    """(doc, wording, size, shared). A document is read once, however many items it is a candidate for."""
     asked = lookup(candidates, items, "item")
-    asked = asked.select("doc", "item", "item_id", "size", F.explode("shingles").alias("shingle"))
+    asked = asked.select("doc", "wording", "size", F.explode("shingles").alias("shingle"))
     wanted = materialize(asked.groupBy("doc").agg(F.collect_set("shingle").alias("wanted")))
     present = F.explode(F.array_intersect(_document_shingles(widths, _phrase), "wanted"))
     suspects = _by_key(texts, candidates, "left_semi")
     found = suspects.join(wanted, "doc").select("doc", present.alias("shingle")).distinct()
     shared = asked.join(found, ["doc", "shingle"], "left_semi")
-    return shared.groupBy("doc", "item", "item_id", "size").agg(F.expr("count(*) AS shared"))
+    return shared.groupBy("doc", "wording", "size").agg(F.expr("count(*) AS shared"))

@@ -64,6 +64,14 @@ def test_odd_rows(spark):
     assert clashing_columns_intact(clean)
 
 
+def test_every_copy_of_an_item_is_reported(spark, as_if_large):
+    item = prose(1, 30)
+    copies = [(n, item.upper() + "?" * (n % 7)) for n in range(3000)]
+    items = benchmark(spark, [*copies, (-1, prose(2, 30))])
+    leaks = find_leaks(documents(spark, {1: f"{prose(3, 40)} {item}", 2: prose(4, 40)}), items)
+    assert_rows(leaks.drop("doc"), [(1, n, 1.0) for n in range(3000)])
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert find_leaks(documents(spark, {1: prose(1, 20)}), benchmark(spark, [])).collect() == []
 
