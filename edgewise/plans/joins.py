@@ -41,6 +41,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner, left, left_semi or left_anti.
 
+    Further rows of a key are joined too, but only ``fan_join`` sizes its tasks for them.
+
     In a shuffle the hot keys of ``rows`` are salted. Unless the ``salt`` is known, finding them takes a pass over
     ``rows``, or over ``keys_like``, a cheaper frame with about the same keys.
     """
