@@ -13,7 +13,7 @@ from edgewise.functions.parsing import INFINITY
 from edgewise.operators.edges import adjacency_lists, chain_graph
 from edgewise.operators.pagerank import rank_graph, require_iterations
 from edgewise.plans.frames import union_all
-from edgewise.plans.workspace import materialize
+from edgewise.plans.workspace import checkpoint, materialize
 from edgewise.sources import attempts, files, lines, readers, writers
 from edgewise.sources.quarantine import QUARANTINE, STRICT, BadLines
 
@@ -55,7 +55,7 @@ def rank_adjacency_files(
     pages, pending_share = _starting_point(spark, stored[-1] if stored else source, bad_lines)
     edges = pages.selectExpr("id AS src", "explode(links) AS dst")
     with rank_graph(edges, pages, distinct=False) as graph:
-        link_lists = pages.select("id", "links").repartition("id").checkpoint()
+        link_lists = checkpoint(pages.select("id", "links").repartition("id"))
         state = graph.start_deferred(pages, pending_share)
         for iteration in range(len(stored) + 1, iterations + 1):
             state = graph.advance_deferred(state)

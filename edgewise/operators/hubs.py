@@ -9,7 +9,7 @@ from edgewise.operators.degrees import degrees
 from edgewise.operators.edges import reverse_edges
 from edgewise.operators.pagerank import require_iterations
 from edgewise.operators.resident import ResidentEdges, resident_edges
-from edgewise.plans.workspace import checkpoint_with_totals
+from edgewise.plans.workspace import checkpoint, checkpoint_with_totals
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10, vertices: DataFrame | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10, vertices: DataF
     require_iterations(iterations, at_least=1)
     edges = edges.select("src", "dst")
     with resident_edges(edges) as forward, resident_edges(reverse_edges(edges)) as backward:
-        everyone = degrees(forward.edges, vertices).select("id").checkpoint()
+        everyone = checkpoint(degrees(forward.edges, vertices).select("id"))
         hubs = everyone.withColumn("score", F.lit(1.0))
         for _ in range(iterations):
             authorities = _received(forward, hubs)

@@ -100,12 +100,20 @@ def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFra
     return materialize(frame), observation.get
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """A reliable checkpoint whose files go when the application ends, also where Spark's cleaner is turned off."""
+    shared_folder(frame.sparkSession)
+    stored = frame.checkpoint()
+    written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    files.remove_on_exit(frame.sparkSession, written.get())
+    return stored
+
+
 def checkpoint_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize_with_totals``, but a reliable checkpoint, which remembers its partitioning.
 
     It also inherits the planner's size estimate, and a join multiplies estimates. A loop that joins its state to
     itself must use ``materialize``, or the digits of that number double in every step.
     """
-    shared_folder(frame.sparkSession)
     frame, observation = observed(frame, **totals)
-    return frame.checkpoint(), observation.get
+    return checkpoint(frame), observation.get

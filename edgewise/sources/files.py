@@ -97,6 +97,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def remove_on_exit(spark: SparkSession, own_path: str) -> None:
+    """Have a folder that this process has just written removed when the application ends."""
+    system, location = _locate(spark, own_path)
+    system.deleteOnExit(location)
+
+
 class OwnedFolder:
     """A folder that this process created, and is therefore free to remove."""
 

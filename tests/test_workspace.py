@@ -1,3 +1,6 @@
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,6 +17,21 @@ from edgewise.plans.workspace import (
 )
 from edgewise.sources.files import OwnedFolder
 
+APPLICATION_WITHOUT_CLEANER = """
+import sys
+from pyspark.sql import SparkSession
+from edgewise.plans.workspace import checkpoint, materialize
+
+settings = {"spark.checkpoint.dir": sys.argv[1], "spark.ui.enabled": "false"}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+callers_own = spark.range(3).checkpoint()
+assert checkpoint(materialize(spark.range(5))).count() == 5
+spark.stop()
+jvm = spark.sparkContext._gateway.proc
+jvm.stdin.close()
+jvm.wait()
+"""
+
 
 def session_without_a_folder(master):
     chosen = []
@@ -51,6 +69,12 @@ def test_a_scope_clears_only_its_own_tables(spark):
         inside.collect()
 
 
+def test_an_application_leaves_only_the_checkpoints_that_its_caller_made(tmp_path):
+    command = [sys.executable, "-c", APPLICATION_WITHOUT_CLEANER, str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    assert len(list(tmp_path.rglob("rdd-*"))) == 1 and not list(tmp_path.glob("edgewise-*"))
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnedFolder(spark, str(tmp_path))
