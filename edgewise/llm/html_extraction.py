@@ -3,19 +3,21 @@
 Once the markup is stripped, a page is a column of lines, with blank ones where one region of the layout ends and the
 next begins. The text lengths are summed over a sliding window of lines. The sum surges where prose begins, and dives
 to zero at the end of a region or in a list of links. The article lies between the surge and the dive that enclose
-the most text; where something interrupts it, it goes on to the last dive of the same region. No row is shuffled.
+the most text; where something interrupts it, it goes on to the last dive of the same region or of that region's
+sections. No row is shuffled.
 """
 
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.markup import Element, Line, page_title, text_lines
+from edgewise.llm.markup import HEADING_TAGS, Element, Line, page_title, text_lines
 from edgewise.llm.per_text import map_texts
 
 # A line with more of its text in links than this is navigation, and adds nothing to a window.
@@ -26,6 +28,10 @@ LANDMARK_BONUS = 4
 # A heading that has fewer words in common with the name of the page may be just the name of the site.
 MIN_HEADLINE_WORDS = 3
 SENTENCE_ENDS = tuple(".!?…。")
+# Classes that pages give to the box of an article.
+CONTENT_CLASS = re.compile(r"(?<![a-z])(?:article|post|entry|story|content)(?![a-z])")
+# The title, a byline and a lead: with no more lines than these, the body of the article is still to come.
+MAX_OPENING_LINES = 3
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -60,21 +66,61 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
         return any(at in title_marks for at in hill)
 
     def prominence(hill: range) -> int:
-        landmarks = headed.get(hill, 0) + column[hill.start].region.in_content
+        around = column[hill.start].region
+        landmarks = headed.get(hill, 0) + (around.in_content or (not title_marks and _named_as_content(around)))
         return sum(lengths[at] for at in hill if hill in headed or at not in title_marks) * LANDMARK_BONUS**landmarks
 
     peak = max(hills, key=prominence)
     region = column[peak.start].region
-    titles = [column[at] for at in title_marks if at < peak.stop][-1:]
+    title_places = [at for at in title_marks if at < peak.stop][-1:]
+    titles = [column[at] for at in title_places]
     if region.tag == "article":
         ends = [at for at, line in enumerate(column) if line and line.region is region]
     else:
         surges = [hill for hill in hills if hill is peak or has_title(hill) or max(sums[at] for at in hill) >= surge]
-        ends = [at for hill in surges if _continues(column[hill.start].region, region, titles) for at in hill]
+        parts = [hill for hill in surges if _continues(column[hill.start].region, region, titles)]
+        story = [hill for at in title_places for hill in _under_title(column, hills, at)]
+        ends = _without_margins(column, parts + story if peak in story else parts, region)
     above = [line for line in column[: ends[0]] if line][-window:]
     is_headline = 2 in title_marks.values()
     detached_title = [title for title in titles if title in above and (is_headline or not title.link_chars)]
-    return "\n".join(line.text for line in (*detached_title, *column[ends[0] : ends[-1] + 1]) if line)
+    body = [line for line in column[ends[0] : ends[-1] + 1] if line and (line in titles or not _is_link_box(line))]
+    return "\n".join(line.text for line in (*detached_title, *body))
+
+
+def _under_title(column: Sequence[Line | None], hills: Sequence[range], title_at: int) -> list[range]:
+    """The hills from a title on that lie in its region, or in the sections and the body nested in that region."""
+    home = column[title_at].region
+    own_lines = sum(line.region is home and not line.boxed for line in column[title_at:] if line)
+    lacks_body = own_lines <= MAX_OPENING_LINES and not home.is_whole_page
+    regions, story = {home}, []
+    for hill in (hill for hill in hills if hill.stop > title_at):
+        first = column[hill.start]
+        part = first.region
+        is_section = part.tag == "section" and first.tag in HEADING_TAGS
+        is_body = first.tag in ("p", "h2") and (_named_as_content(part) or (lacks_body and len(regions) == 1))
+        if part.parent and part.parent.region in regions and (is_section or is_body):
+            regions.add(part)
+        if title_at in hill or (part in regions and part is not home):
+            story.append(hill)
+    return story
+
+
+def _without_margins(column: Sequence[Line | None], parts: Sequence[range], region: Element) -> list[int]:
+    """The places of an article. Where its paragraphs lie loose on the page, the boxes around them are not its own."""
+    places = sorted({at for hill in parts for at in hill if column[at]})
+    loose = [at for at in places if not column[at].boxed]
+    paragraphs = sum(column[at].tag == "p" for at in loose)
+    return loose if region.is_whole_page and paragraphs > len(places) - len(loose) else places
+
+
+def _named_as_content(region: Element) -> bool:
+    return CONTENT_CLASS.search(region.names) is not None
+
+
+def _is_link_box(line: Line) -> bool:
+    """A box with just a line of links is a teaser or a row of buttons, also in the middle of an article."""
+    return line.boxed and not _prose_length(line)
 
 
 def _title_marks(column: Sequence[Line | None], name: str) -> dict[int, int]:

@@ -51,8 +51,8 @@ AFTERWORD_CAPTION = re.compile(
     re.IGNORECASE,
 )
 MAX_CAPTION_CHARS = 40
-# A box that opens with an advert's caption and has more prose than this holds the article as well.
-MAX_ADVERT_CHARS = 300
+# A box that opens with an advert's caption, or with a title, and has more prose than this holds the article as well.
+MAX_BLURB_CHARS = 300
 
 # A comment, a declaration, or a tag with its slash, name and attributes. Each may run to the end of the page.
 TOKEN = re.compile(
@@ -76,6 +76,7 @@ class Element:
     """One element, with the tag of the nearest ``block`` and totals over everything inside it.
 
     An element that is just the caption of its later siblings has the tag of that caption as ``caption_tag``.
+    ``free_chars`` is the prose outside any furniture within it, and ``box`` is the nearest layout element.
     """
 
     tag: str
@@ -88,21 +89,25 @@ class Element:
     in_content: bool = False
     block: str = ""
     prose_chars: int = 0
+    free_chars: int = 0
     holds_content: bool = False
+    is_whole_page: bool = False
     has_text: bool = False
     caption_tag: str = ""
     lines: int = 0
+    box: Element | None = None
     region: Element | None = None
 
 
 @dataclass(frozen=True)
 class Line:
-    """The text of a block, how much of it is links, its tag, and the region that it stands in."""
+    """The text of a block, how much of it is links, its tag, its region, and whether it has a box to itself."""
 
     text: str
     link_chars: int
     tag: str
     region: Element
+    boxed: bool
 
 
 def text_lines(page: str) -> list[Line]:
@@ -124,7 +129,7 @@ def text_lines(page: str) -> list[Line]:
     _settle_captions(elements)
     blocks = [(text, link_chars, holder) for text, link_chars, holder in blocks if not holder.furniture]
     _settle_regions(elements, [holder for *_, holder in blocks])
-    return [Line(text, link_chars, holder.block, holder.region) for text, link_chars, holder in blocks]
+    return [Line(text, links, holder.block, holder.region, holder.box.lines == 1) for text, links, holder in blocks]
 
 
 def page_title(page: str) -> str:
@@ -169,6 +174,7 @@ def _read(page: str) -> tuple[list[Element], list[tuple[int, Element, str]]]:
         if not tag and content:
             fragments.append((block, current, _decoded(content)))
             current.prose_chars += 0 if current.in_link else len(content.strip())
+            current.free_chars = current.prose_chars
         elif tag != name:
             close(name)
         elif tag and tag not in VOID_TAGS and not (tag == "svg" and content.endswith("/")):
@@ -216,9 +222,12 @@ def _settle_furniture(elements: list[Element]) -> None:
     root = elements[0]
     for element in reversed(elements[1:]):
         element.parent.prose_chars += element.prose_chars
+        element.parent.free_chars += element.free_chars if element.holds_content or not element.furniture else 0
         element.parent.holds_content |= element.holds_content or element.tag in ("h1", "main")
+    most_free = max(root.free_chars / 2, MAX_BLURB_CHARS)
     for element in elements[1:]:
-        wrapper = element.holds_content and 2 * element.prose_chars > root.prose_chars
+        has_most = 2 * element.prose_chars > root.prose_chars or element.free_chars > most_free
+        wrapper = element.holds_content and has_most
         element.furniture = element.parent.furniture or (element.furniture and not wrapper)
 
 
@@ -233,7 +242,7 @@ def _note_caption(text: str, holder: Element) -> None:
         return
     boxes = [element for element in opened if not element.holds_content]
     if ADVERT_CAPTION.fullmatch(text):
-        boxes = [element for element in boxes if element.prose_chars <= MAX_ADVERT_CHARS]
+        boxes = [element for element in boxes if element.prose_chars <= MAX_BLURB_CHARS]
     elif not AFTERWORD_CAPTION.fullmatch(text):
         return
     elif opened[0].block not in HEADING_TAGS or opened[0].in_link:
@@ -262,8 +271,11 @@ def _settle_regions(elements: list[Element], holders: list[Element]) -> None:
         holder.lines += 1
     for element in reversed(elements[1:]):
         element.parent.lines += element.lines
-    elements[0].region = elements[0]
+    root = elements[0]
+    root.region, root.box, root.is_whole_page = root, root, True
     for element in elements[1:]:
+        element.box = element if element.tag in LAYOUT_TAGS else element.parent.box
+        element.is_whole_page = element.prose_chars == root.prose_chars and not element.in_content
         around = element.parent.region
         own = element.tag == "article" or (element.tag in LAYOUT_TAGS and element.lines > 1)
         element.region = element if own and around.tag != "article" else around

@@ -42,6 +42,12 @@ LAYOUTS = {
     "a caption over the article": f"<div>{TITLE}</div><div><p>Advertisement</p>{PARAGRAPHS}</div>",
     "content by role": f'<div role="main"><div>{BODY}</div></div><div>{REMARKS}</div>',
     "a title apart and comments": f"<div>{TITLE}</div><div>{PARAGRAPHS}</div><div>{f'<p>{OTHER}' * 4}</div>",
+    "a lead over the body": f"<div>{TITLE}<p>{FIRST}<div><p>Short.<p>{SECOND}</div><div><p>{OTHER}<p>Hi</div></div>c",
+    "a named body": f'{TITLE}<p>{FIRST}<div class="entry-text"><p>Short.<p>{SECOND}</div><div><p>{OTHER}<p>(c)</div>',
+    "nameless comments inside": f"<div>{BODY}<div><p>{OTHER}<p>{THIRD}</div></div>(c)",
+    "boxes around loose text": f"<div>{OTHER}</div>{BODY}<div><h3>Also</h3><p>{THIRD}</div><div><p>{OTHER}</div>",
+    "boxes of links inside": f"<article>{TITLE}<div><a href=/>{OTHER}</a></div>{PARAGRAPHS}<div><a href=/>Mail</a>",
+    "a wrapper and long comments": f'<div class="sidebar-right">{BODY}</div><div id="comments">{REMARKS}</div>',
 }
 BROKEN_PIECES = ["<", "<a ", "<!--", "<div>", "</div>", '<a b="', "<![x", "&#9", "<script>", "<b>x", "<title"]
 BROKEN_PIECES += ["<div>Comments", "<div><h1>x</h1>y</div>"]
@@ -58,6 +64,18 @@ def test_an_article_goes_on_after_an_interruption():
     assert main_text(page) == f"{ARTICLE}\nQuoted.\nAnd more.\n{THIRD}\n{OTHER}\nEnd."
 
 
+@pytest.mark.parametrize("length", [1, 30])
+def test_a_lead_and_the_sections_after_it_belong_together(length):
+    sections = f"<section><h2>One</h2>{f'<p>{SECOND}' * length}<section><h3>Two</h3><p>End.</section></section>"
+    page = f"<main>{TITLE}<p>{FIRST}</p>{sections}</main><div><p>{OTHER}<p>(c) me</div>"
+    assert main_text(page).split("\n") == ["A title", FIRST, "One", *[SECOND] * length, "Two", "End."]
+
+
+def test_without_a_title_the_class_of_a_box_marks_the_article():
+    page = f'<div class="content">{PARAGRAPHS}</div><div>{f"<p>{OTHER}" * 4}</div>'
+    assert main_text(page) == ARTICLE.removeprefix("A title\n")
+
+
 def test_nameless_parts_under_one_title_belong_together():
     page = f"<div>{TITLE}<div>{PARAGRAPHS}</div><div><p>{THIRD}<p>End.</div></div><div><p>{OTHER}<p>(c) me</div>"
     assert main_text(page) == f"{ARTICLE}\n{THIRD}\nEnd."
