@@ -28,6 +28,12 @@ AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# A card number as it is printed: in one piece, or with an issuer's first digit in groups of 4-4-4-4 or 4-6-5.
+PRINTED_CARD = re.compile(
+    r"(?<![0-9-])(?=([0-9]{13,19}|[3-6][0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))(?![0-9-]))"
+)
+# The longest phone number that a run of digits opens with and that a space ends.
+LEADING_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,3}[0-9]){8,14}(?=[).]{0,2} )")
 
 DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 # Common top-level domains. The plain word "at" is read as a disguise only in front of one of these.
@@ -66,7 +72,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with the ``spans`` of personal data, and the text ``masked`` by tags such as ``[EMAIL]``.
 
     A span has a kind, a start and an exclusive end in code points of the text as given, and says whether it was
-    ``disguised``. Spans are ordered by start and then as in ``KINDS``. They may overlap, and are then masked as one.
+    ``disguised``, by its spelling or by a number right beside it. Spans are ordered by start and then as in ``KINDS``.
+    They may overlap, and are then masked as one.
 
     Every input row gives one row, also with a null or repeated id. A null or empty text has no spans and is masked
     to itself. Columns named like the two new ones are replaced, and an empty table gives an empty result.
@@ -108,6 +115,17 @@ def detect(text: str) -> list[list[Span]]:
     return [list(_emails(text)), *checked]
 
 
+def _run_together(text: str) -> Iterator[tuple[int, Span]]:
+    """(kind, span) of the cards and phone numbers that fail their check because another number adjoins them."""
+    for run in CARD.finditer(text):
+        if " " in run[0] and not _is_card(run[0]):
+            cards = PRINTED_CARD.finditer(text, *run.span())
+            yield from ((KINDS.index("card"), card.span(1)) for card in cards if _is_card(card[1]))
+    for run in PHONE.finditer(text):
+        if not _is_phone(run[0]) and (phone := LEADING_PHONE.match(text, *run.span())):
+            yield KINDS.index("phone"), phone.span()
+
+
 class Transducer:
     """Replaces every match of a pattern, and records the edits that move offsets.
 
@@ -194,10 +212,11 @@ def _examine(chain: Iterable[Transducer], text: str) -> tuple[list[tuple], str |
         history.append(edits)
     plain = detect(text)
     found = {(start, kind, end, False) for kind, spans in enumerate(plain) for start, end in spans}
+    revealed = list(_run_together(normalised))
     if normalised != text:
-        for kind, spans in enumerate(detect(normalised)):
-            traced = (_trace_back(span, history) for span in spans)
-            found.update((span[0], kind, span[1], True) for span in traced if not _covered(span, plain[kind]))
+        revealed += [(kind, span) for kind, spans in enumerate(detect(normalised)) for span in spans]
+    traced = ((kind, _trace_back(span, history)) for kind, span in revealed)
+    found.update((span[0], kind, span[1], True) for kind, span in traced if not _covered(span, plain[kind]))
     ordered = [(KINDS[kind], start, end, disguised) for start, kind, end, disguised in sorted(found)]
     return ordered, _mask(text, ordered) if ordered else None
 

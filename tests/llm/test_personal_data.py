@@ -82,6 +82,21 @@ def test_a_span_maps_back_to_the_disguised_characters(examined, case):
     assert row.masked == row.text.replace(disguise, f"[{kind.upper()}]")
 
 
+def test_numbers_side_by_side_do_not_hide_each_other(spark):
+    masks = {
+        "+1 (555) 555-0100 192.0.2.100 now": "[PHONE] [IP] now",
+        "+1 555 555 0100. 4111111111111112": "[PHONE]. 4111111111111112",
+        "4111111111111111 5555555555554444": "[CARD] [CARD]",
+        "order 77 4111 1111 1111 1111 12 2031": "order 77 [CARD] 12 2031",
+        "3782-822463-10005 198.51.100.1": "[CARD] [IP]",
+        "four one one one 1111 1111 1111 123": "[CARD] 123",
+    }
+    masks |= {text: text for text in (" ".join(map(str, range(1900, 2100))), "+12345678901234567890")}
+    found = find_personal_data(documents(spark, enumerate(masks))).collect()
+    assert {row.text: row.masked for row in found} == masks
+    assert all(span.disguised == (span.kind != "ip") for row in found for span in row.spans)
+
+
 @pytest.mark.parametrize("piece", ["a-dot-", "-at-a-dot", " at a", "O", "1l", " ", "double ", "[ "])
 def test_long_chains_of_disguises_end_in_time(piece):
     for transducer in transducers():
@@ -98,12 +113,21 @@ def test_odd_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
 
-def test_the_sample_has_its_plain_identifiers_and_no_others(spark, sample):
+def test_the_sample_has_its_plain_and_adjoining_identifiers_and_no_others(spark, sample):
+    def listed(spans):
+        return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
+
     def expected(doc_id, text):
         spans = plain_spans(text)
-        ordered = sorted((start, kind, end) for kind, found in enumerate(spans) for start, end in found)
-        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in ordered)
-        return doc_id, *map(len, spans), hashlib.sha256(listed.encode()).hexdigest(), listed, 0
+        plain = [(start, kind, end) for kind, found in enumerate(spans) for start, end in found]
+        adjoining = [
+            (match.start(), kind, match.end())
+            for kind, pattern, valid in [(2, r"\b\d{16}\b", luhn), (3, r"\+1 \(\d{3}\) \d{3}-\d{4}", bool)]
+            for match in re.finditer(pattern, text)
+            if valid(match[0]) and not any(start <= match.start() < end for start, end in spans[kind])
+        ]
+        digest = hashlib.sha256(listed(plain).encode()).hexdigest()
+        return doc_id, *map(len, spans), digest, listed(plain + adjoining), len(adjoining)
 
     texts = run_sql(sample, "SELECT doc_id, text FROM documents")
     assert_rows(queries.personal_data(spark, sample), [expected(*row) for row in texts])
