@@ -5,8 +5,8 @@ schedule decides how many words the source supplies in all; its running integral
 each moment. The documents of a source queue in a seeded random order, as often as needed, and each is placed where
 the demand reaches its middle word. Sorting by position then interleaves the sources in the scheduled proportions.
 
-A queue of n documents is summed in about sqrt(n) buckets, so the largest source is spread like any other. Only one
-row per source is ever collected.
+A queue of n documents is summed in about sqrt(n) buckets, so the largest source is spread like any other, and a bucket
+that repeated rows crowd is cut into parts. Only one row per source is ever collected.
 """
 
 from __future__ import annotations
@@ -20,10 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.llm.text import WORD, bind, count_matches
-from edgewise.plans.frames import small_frame
-from edgewise.plans.workspace import materialize
+from edgewise.plans.frames import numbered, small_frame
+from edgewise.plans.joins import lookup
+from edgewise.plans.sizing import min_task_rows
+from edgewise.plans.workspace import materialize, materialize_with_totals
 
 MAX_SOURCES = 100_000
+# A bucket is crowded if it has this many times its even share of rows, and more than are worth a task.
+CROWDING = 4
+BUCKET = ["queue", "bucket"]
+PART = [*BUCKET, "part"]
 PLAN_COLUMNS = ("size", "source_size", "target", "taken", "positions")
 PIECES = "array<struct<start: double, demand: double, rate: double, slope: double>>"
 
@@ -89,8 +95,8 @@ def plan_mix(
     # Under these names the columns cannot clash, and those that the caller leaves out are not shuffled.
     carried = [f"carried_{place}" for place in range(len(docs.columns))]
     sources, queued = _queue(docs, carried, seed)
-    buckets = materialize(queued.groupBy("queue", "bucket").agg(F.sum("size").alias("words")))
-    words_in = dict(buckets.groupBy("queue").agg(F.sum("words")).collect())
+    queued, parts = _in_parts(queued)
+    words_in = dict(parts.groupBy("queue").agg(F.sum("words")).collect())
     sizes, schedules = [words_in[queue] for queue in range(len(sources))], scheduler(sources)
     weights = [schedule.integral for schedule in schedules]
     targets = capped_shares(budget * sum(sizes), weights, [max_epochs * size for size in sizes])
@@ -103,7 +109,7 @@ def plan_mix(
 
     middles = F.expr(f"transform(sequence(0, {max_epochs - 1}), epoch -> epoch * source_size + ahead + size / 2)")
     used = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle <= F.col("target")))
-    placed = _with_words_ahead(queued, buckets).join(F.broadcast(demands), "queue")
+    placed = _with_words_ahead(queued, parts).join(F.broadcast(demands), "queue")
     placed = placed.withColumn("positions", F.transform(used, lambda middle: _moment_of(middle, F.col("pieces"))))
     placed = placed.withColumn("taken", F.col("size") * F.size("positions"))
     return placed.select(*carried, *PLAN_COLUMNS).toDF(*docs.columns, *PLAN_COLUMNS)
@@ -116,7 +122,7 @@ def training_order(plan: DataFrame) -> DataFrame:
 
 
 def _queue(docs: DataFrame, carried: Sequence[str], seed: int) -> tuple[list[str | None], DataFrame]:
-    """The sources in order, and the ``carried`` columns with bucket, draw, size and their source's place, queue."""
+    """The sources in order, and the ``carried`` columns with draw, size, their source's queue and a bucket of it."""
     counts = dict(docs.groupBy("source").count().limit(MAX_SOURCES + 1).collect())
     if len(counts) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; group them before giving each a schedule")
@@ -128,16 +134,39 @@ def _queue(docs: DataFrame, carried: Sequence[str], seed: int) -> tuple[list[str
     )
     drawn = docs.select("*", "source", count_matches("text", WORD), F.xxhash64(F.lit(seed), "doc_id", "text"))
     queued = drawn.toDF(*carried, "origin", "size", "draw").join(F.broadcast(queues), F.expr("origin <=> source"))
-    return sources, queued.select("queue", F.pmod("draw", "buckets").alias("bucket"), "draw", "size", *carried)
+    return sources, queued.withColumn("bucket", F.pmod("draw", "buckets")).drop("origin", "source")
 
 
-def _with_words_ahead(queued: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Add ``ahead``, the words of the same source that come first: in earlier buckets, and earlier in this one."""
+def _in_parts(queued: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``queued`` with each row's ``part`` of its bucket, and the ``words`` in every part.
+
+    Repeated rows have one draw, and so can crowd a bucket. Only such a bucket has several parts, cut from its rows
+    in their sorted order, which changes no result.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        crowded = F.expr(f"count(*) > greatest({CROWDING}L * max(buckets), {part_rows}) AS crowded")
+        return rows.groupBy(*PART).agg(F.sum("size").alias("words"), crowded)
+
+    part_rows, whole = min_task_rows(queued.sparkSession), queued.selectExpr("*", "0L AS part")
+    sums, totals = materialize_with_totals(summed(whole), crowded=F.count_if("crowded"))
+    if not totals["crowded"]:
+        return whole, sums
+    keys = materialize(sums.where("crowded").select(*BUCKET))
+    crowd, rest = (lookup(whole, keys, BUCKET, how, strategy="broadcast") for how in ("left_semi", "left_anti"))
+    # The ids that break ties are stored before the sort, so that a repeated task sees the same ones.
+    crowd = numbered(materialize(crowd.withColumn("tie", F.monotonically_increasing_id())), *BUCKET, "draw", "tie")
+    crowd = crowd.withColumn("part", F.expr(f"place div greatest(buckets, {part_rows})")).drop("tie", "place")
+    return rest.unionByName(crowd), materialize(sums.where("NOT crowded").unionByName(summed(crowd)))
+
+
+def _with_words_ahead(queued: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add ``ahead``, the words of the same source that come first: in earlier parts, and earlier in this one."""
     before = (Window.unboundedPreceding, -1)
-    earlier_buckets = F.sum("words").over(Window.partitionBy("queue").orderBy("bucket").rowsBetween(*before))
-    earlier_rows = F.sum("size").over(Window.partitionBy("queue", "bucket").orderBy("draw").rowsBetween(*before))
-    starts = buckets.select("queue", "bucket", F.zeroifnull(earlier_buckets).alias("start"))
-    return queued.join(starts, ["queue", "bucket"]).withColumn("ahead", F.col("start") + F.zeroifnull(earlier_rows))
+    earlier_parts = F.sum("words").over(Window.partitionBy("queue").orderBy("bucket", "part").rowsBetween(*before))
+    earlier_rows = F.sum("size").over(Window.partitionBy(*PART).orderBy("draw").rowsBetween(*before))
+    starts = parts.select(*PART, F.zeroifnull(earlier_parts).alias("start"))
+    return queued.join(starts, PART).withColumn("ahead", F.col("start") + F.zeroifnull(earlier_rows))
 
 
 def _moment_of(demand: Column, pieces: Column) -> Column:

@@ -1,11 +1,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgewise.llm import queries
 from edgewise.llm.curriculum import PLAN_COLUMNS, Schedule, capped_shares, in_turn, plan_mix, training_order
+from edgewise.plans.sizing import session_settings
 from tests.llm.support import clashing_columns_intact, documents, run_sql, with_clashing_columns
-from tests.support import assert_rows, rows_of
+from tests.support import AS_IF_LARGE, assert_rows, rows_of
 
 
 def reshared(sizes, weights):
@@ -58,6 +60,17 @@ def test_every_part_of_training_has_the_scheduled_proportions(spark, as_if_large
     assert rows_of(again.select("position", "source", "doc_id")) == mix
 
 
+def test_a_row_that_fills_half_the_table_is_spread_and_placed_the_same(spark):
+    docs = documents(spark, [(n, "word " * (n % 7), "ab"[n % 2]) for n in range(600)] + [(None, "the same", "a")] * 600)
+    expected = rows_of(training_order(plan_mix(docs, queries.CURRICULUM)))
+    many_tasks = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with session_settings(spark, AS_IF_LARGE | many_tasks):
+        plan = plan_mix(docs, queries.CURRICULUM)
+        assert rows_of(training_order(plan)) == expected
+        per_task = Counter(task for task, _ in rows_of(plan.select(F.spark_partition_id(), "taken")))
+    assert max(per_task.values()) < 200
+
+
 def test_odd_rows(spark):
     rows = [(n, "word " * (n % 17), "hot") for n in range(300)] + [(1, "same row", "Z")] * 40
     rows += [(None, "a b c", None), (None, None, None), (2, "", "empty")]
