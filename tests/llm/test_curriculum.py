@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from edgewise.llm import queries
 from edgewise.llm.curriculum import PLAN_COLUMNS, Schedule, capped_shares, in_turn, plan_mix, training_order
 from edgewise.plans.sizing import session_settings
 from tests.llm.support import clashing_columns_intact, documents, run_sql, with_clashing_columns
-from tests.support import AS_IF_LARGE, assert_rows, rows_of
+from tests.support import AS_IF_LARGE, assert_rows, physical_plan, rows_of
 
 
 def reshared(sizes, weights):
@@ -71,6 +72,12 @@ def test_a_row_that_fills_half_the_table_is_spread_and_placed_the_same(spark):
     assert max(per_task.values()) < 200
 
 
+def test_planning_shuffles_the_documents_once(spark, as_if_large):
+    plan = physical_plan(plan_mix(documents(spark, [(n, "some words") for n in range(50)]), queries.CURRICULUM))
+    # The two others move only the sums of the buckets.
+    assert len(re.findall("Exchange hashpartitioning", plan)) == 3
+
+
 def test_odd_rows(spark):
     rows = [(n, "word " * (n % 17), "hot") for n in range(300)] + [(1, "same row", "Z")] * 40
     rows += [(None, "a b c", None), (None, None, None), (2, "", "empty")]
