@@ -6,7 +6,7 @@ import pytest
 
 from edgewise.jobs.answers import grade_new_answers
 from edgewise.learning.trees import NoExamplesError
-from edgewise.operators.pagerank import deferred_pagerank
+from edgewise.operators.pagerank import DANGLING_UNITS, deferred_pagerank
 from edgewise.plans.frames import small_frame
 from edgewise.queries.catalog import QUERIES, sql_of
 from edgewise.sources import readers, writers
@@ -44,6 +44,18 @@ def test_dangling_rank_beyond_a_bigint_of_units_is_handed_back(spark):
     assert_rows(scores, [(1, 0.15), (2, 0.15 + 0.85 * (0.15 + 0.85 * 4e14 / 2))])
 
 
+def test_a_hub_that_gathers_huge_scores_from_many_lines_is_not_clipped(spark, tmp_path):
+    leaves, start = 200_000, 9e8
+    lines = [(n, "a.txt", f"p{n} 9.0E8 hub") for n in range(leaves)]
+    folder, name = write_tables(tmp_path, {"page_lines": lines}), "pagerank_adjacency_files_job"
+    assert 0.85 * leaves * start * DANGLING_UNITS > 2**63
+    ranked = QUERIES[name](spark, folder)
+    watched = ("hub", "p0")
+    expected = [row for row in run_sql(folder, sql_of(name))[1] if row[0] in watched]
+    assert len(expected) == 2
+    assert_rows(ranked.where(ranked[0].isin(*watched)), expected)
+
+
 @pytest.fixture
 def nothing_graded(tmp_path):
     return write_tables(tmp_path, {"answers": [(1, None, 1, 2, 3, 4, 5)] * 2})
