@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from edgewise.llm.homoglyphs import UNACCENTED, UNUSUAL_CHARACTER, AsciiTwins
 from edgewise.llm.per_text import map_texts
 from edgewise.llm.training import Calibration, labelled_sample, population_weights
-from edgewise.plans.workspace import scratch_scope
+from edgewise.plans.frames import small_frame
+from edgewise.plans.workspace import materialize, scratch_scope
 
 # Words that are nearly always insults, words that often are, and phrases in which they are harmless.
 STRONG_INSULTS = "idiot idiots moron morons imbecile cretin scum scumbag asshole bastard bitch dumbass dimwit".split()
@@ -172,38 +173,49 @@ def _spellings(term: str) -> set[str]:
     return {term, term.replace("l", "i"), *single}
 
 
+def _plain_form(term: str) -> str:
+    """What a term has in common with every spelling that it matches."""
+    return term.translate(UNACCENTED).replace("l", "i")
+
+
 def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     start: Lexicon = ENGLISH_INSULTS,
     per_class: int = 5_000,
-    max_candidates: int = 2_000,
+    terms_per_batch: int = 2_000,
 ) -> Lexicon:
     """Reweigh and extend a lexicon from ``labels`` (doc_id, label), where 1 is toxic.
 
-    It is fitted on a sample of at most ``per_class`` documents of each label, in which the ``max_candidates`` most
-    telling terms are counted. Without examples of both labels, ``start`` is returned as it is.
+    It is fitted on a sample of at most ``per_class`` distinct texts of each label. Every term with enough support and
+    lift in it is considered, best first; ``terms_per_batch`` bounds only how many are counted at a time. Without
+    examples of both labels, ``start`` is returned as it is.
     """
+    if terms_per_batch < 1:
+        raise ValueError("terms_per_batch must be positive")
     with scratch_scope(docs.sparkSession):
-        sample, population = labelled_sample(docs, labels, per_class)
-        sizes = dict(sample.groupBy("label").count().collect())
-        if len(sizes) < 2:
+        sample, population = labelled_sample(docs, labels, per_class, copies_once=True)
+        examples = sorted(sample.select("draw", "label").collect())
+        draws, truth = np.array(examples, np.int64).reshape(-1, 2).T
+        clean, toxic = np.bincount(truth, minlength=2).tolist()
+        if not (clean and toxic):
             return start
-        terms = list(dict.fromkeys([*start.weights, *_telling_terms(sample, sizes[0] / sizes[1], max_candidates)]))
-        exceptions = start.exceptions
-        hits = map_texts(
-            "text", lambda: partial(TermMatcher(terms, exceptions).densities, nested=True), "map<string, double>"
-        )
-        examples = sorted(sample.select("draw", "label", hits.alias("hits")).collect(), key=lambda row: row.draw)
+        shares = population_weights(truth, population)
+        choice = _TermChoice(start.weights, truth, shares)
+        waiting = materialize(_telling_terms(sample, clean / toxic).where(~F.col("term").isin(list(start.weights))))
+        batch = [*start.weights, *_best_terms(waiting, terms_per_batch)]
+        while batch:
+            choice.consider(batch, _hits(sample, [*choice.weights, *batch], start.exceptions))
+            if len(batch) < terms_per_batch:
+                break
+            waiting = materialize(_still_useful(waiting, batch, sample, draws[choice.unexplained()].tolist()))
+            batch = _best_terms(waiting, terms_per_batch)
 
-    truth = np.array([row.label for row in examples])
-    shares = population_weights(truth, population)
-    weights, density = _choose_terms(terms, start.weights, [row.hits for row in examples], truth, shares)
-    return Lexicon(weights, exceptions, start.calibration.refit(np.sqrt(density), truth, shares))
+    return Lexicon(choice.weights, start.exceptions, start.calibration.refit(np.sqrt(choice.density), truth, shares))
 
 
-def _telling_terms(sample: DataFrame, clean_per_toxic: float, count: int) -> list[str]:
-    """The words and stems that are most over-represented in toxic documents, best first."""
+def _terms(sample: DataFrame) -> DataFrame:
+    """(label, term) for the distinct words and stems of each example."""
 
     def make_helper():
         twins = AsciiTwins()
@@ -215,46 +227,79 @@ def _telling_terms(sample: DataFrame, clean_per_toxic: float, count: int) -> lis
         return terms_in
 
     listed = sample.select("label", map_texts("text", make_helper, "array<string>").alias("terms"))
-    counts = listed.select("label", F.explode_outer("terms").alias("term")).dropna().groupBy("term")
-    counts = counts.agg(F.expr("sum(label) AS toxic"), F.expr("sum(1 - label) AS clean"))
+    return listed.select("label", F.explode_outer("terms").alias("term")).dropna()
+
+
+def _telling_terms(sample: DataFrame, clean_per_toxic: float) -> DataFrame:
+    """(term, merit) for all words and stems that are over-represented in toxic documents."""
+    counts = _terms(sample).groupBy("term").agg(F.expr("sum(label) AS toxic"), F.expr("sum(1 - label) AS clean"))
     lift = F.col("toxic") * clean_per_toxic / (F.col("clean") + 0.25)
     telling = counts.where((F.col("toxic") >= MIN_SUPPORT) & (lift >= MIN_LIFT))
-    best = telling.orderBy((F.col("toxic") * F.log(lift)).desc(), F.length(F.rtrim("term", F.lit("*"))).desc(), "term")
+    return telling.select("term", (F.col("toxic") * F.log(lift)).alias("merit"))
+
+
+def _best_terms(waiting: DataFrame, count: int) -> list[str]:
+    best = waiting.orderBy(F.desc("merit"), F.length(F.rtrim("term", F.lit("*"))).desc(), "term")
     return [row.term for row in best.limit(count).collect()]
 
 
-def _choose_terms(
-    terms: Sequence[str],
-    known: Mapping[str, float],
-    hits: Sequence[Mapping[str, float]],
-    truth: np.ndarray,
-    shares: np.ndarray,
-) -> tuple[dict[str, float], np.ndarray]:
-    """The chosen terms, each weighted by its precision, and the density that they give each example.
+def _still_useful(waiting: DataFrame, judged: Sequence[str], sample: DataFrame, draws: Sequence[int]) -> DataFrame:
+    """The terms not yet ``judged`` that have enough support in the unexplained examples, which ``draws`` names.
 
-    A term must explain toxic documents that better terms have left unexplained. That keeps out the harmless words of
-    one toxic text that was copied many times. A stem is judged only on the words that no chosen term matches.
+    Densities only grow, so no other term could be chosen later.
     """
-    found_in = defaultdict(dict)
-    for example, found in enumerate(hits):
-        for term, term_density in found.items():
-            found_in[term][example] = term_density
-    weights, density = {}, np.zeros(len(truth))
-    documents = shares / shares[truth == 1][0]
-    for term in terms:
-        own = Counter(found_in[term])
-        for covered in (chosen for chosen in weights if _is_stem_of(term, chosen)):
-            own.subtract(found_in[covered])
-        found_in[term] = {example: rest for example, rest in own.items() if rest > 1e-9}
-        examples = np.fromiter(found_in[term], int)
-        toxic = examples[truth[examples] == 1]
-        unexplained = np.count_nonzero(density[toxic] < EXPLAINING_DENSITY)
-        needed = unexplained >= max(MIN_SUPPORT, MIN_UNEXPLAINED_SHARE * len(toxic))
-        if term in known or (needed and not any(_is_stem_of(chosen, term) for chosen in weights)):
-            evidence = len(toxic) + PRIOR_DOCUMENTS * known.get(term, 0.0)
-            weights[term] = float(evidence / (documents[examples].sum() + PRIOR_DOCUMENTS))
-            density[examples] += weights[term] * np.fromiter(found_in[term].values(), float)
-    return weights, density
+    spark = sample.sparkSession
+    form = map_texts("term", lambda: _plain_form, "string").alias("form")
+    unexplained = sample.join(F.broadcast(small_frame(spark, [(draw,) for draw in draws], "draw bigint")), "draw")
+    counts = _terms(unexplained).groupBy("term").count().select(form, "count")
+    supported = counts.groupBy("form").agg(F.sum("count").alias("support")).where(f"support >= {MIN_SUPPORT}")
+    done = small_frame(spark, [(term,) for term in judged], "term string")
+    rest = waiting.join(F.broadcast(done), "term", "left_anti").select("*", form)
+    return rest.join(supported, "form", "left_semi").drop("form")
+
+
+def _hits(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> list[Mapping[str, float]]:
+    """The densities of the terms in each example, in the order of the draw."""
+    hits = map_texts(
+        "text", lambda: partial(TermMatcher(terms, exceptions).densities, nested=True), "map<string, double>"
+    )
+    examples = sample.select("draw", "label", hits.alias("hits")).collect()
+    return [row.hits for row in sorted(examples, key=lambda row: (row.draw, row.label))]
+
+
+class _TermChoice:
+    """The terms chosen so far, each weighted by its precision, and the density that they give each example.
+
+    A term must explain toxic documents that better terms have left unexplained. That keeps out the harmless words that
+    explained documents share. A stem is judged only on the words that no chosen term matches.
+    """
+
+    def __init__(self, known: Mapping[str, float], truth: np.ndarray, shares: np.ndarray):
+        self.known, self.truth, self.documents = known, truth, shares / shares[truth == 1][0]
+        self.weights, self.credited, self.density = {}, {}, np.zeros(len(truth))
+
+    def unexplained(self) -> np.ndarray:
+        return (self.truth == 1) & (self.density < EXPLAINING_DENSITY)
+
+    def consider(self, terms: Sequence[str], hits: Sequence[Mapping[str, float]]) -> None:
+        found_in = defaultdict(dict)
+        for example, found in enumerate(hits):
+            for term, term_density in found.items():
+                found_in[term][example] = term_density
+        for term in terms:
+            own = Counter(found_in[term])
+            for covered in (chosen for chosen in self.weights if _is_stem_of(term, chosen)):
+                own.subtract(self.credited[covered])
+            own = {example: rest for example, rest in own.items() if rest > 1e-9}
+            examples = np.fromiter(own, int)
+            toxic = examples[self.truth[examples] == 1]
+            unexplained = np.count_nonzero(self.density[toxic] < EXPLAINING_DENSITY)
+            needed = unexplained >= max(MIN_SUPPORT, MIN_UNEXPLAINED_SHARE * len(toxic))
+            if term in self.known or (needed and not any(_is_stem_of(chosen, term) for chosen in self.weights)):
+                evidence = len(toxic) + PRIOR_DOCUMENTS * self.known.get(term, 0.0)
+                self.weights[term] = float(evidence / (self.documents[examples].sum() + PRIOR_DOCUMENTS))
+                self.credited[term] = own
+                self.density[examples] += self.weights[term] * np.fromiter(own.values(), float)
 
 
 def _is_stem_of(stem: str, term: str) -> bool:

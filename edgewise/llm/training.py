@@ -27,15 +27,25 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     return labels.where(~held_out()).select("doc_id", F.col(column).alias("label"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, list[int]]:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, per_class: int, copies_once: bool = False
+) -> tuple[DataFrame, list[int]]:
     """(draw, label, text) for at most ``per_class`` documents of each label, and how many ids have label 0 and 1.
 
     ``labels`` has doc_id and label. Null ids, labels other than 0 and 1, ids with both labels and empty texts are left
     out, and a repeated id counts once. The sample is drawn by hash, so that reruns agree.
+
+    With ``copies_once``, ids with the same text and label count as one before the draw, so they crowd out no others.
     """
+    texts, key = docs.select("doc_id", "text").where("text <> ''"), ["doc_id"]
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id")
     usable = usable.agg(F.expr("int(min(label)) AS label"), F.expr("min(label) = max(label) AS agreed"))
-    usable = materialize(usable.where("agreed").select("doc_id", "label", F.xxhash64("doc_id").alias("draw")))
+    usable = usable.where("agreed")
+    if copies_once:
+        texts, key = texts.withColumn("digest", F.xxhash64("text")), ["doc_id", "digest"]
+        digests = texts.groupBy("doc_id").agg(F.min("digest").alias("digest"))
+        usable = usable.join(digests, "doc_id").groupBy("digest", "label").agg(F.min("doc_id").alias("doc_id"))
+    usable = materialize(usable.select(*key, "label", F.xxhash64("doc_id").alias("draw")))
     counts = dict(usable.groupBy("label").count().collect())
     population = [counts.get(label, 0) for label in (0, 1)]
     # Thinning to twice the sample first keeps the rows that meet for the final choice bounded as well.
@@ -44,7 +54,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple
         for label, size in enumerate(population)
     )
     chosen = union_all(ids.orderBy("draw").limit(per_class) for ids in thinned)
-    texts = docs.select("doc_id", "text").where("text <> ''").join(F.broadcast(chosen), "doc_id")
+    texts = texts.join(F.broadcast(chosen), key)
     return materialize(texts.groupBy("draw", "label").agg(F.min("text").alias("text"))), population
 
 

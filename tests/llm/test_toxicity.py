@@ -65,6 +65,39 @@ def test_new_stems_are_learned_but_not_the_words_of_a_copied_text(spark):
     assert [row.predicted for row in score_toxicity(unseen, lexicon).collect()] == [1, 0]
 
 
+def learned_from(spark, clean, toxic, **settings):
+    labels = [(doc_id, int(doc_id >= len(clean))) for doc_id in range(len(clean) + len(toxic))]
+    label_table = small_frame(spark, labels, "doc_id bigint, label int")
+    return learn_lexicon(documents(spark, enumerate([*clean, *toxic])), label_table, **settings)
+
+
+@pytest.mark.parametrize("ending", ["", " Page {}"], ids=["exact copies", "near copies"])
+def test_copies_of_a_long_toxic_text_hide_no_other_insult(spark, ending):
+    copies = [prose(999, 4000) + " You idiot." * 100 + ending.format(copy) for copy in range(50)]
+    clean = [prose(seed, 10) for seed in range(100)]
+    lexicon = learned_from(spark, clean, [*copies, *(f"{text} grumblax grumblax" for text in clean[:20])])
+    assert lexicon.weights.keys() - ENGLISH_INSULTS.weights.keys() == {"grumblax"}
+    unseen = documents(spark, enumerate([f"{prose(300, 30)} grumblax grumblax", prose(999, 4000)]))
+    assert [row.predicted for row in score_toxicity(unseen, lexicon).collect()] == [1, 0]
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    clean = [prose(seed, 30) for seed in range(20)]
+    toxic = [f"{prose(seed, 30)} grumblax grumblax grumblax" for seed in range(20, 30)]
+    once = learned_from(spark, clean, toxic, per_class=20)
+    assert "grumblax" in once.weights
+    assert learned_from(spark, clean, toxic + toxic[-1:] * 1000, per_class=20) == once
+
+
+def test_the_size_of_a_batch_changes_nothing(spark):
+    insults = [*(f"grumbl{vowel}x" for vowel in "aaaaaaeiou"), *["snarfle"] * 4, "bl\u00f6rp", "b1orp", "b1\u00f3rp"]
+    toxic = [f"{insult} " * 4 for insult in [*insults, *["idiot blorp"] * 3]]
+    texts = [prose(seed, 10) for seed in range(60)], [f"{text} {number}" for number, text in enumerate(toxic)]
+    whole = learned_from(spark, *texts)
+    assert {"grumbl*", "snarfle", "blorp"} <= whole.weights.keys()
+    assert learned_from(spark, *texts, terms_per_batch=1) == whole
+
+
 def test_without_labels_the_lexicon_stays_as_it_is(spark):
     assert learn_lexicon(documents(spark, []), small_frame(spark, [], "doc_id bigint, label int")) is ENGLISH_INSULTS
 
