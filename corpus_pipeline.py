@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.llm.curriculum import plan_mix, training_order
-from edgewise.llm.decontamination import drop_contaminated, find_leaks
+from edgewise.llm.decontamination import drop_contaminated, find_leaks, find_passages
 from edgewise.llm.jaccard_join import duplicate_groups, keep_one_per_group
 from edgewise.llm.line_dedup import repeated_runs, without_runs
 from edgewise.llm.queries import CURRICULUM, toxicity_lexicon
@@ -39,8 +39,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
-    return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold most of a benchmark item, or a long passage of one. Null and empty texts stay.
+
+    Passages count because deleting repeated lines leaves only parts of an item that several documents quote.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    leaks = find_leaks(docs, benchmark).select("doc").union(find_passages(docs, benchmark).select("doc"))
+    return drop_contaminated(docs, leaks)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

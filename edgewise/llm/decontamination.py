@@ -12,6 +12,9 @@ measure here is containment: the share of the item's shingles that the document
 
 Items with the same words are searched for once, and get their ids back at the end.
 
+A document can quote a long passage and still lack too much of the item, for example once repeated lines have been
+deleted from it. ``find_passages`` finds such unbroken runs, whatever share of the item they are.
+
 Only SQL functions are used. The sketches and the keys of the candidates are broadcast after a check of their size,
 and shuffled beyond it, so that as a rule no text but a candidate's is shuffled.
 """
@@ -62,6 +65,33 @@ def find_leaks(
     return keep_only_result(docs.sparkSession, search)
 
 
+def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 13) -> DataFrame:
+    """(doc, doc_id) for each document that shares an unbroken run of ``length`` or more words with an item.
+
+    Documents are cut into blocks of half that length, rounded up. Every such run covers a whole block, wherever it
+    starts, so a screen of the blocks against all phrases of the items loses none. The runs around the blocks that pass
+    are then verified on their words. Shorter items match nothing; odd rows are treated as in ``find_leaks``.
+    """
+    if length < 1:
+        raise ValueError("length must be positive")
+    texts = docs.select(document_key().alias("doc"), "text")
+    items = _wordings(benchmark, length).select("words").distinct()
+    block = (length + 1) // 2
+
+    def phrases(width: int, combine: Callable[..., Column], name: str) -> DataFrame:
+        return materialize(items.select(F.explode(windows(F.col("words"), width, combine)).alias(name)).distinct())
+
+    def search() -> DataFrame:
+        hits = lookup(_blocks(texts, block), phrases(block, _phrase_hash, "hash"), "hash", strategy="broadcast")
+        candidates = materialize(hits.groupBy("doc").agg(F.collect_set("start").alias("starts")))
+        suspects = lookup(texts, candidates, "doc", strategy="broadcast", salt=LEFT_TO_SPARK)
+        runs = _runs_around(suspects, block, length)
+        quoted = lookup(runs, phrases(length, _phrase, "run"), "run", "left_semi", strategy="broadcast")
+        return quoted.select("doc").distinct().select("doc", "doc.doc_id")
+
+    return keep_only_result(docs.sparkSession, search)
+
+
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """(doc_id, contaminated, n_items, containment) for every row, with the highest containment among its leaks."""
     found = leaks.groupBy("doc").agg(F.expr("count(*) AS n_items"), F.expr("max(containment) AS containment"))
@@ -149,3 +179,26 @@ def _count_shared(texts: DataFrame, candidates: DataFrame, items: DataFrame, wid
     found = suspects.join(wanted, "doc").select("doc", present.alias("shingle")).distinct()
     shared = asked.join(found, ["doc", "shingle"], "left_semi")
     return shared.groupBy("doc", "wording", "size").agg(F.expr("count(*) AS shared"))
+
+
+def _blocks(texts: DataFrame, block: int) -> DataFrame:
+    """(doc, start, hash) for each text cut into blocks of ``block`` words. The first block starts at word 1."""
+
+    def cut(bound: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(bound), F.lit(1)), F.lit(block))
+        return F.transform(starts, lambda start: _phrase_hash(F.slice(bound, start, block)))
+
+    hashes = texts.select("doc", bind(_plain_words(), cut).alias("hashes"))
+    blocks = hashes.select("doc", F.posexplode_outer("hashes").alias("place", "hash"))
+    return blocks.selectExpr("doc", f"place * {block} + 1 AS start", "hash")
+
+
+def _runs_around(suspects: DataFrame, block: int, length: int) -> DataFrame:
+    """(doc, run), with every run of ``length`` words that covers a block at one of the document's ``starts``."""
+
+    def around(bound: Column, start: Column) -> Column:
+        nearby = F.slice(bound, F.greatest(start - (length - block), F.lit(1)), 2 * length - block)
+        return windows(nearby, length, _phrase)
+
+    runs = bind(_plain_words(), lambda bound: F.flatten(F.transform("starts", lambda start: around(bound, start))))
+    return suspects.select("doc", runs.alias("runs")).select("doc", F.explode_outer("runs").alias("run"))

@@ -1,10 +1,11 @@
 import random
 import re
+from itertools import product
 
 import pytest
 
 from edgewise.llm import queries
-from edgewise.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from edgewise.llm.decontamination import drop_contaminated, find_leaks, find_passages, flag_contaminated
 from edgewise.llm.tables import SCHEMAS
 from edgewise.plans.frames import small_frame
 from tests.llm.support import clashing_columns_intact, documents, prose, run_sql, with_clashing_columns
@@ -43,6 +44,22 @@ def test_partial_quotes_equal_brute_force(spark, request, percent, plans):
     assert_rows(leaks.drop("doc"), expected)
 
 
+@pytest.mark.parametrize(("length", "plans"), [(13, "as_if_large"), (8, "spark")])
+def test_passages_are_found_at_every_offset_but_not_a_word_short(spark, request, length, plans):
+    request.getfixturevalue(plans)
+    item = [f"word{place}" for place in range(300)]
+    cases = list(product(range(15), (0, 101, 300 - length), (length - 1, length), (0, 9)))
+    texts = [
+        "before " * lead + ",\n".join(item[first : first + size]).upper() + " after" * tail
+        for lead, first, size, tail in cases
+    ]
+    broken = " ".join(word for place, word in enumerate(item) if place % length)
+    odd = [(-1, None), (-2, ""), (-3, broken), *[(None, f"{prose(1, 20_000)} {texts[-1]}")] * 2]
+    items = benchmark(spark, [(1, " ".join(item)), (None, " ".join(item)), (2, "before " * 7), (3, None)])
+    found = find_passages(with_clashing_columns(documents(spark, [*enumerate(texts), *odd])), items, length)
+    assert_rows(found.drop("doc"), [(None,), *((n,) for n, (_, _, size, _) in enumerate(cases) if size == length)])
+
+
 def test_odd_rows(spark):
     item = prose(1, 20)
     items = [(1, item), (1, item), (None, item), (2, "Who wrote Hamlet?"), (3, "the"), (4, ""), (5, None)]

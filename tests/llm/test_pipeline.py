@@ -64,5 +64,16 @@ def test_the_mix_holds_the_cleaned_texts(after):
     assert FOOTER in mix[1].text and (mix[2].text, mix[2].n_chars) == (prose(2, 60), len(prose(2, 60)))
 
 
+def test_a_quote_that_lost_its_inner_line_is_still_dropped(spark, tmp_path):
+    item, short_item = prose(101, 45, 15), prose(102, 8)
+    texts = {seed: f"{prose(seed, 60)} {item} {prose(seed + 10, 60)}" for seed in (1, 2)}
+    texts |= {3: f"{prose(3, 60)} {' '.join(item.split()[:12])}", 4: f"{prose(4, 60)} {short_item}"}
+    folder = data_folder(spark, tmp_path, benchmark=[(1, item), (2, short_item)])
+    docs = materialize(corpus_pipeline.remove_repeated_lines(spark, documents(spark, texts), folder))
+    later = docs.where("doc_id = 2").first().text
+    assert [line in later for line in item.splitlines()] == [True, False, True]
+    assert [row.doc_id for row in corpus_pipeline.remove_benchmark_leaks(spark, docs, folder).collect()] == [3]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path)).collect() == []
