@@ -36,6 +36,7 @@ PRINTED_CARD = re.compile(
 LEADING_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,3}[0-9]){8,14}(?=[).]{0,2} )")
 
 DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+SPOKEN_DIGITS = (*DIGIT_NAMES, "oh")
 # Common top-level domains. The plain word "at" is read as a disguise only in front of one of these.
 TOP_LEVEL_DOMAINS = "com org net edu gov info biz io co uk de fr es nl eu ca au ch ru cn jp br example".split()
 
@@ -46,7 +47,7 @@ REPEATS = {"double": 2, "triple": 3}
 # The letters that pass for digits.
 DIGIT_TWINS = str.maketrans("OoIl", "0011")
 
-_DIGIT_NAME = "|".join((*DIGIT_NAMES, "oh"))
+_DIGIT_NAME = "|".join(SPOKEN_DIGITS)
 _REPEAT, _AT_NAME, _DOT_NAME = map("|".join, (REPEATS, AT_NAMES, DOT_NAMES))
 _BRACKET = r"[\[({<]"
 _BRACKETED = rf" {{0,3}}{_BRACKET} ?(?:%s) ?[\])}}>] {{0,3}}"
@@ -158,7 +159,7 @@ def transducers() -> list[Transducer]:
     twins = AsciiTwins()
     return [
         Transducer(re.compile(UNUSUAL_CHARACTER), lambda match: twins[ord(match[0])]),
-        Transducer(SPELLED_DIGIT, _spelled_digit, *(rf"{name}\b" for name in DIGIT_NAMES)),
+        Transducer(SPELLED_DIGIT, _spelled_digit, *(rf"{name}\b" for name in SPOKEN_DIGITS)),
         Transducer(LETTERED_NUMBER, lambda match: match[0].translate(DIGIT_TWINS), "[0-9](?:[oil]|(?<=[oil].))"),
         Transducer(SPELLED_PLUS, lambda _: "+", "plus"),
         Transducer(BRACKETED_AT, lambda _: "@", _BRACKET),

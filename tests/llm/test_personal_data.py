@@ -82,6 +82,17 @@ def test_a_span_maps_back_to_the_disguised_characters(examined, case):
     assert row.masked == row.text.replace(disguise, f"[{kind.upper()}]")
 
 
+def test_oh_is_read_as_zero_without_any_other_digit_word(spark):
+    # Numbers that are made up for the test.
+    masks = {
+        "Call +44 20 7946 double oh 18 today": "Call [PHONE] today",
+        "Ping 192.OH.2.1": "Ping [IP]",
+        "Oh, room 4 oh 4 is free": "Oh, room 4 oh 4 is free",
+    }
+    found = find_personal_data(documents(spark, enumerate(masks))).collect()
+    assert {row.text: row.masked for row in found} == masks
+
+
 def test_numbers_side_by_side_do_not_hide_each_other(spark):
     masks = {
         "+1 (555) 555-0100 192.0.2.100 now": "[PHONE] [IP] now",
