@@ -72,3 +72,11 @@ def test_lookalikes_among_random_audiences_with_a_follower_of_everyone(spark):
         if len(a & b) >= 3 and 2 * len(a & b) >= len(a | b)
     ]
     assert_rows(lookalikes(edge_frame(spark, [(fan, vertex) for vertex in fans for fan in fans[vertex]])), expected)
+
+
+def test_later_rounds_revise_only_the_vertices_that_lost_support(spark, monkeypatch):
+    revised, revise = [], density._revise
+    monkeypatch.setattr(density, "_revise", lambda *args: revised.append(revise(*args)) or revised[-1])
+    graph = [*itertools.combinations(range(20), 2), (0, 20), (20, 21), (21, 22), (22, 23)]
+    assert_rows(core_numbers(edge_frame(spark, graph)), expected_cores(graph))
+    assert [frame.count() for frame in revised] == [24, 1, 1]
