@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from edgewise.operators import communities as voting
 from edgewise.operators import components
 from edgewise.operators.communities import FULL_VOICE, communities
 from edgewise.operators.components import strong_components, weak_components
@@ -126,3 +127,12 @@ def restless_accounts(edges, group, circle_size=50):
 def test_communities_that_have_not_settled_are_refused(spark):
     with pytest.raises(NotSettledError):
         communities(edge_frame(spark, chain(0, 5)), max_rounds=1)
+
+
+def test_late_rounds_count_few_votes_and_leave_nobody_restless(spark, monkeypatch):
+    counted, elect = [], voting._elect
+    monkeypatch.setattr(voting, "_elect", lambda *args: counted.append(args[-1].count()) or elect(*args))
+    graph = brute_force.simple(hub_graph(4, 60, 110))
+    rows = communities(edge_frame(spark, sorted(graph)), circle_size=5).collect()
+    assert not restless_accounts(graph, {row.id: row.community_id for row in rows}, circle_size=5)
+    assert counted[-1] < counted[0] / 2
