@@ -3,6 +3,7 @@ import pytest
 from edgewise.operators.convergence import NotSettledError, settled_pagerank
 from edgewise.operators.edges import chain_graph
 from edgewise.operators.pagerank import deferred_pagerank, pagerank, personalized_pagerank, rank_graph
+from edgewise.operators.rank_vectors import rank_vectors
 from edgewise.operators.scores import rank_checksum
 from edgewise.queries import ranking, upkeep
 from edgewise.queries.inputs import PAGE_EDGES_SQL, SIMPLE_FOLLOW_EDGES_SQL
@@ -118,3 +119,15 @@ def test_refreshed_ranks_are_those_of_the_old_and_the_new_graph(spark, tmp_path,
     assert len(rows) == len(old | new)
     assert {row.account_id: row.old_rank for row in rows if row.old_rank is not None} == pytest.approx(old, rel=1e-3)
     assert {row.account_id: row.new_rank for row in rows if row.new_rank is not None} == pytest.approx(new, rel=1e-3)
+
+
+def test_packed_iterations_equal_plain_ones_and_share_out_a_hot_source(spark, as_if_large):
+    graph = [(f"p{src}", f"p{dst}") for src, dst in [*hub_graph(1, 40, 60), *((0, n) for n in range(300))]]
+    lonely = spark.range(3).selectExpr("concat('lonely', id) AS id")
+    with rank_graph(edge_frame(spark, graph), lonely) as prepared, rank_vectors(prepared) as vectors:
+        vector = vectors.advance(vectors.advance(vectors.start()))
+        assert vector.count() <= spark.sparkContext.defaultParallelism
+        sizes = [len(shard.sources) for shard in vectors.shards.collect()]
+        ranks = vectors.ranks(vector)
+    assert max(sizes) < sum(sizes) / 2
+    assert_rows(ranks, brute_force.pagerank(set(graph), 2, ["lonely0", "lonely1", "lonely2"]).items())
