@@ -80,3 +80,12 @@ def test_later_rounds_revise_only_the_vertices_that_lost_support(spark, monkeypa
     graph = [*itertools.combinations(range(20), 2), (0, 20), (20, 21), (21, 22), (22, 23)]
     assert_rows(core_numbers(edge_frame(spark, graph)), expected_cores(graph))
     assert [frame.count() for frame in revised] == [24, 1, 1]
+
+
+def test_a_tube_of_triangles_unravels_with_ties_as_plain_numbers(spark, monkeypatch):
+    types, levels = set(), density._levels
+    monkeypatch.setattr(density, "ROUNDS_PER_SHORTCUT", 2)
+    monkeypatch.setattr(density, "_levels", lambda rows: types.update(dict(rows.dtypes).values()) or levels(rows))
+    graph = [(n, n + step) for n in range(200) for step in (1, 4, 5)] + [*itertools.combinations(range(-4, 1), 2)]
+    assert_rows(truss_numbers(edge_frame(spark, graph)), expected_trusses(graph))
+    assert types == {"bigint"}
