@@ -9,11 +9,17 @@ from edgewise.operators.degrees import degrees
 from edgewise.operators.edges import label_ends, simple_edges
 from edgewise.operators.paths import two_hop_paths
 from edgewise.plans.frames import numbered, side_by_side, total, union_all
-from edgewise.plans.joins import fan_join, lookup
+from edgewise.plans.joins import fan_join, lookup, rows_for
+from edgewise.plans.sizing import tasks_for
+from edgewise.plans.skew import LEFT_TO_SPARK
 from edgewise.plans.workspace import materialize, materialize_with_totals
 
 PREDICTORS = ("paths", "cycles", "popular")
 PAIR = ["src", "dst"]
+# Up to so many followers, or targets, of a vertex travel as one list.
+MAX_LIST = 1_000
+# What a list says about the vertices in it.
+KINDS = {"paths": 0, "cycles": 1, "followed": 2, "new": 3}
 
 
 def backtest_predictors(edges: DataFrame, later: DataFrame, count: int = 5) -> DataFrame:
@@ -25,11 +31,10 @@ def backtest_predictors(edges: DataFrame, later: DataFrame, count: int = 5) -> D
     """
     edges = materialize(simple_edges(edges))
     vertices = materialize(degrees(edges))
-    later = simple_edges(later)
-    new = label_ends(later, vertices.select("id")).join(edges, PAIR, "left_anti")
-    new, totals = materialize_with_totals(new.select(*PAIR))
+    later = materialize(label_ends(simple_edges(later), vertices.select("id")).select(*PAIR))
+    new, totals = materialize_with_totals(later.join(edges, PAIR, "left_anti"))
 
-    measured = side_by_side(_by_walks(edges, new, count), *_by_popularity(edges, vertices, new, count))
+    measured = side_by_side(_by_walks(edges, vertices, new, count), *_by_popularity(edges, vertices, new, count))
     rows = ", ".join(f"'{name}', {name}_suggestions, {name}_hits" for name in PREDICTORS)
     return measured.selectExpr(f"stack(3, {rows}) AS (predictor, suggestions, hits)").selectExpr(
         "*",
@@ -39,23 +44,92 @@ def backtest_predictors(edges: DataFrame, later: DataFrame, count: int = 5) -> D
     )
 
 
-def _by_walks(edges: DataFrame, new: DataFrame, count: int) -> DataFrame:
-    """One row with the suggestions and hits of ``paths`` and ``cycles``, from one pass over the two-hop paths."""
-    walks = two_hop_paths(edges).groupBy(*PAIR).count()
-    scored = walks.selectExpr("stack(2, 'paths', src, dst, 'cycles', dst, src) AS (predictor, src, dst)", "count")
-    best_first = Window.partitionBy("predictor", "src").orderBy(F.desc("count"), "dst")
-    ranked = scored.join(edges, PAIR, "left_anti").withColumn("place", F.row_number().over(best_first))
-    judged = ranked.where(F.col("place") <= count).join(new.withColumn("hit", F.lit(True)), PAIR, "left")
-    return judged.selectExpr(
-        *(f"count_if(predictor = '{name}') AS {name}_suggestions" for name in ("paths", "cycles")),
-        *(f"count_if(predictor = '{name}' AND hit) AS {name}_hits" for name in ("paths", "cycles")),
+def _by_walks(edges: DataFrame, vertices: DataFrame, new: DataFrame, count: int) -> DataFrame:
+    """One row with the suggestions and hits of ``paths`` and ``cycles``, from one shuffle of the two-hop paths.
+
+    Candidates are scored and ranked where they arrive. Only the best of a vertex in several parts are shuffled again.
+    """
+    facts = _candidate_lists(edges, vertices, new).selectExpr("src", "part", "kind", "explode(ids) AS dst")
+    candidates = facts.where("src <> dst").groupBy("src", "part", "dst")
+    candidates = candidates.agg(*(F.expr(f"count_if(kind = {kind}) AS {name}") for name, kind in KINDS.items()))
+    scored = candidates.where("followed = 0").selectExpr(
+        "src", "part", "dst", "new", "stack(2, 'paths', paths, 'cycles', cycles) AS (predictor, score)"
+    )
+
+    def best(rows: DataFrame, *within: str) -> DataFrame:
+        best_first = Window.partitionBy(*within, "predictor").orderBy(F.desc("score"), "dst")
+        return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
+
+    # The suggestions of all undivided vertices are final, and add up to one row per predictor.
+    undecided = [F.expr(f"IF(part IS NULL, NULL, {name}) AS {name}") for name in (*PAIR, "score")]
+    finalists = best(scored.where("score > 0"), "src", "part").groupBy("predictor", *undecided)
+    finalists = finalists.agg(F.expr("count(*) AS suggestions"), F.expr("sum(new) AS hits"))
+    return best(finalists, "src").agg(
+        *(
+            total(f"IF(predictor = '{name}', {measure}, 0)", f"{name}_{measure}")
+            for name in ("paths", "cycles")
+            for measure in ("suggestions", "hits")
+        )
+    )
+
+
+def _candidate_lists(edges: DataFrame, vertices: DataFrame, new: DataFrame) -> DataFrame:
+    """(src, part, kind, ids), partitioned by the first two: the other ends of the walks and follows of each vertex.
+
+    A middle vertex hands its list of targets to its followers, and the other way round. Walks through a hub go one by
+    one. The ``part`` is null, except where a hub's long side makes the candidates too many for one task.
+    """
+    paths, cycles, followed, is_new = KINDS.values()
+    hubs = materialize(vertices.where(f"greatest(in_degree, out_degree) > {MAX_LIST}"))
+
+    def join_hubs(rows: DataFrame, end: str, how: str, which: str = "true") -> DataFrame:
+        ids = hubs.where(which).selectExpr(f"id AS {end}")
+        return lookup(rows, ids, end, how, strategy="broadcast", salt=LEFT_TO_SPARK)
+
+    (work,) = vertices.agg(total("2D * in_degree * out_degree + out_degree", "work")).first()
+    tasks = tasks_for(edges.sparkSession, 2 * work)
+    sides = edges.selectExpr("stack(2, src, true, dst, dst, false, src) AS (mid, outward, id)")
+    lists = join_hubs(sides, "mid", "left_anti").repartition(tasks, "mid").groupBy("mid")
+    lists = lists.agg(
+        F.expr("sort_array(collect_list(IF(outward, id, NULL))) AS targets"),
+        F.expr("sort_array(collect_list(IF(outward, NULL, id))) AS followers"),
+    )
+    lists = lists.withColumn("itself", F.array_compact(F.array("mid")))
+    handouts = f"{paths}, followers, targets, {cycles}, targets, followers, {followed}, itself, targets"
+    listed = lists.selectExpr(f"stack(3, {handouts}) AS (kind, receivers, ids)").where("size(ids) > 0")
+
+    from_hubs, to_hubs = (materialize(join_hubs(edges, end, "left_semi")) for end in PAIR)
+    facts = union_all(
+        [
+            listed.selectExpr("explode(receivers) AS src", "kind", "ids"),
+            two_hop_paths(to_hubs, onward=from_hubs).selectExpr(
+                f"stack(2, src, {paths}, array(dst), dst, {cycles}, array(src)) AS (src, kind, ids)"
+            ),
+            from_hubs.selectExpr("src", f"{followed} AS kind", "array(dst) AS ids"),
+            new.selectExpr("src", f"{is_new} AS kind", "array(dst) AS ids"),
+        ]
+    )
+    crowded = union_all(
+        [
+            hubs.selectExpr("id AS src"),
+            join_hubs(to_hubs, "dst", "left_semi", f"out_degree > {MAX_LIST}").select("src"),
+            join_hubs(from_hubs, "src", "left_semi", f"in_degree > {MAX_LIST}").selectExpr("dst AS src"),
+            new.groupBy("src").count().where(f"count > {MAX_LIST}").select("src"),
+        ]
     )
+    crowded = materialize(crowded.distinct().withColumn("crowded", F.lit(True)))
+    facts = lookup(facts, crowded, "src", "left", strategy="broadcast", salt=LEFT_TO_SPARK)
+    facts = facts.selectExpr("*", "explode_outer(IF(crowded, ids, NULL)) AS single")
+    part = f"IF(crowded, pmod(xxhash64(single), {4 * tasks}), NULL) AS part"
+    facts = facts.selectExpr("src", part, "kind", "IF(crowded, array(single), ids) AS ids")
+    return facts.repartition(tasks, "src", "part")
 
 
 def _by_popularity(edges: DataFrame, vertices: DataFrame, new: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     """The suggestions and the hits of ``popular``, without listing a suggestion.
 
-    A vertex's place among a's suggestions is its place overall, less the better ones that a follows or is.
+    A vertex's place among a's suggestions is its place overall, less the better ones that a follows or is. So one
+    that is further down than a's out-degree and ``count`` together cannot be among them.
     """
     chart = numbered(vertices.where("in_degree > 0"), F.desc("in_degree"), "id").selectExpr("id AS dst", "place")
     chart, totals = materialize_with_totals(chart)
@@ -63,8 +137,12 @@ def _by_popularity(edges: DataFrame, vertices: DataFrame, new: DataFrame, count:
 
     best_first = Window.partitionBy("src").orderBy("place")
     hopeful = lookup(new, chart, "dst").withColumn("order", F.row_number().over(best_first))
-    hopeful = materialize(hopeful.where(F.col("order") <= count).select("src", "place"))
-    barred = lookup(union_all([edges, vertices.selectExpr("id AS src", "id AS dst")]), chart, "dst", "left")
+    reaches = vertices.selectExpr("id AS src", f"out_degree + {count} AS reach")
+    hopeful = hopeful.where(F.col("order") <= count).join(reaches, "src")
+    hopeful = materialize(hopeful.where("place <= reach").select("src", "place"))
+    askers = hopeful.select("src").distinct()
+    barred = materialize(union_all([rows_for(edges, askers, "src"), askers.selectExpr("src", "src AS dst")]))
+    barred = lookup(barred, chart, "dst", "left")
     barred = materialize(barred.selectExpr("src", "place AS barred_place"))
     compared = fan_join(barred, hopeful, "src").groupBy("src", "place")
     skipped = compared.agg(F.expr("count_if(barred_place < place) AS skips"))

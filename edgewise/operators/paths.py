@@ -16,9 +16,15 @@ from edgewise.plans.joins import fan_join, list_lookup, lookup
 from edgewise.plans.workspace import materialize
 
 
-def two_hop_paths(edges: DataFrame, round_trips: bool = False, strategy: str = "auto") -> DataFrame:
-    """(src, mid, dst): one row per pair of edges that connect; with ``round_trips`` also a -> b -> a."""
-    first, second = edges.selectExpr("src", "dst AS mid"), edges.selectExpr("src AS mid", "dst")
+def two_hop_paths(
+    edges: DataFrame, round_trips: bool = False, strategy: str = "auto", onward: DataFrame | None = None
+) -> DataFrame:
+    """(src, mid, dst): one row per pair of edges that connect; with ``round_trips`` also a -> b -> a.
+
+    The second hop is taken from the edges ``onward``, if they are given.
+    """
+    onward = edges if onward is None else onward
+    first, second = edges.selectExpr("src", "dst AS mid"), onward.selectExpr("src AS mid", "dst")
     walks = fan_join(first, second, "mid", strategy).select("src", "mid", "dst")
     return walks if round_trips else walks.where("src <> dst")
 
