@@ -11,7 +11,7 @@ from edgewise.operators.degrees import degrees
 from edgewise.operators.edges import label_ends, vertices_of, without_loops
 from edgewise.operators.resident import resident_edges
 from edgewise.plans.joins import lookup
-from edgewise.plans.workspace import materialize, materialize_with_totals
+from edgewise.plans.workspace import checkpoint_state, materialize, materialize_with_totals
 
 # In the search for strong components, labels move this many edges per job and then take a shortcut.
 HOPS_PER_JOB = 6
@@ -21,6 +21,8 @@ JOBS_PER_SWEEP = 12
 SEARCH_JOBS = 2
 # If merging leaves more than this share of the edges, the next search may be four times as long.
 POOR_SHRINK = 0.75
+# The first search goes on until a hop lowers fewer than this share of the labels.
+FLOOD_END_SHARE = 0.1
 
 
 def name_groups(members: DataFrame) -> DataFrame:
@@ -99,7 +101,8 @@ def _cyclic_groups(edges: DataFrame) -> DataFrame:
     short the search was, so a chain that is linked both ways, or made of small cycles, shrinks by a factor in each
     pass. Once a search runs to its end, all members of a component have the same two numbers, and every edge between
     different findings is dropped. Well-linked vertices get the low numbers at first, which merges the giant component
-    early; the order is otherwise random.
+    early; the order is otherwise random. The first search is not cut off while it is still crossing that component,
+    which takes more hops in a larger graph.
     """
     merges, edge_count, jobs = [], 0, SEARCH_JOBS
     for seed in itertools.count():
@@ -114,7 +117,7 @@ def _cyclic_groups(edges: DataFrame) -> DataFrame:
         # While dropping sources and sinks alone halves the graph, a search is not worth its cost.
         if 2 * totals["rows"] > edge_count:
             searched = totals["rows"]
-            findings, complete = _lowest_both_ways(numbered, numbers, jobs)
+            findings, complete = _lowest_both_ways(numbered, numbers, jobs if seed else None)
             merges.append(findings.select("id", "label"))
             between = label_ends(edges, findings).where("src_label <> dst_label")
             if complete:
@@ -128,16 +131,15 @@ def _cyclic_groups(edges: DataFrame) -> DataFrame:
     return _follow_back(merges or [edges.toDF("id", "label")])
 
 
-def _lowest_both_ways(numbered: DataFrame, numbers: DataFrame, jobs: int) -> tuple[DataFrame, bool]:
+def _lowest_both_ways(numbered: DataFrame, numbers: DataFrame, jobs: int | None) -> tuple[DataFrame, bool]:
     """(id, up, down, label), and whether the search ran to its end. ``label`` is the vertex to merge into.
 
-    One search serves both directions: node 2n looks upstream of n, and 2n + 1 downstream.
+    One search serves both directions: node 2n looks upstream of n, and 2n + 1 downstream. Without a number of ``jobs``
+    it is a ``_flood``.
     """
-    lowest, complete = _lowest_reaching(
-        numbered.selectExpr("stack(2, 2 * src_n, 2 * dst_n, 2 * dst_n + 1, 2 * src_n + 1) AS (src, dst)"),
-        numbers.selectExpr("explode(array(2 * n, 2 * n + 1)) AS id"),
-        jobs,
-    )
+    edges = numbered.selectExpr("stack(2, 2 * src_n, 2 * dst_n, 2 * dst_n + 1, 2 * src_n + 1) AS (src, dst)")
+    ids = numbers.selectExpr("explode(array(2 * n, 2 * n + 1)) AS id")
+    lowest, complete = _lowest_reaching(edges, ids, jobs) if jobs else _flood(edges, ids)
     findings = lowest.groupBy(F.expr("id div 2 AS n")).agg(
         F.expr("max(IF(id % 2 = 0, label div 2, NULL)) AS up"),
         F.expr("max(IF(id % 2 = 1, label div 2, NULL)) AS down"),
@@ -146,6 +148,19 @@ def _lowest_both_ways(numbered: DataFrame, numbers: DataFrame, jobs: int) -> tup
     return materialize(lookup(findings, numbers.toDF("label", "n"), "n").drop("n")), complete
 
 
+def _flood(edges: DataFrame, ids: DataFrame) -> tuple[DataFrame, bool]:
+    """``_lowest_reaching`` for as many hops as lower many labels. Only a label that was just lowered is sent on."""
+    with resident_edges(edges, distinct=False, vertices=ids) as links:
+        labels = ids.selectExpr("id", "id AS label", "true AS fresh")
+        while True:
+            offers = links.send(labels.where("fresh")).groupBy("id").agg(F.expr("min(label) AS offer"))
+            labels = links.align(labels, offers)
+            labels = labels.selectExpr("id", "least(label, offer) AS label", "offer < label AS fresh")
+            labels, (lowered, everyone) = checkpoint_state(labels, "count_if(fresh)", "count(*)")
+            if lowered <= FLOOD_END_SHARE * everyone:
+                return labels.select("id", "label"), not lowered
+
+
 def _lowest_reaching(edges: DataFrame, ids: DataFrame, jobs: int) -> tuple[DataFrame, bool]:
     """(id, label): the lowest id found within so many jobs that has a path to each, and whether none is lower.
 

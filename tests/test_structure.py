@@ -136,3 +136,11 @@ def test_late_rounds_count_few_votes_and_leave_nobody_restless(spark, monkeypatc
     rows = communities(edge_frame(spark, sorted(graph)), circle_size=5).collect()
     assert not restless_accounts(graph, {row.id: row.community_id for row in rows}, circle_size=5)
     assert counted[-1] < counted[0] / 2
+
+
+def test_a_giant_component_is_merged_before_any_search_sends_every_label_on_every_hop(spark, monkeypatch):
+    searched, search = [], components._lowest_reaching
+    monkeypatch.setattr(components, "_lowest_reaching", lambda *args: searched.append(args[0].count()) or search(*args))
+    graph = [(n, (2 * n + bit) % 512) for n in range(512) for bit in (0, 1)]
+    assert_rows(strong_components(edge_frame(spark, graph)), [(n, 0, 512, True) for n in range(512)])
+    assert sum(searched) < len(graph)
