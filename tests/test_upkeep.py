@@ -8,11 +8,13 @@ import pytest
 from edgewise.jobs.history import StoredHistory
 from edgewise.jobs.loads import EdgeLoader, PageLoader
 from edgewise.jobs.upkeep import StoredFollowerCounts, StoredFollows, StoredRanks, StoredTriangles
+from edgewise.operators.triangles import triangles_with
+from edgewise.plans.sizing import MAX_SCAN_BYTES
 from edgewise.queries import loads, upkeep
 from edgewise.queries.inputs import follow_edges
 from edgewise.sources.tables import read_table
 from tests import brute_force, odd_tables
-from tests.support import assert_rows, edge_frame, run_sql, write_tables
+from tests.support import assert_rows, edge_frame, physical_plan, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +104,17 @@ def test_late_changes_correct_the_history_and_a_repeated_batch_writes_nothing(sp
         stored.apply(log.where(f"change_id div 4 % 2 = {remainder}"))
     assert_rows(stored.periods(), run_sql(folder, upkeep.FOLLOW_HISTORY_JOB_SQL)[1])
     assert stored.table.read_batches(3).isEmpty()
+
+
+def test_gained_triangles_are_searched_in_small_scans_of_a_stored_graph(spark, folder, log, tmp_path, monkeypatch):
+    seen, setting = [], "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+
+    def search(new_edges, graph):
+        seen.append((spark.conf.get(setting), "Join" in physical_plan(graph)))
+        return triangles_with(new_edges, graph)
+
+    monkeypatch.setattr("edgewise.jobs.upkeep.triangles_with", search)
+    StoredTriangles(follow_edges(spark, folder), str(tmp_path)).apply(log)
+    assert seen == [(str(MAX_SCAN_BYTES), False)]
+    assert spark.conf.get(setting) == usual
