@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.operators.degrees import degree_distribution
-from edgewise.operators.edges import simple_edges
+from edgewise.operators.edges import simple_edges, without_loops
+from edgewise.operators.resident import resident_edges
 from edgewise.operators.triads import TriadIndex
 from edgewise.plans.frames import small_frame
 from edgewise.plans.joins import lookup
-from edgewise.plans.sizing import MAX_SKETCH_TASKS
-from edgewise.plans.workspace import materialize
+from edgewise.plans.sizing import MAX_SKETCH_TASKS, fits_broadcast
+from edgewise.plans.workspace import checkpoint, materialize
 
 # A sample with this many triangles has a relative standard error of at most 1%.
 ENOUGH_TRIANGLES = 20_000
 # At one in three, the standard error is at most twice the square root of the count, however few are found.
 DENSEST_SAMPLE = 3
+# A task takes this many times fewer edges if each carries a sketch.
+SKETCH_WEIGHT = 8
 
 
 def distinct_follower_estimates(edges: DataFrame, precision: int = 14) -> DataFrame:
@@ -77,22 +80,36 @@ def audience_estimates(edges: DataFrame, hops: int = 3, precision: int = 11) ->
     """(id, followers, audience_estimate): the other vertices within ``hops`` edges upstream of a followed one.
 
     Each vertex keeps a HyperLogLog sketch of itself and its audience, and merges in those of its followers once
-    per hop, so no path is ever listed (Boldi, Rosa and Vigna, "HyperANF", 2011).
+    per hop, so no path is ever listed (Boldi, Rosa and Vigna, "HyperANF", 2011). The sketches of a small graph are
+    looked up in a stored table. In a large one, edges and sketches stay in place; only what is passed on is shuffled.
     """
-    edges = materialize(simple_edges(edges))
-    ends = edges.selectExpr("stack(2, dst, src, true, src, src, false) AS (id, member, is_follower)")
-    own = edges.selectExpr("dst AS id", "dst AS member", "false AS is_follower")
-    reach = ends.unionByName(own).groupBy("id").agg(
-        F.hll_sketch_agg("member", precision).alias("sketch"), F.expr("count_if(is_follower) AS followers")
-    )
-    for _ in range(hops - 1):
-        reach = materialize(reach)
-        passed_on = lookup(edges, reach.selectExpr("id AS src", "sketch"), "src").selectExpr("dst AS id", "sketch")
-        reach = (
-            reach.unionByName(passed_on, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.hll_union_agg("sketch").alias("sketch"), F.expr("max(followers) AS followers"))
-        )
-    return reach.where("followers > 0").selectExpr(
-        "id", "followers", "greatest(hll_sketch_estimate(sketch) - 1, followers) AS audience_estimate"
-    )
+
+    def sketched(ends: DataFrame) -> DataFrame:
+        sketch = F.hll_sketch_agg("member", precision).alias("sketch")
+        return ends.groupBy("id").agg(sketch, F.expr("count_if(is_follower) AS followers"))
+
+    def merged(own: DataFrame, passed_on: DataFrame) -> DataFrame:
+        sketches = own.unionByName(passed_on, allowMissingColumns=True).groupBy("id")
+        return sketches.agg(F.hll_union_agg("sketch").alias("sketch"), F.expr("max(followers) AS followers"))
+
+    def estimated(reach: DataFrame) -> DataFrame:
+        estimate = "greatest(hll_sketch_estimate(sketch) - 1, followers) AS audience_estimate"
+        return reach.where("followers > 0").selectExpr("id", "followers", estimate)
+
+    if fits_broadcast(edges):
+        edges = materialize(simple_edges(edges))
+        ends = edges.selectExpr("stack(2, dst, src, true, src, src, false) AS (id, member, is_follower)")
+        reach = sketched(ends.unionByName(edges.selectExpr("dst AS id", "dst AS member", "false AS is_follower")))
+        for _ in range(hops - 1):
+            reach = materialize(reach)
+            passed_on = lookup(edges, reach.selectExpr("id AS src", "sketch"), "src")
+            reach = merged(reach, passed_on.selectExpr("dst AS id", "sketch"))
+        return estimated(reach)
+
+    with resident_edges(without_loops(edges).select("src", "dst"), weight=SKETCH_WEIGHT) as links:
+        roles = "stack(3, dst, src, true, dst, dst, false, src, src, false) AS (id, member, is_follower)"
+        reach = near = checkpoint(sketched(links.edges.selectExpr(roles)))
+        for _ in range(hops - 1):
+            # The followers' sketches cover all of a vertex's own but itself, so its first and smallest one will do.
+            reach = merged(near, links.send(reach.select("id", "sketch")))
+        return materialize(estimated(reach))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.plans.sizing import MAX_TASK_ROWS, session_settings
+from edgewise.plans.sizing import MAX_TASK_ROWS, session_settings, tasks_for
 from edgewise.plans.skew import Salt, measure_keys
 from edgewise.plans.workspace import shared_folder
 
@@ -58,27 +58,29 @@ class ResidentEdges:
 
 @contextmanager
 def resident_edges(
-    edges: DataFrame, distinct: bool = True, vertices: DataFrame | None = None
+    edges: DataFrame, distinct: bool = True, vertices: DataFrame | None = None, weight: int = 1
 ) -> Iterator[ResidentEdges]:
     """Keep edges in place for the length of a block. What outlives the block must be checkpointed inside it.
 
     Adaptive execution is off meanwhile, because a checkpoint of an adaptive plan forgets its partitioning. The
-    number of partitions follows from the size of the graph, including any further ``vertices``.
+    number of partitions follows from the size of the graph, including any further ``vertices``. Values that are
+    about ``weight`` times as large as a few numbers get as many times more, and a join that can spill.
     """
     spark = edges.sparkSession
     shared_folder(spark)
     sources = edges.select("src")
     load = measure_keys(sources if vertices is None else sources.union(vertices.select("id")), ["src"])
-    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": load.tasks}
+    tasks = tasks_for(spark, weight * load.rows)
+    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks}
     # A hash join saves sorting but cannot spill, so it is used only while partitions are known to be small.
-    hashed = load.rows / load.tasks <= MAX_TASK_ROWS
+    hashed = weight == 1 and load.rows / tasks <= MAX_TASK_ROWS
     with session_settings(spark, settings):
         keys = ["src", *load.salt.columns]
         if distinct and not load.salt.columns:
             # No source is hot, so no edge is either, and the copies of an edge can meet in the one shuffle.
-            placed = edges.repartition(load.tasks, *keys).distinct()
+            placed = edges.repartition(tasks, *keys).distinct()
         else:
-            placed = load.salt.deal(edges.distinct() if distinct else edges).repartition(load.tasks, *keys)
+            placed = load.salt.deal(edges.distinct() if distinct else edges).repartition(tasks, *keys)
         placed = (placed if hashed else placed.sortWithinPartitions(*keys)).persist()
         try:
             yield ResidentEdges(placed, load.salt, "shuffle_hash" if hashed else "merge")

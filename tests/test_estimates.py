@@ -7,11 +7,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from edgewise.operators.estimates import heavy_hitters, triangle_estimate
+from edgewise.operators.estimates import audience_estimates, heavy_hitters, triangle_estimate
+from edgewise.plans.sizing import session_settings
+from edgewise.plans.workspace import materialize
 from edgewise.queries import estimates
 from edgewise.queries.inputs import FOLLOW_EDGES_SQL
 from tests import brute_force, odd_tables
-from tests.support import assert_rows, edge_frame, run_sql, write_tables
+from tests.support import assert_rows, edge_frame, run_sql, shuffles, write_tables
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
@@ -93,3 +95,18 @@ def test_three_hop_audience(spark, folder, edges):
     estimated = {row.account_id: row.audience_estimate for row in rows}
     assert share_within(estimated, exact, 0.1, 2) >= 0.99
     assert share_within(estimated, exact, 0.3, 5) == 1
+
+
+def test_each_further_hop_of_an_audience_costs_one_shuffle_and_no_table(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        "edgewise.operators.estimates.materialize", lambda frame: stored.append(shuffles(frame)) or materialize(frame)
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = audience_estimates(edge_frame(spark, [(n, n + 1) for n in range(6)] + [(0, 1), (3, 3)]))
+    assert_rows(found, [(n, 1, min(n, 3)) for n in range(1, 7)])
+    assert stored == [2]
+
+
+def test_three_hop_audience_with_the_plans_for_large_data(spark, folder, edges, as_if_large):
+    test_three_hop_audience(spark, folder, edges)
