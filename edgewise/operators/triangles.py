@@ -18,7 +18,7 @@ from edgewise.operators.triads import TriadIndex
 from edgewise.plans.frames import repeat_rows, side_by_side, total, union_all
 from edgewise.plans.joins import fan_join, lookup, rows_for
 from edgewise.plans.skew import LEFT_TO_SPARK
-from edgewise.plans.workspace import materialize, materialize_if_large
+from edgewise.plans.workspace import materialize, materialize_if_large, materialize_with_totals
 
 # What one closed walk src -> mid -> dst -> src adds to the hits under each counting rule, given the copies of
 # its three hops. On a graph without repeats and self-loops all rules agree.
@@ -38,6 +38,10 @@ HITS_PER_WALK = {
 # The closed types of the Holland-Leinhardt triad census.
 TRIAD_TYPES = ("030T", "030C", "120D", "120U", "120C", "210", "300")
 
+# A neighbor list of more than about this length is not gathered in an array.
+LONG_LIST = 500
+SAMPLES_PER_LONG_LIST = 25
+
 
 def _index(graph: DataFrame | TriadIndex, strategy: str = "auto") -> TriadIndex:
     return graph if isinstance(graph, TriadIndex) else TriadIndex.of(graph, strategy)
@@ -203,6 +207,30 @@ def triangles_with(new_edges: DataFrame, graph: DataFrame, repeats: bool = True)
     return _smallest_first(ways_back(new_edges, graph, repeats)).distinct()
 
 
+def triangles_with_many(new_edges: DataFrame, lists: DataFrame) -> DataFrame:
+    """``triangles_with`` for a batch that touches most of the distinct ``neighbor_lists`` anyway.
+
+    Each edge a -> b carries the targets of b, as one array, to the followers of a. Only the edges that meet a long
+    list take the ``ways_back``. Either way finds the same triangles, so a sample may tell which lists are long.
+    """
+    name, sampled = ["owner", "outward"], min(1.0, SAMPLES_PER_LONG_LIST / LONG_LIST)
+    lengths = lists.sample(fraction=sampled, seed=0).groupBy(*name).count()
+    long, totals = materialize_with_totals(lengths.where(F.col("count") > sampled * LONG_LIST).select(*name))
+    short = lookup(lists, long, name, "left_anti", strategy="broadcast", salt=LEFT_TO_SPARK)
+
+    loaded = probes = new_edges.selectExpr("src AS a", "dst AS b")
+    for end, side in (("b", "outward"), ("a", "NOT outward")):
+        owned = short.where(side).selectExpr(f"owner AS {end}", "c").repartition(end).groupBy(end)
+        arrays = owned.agg(F.expr(f"sort_array(collect_list(c)) AS {end}_list"))
+        loaded = lookup(loaded, arrays, end, keys_like=probes)
+    found = loaded.selectExpr("a", "b", "explode(array_intersect(b_list, a_list)) AS c")
+    if totals["rows"]:
+        ends = new_edges.selectExpr("src", "dst", "stack(2, dst, true, src, false) AS (owner, outward)")
+        others = lookup(ends, long, name, "left_semi", strategy="broadcast", salt=LEFT_TO_SPARK)
+        found = found.union(ways_back(materialize(others.select("src", "dst").distinct()), lists, repeats=False))
+    return _smallest_first(found).distinct()
+
+
 def triangles_using(listed: DataFrame, edges: DataFrame) -> DataFrame:
     """The rows of a triangle list that use at least one of the given distinct edges."""
     sides = listed.selectExpr("a", "b", "c", "stack(3, a, b, b, c, c, a) AS (src, dst)")

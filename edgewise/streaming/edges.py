@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgewise.operators.degrees import degrees, follower_counts
 from edgewise.operators.edges import as_edges, without_loops
-from edgewise.operators.triangles import neighbor_lists, triangles, triangles_with
+from edgewise.operators.triangles import neighbor_lists, triangles, triangles_with, triangles_with_many
 from edgewise.plans.frames import total, union_all
 from edgewise.sources import files
 from edgewise.sources.lines import parse_edges
@@ -18,6 +18,8 @@ from edgewise.sources.stored import AppendTable, CounterTable, KeyedTable
 from edgewise.streaming.runner import Feed, first_arrivals, run_stream, store_batch
 
 WALK_TOTALS = ("edges", "accounts", "walks")
+# A batch with this share of all edges so far touches most neighbor lists.
+LARGE_BATCH_SHARE = 0.1
 
 
 def _follows(spark: SparkSession, feed: Feed) -> DataFrame:
@@ -82,8 +84,14 @@ def collect_triangles(spark: SparkSession, feed: Feed, folder: str) -> DataFrame
 
     def on_batch(new_edges: DataFrame, number: int) -> None:
         store_batch(lists, neighbor_lists(new_edges), number)
-        added = lists.read_batches(number, number).where("outward").selectExpr("owner AS src", "c AS dst")
-        completed = triangles_with(added, lists.read(through=number), repeats=False) if number else triangles(added)
+        entries, known = lists.read_batches(number, number), lists.read(through=number)
+        added = entries.where("outward").selectExpr("owner AS src", "c AS dst")
+        if not number:
+            completed = triangles(added)
+        elif entries.count() > LARGE_BATCH_SHARE * known.count():
+            completed = triangles_with_many(added, known)
+        else:
+            completed = triangles_with(added, known, repeats=False)
         table.write(completed, number)
 
     run_stream(feed, folder, first_arrivals(without_loops(_follows(spark, feed))), on_batch)

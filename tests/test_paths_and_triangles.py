@@ -116,3 +116,12 @@ def test_plans_do_no_needless_work(spark, data_root):
     assert physical_plan(degrees.degrees(edges)).count("Exchange") == 1
     assert "partial_count" in physical_plan(degrees.follower_counts(edges))
     assert "LessThan(follower_id,5)" in physical_plan(cap_ids(edges, 5, inclusive=False))
+
+
+@pytest.mark.parametrize("long_list", [4, 500])
+def test_a_large_batch_finds_its_triangles_through_short_and_long_lists(spark, monkeypatch, long_list):
+    monkeypatch.setattr(triangles, "LONG_LIST", long_list)
+    graph = sorted(brute_force.simple(hub_graph(5)))
+    old, new = graph[::2], graph[1::2]
+    found = triangles.triangles_with_many(edge_frame(spark, new), triangles.neighbor_lists(edge_frame(spark, graph)))
+    assert_rows(found, brute_force.triangles(graph) - brute_force.triangles(old))
