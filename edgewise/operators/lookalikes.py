@@ -3,6 +3,9 @@
 Pairing everything that each follower follows would grow with the square of the busiest follower. But if two vertices
 share enough followers, the least busy of those is among the least busy followers of both (Bayardo, Ma and Srikant,
 "Scaling up all pairs similarity search", 2007). Only these propose pairs; all followers then count in the check.
+
+Most proposals fail before that. Every follower sets one of 64 bits in a vertex's signature, and each bit in which two
+signatures differ proves a follower that is not shared (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 """
 
 from __future__ import annotations
@@ -10,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewise.operators.degrees import degrees
-from edgewise.operators.edges import label_ends, simple_edges
-from edgewise.plans.joins import fan_join, lookup
+from edgewise.operators.edges import simple_edges
+from edgewise.plans.joins import fan_join, lookup, rows_for
 from edgewise.plans.skew import LEFT_TO_SPARK
 from edgewise.plans.workspace import materialize
 
@@ -25,12 +27,11 @@ def lookalikes(edges: DataFrame, percent: int = 50, min_common: int = 3) -> Data
     if not 0 < percent <= 100 or min_common < 1:
         raise ValueError("percent must be between 1 and 100, and min_common positive")
     edges = materialize(simple_edges(edges))
-    proposers = materialize(_least_busy_followers(edges, percent, min_common))
-    sides = proposers.toDF("src", "small", "small_size"), proposers.toDF("src", "large", "large_size")
-    ordered = "small_size < large_size OR (small_size = large_size AND small < large)"
-    candidates = fan_join(*sides, "src").where(ordered).where(f"100 * small_size >= {percent} * large_size")
+    candidates = materialize(_candidates(edges, percent, min_common))
+    edges = materialize(rows_for(edges, candidates.selectExpr("explode(array(small, large)) AS dst"), "dst"))
+    edges = edges.select("src", "dst")
 
-    followers = fan_join(materialize(candidates.drop("src").distinct()), edges.toDF("src", "small"), "small")
+    followers = fan_join(candidates, edges.toDF("src", "small"), "small")
     shared = lookup(followers, edges.toDF("src", "large"), ["src", "large"], "left_semi", salt=LEFT_TO_SPARK)
     counted = shared.groupBy("small", "large").agg(
         F.expr("count(*) AS common"), F.expr("max(small_size + large_size) - count(*) AS either")
@@ -43,17 +44,39 @@ def lookalikes(edges: DataFrame, percent: int = 50, min_common: int = 3) -> Data
     )
 
 
+def _candidates(edges: DataFrame, percent: int, min_common: int) -> DataFrame:
+    """(small, small_size, large, large_size): the proposed pairs whose sizes and signatures allow a match."""
+    proposers = materialize(_least_busy_followers(edges, percent, min_common))
+    sides = [proposers.toDF("src", side, f"{side}_size", f"{side}_bits") for side in ("small", "large")]
+    bounds = "small_size - bit_count(small_bits & ~large_bits), large_size - bit_count(large_bits & ~small_bits)"
+    return (
+        fan_join(*sides, "src")
+        .where("small_size < large_size OR (small_size = large_size AND small < large)")
+        .withColumn("most", F.expr(f"least({bounds})"))
+        .where(f"most >= {min_common} AND 100 * most >= {percent} * (small_size + large_size - most)")
+        .select("small", "small_size", "large", "large_size")
+        .distinct()
+    )
+
+
 def _least_busy_followers(edges: DataFrame, percent: int, min_common: int) -> DataFrame:
-    """(src, dst, size): the followers that leave enough equally busy or busier ones for a match.
+    """(src, dst, size, bits): the followers that leave enough equally busy or busier ones for a match.
 
     Followers are ranked through a count per out-degree, so a celebrity's are never sorted in one task.
     """
-    described = label_ends(edges, materialize(degrees(edges)))
-    described = described.selectExpr("src", "dst", "src_out_degree AS busyness", "dst_in_degree AS size")
-    described = materialize(described.where(f"busyness > 1 AND size >= {min_common}"))
-    busiest_first = Window.partitionBy("dst").orderBy(F.desc("busyness"))
-    classes = described.groupBy("dst", "size", "busyness").count()
-    classes = classes.withColumn("rest", F.sum("count").over(busiest_first))
-    early = classes.where(f"rest >= {min_common} AND 100 * rest >= {percent} * size")
-    limits = materialize(early.groupBy("dst").agg(F.expr("max(busyness) AS busiest")))
-    return lookup(described, limits, "dst").where("busyness <= busiest").select("src", "dst", "size")
+    following = edges.groupBy("src").agg(F.expr("count(*) AS busyness"))
+    described = materialize(lookup(edges, following, "src"))
+    bits = F.expr("bit_or(shiftleft(1L, int(pmod(xxhash64(src), 64)))) AS bits")
+    by_vertex = Window.partitionBy("dst")
+    classes = described.groupBy("dst", "busyness").agg(F.expr("count(*) AS count"), bits)
+    classes = classes.select(
+        "dst",
+        "busyness",
+        F.sum("count").over(by_vertex.orderBy(F.desc("busyness"))).alias("rest"),
+        F.sum("count").over(by_vertex).alias("size"),
+        F.bit_or("bits").over(by_vertex).alias("bits"),
+    )
+    early = classes.where(f"busyness > 1 AND rest >= {min_common} AND 100 * rest >= {percent} * size")
+    limits = materialize(early.groupBy("dst", "size", "bits").agg(F.expr("max(busyness) AS busiest")))
+    limited = lookup(described.where("busyness > 1"), limits, "dst")
+    return limited.where("busyness <= busiest").select("src", "dst", "size", "bits")

@@ -4,7 +4,7 @@ from collections import Counter
 
 from edgewise.operators import density
 from edgewise.operators.density import core_numbers, truss_numbers
-from edgewise.operators.lookalikes import lookalikes
+from edgewise.operators.lookalikes import _candidates, lookalikes
 from edgewise.queries import structure
 from edgewise.queries.inputs import SIMPLE_FOLLOW_EDGES_SQL
 from tests import brute_force
@@ -89,3 +89,9 @@ def test_a_tube_of_triangles_unravels_with_ties_as_plain_numbers(spark, monkeypa
     graph = [(n, n + step) for n in range(200) for step in (1, 4, 5)] + [*itertools.combinations(range(-4, 1), 2)]
     assert_rows(truss_numbers(edge_frame(spark, graph)), expected_trusses(graph))
     assert types == {"bigint"}
+
+
+def test_few_pairs_with_one_common_follower_reach_the_full_comparison(spark):
+    lines = itertools.product(range(7), repeat=2)
+    graph = [(7 * x + (slope * x + shift) % 7, 100 + 7 * slope + shift) for slope, shift in lines for x in range(7)]
+    assert _candidates(edge_frame(spark, graph), 50, 3).count() < 50
