@@ -73,7 +73,7 @@ class TriadIndex:
         nearer = pairs.selectExpr("u AS x", "v AS y", "uv AS xy", "vu AS yx", "v_degree AS y_degree")
         farther = pairs.selectExpr("u AS x", "v AS z", "uv AS xz", "vu AS zx", "v_degree AS z_degree")
         wedges = (
-            fan_join(nearer, farther, "x", self.strategy)
+            fan_join(nearer, farther, "x", self.strategy, mirrored=True)
             .where("y_degree < z_degree OR (y_degree = z_degree AND y < z)")
             .where(only)
             .drop("z_degree")

@@ -75,18 +75,20 @@ def list_lookup(rows: DataFrame, lists: DataFrame, on: str, entries: DataFrame)
     return joined.drop(*load.left_salt.columns)
 
 
-def fan_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], strategy: str = "auto") -> DataFrame:
+def fan_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], strategy: str = "auto", mirrored: bool = False
+) -> DataFrame:
     """Inner join where both sides repeat keys, so that the output may be far larger than the input.
 
     A shuffle is measured first. It gets as many tasks as its output needs, and each hub is cut into a grid of even
-    cells.
+    cells. If the sides are ``mirrored``, with equally many rows of each key, measuring a sample is enough.
     """
     keys = _join_keys(left, right, on)
     # The rows are counted as well, because a file of repeated rows compresses to almost nothing.
     if _within_byte_limit(right, strategy) and right.count() <= MAX_BROADCAST_ROWS:
         return _spread_for_output(left, right, keys).join(F.broadcast(right), keys)
 
-    load = measure_join(left, right, keys)
+    load = measure_join(left, right, keys, mirrored=mirrored)
     salts = load.left_salt.columns + load.right_salt.columns
     left = load.right_salt.copy(load.left_salt.deal(left)).repartition(load.tasks, *keys, *salts)
     right = load.left_salt.copy(load.right_salt.deal(right)).repartition(load.tasks, *keys, *salts)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgewise.operators.paths import two_hop_neighbors
-from edgewise.plans import frames, joins
+from edgewise.plans import frames, joins, skew
 from edgewise.plans.frames import repeat_rows, small_frame
 from edgewise.plans.joins import STRATEGIES, fan_join, lookup, rows_for
 from edgewise.plans.sizing import MAX_TASK_ROWS, MAX_TASKS, MIN_TASK_ROWS_SETTING, session_settings, tasks_for
@@ -134,3 +134,12 @@ def test_a_batch_consults_a_table_without_shuffling_it(spark, shuffles_only, key
     found = rows_for(materialize(spark.range(5000)), spark.range(0, 2 * keys, 2), "id")
     assert_rows(found, [(key,) for key in range(0, 2 * keys, 2)])
     assert "hashpartitioning" not in physical_plan(found) and ("In(id" in physical_plan(found)) == (keys == 3)
+
+
+def test_a_sample_finds_the_hub_of_a_self_join(spark, monkeypatch):
+    measured, heaviest = [], skew._heaviest_keys
+    monkeypatch.setattr(skew, "_heaviest_keys", lambda loads: measured.append(loads.count()) or heaviest(loads))
+    side = spark.range(20_000).selectExpr("IF(id < 600, -1, id) AS key")
+    load = measure_join(side, side, ["key"], mirrored=True)
+    assert load.left_salt.slices and load.right_salt.slices
+    assert measured[0] < 5_000
